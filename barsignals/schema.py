@@ -33,10 +33,14 @@ LABELS = (
 )
 RESULT_VALUES = ("close_price", "Trade_Signal", "Signal_Strength", "Buy_Signals", "Sell_Signals", *LABELS)
 RESULT_NUMBERS = ("close_price", "Buy_Signals", "Sell_Signals")
-RESULT_COLUMNS = ("market", TIME, "symbol", *RESULT_VALUES)
-HISTORY_SCHEMA = f"id bigint, market string, {TIME} timestamp_ntz, symbol string, " + ", ".join(
-    f"{name} {'double' if name in RESULT_NUMBERS else 'string'}" for name in RESULT_VALUES
-)
+RESULT_TYPES = {
+    "market": "string",
+    TIME: "timestamp_ntz",
+    "symbol": "string",
+    **{name: "double" if name in RESULT_NUMBERS else "string" for name in RESULT_VALUES},
+}
+RESULT_COLUMNS = tuple(RESULT_TYPES)
+HISTORY_SCHEMA = "id bigint, " + ", ".join(f"{name} {kind}" for name, kind in RESULT_TYPES.items())
 MAX_SYMBOL_LENGTH = 20
 
 # The four verdicts, as they are stored.
