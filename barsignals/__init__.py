@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from barsignals.functions.scores import Rule, standard_rules
 from barsignals.functions.signals import Signal
 from barsignals.jobs.analysis import Export, analyze
+from barsignals.jobs.requests import Request, run_request
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.schema import SchemaError
@@ -19,11 +20,13 @@ __all__ = [
     "Database",
     "Dataset",
     "Export",
+    "Request",
     "Rule",
     "SchemaError",
     "Signal",
     "Workspace",
     "analyze",
+    "run_request",
     "standard_rules",
 ]
 

@@ -1,24 +1,75 @@
-"""Carrying out many requested runs as one job per bar table."""
+"""Carrying out requested runs: one on its own, or many as one job per bar table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, first_match, is_in, literal
 from barsignals.functions.names import MARKETS
 from barsignals.jobs.analysis import Export, analyze
+from barsignals.jobs.database import analyze_in_database
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.analysis import STANDARD, Analysis
-from barsignals.operators.selection import resolve_requests, select_series
+from barsignals.operators.selection import resolve_requests, select_series, select_symbols
 from barsignals.schema import SERIES, UNKNOWN
+from barsignals.sources.database import Database
+from barsignals.sources.dataset import Dataset
 
+_REQUEST = (
+    "request_id bigint, symbol_args array<string>, symbol_opts array<string>, market_flag string,"
+    " period_flag string, database_arg string, table_arg string, export_csv boolean"
+)
 _COUNTS = "source_table string, market string, symbol string, bars bigint, verdicts bigint"
 
 
+@dataclass(frozen=True)
+class Request:
+    """A run as a user asks for it. ``database`` beats the ``market`` flag, and ``table`` the ``period``.
+
+    Entries of ``symbols`` may hold several, separated by commas; 'Unknown' asks for all of them.
+    """
+
+    symbols: Sequence[str] = ()
+    market: str | None = None
+    period: str | None = None
+    database: str | None = None
+    table: str | None = None
+    export_csv: bool = False
+
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """This request as the one row of a request table."""
+        row = (1, list(self.symbols), None, self.market, self.period, self.database, self.table, self.export_csv)
+        return runtime.local_frame(spark, [row], _REQUEST)
+
+
+def run_request(
+    request: Request, source: Dataset | Database, workspace: Workspace, analysis: Analysis = STANDARD
+) -> DataFrame:
+    """Carry out one request on any bar table of ``source``, and return the summary of each symbol.
+
+    Results from a database go back into it; ``{market}`` in its URL stands for the market's name. Results
+    from a data folder go to ``workspace``, on top of the folder's own result table if it has one.
+    """
+    runs = resolve_requests(request.as_frame(workspace.spark)).collect()
+    market, table, target = runs[0].market, runs[0].source_table, runs[0].target_table
+    symbols = [run.symbol for run in runs]
+    export = Export.PER_SERIES if request.export_csv else Export.NONE
+    if isinstance(source, Database):
+        database = replace(source, url=source.url.replace("{market}", market))
+        options = {"market": market, "symbols": symbols, "analysis": analysis, "export": export}
+        return analyze_in_database(database, request.table or table, workspace, **options).summary
+    if not source.has_table(table):
+        raise FileNotFoundError(f"{source.root} has no table {table!r}")
+    imported = source.table(target) if source.has_table(target) else None
+    bars = select_symbols(source.table(table), market, symbols)
+    return analyze(bars, table, workspace, analysis=analysis, imported=imported, export=export).summary
+
+
 def run_requests(
     requests: DataFrame,
     tables: Mapping[str, DataFrame],

@@ -15,11 +15,15 @@ from barsignals.sinks.table import SnapshotTable
 
 @dataclass(frozen=True)
 class Workspace:
-    """Names the outputs under ``root``. ``span`` sets the time span of new tables' parts."""
+    """Names the outputs under ``root``.
+
+    ``span`` sets the time span of new tables' parts, and ``exports`` sends CSV files to another folder.
+    """
 
     spark: SparkSession
     root: str
     span: str | None = None
+    exports: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Workspace:
@@ -46,4 +50,4 @@ class Workspace:
         return self.table(f"models/{name}", time=None)
 
     def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, self.path(f"exports/{name}"))
+        return CsvExport(self.spark, f"{self.exports or self.path('exports')}/{name}")

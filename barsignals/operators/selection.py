@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barsignals import runtime
 from barsignals.functions import names
 from barsignals.functions.expressions import aggregate, is_in, literal
-from barsignals.schema import SERIES, UNKNOWN, require_columns
+from barsignals.schema import SERIES, UNKNOWN, has_column, require_columns
 
 _MAX_PUSHED_SYMBOLS = 1000
 
@@ -22,10 +22,19 @@ def means_all_symbols(symbols: Sequence[str]) -> bool:
     return not symbols or not all(symbols) or UNKNOWN in symbols
 
 
-def select_symbols(rows: DataFrame, market: str, symbols: Sequence[str] = ()) -> DataFrame:
-    """The rows of some or all symbols of one market, by filters that reach the scan."""
-    of_market = rows.where(f"market = {literal(market)}")
-    return of_market if means_all_symbols(symbols) else of_market.where(is_in("symbol", symbols))
+def select_symbols(rows: DataFrame, market: str | None, symbols: Sequence[str] = ()) -> DataFrame:
+    """The rows of some or all symbols of a market, by filters that reach the scan.
+
+    A table without a market column is taken to hold only that market.
+    """
+    if market is not None and has_column(rows, "market"):
+        rows = rows.where(f"market = {literal(market)}")
+    elif market is not None:
+        rows = rows.selectExpr(f"{literal(market)} AS market", "*")
+    if means_all_symbols(symbols):
+        return rows
+    require_columns(rows, "bars", text=["symbol"])
+    return rows.where(is_in("symbol", symbols))
 
 
 def watched_symbols(watchlists: DataFrame, default: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignals.files import Folder
 from barsignals.functions.names import BAR_TABLES, MARKETS
 from barsignals.operators.selection import select_symbols
 
@@ -20,6 +21,9 @@ class Dataset:
     spark: SparkSession
     root: str
 
+    def has_table(self, name: str) -> bool:
+        return Folder(self.spark, self.root).exists(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
