@@ -117,18 +117,14 @@ def verdict(min_signals: str, buy: str = "Buy_Signals", sell: str = "Sell_Signal
     )
 
 
-def strength() -> str:
+def strength(winning_score: str = SIDE_SCORE) -> str:
     """The winning side and its score to one decimal, as in 多頭4.2分 (long) or 空頭3.1分 (short)."""
-    return (
-        f"CASE WHEN {IS_BUY} THEN concat('多頭', {one_decimal('Buy_Signals')}, '分')"
-        f" WHEN {IS_SELL} THEN concat('空頭', {one_decimal('Sell_Signals')}, '分') ELSE '' END"
-    )
+    return f"coalesce(concat(if({IS_BUY}, '多頭', '空頭'), {one_decimal(winning_score)}, '分'), '')"
 
 
 def one_decimal(number: str) -> str:
     """The text of a double's exact value rounded half to even, so 3.15 and 3.25 give 3.1 and 3.2."""
     tenths = f"rint({number} * 10)"
     # format_number costs about as much as all signals together, so it only gets the doubtful cases.
-    plain = f"{number} BETWEEN 0 AND 1e9 AND abs({number} * 10 - {tenths}) < 0.5D"
-    digits = f"concat(bigint({tenths}) div 10, '.', bigint({tenths}) % 10)"
-    return f"if({plain}, {digits}, replace(format_number({number}, 1), ','))"
+    plain = f"abs({number}) < 1e6 AND abs({number} * 10 - {tenths}) < 0.5D"
+    return f"if({plain}, string({tenths} / 10), replace(format_number({number}, 1), ','))"

@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import finite, literal, with_columns
-from barsignals.functions.scores import MIN_SIGNALS, Rule, score, standard_rules, strength, verdict
+from barsignals.functions.expressions import Expression, finite, literal, quoted, with_columns
+from barsignals.functions.scores import MIN_SIGNALS, SIDE_SCORE, Rule, score, standard_rules, strength, verdict
 from barsignals.functions.signals import BAR_RETURN, STANDARD_SIGNALS, Signal
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.cleaning import current_bars
@@ -30,20 +30,31 @@ def signal_lookback(signals: Iterable[Signal]) -> int:
 
 
 def add_labels(bars: SeriesFrame, signals: Sequence[Signal]) -> SeriesFrame:
-    """Add one label column per signal to clean bars. All signals share one shuffle and one sort."""
+    """Add one label column per signal to clean bars. All signals share one shuffle and one sort.
 
-    def labels(window: SeriesWindow) -> dict:
-        return {signal.column: signal.label(window) for signal in signals}
+    Whatever needs at most the previous bar comes first, and the long windows after it. In one step, the
+    generated code for all fourteen signals and their scores would be too large for the JVM to compile.
+    """
+    needs_returns = any(BAR_RETURN in signal.inputs for signal in signals)
+    near = [signal for signal in signals if signal.lookback <= 1 and BAR_RETURN not in signal.inputs]
 
-    def returns(window: SeriesWindow) -> dict:
+    def first_step(window: SeriesWindow) -> dict[str, Expression]:
         previous = window.earlier("last(_close, true)")
-        return {BAR_RETURN: finite(f"try_divide(coalesce(_close, {previous}), {previous}) - 1")}
+        bar_return = finite(f"try_divide(coalesce(_close, {previous}), {previous}) - 1")
+        labels = {signal.column: signal.label(window) for signal in near}
+        return labels | {BAR_RETURN: bar_return} if needs_returns else labels
 
+    def second_step(window: SeriesWindow) -> dict[str, Expression]:
+        return {signal.column: signal.label(window) for signal in signals if signal not in near}
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        labels = [signal.column for signal in signals]
+        others = (name for name in rows.columns if name not in (*labels, *carried, BAR_RETURN))
+        return rows.selectExpr(*map(quoted, (*others, *labels)))
+
+    carried = {"_close": "close_price"} if needs_returns else {}
     before = signal_lookback(signals)
-    if not any(BAR_RETURN in signal.inputs for signal in signals):
-        return bars.windowed(labels, before=before)
-    with_close = bars.with_columns({"_close": "close_price"})
-    return with_close.windowed(returns, labels, before=before, carry=["_close"]).drop("_close", BAR_RETURN)
+    return bars.with_columns(carried).windowed(first_step, second_step, before=before, carry=list(carried)).map(in_order)
 
 
 def label_bars(rows: DataFrame, signals: Sequence[Signal], version: str | None = None) -> SeriesFrame:
@@ -59,7 +70,8 @@ def add_scores(
     require_columns(labelled, "labelled rows", text=(rule.column for rule in rules))
     scored = with_columns(labelled, {"Buy_Signals": score(rules, "buy"), "Sell_Signals": score(rules, "sell")})
     judged = with_columns(scored, {"Trade_Signal": verdict(literal(min_signals))})
-    return with_columns(judged, {"Signal_Strength": strength()})
+    winning = judged.selectExpr("*", f"{SIDE_SCORE} AS _winning_score")
+    return with_columns(winning, {"Signal_Strength": strength("_winning_score")}).drop("_winning_score")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal
+from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.selection import SeriesLookup
 from barsignals.schema import KEY, SERIES, TIME
@@ -32,9 +33,9 @@ def first_changes(changes: DataFrame) -> SeriesLookup:
     return SeriesLookup(aggregate(changes.groupBy(*SERIES), since=f"min({TIME})"))
 
 
-def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0)) -> datetime | None:
+def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0), skip_nulls: bool = False) -> datetime | None:
     """The first ``since``, less ``minus``; None if some series is wanted from its very beginning."""
-    first = starts.least("since")
+    first = starts.least("since", skip_nulls)
     return None if first is None or first - datetime.min < minus else first - minus
 
 
@@ -47,20 +48,27 @@ def rescore_since(
 ) -> DataFrame:
     """The results of each series of ``starts`` from its ``since`` on; all of them where that is null."""
     bars = read(None)
-    context = starts.attach(bars) if runtime.is_small(bars) else _context(read, starts, version, analysis, margin)
+    if runtime.is_small(bars):
+        context = starts.attach(bars)
+    else:
+        context = _context(read, starts, version, analysis.lookback, margin)
     return analysis.apply(context, version).rows.where(IS_DUE).drop("since")
 
 
-def _context(read: BarReader, starts: SeriesLookup, version: str, analysis: Analysis, margin: timedelta) -> DataFrame:
-    """The bars to score and enough earlier ones for their look-backs.
+def _context(read: BarReader, starts: SeriesLookup, version: str, lookback: int, margin: timedelta) -> DataFrame:
+    """The bars to score, and enough earlier ones for their look-backs.
 
-    The ``margin`` is enough where it holds a full look-back of bars with a close, as then no window and
-    no carried close reaches past it. Only the other series, which are new, halted or without closes,
-    are read from their beginning.
+    A series is read from the last day that leaves it ``lookback`` earlier bars with a close, as then no
+    window and no carried close reaches further. That day is sought within the ``margin``. Only series that
+    have none, being new, halted or without closes, are read from their beginning.
     """
-    in_reach = f"(since IS NULL OR {TIME} >= since - {literal(margin)})"
-    recent = starts.attach(read(earliest(starts, minus=margin))).where(in_reach)
-    lead_in = aggregate(recent.where(f"NOT {IS_DUE}").groupBy(*KEY), close=f"max_by(close_price, {version})")
-    covered = aggregate(lead_in.groupBy(*SERIES), closes="count(close)").where(f"closes >= {analysis.lookback}")
-    lacking = SeriesLookup(starts.rows.where("since IS NOT NULL").join(covered, list(SERIES), "left_anti"))
-    return recent if lacking.is_empty else recent.unionByName(lacking.attach(read(None)).where(f"NOT {in_reach}"))
+    recent = read(earliest(starts, minus=margin, skip_nulls=True))
+    lead_in = starts.attach(recent).where(f"{TIME} < since AND {TIME} >= since - {literal(margin)}")
+    closes = aggregate(lead_in.groupBy(*KEY), close=f"max_by(close_price, {version})")
+    days = aggregate(closes.selectExpr("*", f"date({TIME}) AS day").groupBy(*SERIES, "day"), closes="count(close)")
+    enough = f"{SeriesWindow(SERIES, 'day DESC').running('sum(closes)')} >= {lookback} AS enough"
+    first_days = aggregate(days.selectExpr("*", enough).where("enough").groupBy(*SERIES), first_day="max(day)")
+    covered = SeriesLookup(starts.rows.join(first_days, list(SERIES)))
+    lacking = SeriesLookup(starts.rows.join(covered.rows, list(SERIES), "left_anti"))
+    trimmed = covered.attach(recent).where(f"date({TIME}) >= first_day").drop("first_day")
+    return trimmed.unionByName(lacking.attach(read(None)))

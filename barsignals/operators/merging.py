@@ -16,6 +16,8 @@ from barsignals.schema import KEY, NUMBERS, RESULT_COLUMNS, RESULT_VALUES, SERIE
 # Ranks the versions of a bar: any feed message beats any loaded row, and a higher number a lower one.
 DELIVERY_ORDER = "struct(feed_id, bar_id)"
 
+# Finest first, as that settles most comparisons when a join sorts.
+_JOIN_KEY = list(reversed(KEY))
 _VALUES = f"struct({listed(RESULT_VALUES)})"
 
 
@@ -27,13 +29,13 @@ def screen_results(batch: DataFrame) -> DataFrame:
     distinct = conform_results(batch).distinct()
     contested = distinct.where(HAS_KEY).groupBy(*KEY).count().where("count > 1")
     reason = first_match(*STORAGE_FAULTS, ("count IS NOT NULL", "conflicting_key"))
-    return distinct.join(contested, list(KEY), "left").selectExpr(*RESULT_COLUMNS, f"{reason} AS reason")
+    return distinct.join(contested, _JOIN_KEY, "left").selectExpr(*RESULT_COLUMNS, f"{reason} AS reason")
 
 
 def overwrite_matches(stored: DataFrame, results: DataFrame) -> DataFrame:
     """Every stored row with its own id, and with the values of its key's result where there is one."""
     return (
-        stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), list(KEY), "left")
+        stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), _JOIN_KEY, "left")
         .selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
         .selectExpr("id", "market", TIME, "symbol", "_values.*")
     )
@@ -41,19 +43,22 @@ def overwrite_matches(stored: DataFrame, results: DataFrame) -> DataFrame:
 
 def outdated_rows(stored: DataFrame, results: DataFrame) -> DataFrame:
     """The stored rows that `overwrite_matches` would change."""
-    matched = stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), list(KEY))
+    matched = stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), _JOIN_KEY)
     return matched.where(f"NOT _fresh <=> {_VALUES}").drop("_fresh")
 
 
-def new_results(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """The results whose key isn't stored yet."""
-    return results.join(stored.select(*KEY).distinct(), list(KEY), "left_anti")
+def new_results(stored: DataFrame, results: DataFrame, few: bool) -> DataFrame:
+    """The results whose key isn't stored yet. If they are ``few`` enough to broadcast, no table is shuffled."""
+    known = stored.select(*KEY)
+    if few:
+        known = known.join(results.select(*KEY).hint("broadcast"), _JOIN_KEY, "left_semi")
+    return results.join(known.distinct().hint("broadcast" if few else "merge"), _JOIN_KEY, "left_anti")
 
 
 def changed_results(new: DataFrame, old: DataFrame) -> DataFrame:
     """The new results that are 'inserted' or 'updated' (``outcome``) compared with the old ones."""
     return (
-        new.join(old.selectExpr(*KEY, f"{_VALUES} AS _old"), list(KEY), "left")
+        new.join(old.selectExpr(*KEY, f"{_VALUES} AS _old"), _JOIN_KEY, "left")
         .where(f"NOT _old <=> {_VALUES}")
         .selectExpr(*KEY, "if(_old IS NULL, 'inserted', 'updated') AS outcome", *RESULT_VALUES)
     )

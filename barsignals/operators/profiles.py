@@ -6,10 +6,10 @@ signal_label, weight)`` in order of addition, where ``signal_name`` is a label c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from barsignals.functions.expressions import aggregate, finite, is_in, listed, literal, with_columns
-from barsignals.functions.scores import MIN_SIGNALS, Rule, score, verdict
+from barsignals.functions.scores import MIN_SIGNALS, verdict
 from barsignals.schema import LABELS, require_columns
 
 # Up to these sizes the rules are compiled into the query; beyond them they are joined as data.
@@ -50,21 +50,24 @@ def score_by_profiles(labelled: DataFrame, profiles: DataFrame, max_inlined: int
     return with_columns(scored, {"Trade_Signal": verdict("min_signals")}).drop("min_signals")
 
 
-def _score_inline(labelled: DataFrame, profiles: list) -> DataFrame:
-    def of_profile(side: str) -> str:
-        branches = (
-            f"WHEN {profile.profile_id} THEN {score((_rule(entry) for entry in profile.rules), side)}"
-            for profile in profiles
-        )
-        return f"CASE profile_id {' '.join(branches)} END"
+def _score_inline(labelled: DataFrame, profiles: list[Row]) -> DataFrame:
+    """Test each label once, as 1 or 0, and give every profile its own sum of weights times these."""
+    labels = dict.fromkeys((rule.signal_name, rule.signal_label) for profile in profiles for rule in profile.rules)
+    flags = {label: f"_holds_{number}" for number, label in enumerate(labels)}
 
-    thresholds = listed(f"struct({profile.profile_id}L, {literal(profile.min_signals)})" for profile in profiles)
-    copies = labelled.selectExpr("*", f"inline(array({thresholds})) AS (profile_id, min_signals)")
-    return with_columns(copies, {"Buy_Signals": of_profile("buy"), "Sell_Signals": of_profile("sell")})
+    def total(profile: Row, side: str) -> str:
+        rules = (rule for rule in profile.rules if rule.side == side)
+        return " + ".join(["0D", *(f"{literal(r.weight)} * {flags[r.signal_name, r.signal_label]}" for r in rules)])
 
-
-def _rule(entry) -> Rule:
-    return Rule(entry.side, entry.signal_name, entry.signal_label, entry.weight)
+    scores = listed(
+        f"struct({profile.profile_id}L, {literal(profile.min_signals)}, {total(profile, 'buy')}, {total(profile, 'sell')})"
+        for profile in profiles
+    )
+    return (
+        labelled.selectExpr("*", *(f"if({name} <=> {literal(text)}, 1D, 0D) AS {flags[name, text]}" for name, text in flags))
+        .selectExpr("*", f"inline(array({scores})) AS (profile_id, min_signals, Buy_Signals, Sell_Signals)")
+        .drop(*flags.values())
+    )
 
 
 def _score_by_join(labelled: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -86,27 +86,30 @@ def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 class SeriesLookup:
-    """A table with one row per series, prepared once for joining to much larger tables.
+    """A table with one row per series, computed once for joining to much larger tables.
 
     A few series are broadcast and their symbols pushed into the scan; many are joined by a shuffle.
     """
 
     def __init__(self, series: DataFrame) -> None:
-        self._fetched = fetched = runtime.fetch_if_few(series)
-        self.is_empty = fetched is not None and not fetched.num_rows
-        self.rows = series if fetched is None else series.sparkSession.createDataFrame(fetched, series.schema)
-        self._strategy = "merge" if fetched is None else "broadcast"
-        self._scan_filter = "true" if fetched is None else _scan_filter(fetched["symbol"].to_pylist())
+        self._fetched = runtime.fetch_if_few(series)
+        if self._fetched is None:
+            self.rows = runtime.checkpoint(series)
+        else:
+            self.rows = series.sparkSession.createDataFrame(self._fetched, series.schema)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows of these series, with the lookup's other columns added."""
-        return rows.where(self._scan_filter).join(self.rows.hint(self._strategy), list(SERIES))
+        if self._fetched is None:
+            return rows.join(self.rows.hint("merge"), list(SERIES))
+        return rows.where(_scan_filter(self._fetched["symbol"].to_pylist())).join(F.broadcast(self.rows), list(SERIES))
 
-    def least(self, column: str) -> Any:
-        """The smallest value of a column; None if there is none or if any is null."""
+    def least(self, column: str, skip_nulls: bool) -> Any:
+        """The smallest value of a column. It is None if there is none, or if a null isn't skipped."""
         if self._fetched is not None:
-            return pc.min(self._fetched[column], skip_nulls=False).as_py()
-        return aggregate(self.rows, least=f"if(count({column}) = count(*), min({column}), null)").first().least
+            return pc.min(self._fetched[column], skip_nulls=skip_nulls).as_py()
+        found = aggregate(self.rows, least=f"min({column})", nulls=f"count_if({column} IS NULL)").first()
+        return found.least if skip_nulls or not found.nulls else None
 
 
 def _scan_filter(symbols: Sequence[str]) -> str:

@@ -12,10 +12,12 @@ from barsignals.functions.expressions import aggregate, listed, quoted
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, **measures: str) -> DataFrame:
     """The whole row with the highest ``version`` of each key, plus ``measures`` over all its rows.
 
-    This is an aggregation, so a key with very many copies shrinks before the shuffle.
+    This is an aggregation, so a key with very many copies shrinks before the shuffle. List the keys
+    from coarse to fine: Spark sorts here, and is given the finest first, which settles most comparisons.
     """
     key_names = {key.lower() for key in keys}
     values = [quoted(column) for column in rows.columns if column.lower() not in key_names]
-    latest = aggregate(rows.groupBy(*keys), _latest=f"max_by(struct({listed(values)}), {version})", **measures)
+    newest = f"max_by(struct({listed(values)}), {version})"
+    latest = aggregate(rows.groupBy(*reversed(keys)), _latest=newest, **measures)
     columns = (name if name not in values else f"_latest.{name}" for name in map(quoted, rows.columns))
     return latest.selectExpr(*columns, *measures)

@@ -38,15 +38,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """This application's own folder under ``spark.checkpoint.dir``, which all executors can reach.
+
+    Only a local session may do without the setting, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not root and not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barsignals-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="barsignals-"))
+    return f"{(root or context.getCheckpointDir()).rstrip('/')}/barsignals-{context.applicationId}"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -67,6 +74,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for what every micro-batch makes anew: Spark can clean its checkpoints itself."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` scans, without running a job; huge where it is unknown."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -19,9 +19,10 @@ from barsignals.operators.series import SLICE, SeriesFrame
 from barsignals.schema import SERIES, TIME
 from barsignals.sinks.table import Published, Snapshot
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_READABLE_LENGTH = 160
 _COPY_BUFFER_BYTES = 8 << 20
 
 
@@ -50,12 +51,13 @@ class CsvExport(Published):
         """
         write = self._new_write()
         readable = f"concat({file_safe('market')}, '.', {export_name('symbol', literal(table))})"
-        named = series.with_columns({"_file": f"concat(left({readable}, 160), '.', md5(to_json(array(market, symbol))))"})
+        unique = "md5(to_json(array(market, symbol)))"
+        named = series.with_columns({"_file": f"concat_ws('.', left({readable}, {_READABLE_LENGTH}), {unique})"})
         if named.short is not None:
-            _write_csv(named.short, self.folder / write, ["_file"])
+            _write_csv(named.short.repartition(*SERIES), self.folder / write, ["_file"])
         if named.long is not None:
             with runtime.scratch(self.spark) as folder:
-                _write_csv(named.long, f"{folder}/slices", ["_file", SLICE])
+                _write_csv(named.long.repartition(*SERIES, SLICE), f"{folder}/slices", ["_file", SLICE])
                 _join_slices(named.long.select("_file").distinct(), f"{folder}/slices", self.folder / write)
         self._publish_write(write, series.rows.schema)
 
@@ -94,9 +96,9 @@ class CsvExport(Published):
 
 
 def _write_csv(rows: DataFrame, path: str, folders: list[str] | None = None) -> None:
-    """Write rows as they are ordered or, with ``folders``, one file in time order per value of those."""
+    """Write rows as they are ordered or, with ``folders``, one file in time order per task and folder."""
     if folders:
-        rows = rows.repartition(*folders).sortWithinPartitions(*folders, TIME)
+        rows = rows.sortWithinPartitions(*folders, TIME)
     # As text, a time shows a fraction only if it has one. The mark rides on the first header name.
     values = [f"string({quoted(name)})" if kind == "timestamp_ntz" else quoted(name) for name, kind in rows.dtypes]
     headers = [_BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:]]

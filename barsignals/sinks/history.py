@@ -78,7 +78,7 @@ class SignalHistory:
             few = sum(offered.parts.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
             lookup = results.hint("broadcast" if few else "merge")
             stored = self.table.read(offered.parts) if exists else self._imported
-            inserts = merging.new_results(stored, results)
+            inserts = merging.new_results(stored, results, few)
             updates = [placed(merging.outdated_rows(stored, lookup), "int(null)")] if exists else []
             changes = _census(placed(inserts), *updates)
             if exists and not changes.parts:

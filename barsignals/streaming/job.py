@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from itertools import pairwise
 from typing import ClassVar
 
@@ -27,7 +28,8 @@ class StreamJob(ABC):
     schema: ClassVar[str]
 
     def __init__(self, workspace: Workspace) -> None:
-        self.workspace = workspace
+        # A first batch says nothing about how large the tables will grow.
+        self.workspace = replace(workspace, span=workspace.span or "month")
         self.spark = workspace.spark
 
     def prepare(self, stream: DataFrame) -> DataFrame:
