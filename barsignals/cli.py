@@ -81,7 +81,10 @@ def _analyze(options: argparse.Namespace) -> int:
         options.symbols, options.market, options.period, options.database, options.table, options.output is not None
     )
     spark = _session()
-    source = Dataset(spark, options.data) if options.data else Database(spark, options.jdbc_url, options.jdbc_properties)
+    if options.data:
+        source = Dataset(spark, options.data)
+    else:
+        source = Database(spark, options.jdbc_url, options.jdbc_properties)
     summary = run_request(request, source, Workspace(spark, options.workspace, exports=options.output), analysis)
     if summary.isEmpty():
         print("No bars were found, so nothing was saved.")

@@ -16,6 +16,7 @@ from barsignals.jobs.database import analyze_in_database
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.selection import resolve_requests, select_series, select_symbols
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import SERIES, UNKNOWN
 from barsignals.sources.database import Database
 from barsignals.sources.dataset import Dataset
@@ -109,7 +110,7 @@ def run_requests(
     done = runtime.in_parallel(spark, *(partial(run_table, *table) for table in asked))
     counts = reduce(DataFrame.unionByName, done, runtime.local_frame(spark, [], _COUNTS))
     status = first_match((f"NOT ({has_table})", "no_table"), ("bars IS NULL", "no_data"), otherwise="done")
-    return runs.join(counts, ["source_table", *SERIES], "left").selectExpr(
+    return join_skewed(runs, counts, ["source_table", *SERIES], "left").selectExpr(
         "request_id",
         "symbol",
         "market",

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate, literal, with_columns
+from barsignals.functions.expressions import aggregate, listed, literal, with_columns
 from barsignals.functions.scores import HAS_VERDICT, MIN_SIGNALS, verdict
 from barsignals.functions.signals import STANDARD_SIGNALS
 from barsignals.learning.weights import as_matrices, normal_equations
@@ -174,11 +174,11 @@ def _promotions(merits: pd.DataFrame) -> pd.DataFrame:
         results = candidates.set_index("model").sort_index()
         if in_use not in results.index:
             in_use = STANDARD_MODEL
-        previous, best = in_use, results["merit"].idxmax()
-        if results.at[best, "merit"] > results.at[previous, "merit"]:
-            in_use = best
+        previous, previous_merit = in_use, results.at[in_use, "merit"]
+        if results["merit"].max() > previous_merit:
+            in_use = results["merit"].idxmax()
         market, merit, calls = results.loc[in_use, ["market", "merit", "calls"]]
-        decisions.append((market, month, in_use, in_use != previous, merit, calls, previous, results.at[previous, "merit"]))
+        decisions.append((market, month, in_use, in_use != previous, merit, calls, previous, previous_merit))
     return pd.DataFrame(decisions)
 
 
@@ -193,13 +193,15 @@ def _score_by_model(labelled: DataFrame, models: DataFrame, on: list[str]) -> Da
     """Score rows by the ``rules`` and ``min_signals`` of the models that they join."""
 
     def rules_of(side: str) -> str:
-        entry = "struct(concat(rule.signal_name, '=', rule.signal_label) AS item, rule.weight AS weight)"
+        place = f"int(array_position(array({listed(literal(name.lower()) for name in LABELS)}), rule.signal_name)) - 1"
+        entry = f"struct({place} AS place, rule.signal_label AS label, rule.weight AS weight)"
         return f"transform(filter(rules, rule -> rule.side = '{side}'), rule -> {entry})"
 
     def total(rules: str) -> str:
-        return f"aggregate({rules}, 0D, (total, rule) -> total + if(array_contains(items, rule.item), rule.weight, 0D))"
+        added = "if(labels[rule.place] = rule.label, total + rule.weight, total)"
+        return f"aggregate({rules}, 0D, (total, rule) -> {added})"
 
     sided = with_columns(models, {"buy_rules": rules_of("buy"), "sell_rules": rules_of("sell")})
-    joined = labelled.selectExpr("*", f"{ITEMS} AS items").join(sided, on)
+    joined = labelled.selectExpr("*", f"array({listed(LABELS)}) AS labels").join(sided, on)
     scored = with_columns(joined, {"Buy_Signals": total("buy_rules"), "Sell_Signals": total("sell_rules")})
     return with_columns(scored, {"Trade_Signal": verdict("min_signals")})

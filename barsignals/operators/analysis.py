@@ -53,8 +53,10 @@ def add_labels(bars: SeriesFrame, signals: Sequence[Signal]) -> SeriesFrame:
         return rows.selectExpr(*map(quoted, (*others, *labels)))
 
     carried = {"_close": "close_price"} if needs_returns else {}
-    before = signal_lookback(signals)
-    return bars.with_columns(carried).windowed(first_step, second_step, before=before, carry=list(carried)).map(in_order)
+    labelled = bars.with_columns(carried).windowed(
+        first_step, second_step, before=signal_lookback(signals), carry=list(carried)
+    )
+    return labelled.map(in_order)
 
 
 def label_bars(rows: DataFrame, signals: Sequence[Signal], version: str | None = None) -> SeriesFrame:

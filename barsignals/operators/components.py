@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate
+from barsignals.operators.skew import join_skewed
 
 
 def smallest_connected(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,7 @@ def smallest_connected(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame
         return edges.selectExpr(*scope, "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
     def with_smallest(edges: DataFrame) -> DataFrame:
-        return edges.join(aggregate(edges.groupBy(*owner), smallest="least(node, min(neighbour))"), owner)
+        return join_skewed(edges, aggregate(edges.groupBy(*owner), smallest="least(node, min(neighbour))"), owner)
 
     def are_stars(edges: DataFrame) -> bool:
         degrees = aggregate(both_ways(edges).groupBy(*owner), links="count(*)", downward="count_if(neighbour < node)")

@@ -18,6 +18,7 @@ from barsignals import runtime
 from barsignals.functions.expressions import aggregate, finite
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.components import smallest_connected
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import SERIES, TIME
 
 MIN_SHARED_DAYS = 60
@@ -41,8 +42,8 @@ class Tile(NamedTuple):
         return Tile(self.right, self.left, self.correlation.T, self.shared_days.T)
 
 
-def daily_returns(bars: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame:
-    """One row per series with enough history: its ``days`` and ``returns``, at most one per calendar day."""
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """One row per series with a positive close: its ``days`` and ``returns``, at most one per calendar day."""
     closes = aggregate(
         bars.where("close_price > 0").selectExpr("*", f"unix_date(date({TIME})) AS day").groupBy(*SERIES, "day"),
         close=f"max_by(close_price, {TIME})",
@@ -50,7 +51,7 @@ def daily_returns(bars: DataFrame, min_days: int = MIN_SHARED_DAYS) -> DataFrame
     change = finite(f"close / {SeriesWindow(SERIES, 'day').lag('close')} - 1")
     changes = closes.selectExpr(*SERIES, "day", f"{change} AS change")
     packed = aggregate(changes.groupBy(*SERIES), path="collect_list(if(change IS NULL, null, struct(day, change)))")
-    return packed.where(f"size(path) >= {min_days}").selectExpr(*SERIES, "path.day AS days", "path.change AS returns")
+    return packed.selectExpr(*SERIES, "path.day AS days", "path.change AS returns")
 
 
 def closest_peers(
@@ -63,7 +64,7 @@ def closest_peers(
         return pd.concat(_best_per_row(view, peers) for view in views)
 
     candidates = _map_tiles(
-        daily_returns(bars, min_days),
+        runtime.materialize(daily_returns(bars)),
         best_of_tile,
         "symbol string, peer_symbol string, correlation double, shared_days bigint, rounded double",
         min_days,
@@ -78,31 +79,28 @@ def comoving_groups(
     bars: DataFrame, min_correlation: float = 0.7, min_days: int = MIN_SHARED_DAYS, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
     """Each symbol's group: all symbols that chains of strong correlations connect, named after the first."""
+    returns = runtime.materialize(daily_returns(bars))
     links = _map_tiles(
-        daily_returns(bars, min_days),
+        returns,
         lambda tile: _spanning_links(tile, min_correlation),
         "node string, neighbour string",
         min_days,
         block_symbols,
     )
-    roots = smallest_connected(links, ["market"]).selectExpr("market", "node AS symbol", "root")
-    joiners = aggregate(roots.selectExpr("market", "root AS group_symbol").groupBy("market", "group_symbol"), n="count(*)")
-    return (
-        bars.where("close_price > 0")
-        .select(*SERIES)
-        .distinct()
-        .join(roots, list(SERIES), "left")
-        .selectExpr(*SERIES, "coalesce(root, symbol) AS group_symbol")
-        .join(joiners, ["market", "group_symbol"], "left")
-        .selectExpr(*SERIES, "group_symbol", "coalesce(n, 0) + 1 AS group_size")
+    roots = smallest_connected(links, ["market"]).selectExpr("market", "node AS symbol", "root AS group_symbol")
+    group = ["market", "group_symbol"]
+    members = returns.join(roots, list(SERIES), "left").selectExpr(
+        *SERIES, "coalesce(group_symbol, symbol) AS group_symbol"
     )
+    sizes = aggregate(members.groupBy(*group), group_size="count(*)")
+    return join_skewed(members, sizes, group).select(*members.columns, "group_size")
 
 
 def _map_tiles(
     returns: DataFrame, reduce_tile: Callable[[Tile], pd.DataFrame], columns: str, min_days: int, block_symbols: int
 ) -> DataFrame:
     """Run ``reduce_tile`` on every unordered pair of blocks of every market."""
-    returns = runtime.materialize(returns)
+    returns = returns.where(f"size(days) >= {min_days}")
     blocks = aggregate(returns.groupBy("market"), blocks=f"ceil(count(*) / {block_symbols})")
     dealt = (
         returns.join(runtime.broadcast_if_few(blocks), "market")

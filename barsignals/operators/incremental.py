@@ -48,7 +48,7 @@ def rescore_since(
 ) -> DataFrame:
     """The results of each series of ``starts`` from its ``since`` on; all of them where that is null."""
     bars = read(None)
-    if runtime.is_small(bars):
+    if runtime.is_small(bars, jobs=8):
         context = starts.attach(bars)
     else:
         context = _context(read, starts, version, analysis.lookback, margin)

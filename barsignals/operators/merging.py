@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import first_match, listed, with_columns
+from barsignals.functions.expressions import aggregate, first_match, listed, literal, with_columns
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.cleaning import HAS_KEY, STORAGE_FAULTS, conform_results, normalize_bars
+from barsignals.operators.skew import join_skewed
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import KEY, NUMBERS, RESULT_COLUMNS, RESULT_VALUES, SERIES, TIME, has_column, require_columns
 
@@ -21,38 +24,65 @@ _JOIN_KEY = list(reversed(KEY))
 _VALUES = f"struct({listed(RESULT_VALUES)})"
 
 
-def screen_results(batch: DataFrame) -> DataFrame:
-    """The distinct rows of a batch in stored form, with the ``reason`` to reject each, or '' to accept it.
+def accepted_results(batch: DataFrame) -> DataFrame:
+    """The rows of a batch that can be stored, in stored form. Identical rows count once.
 
-    Rows that differ but share a key contradict each other, so all of them are rejected.
+    Rows that differ but share a key contradict each other, so none of them is accepted.
     """
-    distinct = conform_results(batch).distinct()
-    contested = distinct.where(HAS_KEY).groupBy(*KEY).count().where("count > 1")
-    reason = first_match(*STORAGE_FAULTS, ("count IS NOT NULL", "conflicting_key"))
-    return distinct.join(contested, _JOIN_KEY, "left").selectExpr(*RESULT_COLUMNS, f"{reason} AS reason")
+    storable = conform_results(batch).where(f"{first_match(*STORAGE_FAULTS)} = ''")
+    extremes = aggregate(storable.groupBy(*_JOIN_KEY), least=f"min({_VALUES})", greatest=f"max({_VALUES})")
+    return extremes.where("least <=> greatest").selectExpr("market", TIME, "symbol", "least.*")
 
 
-def overwrite_matches(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """Every stored row with its own id, and with the values of its key's result where there is one."""
-    return (
-        stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), _JOIN_KEY, "left")
-        .selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
-        .selectExpr("id", "market", TIME, "symbol", "_values.*")
-    )
+def rejected_results(batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that aren't among its `accepted_results`, each with the ``reason``."""
+    rejected = join_skewed(conform_results(batch).distinct(), accepted.select(*KEY), _JOIN_KEY, "left_anti")
+    reason = first_match(*STORAGE_FAULTS, otherwise="conflicting_key")
+    return rejected.selectExpr(*RESULT_COLUMNS, f"{reason} AS reason")
 
 
-def outdated_rows(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """The stored rows that `overwrite_matches` would change."""
-    matched = stored.join(results.selectExpr(*KEY, f"{_VALUES} AS _fresh"), _JOIN_KEY)
-    return matched.where(f"NOT _fresh <=> {_VALUES}").drop("_fresh")
+@dataclass(frozen=True)
+class Upsert:
+    """``results`` with whole and distinct keys, on their way into stored rows whose keys may be neither.
 
+    If they are ``few`` enough to broadcast, no stored row is shuffled. Otherwise only those are that lie
+    between the results' ``first`` and ``last`` time.
+    """
 
-def new_results(stored: DataFrame, results: DataFrame, few: bool) -> DataFrame:
-    """The results whose key isn't stored yet. If they are ``few`` enough to broadcast, no table is shuffled."""
-    known = stored.select(*KEY)
-    if few:
-        known = known.join(results.select(*KEY).hint("broadcast"), _JOIN_KEY, "left_semi")
-    return results.join(known.distinct().hint("broadcast" if few else "merge"), _JOIN_KEY, "left_anti")
+    results: DataFrame
+    few: bool
+    first: datetime
+    last: datetime
+
+    def inserts(self, stored: DataFrame) -> DataFrame:
+        """The results whose key isn't stored yet."""
+        known = stored.where(self._in_reach).select(*KEY)
+        if self.few:
+            known = known.join(self.results.select(*KEY).hint("broadcast"), _JOIN_KEY, "left_semi")
+        return self.results.join(known.distinct().hint("broadcast" if self.few else "merge"), _JOIN_KEY, "left_anti")
+
+    def outdated(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that the results would change."""
+        return self._matched(stored.where(self._in_reach), "inner").where(f"NOT _fresh <=> {_VALUES}").drop("_fresh")
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """Every stored row with its own id, and with the values of its key's result where there is one."""
+        updated = (
+            self._matched(stored if self.few else stored.where(self._in_reach), "left")
+            .selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
+            .selectExpr("id", "market", TIME, "symbol", "_values.*")
+        )
+        return updated if self.few else updated.unionByName(stored.where(f"NOT ({self._in_reach})"))
+
+    @property
+    def _in_reach(self) -> str:
+        return f"{HAS_KEY} AND {TIME} BETWEEN {literal(self.first)} AND {literal(self.last)}"
+
+    def _matched(self, stored: DataFrame, how: str) -> DataFrame:
+        fresh = self.results.selectExpr(*KEY, f"{_VALUES} AS _fresh")
+        if self.few:
+            return stored.join(fresh.hint("broadcast"), _JOIN_KEY, how)
+        return join_skewed(stored, fresh, _JOIN_KEY, how, large=True)
 
 
 def changed_results(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def forward_returns(results: SeriesFrame, horizons: Sequence[int] = (1, 5, 20))
     def returns(window: SeriesWindow) -> dict[str, str]:
         complete = f"{window.lead('close_price', longest)} IS NOT NULL"
         closes = {f"return_{bars}": window.lead("close_price", bars) for bars in horizons}
-        for name, extreme in (("highest", "max"), ("lowest", "min")):
-            closes[f"{name}_{longest}"] = f"if({complete}, {window.following(f'{extreme}(close_price)', longest)}, null)"
+        for name, extreme in (("highest", "max(close_price)"), ("lowest", "min(close_price)")):
+            closes[f"{name}_{longest}"] = f"if({complete}, {window.following(extreme, longest)}, null)"
         return {name: f"{close} / close_price - 1" for name, close in closes.items()}
 
     measured = results.where(HAS_PRICE).windowed(returns, after=longest).rows

@@ -60,11 +60,12 @@ def _score_inline(labelled: DataFrame, profiles: list[Row]) -> DataFrame:
         return " + ".join(["0D", *(f"{literal(r.weight)} * {flags[r.signal_name, r.signal_label]}" for r in rules)])
 
     scores = listed(
-        f"struct({profile.profile_id}L, {literal(profile.min_signals)}, {total(profile, 'buy')}, {total(profile, 'sell')})"
-        for profile in profiles
+        f"struct({each.profile_id}L, {literal(each.min_signals)}, {total(each, 'buy')}, {total(each, 'sell')})"
+        for each in profiles
     )
+    tests = (f"if({name} <=> {literal(label)}, 1D, 0D) AS {flag}" for (name, label), flag in flags.items())
     return (
-        labelled.selectExpr("*", *(f"if({name} <=> {literal(text)}, 1D, 0D) AS {flags[name, text]}" for name, text in flags))
+        labelled.selectExpr("*", *tests)
         .selectExpr("*", f"inline(array({scores})) AS (profile_id, min_signals, Buy_Signals, Sell_Signals)")
         .drop(*flags.values())
     )

@@ -8,6 +8,7 @@ from barsignals.functions.expressions import aggregate, first_match, listed, lit
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.cleaning import HAS_KEY, normalize_bars
 from barsignals.operators.series import SeriesFrame
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import INDICATORS, KEY, MAX_SYMBOL_LENGTH, NUMBERS, SERIES, TIME, require_columns
 
 BAR_FAULTS = {
@@ -35,7 +36,7 @@ def faulty_bars(rows: DataFrame) -> DataFrame:
     repeated = aggregate(bars.where(HAS_KEY).groupBy(*KEY), latest_bar_id="max(bar_id)", copies="count(*)")
     found = listed(f"if({condition}, {literal(fault)}, null)" for fault, condition in BAR_FAULTS.items())
     return (
-        bars.join(repeated.where("copies > 1"), list(KEY), "left")
+        join_skewed(bars, repeated.where("copies > 1"), KEY, "left")
         .where(" OR ".join(BAR_FAULTS.values()))
         .selectExpr("delivered.*", f"array_compact(array({found})) AS faults")
     )

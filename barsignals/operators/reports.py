@@ -14,6 +14,7 @@ from barsignals.functions.expressions import aggregate, finite, listed, literal
 from barsignals.functions.scores import HAS_VERDICT, IS_BUY, IS_SELL, SIDE, SIDE_SCORE
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.series import SeriesFrame
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import BUY, KEY, SELL, SERIES, STRONG_BUY, STRONG_SELL, TIME
 
 LATEST_VERDICTS = 3
@@ -133,4 +134,4 @@ def combine_standings(standings: DataFrame, keys: Sequence[str] = SERIES) -> Dat
 def watchlist_digest(watched: DataFrame, results: DataFrame) -> DataFrame:
     """The last close and the last verdict of every symbol on every watch list."""
     latest = standing(results).drop("total_bars", "signal_bars")
-    return watched.join(latest, list(SERIES), "left").select(*watched.columns, *latest.columns[len(SERIES):])
+    return join_skewed(watched, latest, SERIES, "left").select(*watched.columns, *latest.drop(*SERIES).columns)

@@ -11,10 +11,11 @@ from barsignals.schema import PRICES, SERIES, TIME
 ALL_PRICES_POSITIVE = " AND ".join(f"{price} > 0" for price in PRICES)
 
 
-def resample(bars: DataFrame, period: str, name: str = "period_start") -> DataFrame:
+def resample(bars: DataFrame, period: str, name: str = "period_start", **measures: str) -> DataFrame:
     """One bar per series and calendar day, week, month, quarter or year; ``name`` holds its first date.
 
     Missing numbers are skipped, so the open is the earliest one known and the close the latest.
+    ``measures`` are further aggregates to add.
     """
     return aggregate(
         bars.selectExpr("*", f"{period_start(TIME, period)} AS {name}").groupBy(*SERIES, name),
@@ -24,4 +25,5 @@ def resample(bars: DataFrame, period: str, name: str = "period_start") -> DataFr
         close_price=f"max_by(close_price, if(close_price IS NULL, null, {TIME}))",
         volume="sum(volume)",
         bars="count(*)",
+        **measures,
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barsignals import runtime
 from barsignals.functions import names
-from barsignals.functions.expressions import aggregate, is_in, literal
+from barsignals.functions.expressions import aggregate, is_in, literal, quoted
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import SERIES, UNKNOWN, has_column, require_columns
 
 _MAX_PUSHED_SYMBOLS = 1000
@@ -69,20 +70,18 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
 
 def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of the series that ``wanted`` names, each once. Symbol 'Unknown' names a whole market."""
-    named = wanted.where("market IS NOT NULL").selectExpr("market AS _market", "symbol AS _symbol").distinct()
+    named = wanted.where("market IS NOT NULL").select(*SERIES).distinct().selectExpr("*", "true AS _named")
     fetched = runtime.fetch_if_few(named)
-    is_whole = f"_symbol = {literal(UNKNOWN)}"
-    is_named = F.expr("market = _market AND symbol = _symbol")
     if fetched is None:
-        whole = runtime.broadcast_if_few(named.where(is_whole).selectExpr("_market AS _whole"))
-        marked = rows.join(whole, F.expr("market = _whole"), "left").join(named.hint("merge"), is_named, "left")
-        return marked.where("_whole IS NOT NULL OR _symbol IS NOT NULL").drop("_whole", "_market", "_symbol")
-
-    in_whole_market = is_in("market", fetched.filter(pc.field("_symbol") == UNKNOWN)["_market"].to_pylist())
-    marked = rows.where(f"{in_whole_market} OR {_scan_filter(fetched['_symbol'].to_pylist())}").join(
-        F.broadcast(rows.sparkSession.createDataFrame(fetched, named.schema)), is_named, "left"
-    )
-    return marked.where(f"{in_whole_market} OR _symbol IS NOT NULL").drop("_market", "_symbol")
+        whole = named.where(f"symbol = {literal(UNKNOWN)}").selectExpr("market", "true AS _whole")
+        marked = join_skewed(rows, named, SERIES, "left").join(runtime.broadcast_if_few(whole), "market", "left")
+        selected = marked.where("_whole OR _named")
+    else:
+        in_whole_market = is_in("market", fetched.filter(pc.field("symbol") == UNKNOWN)["market"].to_pylist())
+        scanned = rows.where(f"{in_whole_market} OR {_scan_filter(fetched['symbol'].to_pylist())}")
+        lookup = runtime.broadcast_fetched(fetched, named)
+        selected = scanned.join(lookup, list(SERIES), "left").where(f"{in_whole_market} OR _named")
+    return selected.selectExpr(*map(quoted, rows.columns))
 
 
 class SeriesLookup:
@@ -101,7 +100,7 @@ class SeriesLookup:
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows of these series, with the lookup's other columns added."""
         if self._fetched is None:
-            return rows.join(self.rows.hint("merge"), list(SERIES))
+            return join_skewed(rows, self.rows, SERIES, large=True)
         return rows.where(_scan_filter(self._fetched["symbol"].to_pylist())).join(F.broadcast(self.rows), list(SERIES))
 
     def least(self, column: str, skip_nulls: bool) -> Any:

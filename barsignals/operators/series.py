@@ -71,7 +71,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
         rows.where(scan_filter)
         .selectExpr(series, order)
         .sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
-        .join(F.broadcast(spark.createDataFrame(long, sizes.schema)), "_series")
+        .join(runtime.broadcast_fetched(long, sizes), "_series")
     )
     cuts = aggregate(
         sampled.groupBy("_series"), marks=f"sort_array(collect_list({order}))", slices=f"max(count) div {slice_rows}"
@@ -82,7 +82,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
     )
     fetched = cuts.toArrow()
     return Cuts(
-        table=F.broadcast(spark.createDataFrame(fetched, cuts.schema).drop("crowded")),
+        table=runtime.broadcast_fetched(fetched, cuts).drop("crowded"),
         most_cuts=int(counts.max()) // slice_rows,
         crowded=any(fetched["crowded"].to_pylist()),
         covers_all_series=fetched.num_rows == largest.num_rows,

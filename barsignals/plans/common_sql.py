@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several reference queries share. Each is a parenthesised relation."""
+"""Pieces of DuckDB SQL that several queries share. Relations come in parentheses."""
 
 INDICATORS = "ma5 ma20 bb_upper bb_lower dif macd rsi_14 k_value d_value ema12 ema26 cci willr mom".split()
 NUMBERS = ["open_price", "high_price", "low_price", "close_price", "volume", *INDICATORS]

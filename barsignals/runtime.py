@@ -22,9 +22,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Session settings. They change how work is spread, never what is computed.
 SLICE_ROWS = "spark.barsignals.sliceRows"
-SMALL_INPUT_BYTES = "spark.barsignals.smallInputBytes"
+SMALL_INPUT_ROWS = "spark.barsignals.smallInputRows"
 BROADCAST_ROWS = "spark.barsignals.broadcastRows"
-_DEFAULTS = {SLICE_ROWS: 25_000, SMALL_INPUT_BYTES: 8_000_000, BROADCAST_ROWS: 100_000}
+_DEFAULTS = {SLICE_ROWS: 25_000, SMALL_INPUT_ROWS: 100_000, BROADCAST_ROWS: 100_000}
+
+# What a value typically takes in Parquet: prices compress poorly, labels and keys very well.
+_STORED_DOUBLE_BITS, _STORED_OTHER_BITS = 24, 4
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -80,15 +83,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` scans, without running a job; huge where it is unknown."""
+def estimated_rows(rows: DataFrame) -> int:
+    """Roughly how many rows are scanned to compute ``rows``, without running a job; huge if unknown."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    total = 0
+    for scan in map(scans.apply, range(scans.size())):
+        statistics, columns = scan.stats(), scan.schema()
+        if statistics.rowCount().isDefined():
+            total += int(str(statistics.rowCount().get()))
+        else:
+            doubles = columns.catalogString().count(":double")
+            row_bits = _STORED_DOUBLE_BITS * doubles + _STORED_OTHER_BITS * max(columns.size() - doubles, 1)
+            total += 8 * int(str(statistics.sizeInBytes())) // row_bits
+    return total
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the input is so small that measuring it would cost more than any plan could save."""
-    return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_BYTES)
+def is_small(rows: DataFrame, jobs: int = 1) -> bool:
+    """Whether the input is so small that spending ``jobs`` on a better plan would cost more than it saves."""
+    return estimated_rows(rows) < jobs * setting(rows.sparkSession, SMALL_INPUT_ROWS)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
@@ -105,12 +117,15 @@ def fetch_if_few(rows: DataFrame) -> pa.Table | None:
     return fetched if fetched.num_rows <= limit else None
 
 
+def broadcast_fetched(fetched: pa.Table, origin: DataFrame) -> DataFrame:
+    """A bounded number of rows that were fetched from ``origin``, as the broadcast side of a join."""
+    return F.broadcast(origin.sparkSession.createDataFrame(fetched, origin.schema))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join: broadcast after a check of its size, else shuffled."""
     fetched = fetch_if_few(rows)
-    if fetched is None:
-        return rows.hint("merge")
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    return rows.hint("merge") if fetched is None else broadcast_fetched(fetched, rows)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

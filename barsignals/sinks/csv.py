@@ -40,7 +40,7 @@ class CsvExport(Published):
         The sort samples its input first, so pass rows that are stored rather than computed.
         """
         write = self._new_write()
-        _write_csv(rows.orderBy(TIME), self.folder / write)
+        _write_csv(rows.orderBy(TIME, *SERIES), self.folder / write)
         self._publish_write(write, rows.schema)
 
     def write_per_series(self, series: SeriesFrame, table: str) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +11,19 @@ from barsignals import runtime
 from barsignals.functions.expressions import aggregate
 from barsignals.operators import merging
 from barsignals.operators.cleaning import stored_results
-from barsignals.schema import HISTORY_SCHEMA, RESULT_COLUMNS
+from barsignals.schema import HISTORY_SCHEMA, RESULT_COLUMNS, TIME
 from barsignals.sinks.table import Snapshot, SnapshotTable
 
 _MAX_ID_BUCKETS = 1 << 16
 
 
 class _Census(NamedTuple):
-    """Row counts per table part and per id bucket."""
+    """Row counts per table part and per id bucket, and the first and last time."""
 
     parts: dict[str, int]
     buckets: dict[int, int]
+    first: datetime | None
+    last: datetime | None
 
 
 class SignalHistory:
@@ -66,25 +67,29 @@ class SignalHistory:
         part = self.table.part_of(results if exists or self._imported is None else self._imported)
         buckets = min(4 * runtime.shuffle_partitions(self.spark), _MAX_ID_BUCKETS)
 
-        def placed(rows: DataFrame, bucket: str = merging.id_bucket(buckets)) -> DataFrame:
-            return rows.selectExpr(f"{part} AS part", f"{bucket} AS bucket")
+        def placed(rows: DataFrame, needs_id: bool = True) -> DataFrame:
+            bucket = merging.id_bucket(buckets) if needs_id else "int(null)"
+            return rows.selectExpr(f"{part} AS part", f"{bucket} AS bucket", TIME)
 
         offered, ids = runtime.in_parallel(self.spark, lambda: _census(placed(results)), self._ids)
         if not offered.parts:
             return None
-        if not exists and self._imported is None:
-            changes, merged = offered, merging.assign_ids(results, 0, buckets, offered.buckets)
-        else:
-            few = sum(offered.parts.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
-            lookup = results.hint("broadcast" if few else "merge")
-            stored = self.table.read(offered.parts) if exists else self._imported
-            inserts = merging.new_results(stored, results, few)
-            updates = [placed(merging.outdated_rows(stored, lookup), "int(null)")] if exists else []
-            changes = _census(placed(inserts), *updates)
-            if exists and not changes.parts:
+        few = sum(offered.parts.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
+        upsert = merging.Upsert(results, few, offered.first, offered.last)
+        if exists:
+            stored = self.table.read(offered.parts)
+            inserts = upsert.inserts(stored)
+            changes = _census(placed(inserts).union(placed(upsert.outdated(stored), needs_id=False)))
+            if not changes.parts:
                 return None
-            rewritten = merging.overwrite_matches(self.table.read(changes.parts) if exists else stored, lookup)
-            merged = rewritten.unionByName(merging.assign_ids(inserts, ids["last_id"], buckets, changes.buckets))
+            kept = upsert.applied_to(self.table.read(changes.parts))
+        elif self._imported is not None:
+            inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
+            changes = _census(placed(inserts))
+        else:
+            inserts, kept, changes = results, self.read(), offered
+
+        merged = kept.unionByName(merging.assign_ids(inserts, ids["last_id"], buckets, changes.buckets))
         ids["last_id"] += sum(changes.buckets.values())
         return self.table.prepare(merged, changes.parts, **ids)
 
@@ -104,9 +109,12 @@ def with_origin(stored: DataFrame, last_imported_id: int) -> DataFrame:
     return stored.selectExpr("id", f"if(id <= {last_imported_id}, id, null) AS stored_id", *RESULT_COLUMNS)
 
 
-def _census(*placed: DataFrame) -> _Census:
-    counted = reduce(DataFrame.union, placed).groupingSets([["part"], ["bucket"]], "part", "bucket").count().collect()
+def _census(placed: DataFrame) -> _Census:
+    groups = placed.groupingSets([["part"], ["bucket"]], "part", "bucket")
+    counted = aggregate(groups, size="count(*)", first=f"min({TIME})", last=f"max({TIME})").collect()
     return _Census(
-        {part: rows for part, _, rows in counted if part is not None},
-        {bucket: rows for _, bucket, rows in counted if bucket is not None},
+        {group.part: group.size for group in counted if group.part is not None},
+        {group.bucket: group.size for group in counted if group.bucket is not None},
+        min((group.first for group in counted), default=None),
+        max((group.last for group in counted), default=None),
     )

@@ -26,7 +26,7 @@ from barsignals.schema import TIME, has_column
 
 _PUBLISHED = "_published"
 _UNDATED = "undated"
-_MONTHLY_FROM_BYTES = 4_000_000_000
+_MONTHLY_FROM_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ class SnapshotTable(Published):
 
 def span_for(rows: DataFrame) -> str:
     """Monthly parts for a large input, yearly ones where those would be too many small files."""
-    return "month" if runtime.input_bytes(rows) >= _MONTHLY_FROM_BYTES else "year"
+    return "month" if runtime.estimated_rows(rows) >= _MONTHLY_FROM_ROWS else "year"
 
 
 def part_name(folder: str) -> str:

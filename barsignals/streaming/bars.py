@@ -15,7 +15,7 @@ from barsignals.operators.cleaning import HAS_KEY, keyless_rows, normalize_bars
 from barsignals.operators.resampling import resample
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, KEY, NUMBERS, PRICES, SERIES, TIME
-from barsignals.streaming.job import StreamJob, among
+from barsignals.streaming.job import StreamJob
 from barsignals.streaming.log import BATCH
 
 SESSION_GAP = timedelta(minutes=90)
@@ -39,9 +39,9 @@ class BarIngest(StreamJob):
             lambda: self.messages.record(keyed, batch_id),
             lambda: self.quarantine.record(keyless_rows(batch), batch_id),
         )
-        known = among(self.messages.versions(arrived.parts), arrived.rows, KEY)
-        current = latest_per_key(self.messages.resolve(known), KEY, "feed_id", versions="count(*)")
-        self.bars.record(current.selectExpr(*KEY, "feed_id", "versions", *NUMBERS), batch_id)
+        messages = self.messages.resolve(self.messages.around(arrived), is_new=f"min({BATCH}) = {batch_id}")
+        current = latest_per_key(messages, KEY, "feed_id", versions="count(*)", changed="bool_or(is_new)")
+        self.bars.record(current.where("changed").selectExpr(*KEY, "feed_id", "versions", *NUMBERS), batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.current()
@@ -58,13 +58,13 @@ class DailyRollup(StreamJob):
         self.days = self.log("daily_rollup", (*SERIES, "bar_date"), time="bar_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        bars = normalize_bars(stream).where(HAS_KEY)
-        return bars.selectExpr(*KEY, "bar_id", *PRICES, "volume", f"date({TIME}) AS day")
+        return normalize_bars(stream).where(HAS_KEY).selectExpr(*KEY, "bar_id", *PRICES, "volume")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.bars.record(batch, batch_id)
-        touched_days = among(self.bars.versions(arrived.parts), arrived.rows, (*SERIES, "day"))
-        self.days.record(resample(self.bars.resolve(touched_days), "day", "bar_date"), batch_id)
+        bars = self.bars.resolve(self.bars.around(arrived), last_batch=f"max({BATCH})")
+        days = resample(bars, "day", "bar_date", touched=f"max(last_batch) = {batch_id}")
+        self.days.record(days.where("touched").drop("touched"), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.current()
@@ -89,14 +89,13 @@ class BarSessions(StreamJob):
         return stream.where(HAS_KEY).select(*KEY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.times.record(batch.distinct(), batch_id)
-        known = among(self.times.versions(arrived.parts), arrived.rows, KEY)
-        unseen = aggregate(known.groupBy(*KEY), first_seen=f"min({BATCH})").where(f"first_seen = {batch_id}")
+        arrived = self.times.record(batch, batch_id)
+        times = aggregate(self.times.around(arrived).groupBy(*KEY), is_new=f"min({BATCH}) = {batch_id}")
         # Bars within one stretch as long as the gap always share a session. Working on stretches leaves
         # a series a few rows per day, however dense it is.
         stretch = f"({TIME} - {literal(datetime.min)}) div {literal(self.gap)} AS stretch"
         pieces = aggregate(
-            unseen.selectExpr(*KEY, stretch).groupBy(*SERIES, "stretch"),
+            times.where("is_new").selectExpr(*KEY, stretch).groupBy(*SERIES, "stretch"),
             start_time=f"min({TIME})",
             end_time=f"max({TIME})",
             bars="count(*)",
@@ -110,7 +109,7 @@ class BarSessions(StreamJob):
 
     def _within_reach(self, arrived: DataFrame) -> DataFrame:
         starts = incremental.first_changes(arrived)
-        ending_late = self.sessions.versions(since=incremental.earliest(starts, minus=self.gap))
+        ending_late = self.sessions.versions(incremental.earliest(starts, minus=self.gap))
         near = starts.attach(ending_late).where(f"end_time >= since - {literal(self.gap)}").drop("since")
         return self.sessions.resolve(near).where("bars > 0")
 

@@ -11,7 +11,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barsignals import runtime
 from barsignals.functions.expressions import literal
 from barsignals.jobs.workspace import Workspace
 from barsignals.schema import TIME
@@ -66,12 +65,6 @@ class StreamJob(ABC):
         return self.log(f"state/{type(self).__name__}/{name}", keys, version, time)
 
 
-def among(rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share ``keys`` with a batch. A small batch filters them before they are shuffled."""
-    wanted = touched.select(*keys).distinct()
-    return rows.join(wanted if runtime.is_small(rows) else runtime.broadcast_if_few(wanted), list(keys), "left_semi")
-
-
 def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = 2) -> list[DataFrame]:
     """All rows of a table, cut into consecutive deliveries by the non-null number ``arrival``."""
     cuts = rows.approxQuantile(arrival, [step / deliveries for step in range(1, deliveries)], 0.01)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from barsignals import runtime
+from barsignals.functions.times import period_start
 from barsignals.operators.versions import latest_per_key
+from barsignals.schema import SERIES
 from barsignals.sinks.table import SnapshotTable, part_name
 
 BATCH = "batch_id"
@@ -50,21 +53,37 @@ class ChangeLog:
         own = snapshot.notes["folders"]
         return Recorded(self.table.read_snapshot(replace(snapshot, folders=own)), frozenset(map(part_name, own)))
 
-    def versions(self, parts: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
+    def versions(self, since: datetime | None = None) -> DataFrame:
         """The stored rows with their batch number, superseded ones included."""
-        return self.table.read(parts, since=since)
-
-    def resolve(self, versions: DataFrame) -> DataFrame:
-        """The row that counts for each key among ``versions``."""
-        return self._newest(versions).drop(BATCH)
+        return self.table.read(since=since)
+
+    def around(self, arrived: Recorded, period: str = "day") -> DataFrame:
+        """At least the `versions` that share a series and a calendar ``period`` with a batch's rows.
+
+        Where the batch touches few of those, all others are left out before anything is shuffled.
+        """
+        versions = self.table.read(arrived.parts)
+        if runtime.is_small(versions, jobs=3):
+            return versions
+        start = f"{period_start(self.table.time, period)} AS _period"
+        touched = arrived.rows.selectExpr(*SERIES, start).distinct()
+        fetched = runtime.fetch_if_few(touched)
+        if fetched is None:
+            return versions
+        wanted = runtime.broadcast_fetched(fetched, touched)
+        return versions.selectExpr("*", start).join(wanted, touched.columns, "left_semi").select(versions.columns)
+
+    def resolve(self, versions: DataFrame, **measures: str) -> DataFrame:
+        """The row that counts for each key among ``versions``, with ``measures`` over all of the key's."""
+        return self._newest(versions, **measures).drop(BATCH)
 
     def current(self) -> DataFrame:
         return self.resolve(self.versions())
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, self.version) if self.keys else versions
+    def _newest(self, versions: DataFrame, **measures: str) -> DataFrame:
+        return latest_per_key(versions, self.keys, self.version, **measures) if self.keys else versions
 
     def _compact(self) -> None:
         folders = Counter(map(part_name, self.table.current.folders))
         if crowded := {part for part, count in folders.items() if count > MAX_FOLDERS_PER_PART}:
-            self.table.overwrite(self._newest(self.versions(crowded)), crowded)
+            self.table.overwrite(self._newest(self.table.read(crowded)), crowded)

@@ -12,8 +12,9 @@ from barsignals.jobs.workspace import Workspace
 from barsignals.operators.cleaning import HAS_KEY, normalize_bars
 from barsignals.operators.reports import combine_standings, standing
 from barsignals.operators.selection import watched_symbols
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, HISTORY_SCHEMA, KEY, SERIES, TIME
-from barsignals.streaming.job import StreamJob, among
+from barsignals.streaming.job import StreamJob
 from barsignals.streaming.log import BATCH
 
 _WINDOW_HOURS, _SLIDE_HOURS = 24, 6
@@ -38,10 +39,9 @@ class WatchlistAlerts(StreamJob):
         return labelled.where(fires).selectExpr("feed_id", *KEY, "close_price", *labels)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.firing.record(batch.dropDuplicates(["feed_id"]), batch_id)
-        earlier = self.firing.versions(arrived.parts).where(f"{BATCH} < {batch_id}")
-        unseen = arrived.rows.join(among(earlier, arrived.rows, ["feed_id"]), "feed_id", "left_anti")
-        alerts = unseen.join(self.watched, list(SERIES))
+        arrived = self.firing.record(batch, batch_id)
+        messages = self.firing.resolve(self.firing.around(arrived), is_new=f"min({BATCH}) = {batch_id}")
+        alerts = join_skewed(messages.where("is_new"), self.watched, SERIES)
         self.alerts.record(alerts.selectExpr("watchlist_id", *batch.columns), batch_id)
 
     def result(self) -> DataFrame:
@@ -68,11 +68,11 @@ class SignalBoard(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.rows.record(batch, batch_id)
-        period = f"{period_start(TIME, self.rows.table.current.span)} AS period_start"
-        stored, touched = (rows.selectExpr("*", period) for rows in (self.rows.versions(arrived.parts), arrived.rows))
-        current = self.rows.resolve(among(stored, touched, self.summaries.keys))
-        rebuilt = self.summaries.record(standing(current, self.summaries.keys), batch_id)
-        summaries = self.summaries.resolve(among(self.summaries.versions(), rebuilt.rows, SERIES))
+        span = self.rows.table.current.span
+        current = self.rows.resolve(self.rows.around(arrived, span))
+        periods = current.selectExpr("*", f"{period_start(TIME, span)} AS period_start")
+        rebuilt = self.summaries.record(standing(periods, self.summaries.keys), batch_id)
+        summaries = self.summaries.resolve(self.summaries.versions().join(rebuilt.rows, list(SERIES), "left_semi"))
         self.board.record(combine_standings(summaries).drop("close_price"), batch_id)
 
     def result(self) -> DataFrame:
@@ -100,8 +100,7 @@ class MarketPressure(StreamJob):
             counts = f"if({condition}, 1, 0)"
             return f"max_by({counts}, bar_id) - coalesce(max_by({counts}, if({BATCH} < {batch_id}, bar_id, null)), 0)"
 
-        arrived = self.bars.record(batch, batch_id)
-        versions = among(self.bars.versions(arrived.parts), arrived.rows, KEY)
+        versions = self.bars.around(self.bars.record(batch, batch_id))
         per_bar = aggregate(versions.groupBy(*KEY), **{name: difference(test) for name, test in _PRESSURE.items()})
 
         sums = {name: f"sum({name})" for name in _PRESSURE}

@@ -45,8 +45,7 @@ class LiveSignals(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         starts = incremental.first_changes(self.bars.record(batch, batch_id).rows)
-        scored = incremental.rescore_since(lambda since: self.bars.versions(since=since), starts, "bar_id", self.analysis)
-        fresh = conform_results(scored)
+        fresh = conform_results(incremental.rescore_since(self.bars.versions, starts, "bar_id", self.analysis))
         if self.results.table.exists:
             fresh = merging.changed_results(fresh, _current_since(self.results, starts))
         self.results.record(fresh.selectExpr(*KEY, *RESULT_VALUES), batch_id)
@@ -71,7 +70,7 @@ class _FeedFollower(StreamJob):
 
     def _rescore(self, starts: SeriesLookup) -> DataFrame:
         def read(since: datetime | None) -> DataFrame:
-            return incremental.reader(self.loaded)(since).unionByName(self.feed.versions(since=since).drop(BATCH))
+            return incremental.reader(self.loaded)(since).unionByName(self.feed.versions(since).drop(BATCH))
 
         return incremental.rescore_since(read, starts, merging.DELIVERY_ORDER, self.analysis)
 
@@ -135,7 +134,7 @@ class VerdictRetractions(_FeedFollower):
 
 def _current_since(log: ChangeLog, starts: SeriesLookup) -> DataFrame:
     """What a log now says about the bars that are being scored again."""
-    versions = starts.attach(log.versions(since=incremental.earliest(starts)))
+    versions = starts.attach(log.versions(incremental.earliest(starts)))
     return log.resolve(versions.where(incremental.IS_DUE).drop("since"))
 
 

@@ -161,7 +161,7 @@ def _result(rng: random.Random, bar: dict) -> dict:
     return {
         **{name: bar[name] for name in ("market", "symbol", "datetime", "close_price")},
         **{name.lower(): rng.choice([*labels, *[""] * 7, None]) for name, labels in VOCABULARY.items()},
-        **{name: rng.choice((rng.randint(0, 24) / 4, 3.0, nan, -1.0, None)) for name in ("buy_signals", "sell_signals")},
+        **{f"{side}_signals": rng.choice((rng.randint(0, 24) / 4, 3.0, nan, -1.0, None)) for side in ("buy", "sell")},
         "trade_signal": rng.choice((*verdicts, "", "", "", None, "觀望")),
         "signal_strength": rng.choice(("多頭3.6分", "空頭4.1分", "", None)),
         "volume": rng.random(),

@@ -48,7 +48,7 @@ def test_no_symbol_reads_the_whole_market(spark, data_dir, symbol):
 
 def test_ranges_advance_from_the_end_of_the_one_before(spark):
     times = [datetime(2023, 8, 31, 9), datetime(2023, 11, 30, 8), datetime(2024, 5, 29, 9), None]
-    rows = local_frame(spark, [("m", "A", time) for time in times], "market string, symbol string, datetime timestamp_ntz")
+    rows = local_frame(spark, zip(times), "datetime timestamp_ntz").selectExpr("'m' AS market", "'A' AS symbol", "*")
     assert tuples(inventory.range_census(rows), "range_no", "string(range_start)", "row_count") == [
         (0, None, 1),
         (1, "2023-08-31 09:00:00", 2),
@@ -70,7 +70,8 @@ def test_lenient_parsing_accepts_what_strict_parsing_refuses(spark):
 
 
 def test_other_column_types_and_spellings_are_accepted(spark):
-    rows = local_frame(spark, [(date(2024, 1, 1), Decimal("1.50"), 7)], "DateTime date, Close_Price decimal(9,2), volume int")
+    schema = "DateTime date, Close_Price decimal(9,2), volume int"
+    rows = local_frame(spark, [(date(2024, 1, 1), Decimal("1.50"), 7)], schema)
     assert tuple(normalize_bars(rows, ["close_price"]).first()) == ("Unknown", "Unknown", day(0), 1.5, 7.0)
 
 
@@ -87,7 +88,8 @@ def test_quarantined_rows_keep_their_delivered_values(spark):
 def test_absent_result_columns_are_filled(spark):
     conformed = conform_results(local_frame(spark, [(None, 1.0)], "TREND string, volume double"))
     assert conformed.columns == list(RESULT_COLUMNS)
-    assert tuples(conformed, "symbol", "Anomaly", "Trend", "Buy_Signals", "datetime") == [("Unknown", "", None, None, None)]
+    assert tuples(conformed, "symbol", "Anomaly", "Trend") == [("Unknown", "", None)]
+    assert tuples(conformed, "Buy_Signals", "datetime") == [(None, None)]
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, scaled_spark):

@@ -81,7 +81,8 @@ def test_requests_save_and_export_only_what_they_name(spark, data, workspace):
 def test_rejected_results_are_quarantined_with_their_reason(spark, data, workspace):
     saved = runs.sink_signal_table(spark, data.root, workspace.root)
     rejected = workspace.quarantine("signal_batch").read()
-    assert {reason for reason, in tuples(rejected, "reason")} == {"no_symbol", "no_time", "long_symbol", "conflicting_key"}
+    reasons = {row.reason for row in rejected.collect()}
+    assert reasons == {"no_symbol", "no_time", "long_symbol", "conflicting_key"}
     assert saved.count() + rejected.count() == data.table("signal_batch").distinct().count()
 
 

@@ -52,7 +52,7 @@ def test_no_single_step_improves_the_tuned_weights(spark, folder):
     start, tuned = ({row.weight_name: row[column] for row in found} for column in ("start_tenths", "tuned_tenths"))
     assert {(row.start_merit, row.tuned_merit) for row in found} == {(merit(start), merit(tuned))}
     assert sum(start.values()) == 133 and merit(tuned) >= merit(start)
-    steps = [tuned | {name: value + step} for name, value in tuned.items() for step in (-1, 1) if 0 <= value + step <= 30]
+    steps = [tuned | {name: tuned[name] + step} for name in tuned for step in (-1, 1) if 0 <= tuned[name] + step <= 30]
     assert max(map(merit, steps)) <= merit(tuned)
 
 
@@ -100,7 +100,8 @@ def test_regimes_are_settled_and_tighter_than_groups_by_k(spark, folder, workspa
     assert (distances.argmin(axis=1) == found.regime).mean() >= 0.95
     by_k = vectors.groupby((found.k_value.rank(method="first") - 1) * 6 // len(found)).transform("mean")
     assert (found.distance**2).sum() <= ((vectors - by_k) ** 2).to_numpy().sum()
-    assert np.array([row[1] for row in tuples(workspace.model("regimes").read(), "regime", "mean")]) == pytest.approx(means)
+    saved = sorted(workspace.model("regimes").read().collect())
+    assert np.array([regime.mean for regime in saved]) == pytest.approx(means)
 
 
 @pytest.mark.parametrize("distinct", [1, 4, 6])
@@ -122,9 +123,11 @@ def retrained(spark, data_dir):
 def test_a_model_is_promoted_only_if_it_beats_the_one_in_use(retrained):
     decisions = retrained.decisions.orderBy("market", "month_start").collect()
     for before, decision in zip([None, *decisions], decisions):
-        assert decision.promoted == (decision.merit > decision.previous_merit) == (decision.model != decision.previous_model)
+        assert decision.promoted == (decision.merit > decision.previous_merit)
+        assert decision.promoted == (decision.model != decision.previous_model)
         in_use = before.model if before and before.market == decision.market else "standard"
-        assert decision.previous_model == in_use or (in_use.startswith("ridge") and decision.previous_model == "standard")
+        retired = in_use.startswith("ridge") and decision.previous_model == "standard"
+        assert decision.previous_model == in_use or retired
     assert {decision.model.split()[0] for decision in decisions} == {"standard", "profile", "ridge"}
 
 
@@ -139,6 +142,7 @@ def test_bars_are_rescored_with_the_rules_of_their_month(spark, data_dir, retrai
     last_month = "month_start = '2024-12-01'"
     chosen = retrained.decisions.where(last_month).selectExpr("xxhash64(market) AS profile_id", "min_signals", "rules")
     labelled = score_bars(spark, data_dir)
-    expected = score_by_profiles(labelled.where("datetime >= '2024-12-01'"), chosen).where("profile_id = xxhash64(market)")
+    by_every_model = score_by_profiles(labelled.where("datetime >= '2024-12-01'"), chosen)
+    expected = by_every_model.where("profile_id = xxhash64(market)")
     assert_same_rows(retrained.rescored.where(last_month).select(*KEY, *SCORES), expected.select(*KEY, *SCORES))
     assert retrained.rescored.count() == labelled.count()

@@ -42,7 +42,8 @@ def test_ties_go_by_symbol_and_returns_that_are_constant_on_shared_days_do_not_c
 def test_long_chains_and_stars_are_connected(spark):
     chain = random.Random(2).sample(range(100, 160), 60)
     links = [("a", *pair) for pair in zip(chain, chain[1:])] + [("b", 150, leaf) for leaf in range(120, 140)]
-    roots = smallest_connected(local_frame(spark, [*links, ("b", 7, 7)], "scope string, node int, neighbour int"), ["scope"])
+    graphs = local_frame(spark, [*links, ("b", 7, 7)], "scope string, node int, neighbour int")
+    roots = smallest_connected(graphs, ["scope"])
     expected = [("a", node, 100) for node in range(101, 160)] + [("b", node, 120) for node in (*range(121, 140), 150)]
     assert tuples(roots) == expected
 
@@ -70,7 +71,7 @@ def test_similar_setups_are_the_true_nearest(bars, cell_rows):
 def test_a_crowd_of_equal_states_is_searched_in_shards(spark):
     rng = random.Random(5)
     rows = [
-        ("m", f"s{series}", day(number), *([50.0] * 5 if rng.random() < 0.6 else [rng.uniform(0, 99) for _ in range(5)]))
+        ("m", f"s{series}", day(number), *([50.0] * 5 if rng.random() < 0.6 else rng.choices(range(100), k=5)))
         for series in range(12)
         for number in range(1 + 6 * series)
     ]
