@@ -58,8 +58,6 @@ def current_bars(rows: DataFrame, needs: Sequence[str] = (), version: str | None
 
     The latest version has the highest ``version``; see `bar_version` for the default.
     """
-    if version is not None and version.isidentifier():
-        require_columns(rows, "bars", times=[TIME], numbers=[version, *needs])
     bars = normalize_bars(rows, needs)
     return SeriesFrame.of(bars.where(HAS_KEY)).latest(version or bar_version(bars))
 

@@ -1,4 +1,9 @@
-"""Scoring only the recent part of some series, with the same results as scoring all of them."""
+"""Scoring again only around changed bars, with the same results as a full run.
+
+A bar's result depends on the ``lookback`` bars before it, and on the last close before those. So once
+``lookback`` bars with a close lie between two bars, the earlier can't affect the later. That bounds both
+how far a change reaches and how much has to be read before it.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +14,29 @@ from pyspark.sql import DataFrame
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal
+from barsignals.functions.times import period_start
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.selection import SeriesLookup
-from barsignals.schema import KEY, SERIES, TIME
+from barsignals.schema import SERIES, TIME
 
-# How far back the look-back of a bar is sought first. It affects the cost only, not the results.
-LOOKBACK_MARGIN = timedelta(days=45)
+# How far before its first change a series' look-back is sought. It affects the cost, not the results.
+LOOKBACK_MARGIN = timedelta(days=56)
 
-# Returns all versions of the keyed, normalized bars. It may leave out those before the time it is given.
-BarReader = Callable[[datetime | None], DataFrame]
+# Returns the rows of a table. It may leave out those before the time that it is given.
+Reader = Callable[[datetime | None], DataFrame]
 
-IS_DUE = f"(since IS NULL OR {TIME} >= since)"
+_WEEK = period_start(TIME, "week")
 
 
-def reader(bars: DataFrame) -> BarReader:
-    """A `BarReader` over a plain table. Its time filter lets the scan skip older files."""
-    return lambda since: bars if since is None else bars.where(f"{TIME} >= {literal(since)}")
+def reader(rows: DataFrame) -> Reader:
+    """A `Reader` over a plain table. Its time filter lets the scan skip older files."""
+    return lambda since: rows if since is None else rows.where(f"{TIME} >= {literal(since)}")
 
 
 def first_changes(changes: DataFrame) -> SeriesLookup:
-    """Each changed series with the time ``since`` which its results may differ."""
-    return SeriesLookup(aggregate(changes.groupBy(*SERIES), since=f"min({TIME})"))
+    """Each series of ``changes`` with its earliest time as ``since``, which is null if any time is."""
+    return SeriesLookup(aggregate(changes.groupBy(*SERIES), since=f"if(count({TIME}) = count(*), min({TIME}), null)"))
 
 
 def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0), skip_nulls: bool = False) -> datetime | None:
@@ -39,36 +45,75 @@ def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0), skip_nulls:
     return None if first is None or first - datetime.min < minus else first - minus
 
 
-def rescore_since(
-    read: BarReader,
-    starts: SeriesLookup,
-    version: str,
-    analysis: Analysis = STANDARD,
-    margin: timedelta = LOOKBACK_MARGIN,
-) -> DataFrame:
-    """The results of each series of ``starts`` from its ``since`` on; all of them where that is null."""
-    bars = read(None)
-    if runtime.is_small(bars, jobs=8):
-        context = starts.attach(bars)
-    else:
-        context = _context(read, starts, version, analysis.lookback, margin)
-    return analysis.apply(context, version).rows.where(IS_DUE).drop("since")
-
-
-def _context(read: BarReader, starts: SeriesLookup, version: str, lookback: int, margin: timedelta) -> DataFrame:
-    """The bars to score, and enough earlier ones for their look-backs.
-
-    A series is read from the last day that leaves it ``lookback`` earlier bars with a close, as then no
-    window and no carried close reaches further. That day is sought within the ``margin``. Only series that
-    have none, being new, halted or without closes, are read from their beginning.
+class Revision:
+    """The results that some new, late or corrected bars can have changed.
+
+    ``bars`` reads all versions of the keyed, normalized bars, the changed ones included, and ``version``
+    ranks them. ``changes`` holds the changed keys; a null time there stands for a whole series.
+    """
+
+    def __init__(self, bars: Reader, changes: DataFrame, version: str, analysis: Analysis = STANDARD) -> None:
+        self._version, self._analysis = version, analysis
+        starts, all_bars = first_changes(changes), bars(None)
+        self._is_due = f"(since IS NULL OR {TIME} >= since)"
+        if runtime.is_small(all_bars, jobs=8):
+            self._scope, self._context = starts, starts.attach(all_bars)
+            return
+
+        recent = bars(earliest(starts, LOOKBACK_MARGIN, skip_nulls=True))
+        in_margin = f"coalesce({TIME} >= since - {literal(LOOKBACK_MARGIN)}, false)"
+        stretches = _stretches(starts.attach(recent).where(in_margin), changes, analysis.lookback)
+        self._scope = SeriesLookup(starts.rows.join(stretches, list(SERIES), "left"))
+        self._is_due += f" AND (since IS NULL OR {_in_stretch('first_changed')})"
+        # Series that are new, halted or long without closes lack a look-back within the margin.
+        unsettled = SeriesLookup(self._scope.rows.where("since IS NULL OR NOT settled"))
+        around_changes = self._scope.attach(recent).where(f"{in_margin} AND {_in_stretch('first_week')}")
+        self._context = around_changes.unionByName(unsettled.attach(all_bars).where(f"NOT {in_margin}"))
+
+    def results(self) -> DataFrame:
+        """Fresh results for every bar that can be affected, and for few others."""
+        return self._analysis.apply(self._marked(self._context), self._version).rows.where("_due").drop("_due")
+
+    def counterparts(self, stored: Reader) -> DataFrame:
+        """The rows that another table holds for the same series and times as `results`."""
+        return self._marked(self._scope.attach(stored(earliest(self._scope)))).where("_due").drop("_due")
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._is_due} AS _due").drop("since", "stretches", "settled")
+
+
+def _in_stretch(start: str) -> str:
+    return f"exists(stretches, stretch -> {_WEEK} >= stretch.{start} AND {_WEEK} <= stretch.last_week)"
+
+
+def _stretches(bars: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
+    """Per series, the ``stretches`` of weeks to read, and whether the first has a full look-back (``settled``).
+
+    A day counts as one close if no version of any of its bars lacks one. That can only count too few, and
+    as a bit mask it adds up without shuffling the bars. The windows hold one row per calendar week.
     """
-    recent = read(earliest(starts, minus=margin, skip_nulls=True))
-    lead_in = starts.attach(recent).where(f"{TIME} < since AND {TIME} >= since - {literal(margin)}")
-    closes = aggregate(lead_in.groupBy(*KEY), close=f"max_by(close_price, {version})")
-    days = aggregate(closes.selectExpr("*", f"date({TIME}) AS day").groupBy(*SERIES, "day"), closes="count(close)")
-    enough = f"{SeriesWindow(SERIES, 'day DESC').running('sum(closes)')} >= {lookback} AS enough"
-    first_days = aggregate(days.selectExpr("*", enough).where("enough").groupBy(*SERIES), first_day="max(day)")
-    covered = SeriesLookup(starts.rows.join(first_days, list(SERIES)))
-    lacking = SeriesLookup(starts.rows.join(covered.rows, list(SERIES), "left_anti"))
-    trimmed = covered.attach(recent).where(f"date({TIME}) >= first_day").drop("first_day")
-    return trimmed.unionByName(lacking.attach(read(None)))
+    day = f"shiftleft(1, weekday(date({TIME})))"
+    marks = bars.selectExpr(
+        *SERIES, f"{_WEEK} AS week", f"{day} AS day", "close_price IS NULL AS lacks_close", "false AS changed"
+    ).union(changes.where(f"{TIME} IS NOT NULL").selectExpr(*SERIES, _WEEK, "0", "false", "true"))
+    weeks = aggregate(
+        marks.groupBy(*SERIES, "week"),
+        closes="bit_count(bit_or(day) & ~bit_or(if(lacks_close, day, 0)))",
+        changed="bool_or(changed)",
+    )
+
+    forwards, backwards = SeriesWindow(SERIES, "week"), SeriesWindow(SERIES, "week DESC")
+    counted = weeks.selectExpr("*", f"{forwards.running('sum(closes)')} - closes AS earlier")
+    after_change = f"earlier - {forwards.running('max(if(changed, earlier + closes, null))')}"
+    before_change = f"{backwards.running('min(if(changed, earlier, null))')} - earlier - closes"
+    needed = (
+        counted.selectExpr("*", f"changed OR least({after_change}, {before_change}) < {lookback} AS needed")
+        .selectExpr("*", f"{forwards.running('count_if(NOT needed)')} AS stretch")
+        .where("needed")
+    )
+    stretches = aggregate(
+        needed.groupBy(*SERIES, "stretch"),
+        weeks="struct(min(week) AS first_week, min(if(changed, week, null)) AS first_changed, max(week) AS last_week)",
+        lead_in="min(if(changed, earlier, null))",
+    )
+    return aggregate(stretches.groupBy(*SERIES), stretches="collect_list(weeks)", settled=f"min(lead_in) >= {lookback}")

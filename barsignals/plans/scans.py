@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions.expressions import literal
@@ -15,7 +17,7 @@ from barsignals.sources.dataset import Dataset
 
 def scan_bars(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """The latest version of every bar, numbered in time order within its series."""
-    bars = current_bars(Dataset(spark, data_dir).bars(period), NUMBERS, "bar_id")
+    bars = current_bars(Dataset(spark, data_dir).bars(period, needs=NUMBERS))
     return bars.numbered("bar_no").rows.selectExpr(*KEY, "bar_no", "bar_id", *NUMBERS)
 
 
@@ -60,7 +62,7 @@ def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars of the symbols that any watch list names."""
-    bars = current_bars(watched_bars(Dataset(spark, data_dir)), ["close_price"], "bar_id")
+    bars = current_bars(watched_bars(Dataset(spark, data_dir), ["close_price"]))
     return bars.rows.selectExpr(*KEY, "bar_id", "close_price")
 
 
@@ -85,9 +87,10 @@ def conform_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_results(Dataset(spark, data_dir).table("signal_batch"))
 
 
-def watched_bars(data: Dataset) -> DataFrame:
+def watched_bars(data: Dataset, needs: Sequence[str] = ()) -> DataFrame:
     """The daily rows of the watch-listed series. A list without symbols stands for the default symbol."""
-    return selection.select_series(data.bars(), selection.watched_symbols(data.table("watchlists"), DEFAULT_SYMBOL))
+    watched = selection.watched_symbols(data.table("watchlists"), DEFAULT_SYMBOL)
+    return selection.select_series(data.bars(needs=needs), watched)
 
 
 def _keys_of_all_periods(data: Dataset) -> DataFrame:

@@ -20,7 +20,8 @@ THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
 def score_bars(spark: SparkSession, data_dir: str, period: str = "1d", analysis: Analysis = STANDARD) -> DataFrame:
     """Every bar with its fourteen signals, its buy and sell scores, its verdict and its strength."""
-    return analysis.apply(Dataset(spark, data_dir).bars(period), "bar_id").rows.selectExpr(*KEY, *RESULT_VALUES)
+    bars = Dataset(spark, data_dir).bars(period, needs=analysis.inputs)
+    return analysis.apply(bars).rows.selectExpr(*KEY, *RESULT_VALUES)
 
 
 def score_buy(spark: SparkSession, data_dir: str) -> DataFrame:

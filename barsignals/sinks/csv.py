@@ -23,6 +23,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _READABLE_LENGTH = 160
+# Spark pads file numbers to five digits, so more files than this wouldn't sort by name.
+_MAX_ORDERED_FILES = 100_000
 _COPY_BUFFER_BYTES = 8 << 20
 
 
@@ -40,7 +42,11 @@ class CsvExport(Published):
         The sort samples its input first, so pass rows that are stored rather than computed.
         """
         write = self._new_write()
-        _write_csv(rows.orderBy(TIME, *SERIES), self.folder / write)
+        if runtime.shuffle_partitions(self.spark) <= _MAX_ORDERED_FILES:
+            ordered = rows.orderBy(TIME, *SERIES)
+        else:
+            ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, TIME, *SERIES).sortWithinPartitions(TIME, *SERIES)
+        _write_csv(ordered, self.folder / write)
         self._publish_write(write, rows.schema)
 
     def write_per_series(self, series: SeriesFrame, table: str) -> None:

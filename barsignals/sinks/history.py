@@ -18,9 +18,10 @@ _MAX_ID_BUCKETS = 1 << 16
 
 
 class _Census(NamedTuple):
-    """Row counts per table part and per id bucket, and the first and last time."""
+    """Where rows fall: their table parts, those of them with updates, new rows per id bucket, and times."""
 
-    parts: dict[str, int]
+    parts: set[str]
+    updated_parts: set[str]
     buckets: dict[int, int]
     first: datetime | None
     last: datetime | None
@@ -61,7 +62,10 @@ class SignalHistory:
             self.table.publish(pending)
 
     def prepare(self, results: DataFrame) -> Snapshot | None:
-        """Write the parts that ``results`` change, unseen by readers; None if they change nothing."""
+        """Write what ``results`` change, unseen by readers; None if they change nothing.
+
+        A part is rewritten only if one of its rows changes. New rows are added beside the old ones.
+        """
         results = results.selectExpr(*RESULT_COLUMNS)
         exists = self.table.exists
         part = self.table.part_of(results if exists or self._imported is None else self._imported)
@@ -74,15 +78,17 @@ class SignalHistory:
         offered, ids = runtime.in_parallel(self.spark, lambda: _census(placed(results)), self._ids)
         if not offered.parts:
             return None
-        few = sum(offered.parts.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
+        few = sum(offered.buckets.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
         upsert = merging.Upsert(results, few, offered.first, offered.last)
+        rewritten: set[str] = set()
         if exists:
             stored = self.table.read(offered.parts)
             inserts = upsert.inserts(stored)
             changes = _census(placed(inserts).union(placed(upsert.outdated(stored), needs_id=False)))
             if not changes.parts:
                 return None
-            kept = upsert.applied_to(self.table.read(changes.parts))
+            rewritten = changes.updated_parts | self.table.fragmented_parts()
+            kept = upsert.applied_to(self.table.read(rewritten))
         elif self._imported is not None:
             inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
             changes = _census(placed(inserts))
@@ -91,7 +97,7 @@ class SignalHistory:
 
         merged = kept.unionByName(merging.assign_ids(inserts, ids["last_id"], buckets, changes.buckets))
         ids["last_id"] += sum(changes.buckets.values())
-        return self.table.prepare(merged, changes.parts, **ids)
+        return self.table.prepare(merged, rewritten, **ids)
 
     def _ids(self) -> dict[str, int]:
         if self.table.exists:
@@ -111,9 +117,12 @@ def with_origin(stored: DataFrame, last_imported_id: int) -> DataFrame:
 
 def _census(placed: DataFrame) -> _Census:
     groups = placed.groupingSets([["part"], ["bucket"]], "part", "bucket")
-    counted = aggregate(groups, size="count(*)", first=f"min({TIME})", last=f"max({TIME})").collect()
+    counted = aggregate(
+        groups, size="count(*)", updated="bool_or(bucket IS NULL)", first=f"min({TIME})", last=f"max({TIME})"
+    ).collect()
     return _Census(
-        {group.part: group.size for group in counted if group.part is not None},
+        {group.part for group in counted if group.part is not None},
+        {group.part for group in counted if group.part is not None and group.updated},
         {group.bucket: group.size for group in counted if group.bucket is not None},
         min((group.first for group in counted), default=None),
         max((group.last for group in counted), default=None),

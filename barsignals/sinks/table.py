@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -24,6 +25,8 @@ from barsignals.functions.names import file_safe, file_safe_text
 from barsignals.functions.times import period_start
 from barsignals.schema import TIME, has_column
 
+MAX_FOLDERS_PER_PART = 16
+
 _PUBLISHED = "_published"
 _UNDATED = "undated"
 _MONTHLY_FROM_ROWS = 5_000_000
@@ -128,8 +131,13 @@ class SnapshotTable(Published):
             return runtime.local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in snapshot.folders))
 
+    def fragmented_parts(self) -> set[str]:
+        """The parts that appends have spread over so many folders that they should be rewritten as one."""
+        folders = Counter(map(part_name, self.current.folders))
+        return {part for part, count in folders.items() if count > MAX_FOLDERS_PER_PART}
+
     def prepare(self, rows: DataFrame, replacing: Collection[str] | None = None, **notes: Any) -> Snapshot:
-        """Write ``rows`` without publishing them. They replace the parts ``replacing``, or all if None."""
+        """Write ``rows``, unpublished. They replace the parts ``replacing``, all if None, and add to the others."""
         before, write = self.current, self._new_write()
         if self.time is None:
             rows.write.parquet(self.folder / write)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals.files import Folder
 from barsignals.functions.names import BAR_TABLES, MARKETS
 from barsignals.operators.selection import select_symbols
+from barsignals.schema import SERIES, TIME, require_columns
 
 DAILY_RESULTS = "trade_signals_1d"
 
@@ -27,14 +28,20 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
-    def bars(self, period: str = "1d", market: str | None = None, symbols: Sequence[str] = ()) -> DataFrame:
-        """A period's bar table as delivered, or the part of it for one market (a name or a flag like 'us')."""
+    def bars(
+        self, period: str = "1d", market: str | None = None, symbols: Sequence[str] = (), needs: Sequence[str] = ()
+    ) -> DataFrame:
+        """A period's bar table as delivered, or its part for one market (a name or a flag like 'us').
+
+        The table must have its key, its load numbers and the number columns ``needs``.
+        """
         if period not in BAR_TABLES:
             raise ValueError(f"unknown period {period!r}; choose from {list(BAR_TABLES)}")
         if symbols and market is None:
             raise ValueError("symbols need a market, since the same symbol can be in several")
         rows = self.table(BAR_TABLES[period])
-        return rows if market is None else select_symbols(rows, MARKETS.get(market, market), symbols)
+        require_columns(rows, BAR_TABLES[period], text=SERIES, times=[TIME], numbers=["bar_id", *needs])
+        return select_symbols(rows, MARKETS.get(market, market), symbols)
 
     def stored_results(self) -> DataFrame:
         """The daily results of earlier runs."""

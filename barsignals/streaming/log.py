@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -18,9 +17,6 @@ from barsignals.sinks.table import SnapshotTable, part_name
 
 BATCH = "batch_id"
 
-# A part that has collected more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PART = 16
-
 
 class Recorded(NamedTuple):
     """The rows of one micro-batch as they were stored, and the table parts that they fell into."""
@@ -84,6 +80,5 @@ class ChangeLog:
         return latest_per_key(versions, self.keys, self.version, **measures) if self.keys else versions
 
     def _compact(self) -> None:
-        folders = Counter(map(part_name, self.table.current.folders))
-        if crowded := {part for part, count in folders.items() if count > MAX_FOLDERS_PER_PART}:
-            self.table.overwrite(self._newest(self.table.read(crowded)), crowded)
+        if parts := self.table.fragmented_parts():
+            self.table.overwrite(self._newest(self.table.read(parts)), parts)

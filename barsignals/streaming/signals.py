@@ -1,7 +1,7 @@
 """Streams that label and score bars.
 
-A late or corrected bar changes the look-back of the bars after it. So each batch scores its series again
-from their earliest arriving bar on, with the same code as the batch jobs.
+A late or corrected bar changes the look-back of the bars after it. So each batch scores the bars around
+its own again, with the same code as the batch jobs.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate, filter_computed, first_match
+from barsignals.functions.expressions import filter_computed, first_match
 from barsignals.functions.scores import HAS_VERDICT
 from barsignals.jobs.workspace import Workspace
-from barsignals.operators import incremental, merging
+from barsignals.operators import merging
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.cleaning import HAS_KEY, conform_results, normalize_bars
-from barsignals.operators.selection import SeriesLookup
-from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, KEY, RESULT_VALUES, SERIES, TIME
+from barsignals.operators.incremental import Revision, reader
+from barsignals.operators.versions import latest_per_key
+from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, KEY, RESULT_VALUES, SERIES
 from barsignals.sinks.history import SignalHistory
 from barsignals.streaming.job import StreamJob
-from barsignals.streaming.log import BATCH, ChangeLog
+from barsignals.streaming.log import BATCH
 
 # The batch number of what a job knows before its stream starts.
 OPENING_BATCH = -1
@@ -44,10 +45,10 @@ class LiveSignals(StreamJob):
         return normalize_bars(stream, list(numbers)).where(HAS_KEY).selectExpr(*KEY, "bar_id", *numbers)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        starts = incremental.first_changes(self.bars.record(batch, batch_id).rows)
-        fresh = conform_results(incremental.rescore_since(self.bars.versions, starts, "bar_id", self.analysis))
+        revision = Revision(self.bars.versions, self.bars.record(batch, batch_id).rows, "bar_id", self.analysis)
+        fresh = conform_results(revision.results())
         if self.results.table.exists:
-            fresh = merging.changed_results(fresh, _current_since(self.results, starts))
+            fresh = merging.changed_results(fresh, self.results.resolve(revision.counterparts(self.results.versions)))
         self.results.record(fresh.selectExpr(*KEY, *RESULT_VALUES), batch_id)
 
     def result(self) -> DataFrame:
@@ -68,11 +69,11 @@ class _FeedFollower(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return merging.deliveries(stream)
 
-    def _rescore(self, starts: SeriesLookup) -> DataFrame:
-        def read(since: datetime | None) -> DataFrame:
-            return incremental.reader(self.loaded)(since).unionByName(self.feed.versions(since).drop(BATCH))
+    def _revision(self, changes: DataFrame) -> Revision:
+        def bars(since: datetime | None) -> DataFrame:
+            return reader(self.loaded)(since).unionByName(self.feed.versions(since).drop(BATCH))
 
-        return incremental.rescore_since(read, starts, merging.DELIVERY_ORDER, self.analysis)
+        return Revision(bars, changes, merging.DELIVERY_ORDER, self.analysis)
 
 
 class FeedToHistory(_FeedFollower):
@@ -88,12 +89,12 @@ class FeedToHistory(_FeedFollower):
         self.touched = self.state("touched", SERIES, time=None)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.feed.record(batch, batch_id)
-        touched = self.touched.record(aggregate(arrived.rows.groupBy(*SERIES), first=f"min({TIME})"), batch_id).rows
-        before = self.touched.versions().where(f"{BATCH} < {batch_id}").selectExpr(*SERIES, "true AS known").distinct()
-        starts = touched.join(before, list(SERIES), "left").selectExpr(*SERIES, "if(known, first, null) AS since")
+        arrived = self.feed.record(batch, batch_id).rows.select(*KEY)
+        touched = self.touched.record(arrived.select(*SERIES).distinct(), batch_id).rows
+        first_seen = touched.join(self.touched.versions().where(f"{BATCH} < {batch_id}"), list(SERIES), "left_anti")
+        revision = self._revision(arrived.unionByName(first_seen.drop(BATCH), allowMissingColumns=True))
         with runtime.scratch(self.spark) as folder:
-            self.history.merge(runtime.materialize(conform_results(self._rescore(SeriesLookup(starts))), folder))
+            self.history.merge(runtime.materialize(conform_results(revision.results()), folder))
 
     def result(self) -> DataFrame:
         return self.history.read_with_origin()
@@ -119,11 +120,11 @@ class VerdictRetractions(_FeedFollower):
         return super().start(stream, **trigger)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        starts = incremental.first_changes(self.feed.record(batch, batch_id).rows)
-        last_sent = _current_since(ChangeLog(self.outbox.table, KEY, "revision"), starts).selectExpr(
+        revision = self._revision(self.feed.record(batch, batch_id).rows)
+        last_sent = latest_per_key(revision.counterparts(self.outbox.versions), KEY, "revision").selectExpr(
             *KEY, "revision AS sent", "Trade_Signal AS previous_signal", "Signal_Strength AS previous_strength"
         )
-        compared = self._rescore(starts).join(last_sent, list(KEY), "left")
+        compared = revision.results().join(last_sent, list(KEY), "left")
         filled = compared.fillna({"sent": 0, "previous_signal": "", "previous_strength": ""})
         overturned = filled.where("Trade_Signal != previous_signal OR Signal_Strength != previous_strength")
         self.outbox.record(_messages(overturned), batch_id)
@@ -132,12 +133,6 @@ class VerdictRetractions(_FeedFollower):
         return self.outbox.versions()
 
 
-def _current_since(log: ChangeLog, starts: SeriesLookup) -> DataFrame:
-    """What a log now says about the bars that are being scored again."""
-    versions = starts.attach(log.versions(incremental.earliest(starts)))
-    return log.resolve(versions.where(incremental.IS_DUE).drop("since"))
-
-
 def _messages(changes: DataFrame) -> DataFrame:
     action = first_match(("previous_signal = ''", "issue"), ("Trade_Signal = ''", "withdraw"), otherwise="amend")
     return changes.selectExpr(

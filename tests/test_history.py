@@ -40,6 +40,17 @@ def test_only_the_parts_that_change_are_rewritten(spark, history):
     assert [row[0] for row in contents(history)] == [1, 2, 3, 4, 5]
 
 
+def test_new_rows_are_appended_until_a_part_is_too_fragmented(spark, history, monkeypatch):
+    monkeypatch.setattr("barsignals.sinks.table.MAX_FOLDERS_PER_PART", 2)
+    history.create()
+    folders = []
+    for number in (3, 4, 5):
+        history.merge(closes(spark, ("A", number, 1.0)))
+        folders.append(len(history.table.current.folders))
+    assert folders == [2, 3, 1]
+    assert [(row[0], row[2]) for row in contents(history)] == [(number, day(number)) for number in range(1, 6)]
+
+
 def test_reads_by_market_and_time_open_only_their_files(spark, history):
     history.merge(closes(spark, ("A", 400, 1.0), ("A", 500, 2.0)).union(closes(spark, ("A", 1, 3.0), market="n/舊")))
     of_market, recent = history.read(market="n/舊"), history.read(since=day(450))

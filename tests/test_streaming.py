@@ -13,9 +13,9 @@ from barsignals.operators.versions import latest_per_key
 from barsignals.plans import streams_sql
 from barsignals.schema import KEY
 from barsignals.sinks.table import Published
-from barsignals.streaming import log
 from barsignals.streaming.bars import BarIngest, BarSessions, DailyRollup
 from barsignals.streaming.job import replay
+from barsignals.streaming.log import ChangeLog
 from barsignals.streaming.monitors import MarketPressure, SignalBoard, WatchlistAlerts
 from barsignals.streaming.signals import FeedToHistory, LiveSignals, VerdictRetractions
 from tests.comparing import assert_same_rows, run_sql
@@ -82,7 +82,7 @@ def finished(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
         patch.setattr(Published, "publish", outages.guard(Published.publish))
-        patch.setattr(log, "MAX_FOLDERS_PER_PART", 1)
+        patch.setattr("barsignals.sinks.table.MAX_FOLDERS_PER_PART", 1)
         rides = {job: pool.submit(ride, job, str(tmp_path_factory.mktemp(job.__name__))) for job in JOBS}
     return lambda job_type: rides[job_type].result()
 
@@ -134,7 +134,7 @@ def test_a_late_bar_unites_two_sessions_across_table_parts(spark, workspace):
 
 
 def test_a_log_refuses_a_stream_that_has_lost_its_progress(spark, workspace):
-    changes = log.ChangeLog(workspace.table("changes"), KEY)
+    changes = ChangeLog(workspace.table("changes"), KEY)
     changes.record(closes(spark, ("A", 1, 1.0)), 5)
     with pytest.raises(ValueError, match="at batch 5"):
         changes.record(closes(spark, ("A", 2, 1.0)), 0)
