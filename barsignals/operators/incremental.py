@@ -7,14 +7,15 @@ how far a change reaches and how much has to be read before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal
-from barsignals.functions.times import period_start
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.selection import SeriesLookup
@@ -26,7 +27,9 @@ LOOKBACK_MARGIN = timedelta(days=56)
 # Returns the rows of a table. It may leave out those before the time that it is given.
 Reader = Callable[[datetime | None], DataFrame]
 
-_WEEK = period_start(TIME, "week")
+_WEEK = f"int(floor(unix_date(date({TIME})) / 7))"
+_UNAFFECTED, _LOOKED_BACK_ON, _DUE = range(3)
+_SCOPE_COLUMNS = ("since", "first_week", "roles", "settled")
 
 
 def reader(rows: DataFrame) -> Reader:
@@ -45,49 +48,56 @@ def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0), skip_nulls:
     return None if first is None or first - datetime.min < minus else first - minus
 
 
+@dataclass(frozen=True)
 class Revision:
-    """The results that some new, late or corrected bars can have changed.
+    """Fresh ``results`` for every bar that some changes can affect, and for few others."""
+
+    results: DataFrame
+    scope: SeriesLookup
+    is_due: str
+
+    def counterparts(self, stored: Reader) -> DataFrame:
+        """The rows that another table holds for the same series and times as the results."""
+        in_scope = self.scope.attach(stored(earliest(self.scope)))
+        return in_scope.where(self.is_due).drop(*_SCOPE_COLUMNS)
+
+
+@contextmanager
+def revise(bars: Reader, changes: DataFrame, version: str, analysis: Analysis = STANDARD) -> Iterator[Revision]:
+    """The `Revision` after new, late or corrected bars. It can be read until the ``with`` block ends.
 
     ``bars`` reads all versions of the keyed, normalized bars, the changed ones included, and ``version``
     ranks them. ``changes`` holds the changed keys; a null time there stands for a whole series.
     """
+    starts, all_bars = first_changes(changes), bars(None)
 
-    def __init__(self, bars: Reader, changes: DataFrame, version: str, analysis: Analysis = STANDARD) -> None:
-        self._version, self._analysis = version, analysis
-        starts, all_bars = first_changes(changes), bars(None)
-        self._is_due = f"(since IS NULL OR {TIME} >= since)"
-        if runtime.is_small(all_bars, jobs=8):
-            self._scope, self._context = starts, starts.attach(all_bars)
-            return
-
-        recent = bars(earliest(starts, LOOKBACK_MARGIN, skip_nulls=True))
-        in_margin = f"coalesce({TIME} >= since - {literal(LOOKBACK_MARGIN)}, false)"
-        stretches = _stretches(starts.attach(recent).where(in_margin), changes, analysis.lookback)
-        self._scope = SeriesLookup(starts.rows.join(stretches, list(SERIES), "left"))
-        self._is_due += f" AND (since IS NULL OR {_in_stretch('first_changed')})"
-        # Series that are new, halted or long without closes lack a look-back within the margin.
-        unsettled = SeriesLookup(self._scope.rows.where("since IS NULL OR NOT settled"))
-        around_changes = self._scope.attach(recent).where(f"{in_margin} AND {_in_stretch('first_week')}")
-        self._context = around_changes.unionByName(unsettled.attach(all_bars).where(f"NOT {in_margin}"))
-
-    def results(self) -> DataFrame:
-        """Fresh results for every bar that can be affected, and for few others."""
-        return self._analysis.apply(self._marked(self._context), self._version).rows.where("_due").drop("_due")
-
-    def counterparts(self, stored: Reader) -> DataFrame:
-        """The rows that another table holds for the same series and times as `results`."""
-        return self._marked(self._scope.attach(stored(earliest(self._scope)))).where("_due").drop("_due")
+    def marked(context: DataFrame, is_due: str) -> DataFrame:
+        return context.selectExpr("*", f"{is_due} AS _due").drop(*_SCOPE_COLUMNS)
 
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self._is_due} AS _due").drop("since", "stretches", "settled")
+    def scored(context: DataFrame) -> DataFrame:
+        return analysis.apply(context, version).rows.where("_due").drop("_due")
 
+    if runtime.is_small(all_bars, jobs=8):
+        is_due = f"(since IS NULL OR {TIME} >= since)"
+        yield Revision(scored(marked(starts.attach(all_bars), is_due)), starts, is_due)
+        return
 
-def _in_stretch(start: str) -> str:
-    return f"exists(stretches, stretch -> {_WEEK} >= stretch.{start} AND {_WEEK} <= stretch.last_week)"
+    recent = bars(earliest(starts, LOOKBACK_MARGIN, skip_nulls=True))
+    in_margin = f"coalesce({TIME} >= since - {literal(LOOKBACK_MARGIN)}, false)"
+    roles = _roles_of_weeks(starts.attach(recent).where(in_margin), changes, analysis.lookback)
+    scope = SeriesLookup(starts.rows.join(roles, list(SERIES), "left"))
+    role = f"get(roles, {_WEEK} - first_week)"
+    is_due = f"(since IS NULL OR ({TIME} >= since AND {role} = {_DUE}))"
+    # Series that are new, halted or long without closes have no full look-back within the margin.
+    unsettled = SeriesLookup(scope.rows.where("since IS NULL OR NOT settled"))
+    around_changes = scope.attach(recent).where(f"{in_margin} AND {role} != {_UNAFFECTED}")
+    context = around_changes.unionByName(unsettled.attach(all_bars).where(f"NOT {in_margin}"))
+    with runtime.scratch(all_bars.sparkSession) as folder:
+        yield Revision(scored(runtime.materialize(marked(context, is_due), folder)), scope, is_due)
 
 
-def _stretches(bars: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
-    """Per series, the ``stretches`` of weeks to read, and whether the first has a full look-back (``settled``).
+def _roles_of_weeks(bars: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
+    """Per series, the ``roles`` of its weeks from ``first_week`` on, and whether they cover its look-back.
 
     A day counts as one close if no version of any of its bars lacks one. That can only count too few, and
     as a bit mask it adds up without shuffling the bars. The windows hold one row per calendar week.
@@ -103,17 +113,20 @@ def _stretches(bars: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
     )
 
     forwards, backwards = SeriesWindow(SERIES, "week"), SeriesWindow(SERIES, "week DESC")
-    counted = weeks.selectExpr("*", f"{forwards.running('sum(closes)')} - closes AS earlier")
-    after_change = f"earlier - {forwards.running('max(if(changed, earlier + closes, null))')}"
-    before_change = f"{backwards.running('min(if(changed, earlier, null))')} - earlier - closes"
-    needed = (
-        counted.selectExpr("*", f"changed OR least({after_change}, {before_change}) < {lookback} AS needed")
-        .selectExpr("*", f"{forwards.running('count_if(NOT needed)')} AS stretch")
-        .where("needed")
+    counted = weeks.selectExpr(
+        "*",
+        f"{forwards.running('sum(closes)')} - closes AS earlier",
+        f"coalesce({forwards.lead('week')} - week, 1) AS weeks_to_next",
+    )
+    closes_since_change = f"earlier - {forwards.running('max(if(changed, earlier + closes, null))')}"
+    closes_until_change = f"{backwards.running('min(if(changed, earlier, null))')} - earlier - closes"
+    role = (
+        f"CASE WHEN changed OR {closes_since_change} < {lookback} THEN {_DUE}"
+        f" WHEN {closes_until_change} < {lookback} THEN {_LOOKED_BACK_ON} ELSE {_UNAFFECTED} END"
     )
-    stretches = aggregate(
-        needed.groupBy(*SERIES, "stretch"),
-        weeks="struct(min(week) AS first_week, min(if(changed, week, null)) AS first_changed, max(week) AS last_week)",
-        lead_in="min(if(changed, earlier, null))",
+    return aggregate(
+        counted.selectExpr("*", f"array_repeat(tinyint({role}), weeks_to_next) AS roles").groupBy(*SERIES),
+        first_week="min(week)",
+        roles="flatten(sort_array(collect_list(struct(week, roles))).roles)",
+        settled=f"min(if(changed, earlier, null)) >= {lookback}",
     )
-    return aggregate(stretches.groupBy(*SERIES), stretches="collect_list(weeks)", settled=f"min(lead_in) >= {lookback}")

@@ -6,14 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignals import runtime
 from barsignals.functions.expressions import literal
 from barsignals.functions.names import BAR_TABLES
 from barsignals.jobs import maintenance
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators import quality
 from barsignals.operators.analysis import STANDARD
-from barsignals.operators.cleaning import conform_results, current_bars, current_history
+from barsignals.operators.cleaning import current_bars, current_history
 from barsignals.schema import TIME
 from barsignals.sources.dataset import DAILY_RESULTS, Dataset
 
@@ -50,8 +49,7 @@ def refresh_signals_incremental(spark: SparkSession, data_dir: str, output_dir:
     data = Dataset(spark, data_dir)
     bars, history = data.bars(), Workspace.at(spark, output_dir).history(DAILY_RESULTS)
     if not history.table.exists:
-        with runtime.scratch(spark) as folder:
-            history.merge(runtime.materialize(conform_results(STANDARD.apply(bars).rows), folder))
+        history.stage_and_merge(STANDARD.apply(bars).rows)
     return maintenance.refresh(bars, data.table("bar_feed"), history)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate
 from barsignals.operators import merging
-from barsignals.operators.cleaning import stored_results
+from barsignals.operators.cleaning import conform_results, stored_results
 from barsignals.schema import HISTORY_SCHEMA, RESULT_COLUMNS, TIME
 from barsignals.sinks.table import Snapshot, SnapshotTable
 
@@ -56,11 +56,16 @@ class SignalHistory:
             self.table.publish(self.table.prepare(self.read(), **self._ids()))
 
     def merge(self, results: DataFrame) -> None:
-        """Upsert results whose keys are whole and distinct. They are read repeatedly, so stage them first."""
+        """Upsert results whose keys are whole and distinct. They should be stored, being read repeatedly."""
         pending = self.prepare(results)
         if pending is not None:
             self.table.publish(pending)
 
+    def stage_and_merge(self, results: DataFrame) -> None:
+        """`merge` results that still have to be computed."""
+        with runtime.scratch(self.spark) as folder:
+            self.merge(runtime.materialize(conform_results(results), folder))
+
     def prepare(self, results: DataFrame) -> Snapshot | None:
         """Write what ``results`` change, unseen by readers; None if they change nothing.
 

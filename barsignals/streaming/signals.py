@@ -6,19 +6,19 @@ its own again, with the same code as the batch jobs.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barsignals import runtime
 from barsignals.functions.expressions import filter_computed, first_match
 from barsignals.functions.scores import HAS_VERDICT
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators import merging
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.operators.cleaning import HAS_KEY, conform_results, normalize_bars
-from barsignals.operators.incremental import Revision, reader
+from barsignals.operators.incremental import Revision, reader, revise
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, KEY, RESULT_VALUES, SERIES
 from barsignals.sinks.history import SignalHistory
@@ -45,11 +45,13 @@ class LiveSignals(StreamJob):
         return normalize_bars(stream, list(numbers)).where(HAS_KEY).selectExpr(*KEY, "bar_id", *numbers)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        revision = Revision(self.bars.versions, self.bars.record(batch, batch_id).rows, "bar_id", self.analysis)
-        fresh = conform_results(revision.results())
-        if self.results.table.exists:
-            fresh = merging.changed_results(fresh, self.results.resolve(revision.counterparts(self.results.versions)))
-        self.results.record(fresh.selectExpr(*KEY, *RESULT_VALUES), batch_id)
+        arrived = self.bars.record(batch, batch_id)
+        with revise(self.bars.versions, arrived.rows, "bar_id", self.analysis) as revision:
+            fresh = conform_results(revision.results)
+            if self.results.table.exists:
+                known = self.results.resolve(revision.counterparts(self.results.versions))
+                fresh = merging.changed_results(fresh, known)
+            self.results.record(fresh.selectExpr(*KEY, *RESULT_VALUES), batch_id)
 
     def result(self) -> DataFrame:
         return self.results.current()
@@ -69,11 +71,11 @@ class _FeedFollower(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return merging.deliveries(stream)
 
-    def _revision(self, changes: DataFrame) -> Revision:
+    def _revise(self, changes: DataFrame) -> AbstractContextManager[Revision]:
         def bars(since: datetime | None) -> DataFrame:
             return reader(self.loaded)(since).unionByName(self.feed.versions(since).drop(BATCH))
 
-        return Revision(bars, changes, merging.DELIVERY_ORDER, self.analysis)
+        return revise(bars, changes, merging.DELIVERY_ORDER, self.analysis)
 
 
 class FeedToHistory(_FeedFollower):
@@ -92,9 +94,8 @@ class FeedToHistory(_FeedFollower):
         arrived = self.feed.record(batch, batch_id).rows.select(*KEY)
         touched = self.touched.record(arrived.select(*SERIES).distinct(), batch_id).rows
         first_seen = touched.join(self.touched.versions().where(f"{BATCH} < {batch_id}"), list(SERIES), "left_anti")
-        revision = self._revision(arrived.unionByName(first_seen.drop(BATCH), allowMissingColumns=True))
-        with runtime.scratch(self.spark) as folder:
-            self.history.merge(runtime.materialize(conform_results(revision.results()), folder))
+        with self._revise(arrived.unionByName(first_seen.drop(BATCH), allowMissingColumns=True)) as revision:
+            self.history.stage_and_merge(revision.results)
 
     def result(self) -> DataFrame:
         return self.history.read_with_origin()
@@ -120,14 +121,14 @@ class VerdictRetractions(_FeedFollower):
         return super().start(stream, **trigger)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        revision = self._revision(self.feed.record(batch, batch_id).rows)
-        last_sent = latest_per_key(revision.counterparts(self.outbox.versions), KEY, "revision").selectExpr(
-            *KEY, "revision AS sent", "Trade_Signal AS previous_signal", "Signal_Strength AS previous_strength"
-        )
-        compared = revision.results().join(last_sent, list(KEY), "left")
-        filled = compared.fillna({"sent": 0, "previous_signal": "", "previous_strength": ""})
-        overturned = filled.where("Trade_Signal != previous_signal OR Signal_Strength != previous_strength")
-        self.outbox.record(_messages(overturned), batch_id)
+        with self._revise(self.feed.record(batch, batch_id).rows) as revised:
+            last_sent = latest_per_key(revised.counterparts(self.outbox.versions), KEY, "revision").selectExpr(
+                *KEY, "revision AS sent", "Trade_Signal AS previous_signal", "Signal_Strength AS previous_strength"
+            )
+            compared = revised.results.join(last_sent, list(KEY), "left")
+            filled = compared.fillna({"sent": 0, "previous_signal": "", "previous_strength": ""})
+            overturned = filled.where("Trade_Signal != previous_signal OR Signal_Strength != previous_strength")
+            self.outbox.record(_messages(overturned), batch_id)
 
     def result(self) -> DataFrame:
         return self.outbox.versions()

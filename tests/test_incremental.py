@@ -8,7 +8,7 @@ import pytest
 
 from barsignals import Analysis, Signal
 from barsignals.functions.signals import BAR_RETURN
-from barsignals.operators.incremental import Revision, reader
+from barsignals.operators.incremental import reader, revise
 from barsignals.runtime import local_frame
 from tests.frames import day, tuples
 
@@ -42,9 +42,9 @@ def test_a_revision_holds_every_changed_result_and_few_others(spark, scaled_spar
         for rows in (loaded, loaded + changes)
     )
     bars = reader(local_frame(scaled_spark, loaded + changes, SCHEMA))
-    revision = Revision(bars, local_frame(scaled_spark, changes, SCHEMA), "bar_id", TELLTALE)
-    revised = tuples(revision.results(), *COLUMNS)
+    with revise(bars, local_frame(scaled_spark, changes, SCHEMA), "bar_id", TELLTALE) as revision:
+        revised, counterparts = tuples(revision.results, *COLUMNS), tuples(revision.counterparts(bars), *COLUMNS[:2])
 
     assert after - before <= set(revised) <= after
     assert len(revised) == len(set(revised)) < len(after) / 3
-    assert set(tuples(revision.counterparts(bars), *COLUMNS[:2])) == {row[:2] for row in revised}
+    assert set(counterparts) == {row[:2] for row in revised}
