@@ -50,6 +50,11 @@ def first_match(*cases: tuple[str, str], otherwise: str = "") -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def same_keys(keys: Iterable[str], struct: str) -> Column:
+    """The join condition that a row's ``keys`` equal the fields of ``struct``, where null equals null."""
+    return F.expr(" AND ".join(f"{key} <=> {struct}.{key}" for key in keys))
+
+
 def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
@@ -59,6 +64,14 @@ def with_columns(rows: DataFrame, columns: Mapping[str, Expression]) -> DataFram
     return rows.withColumns({name: as_column(value) for name, value in columns.items()}) if columns else rows
 
 
+def with_constants(rows: DataFrame, constants: Mapping[str, str]) -> DataFrame:
+    """Put constant key columns in front. Spark would fold plain literals out of joins and partitionings."""
+    if not constants:
+        return rows
+    values = listed(f"{literal(value)} AS {name}" for name, value in constants.items())
+    return rows.selectExpr(f"inline(array(struct({values})))", "*")
+
+
 def aggregate(groups: GroupedData | DataFrame, **measures: str) -> DataFrame:
     """``agg`` with each measure given as ``name="SQL aggregate"``."""
     return groups.agg(*(F.expr(f"{measure} AS {quoted(name)}") for name, measure in measures.items()))

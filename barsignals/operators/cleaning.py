@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import finite, first_match, literal, quoted
+from barsignals.functions.expressions import finite, first_match, literal, quoted, with_constants
 from barsignals.functions.times import parse_time
 from barsignals.operators.series import SeriesFrame
 from barsignals.schema import (
@@ -15,6 +15,7 @@ from barsignals.schema import (
     NUMBERS,
     RESULT_COLUMNS,
     RESULT_NUMBERS,
+    RESULT_TYPES,
     RESULT_VALUES,
     SERIES,
     TIME,
@@ -45,12 +46,12 @@ def normalize_bars(rows: DataFrame, needs: Sequence[str] = (), lenient_times: bo
     def normalized(name: str, kind: str) -> str:
         column = quoted(name)
         if name.lower() == TIME:
-            time = parse_time(column, lenient_times) if kind == "string" else f"cast({column} AS timestamp_ntz)"
-            return f"{time} AS {TIME}"
+            parsed = f"{parse_time(column, lenient_times)} AS {TIME}"
+            return parsed if kind == "string" else _typed(rows, TIME, "timestamp_ntz")
         return f"{finite(column)} AS {column}" if name.lower() in numbers else column
 
-    absent = [f"{literal(UNKNOWN)} AS {name}" for name in SERIES if name not in present]
-    return rows.selectExpr(*absent, *(normalized(name, kind) for name, kind in rows.dtypes))
+    named = with_constants(rows, {name: UNKNOWN for name in SERIES if name not in present})
+    return named.selectExpr(*(normalized(name, kind) for name, kind in named.dtypes))
 
 
 def current_bars(rows: DataFrame, needs: Sequence[str] = (), version: str | None = None) -> SeriesFrame:
@@ -88,13 +89,8 @@ def stored_results(rows: DataFrame, values: Sequence[str] = RESULT_VALUES) -> Da
         times=[TIME],
         numbers=["id", *(name for name in values if name in RESULT_NUMBERS)],
     )
-    return rows.selectExpr(
-        "bigint(id) AS id",
-        "market",
-        f"try_cast({TIME} AS timestamp_ntz) AS {TIME}",
-        "symbol",
-        *(f"{'double' if name in RESULT_NUMBERS else 'string'}({name}) AS {name}" for name in values),
-    )
+    types = {"id": "bigint", **RESULT_TYPES}
+    return rows.selectExpr(*(_typed(rows, name, types[name]) for name in ("id", "market", TIME, "symbol", *values)))
 
 
 def current_history(rows: DataFrame, values: Sequence[str] = RESULT_VALUES) -> SeriesFrame:
@@ -117,3 +113,13 @@ def conform_results(rows: DataFrame) -> DataFrame:
         return f"string({name})" if present else literal(UNKNOWN if name in SERIES else "")
 
     return rows.selectExpr(*(f"{conformed(name)} AS {name}" for name in RESULT_COLUMNS))
+
+
+def _typed(rows: DataFrame, name: str, kind: str) -> str:
+    """A column in the given spelling and type.
+
+    One that has both is left alone. Spark drops a needless alias from only some branches of a plan, and
+    then no longer sees that they can share a shuffle.
+    """
+    stored = next(column for column in rows.dtypes if column[0].lower() == name.lower())
+    return name if stored == (name, kind) else f"try_cast({stored[0]} AS {kind}) AS {name}"

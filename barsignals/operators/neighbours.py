@@ -6,11 +6,12 @@ searches its own cell, which bounds the distance of its matches, and then only t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,29 +142,30 @@ def _fit_tree(states: DataFrame, cell_rows: int) -> KdTree:
 def _search(probes: DataFrame, candidates: DataFrame, matches: int) -> DataFrame:
     """Each probe's nearest eligible candidates within the block that it was sent to."""
 
-    def of_block(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        return pd.concat(_nearest(asking, offered, matches))
+    def of_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        rows, columns, distances = _nearest(asking, offered, matches)
+        found = offered.select(["symbol", TIME]).take(columns)
+        return pa.table([*asking.select(KEY).take(rows).columns, *found.columns, distances], names=names)
 
+    names = [*KEY, "match_symbol", "match_time", "distance"]
+    # Both sides stem from one table, and Spark tells their columns apart only if one side's are new.
     renamed = candidates.toDF(*candidates.columns)
-    return probes.groupBy(*_BLOCK).cogroup(renamed.groupBy(*_BLOCK)).applyInPandas(of_block, _MATCHES)
-
-
-def _nearest(probes: pd.DataFrame, candidates: pd.DataFrame, matches: int) -> Iterator[pd.DataFrame]:
-    owners, symbols = pd.factorize(candidates["symbol"])
-    times = candidates[TIME].to_numpy()
-    keep = min(matches, len(candidates))
-    for start in range(0, len(probes), _PROBES_AT_ONCE):
-        chunk = probes.iloc[start : start + _PROBES_AT_ONCE]
-        squared = sum((chunk[axis].to_numpy()[:, None] - candidates[axis].to_numpy()) ** 2 for axis in STATE)
-        own = symbols.get_indexer(chunk["symbol"])[:, None] == owners
+    return probes.groupBy(*_BLOCK).cogroup(renamed.groupBy(*_BLOCK)).applyInArrow(of_block, _MATCHES)
+
+
+def _nearest(probes: pa.Table, candidates: pa.Table, matches: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers of probes and of their nearest eligible candidates, and the distances between them."""
+    keep = min(matches, candidates.num_rows)
+    nearest, distances = np.zeros((probes.num_rows, keep), int), np.zeros((probes.num_rows, keep))
+    symbols = candidates["symbol"].unique()
+    owners, times = pc.index_in(candidates["symbol"], symbols).to_numpy(), candidates[TIME].to_numpy()
+    axes = {axis: candidates[axis].to_numpy() for axis in STATE}
+    for start in range(0, probes.num_rows if keep else 0, _PROBES_AT_ONCE):
+        chunk, place = probes.slice(start, _PROBES_AT_ONCE), slice(start, start + _PROBES_AT_ONCE)
+        squared = sum((chunk[axis].to_numpy()[:, None] - values) ** 2 for axis, values in axes.items())
+        own = pc.index_in(chunk["symbol"], symbols).fill_null(-1).to_numpy()[:, None] == owners
         squared[own | (times >= chunk[TIME].to_numpy()[:, None])] = np.nan
-        rows = np.repeat(np.arange(len(chunk)), keep)
-        columns = np.argpartition(squared, keep - 1, axis=1)[:, :keep].ravel()
-        found = chunk[list(KEY)].iloc[rows].assign(
-            match_symbol=symbols[owners[columns]].to_numpy(),
-            match_time=times[columns],
-            distance=np.sqrt(squared[rows, columns]),
-        )
-        yield found.dropna(subset="distance")
+        nearest[place] = np.argpartition(squared, keep - 1, axis=1)[:, :keep]
+        distances[place] = np.sqrt(np.take_along_axis(squared, nearest[place], axis=1))
+    eligible = ~np.isnan(distances)
+    return np.nonzero(eligible)[0], nearest[eligible], distances[eligible]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsignals import runtime
 from barsignals.functions import names
-from barsignals.functions.expressions import aggregate, is_in, literal, quoted
+from barsignals.functions.expressions import aggregate, is_in, literal, quoted, with_constants
 from barsignals.operators.skew import join_skewed
 from barsignals.schema import SERIES, UNKNOWN, has_column, require_columns
 
@@ -31,7 +31,7 @@ def select_symbols(rows: DataFrame, market: str | None, symbols: Sequence[str] =
     if market is not None and has_column(rows, "market"):
         rows = rows.where(f"market = {literal(market)}")
     elif market is not None:
-        rows = rows.selectExpr(f"{literal(market)} AS market", "*")
+        rows = with_constants(rows, {"market": market})
     if means_all_symbols(symbols):
         return rows
     require_columns(rows, "bars", text=["symbol"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import Expression, aggregate, is_in, listed, with_columns
+from barsignals.functions.expressions import Expression, aggregate, is_in, listed, same_keys, with_columns
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import SERIES, TIME
@@ -42,11 +42,25 @@ class Cuts:
     """
 
     table: DataFrame
+    any_short_series: bool
     most_cuts: int
     crowded: bool
-    covers_all_series: bool
     scan_filter: str
 
+    def short_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        return rows.join(self.table, same_keys(keys, "_series"), "left_anti") if self.any_short_series else None
+
+    def long_rows(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """The rows of the long series. A row's slice is the number of cuts at or before it."""
+        with_cuts = rows.where(self.scan_filter).join(self.table, same_keys(keys, "_series"))
+        # A binary search that settles one bit of the number at a time.
+        searched = with_cuts.selectExpr("*", f"0 AS {SLICE}")
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            passed = f"try_element_at(_cuts, {further}) <= {order}"
+            searched = with_columns(searched, {SLICE: f"if({passed}, {further}, {SLICE})"})
+        return searched.drop("_series", "_cuts")
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
     """Count the rows per series and sample cuts for those above a task's share; None if none is."""
@@ -54,38 +68,35 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
         return None
     spark = rows.sparkSession
     budget = min(_SLICES_PER_PARTITION * runtime.shuffle_partitions(spark), MAX_SLICES)
-    series = f"struct({listed(keys)}) AS _series"
-    sizes = rows.groupBy(*keys).count().selectExpr(series, "count")
     # A series outside the largest `budget` is no longer than their mean, so it needs no cut.
-    largest = sizes.orderBy(F.desc("count")).limit(budget).toArrow()
+    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(budget).toArrow()
     counts = largest["count"].to_numpy()
     slice_rows = max(runtime.setting(spark, runtime.SLICE_ROWS), int(counts.sum()) // budget + 1)
-    long = largest.filter(counts >= 2 * slice_rows)
-    if not long.num_rows:
+    names = largest.filter(counts >= 2 * slice_rows)[keys[-1]].to_pylist()
+    if not names:
         return None
 
-    names = [key[keys[-1]] for key in long["_series"].to_pylist()]
     pushable = len(names) <= _MAX_PUSHED_KEYS and all(isinstance(name, str) for name in names)
     scan_filter = is_in(keys[-1], names) if pushable else "true"
-    sampled = (
-        rows.where(scan_filter)
-        .selectExpr(series, order)
-        .sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
-        .join(runtime.broadcast_fetched(long, sizes), "_series")
-    )
-    cuts = aggregate(
-        sampled.groupBy("_series"), marks=f"sort_array(collect_list({order}))", slices=f"max(count) div {slice_rows}"
-    ).selectExpr(
-        "_series",
-        "transform(sequence(1, slices - 1), cut -> marks[int(cut * size(marks) div slices)]) AS _cuts",
-        f"size(marks) - size(array_distinct(marks)) >= {_SAMPLES_PER_SLICE} AS crowded",
+    sample = rows.where(scan_filter).select(*keys, order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    cuts = (
+        aggregate(sample.groupBy(*keys), marks=f"sort_array(collect_list({order}))")
+        .where(f"size(marks) >= {2 * step}")
+        .selectExpr(
+            f"struct({listed(keys)}) AS _series",
+            f"transform(sequence(1, size(marks) div {step} - 1), cut -> marks[int(cut * {step})]) AS _cuts",
+            f"size(marks) - size(array_distinct(marks)) >= {_SAMPLES_PER_SLICE} AS crowded",
+        )
     )
-    fetched = cuts.toArrow()
+    fetched = cuts.orderBy(F.size("_cuts").desc()).limit(budget).toArrow()
+    if not fetched.num_rows:
+        return None
     return Cuts(
         table=runtime.broadcast_fetched(fetched, cuts).drop("crowded"),
-        most_cuts=int(counts.max()) // slice_rows,
+        any_short_series=fetched.num_rows < largest.num_rows or largest.num_rows == budget,
+        most_cuts=len(fetched["_cuts"][0]),
         crowded=any(fetched["crowded"].to_pylist()),
-        covers_all_series=fetched.num_rows == largest.num_rows,
         scan_filter=scan_filter,
     )
 
@@ -109,15 +120,8 @@ class SeriesFrame:
         """Other rows of the same series, cut at the same places without counting again."""
         if self.cuts is None:
             return replace(self, short=rows, long=None)
-        is_long = F.expr(" AND ".join(f"{key} <=> _series.{key}" for key in self.keys))
-        short = None if self.cuts.covers_all_series else rows.join(self.cuts.table, is_long, "left_anti")
-        long = rows.where(self.cuts.scan_filter).join(self.cuts.table, is_long).selectExpr("*", f"0 AS {SLICE}")
-        # A binary search, one bit at a time, for the number of cuts at or before the row.
-        for bit in reversed(range(self.cuts.most_cuts.bit_length())):
-            further = f"{SLICE} + {1 << bit}"
-            passed = f"try_element_at(_cuts, {further}) <= {self.order}"
-            long = with_columns(long, {SLICE: f"if({passed}, {further}, {SLICE})"})
-        return replace(self, short=short, long=long.drop("_series", "_cuts"))
+        short, long = self.cuts.short_rows(rows, self.keys), self.cuts.long_rows(rows, self.keys, self.order)
+        return replace(self, short=short, long=long)
 
     @property
     def slices(self) -> DataFrame:
@@ -196,9 +200,8 @@ class SeriesFrame:
             offsets = self.long.groupBy(*self._slice_keys).count().selectExpr(
                 f"struct({listed(self._slice_keys)}) AS _of", f"coalesce({rows_before}, 0) AS _offset"
             )
-            same_slice = F.expr(" AND ".join(f"{key} <=> _of.{key}" for key in self._slice_keys))
-            shifted = with_columns(long.join(F.broadcast(offsets), same_slice), {name: f"{name} + _offset"})
-            return shifted.drop("_of", "_offset")
+            placed = long.join(F.broadcast(offsets), same_keys(self._slice_keys, "_of"))
+            return with_columns(placed, {name: f"{name} + _offset"}).drop("_of", "_offset")
 
         return local._apply(lambda short: short, continued)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import listed, quoted
+from barsignals.functions.expressions import listed, quoted, same_keys
 
 _SAMPLES_PER_SHARD = 16
 _MAX_HOT_KEYS = 10_000
@@ -37,8 +37,8 @@ def join_skewed(
 
 
 def _sharded(rows: DataFrame, keys: Sequence[str], hot: DataFrame, shard: str) -> DataFrame:
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot.{key}" for key in keys))
-    return rows.join(hot, is_hot, "left").selectExpr("*", f"{shard} AS _shard").drop("_hot", "_shards")
+    marked = rows.join(hot, same_keys(keys, "_hot"), "left")
+    return marked.selectExpr("*", f"{shard} AS _shard").drop("_hot", "_shards")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

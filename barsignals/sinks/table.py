@@ -29,6 +29,8 @@ MAX_FOLDERS_PER_PART = 16
 
 _PUBLISHED = "_published"
 _UNDATED = "undated"
+# Markets whose folder names coincide merely share parts, since every row keeps its own market.
+_MARKET_LENGTH = 100
 _MONTHLY_FROM_ROWS = 5_000_000
 
 
@@ -102,7 +104,7 @@ class SnapshotTable(Published):
         """The expression that names the part in which each of ``rows`` belongs."""
         self._span = self.current.span or self._span or span_for(rows)
         start = f"coalesce(string({period_start(self.time, self._span)}), '{_UNDATED}')"
-        return f"concat_ws('.', coalesce({file_safe('market')}, ''), {start})"
+        return f"concat_ws('.', coalesce(left({file_safe('market')}, {_MARKET_LENGTH}), ''), {start})"
 
     def read(
         self, parts: Collection[str] | None = None, market: str | None = None, since: datetime | None = None
@@ -115,7 +117,8 @@ class SnapshotTable(Published):
             first = max((start for start in starts if start <= since.date().isoformat()), default="")
             folders = [folder for folder, start in zip(folders, starts) if start >= first]
         if market is not None:
-            folders = [folder for folder in folders if _market_and_start(folder)[0] == file_safe_text(market)]
+            name = file_safe_text(market)[:_MARKET_LENGTH]
+            folders = [folder for folder in folders if _market_and_start(folder)[0] == name]
         if parts is not None:
             folders = [folder for folder in folders if part_name(folder) in parts]
         return self.narrowed(self.read_snapshot(replace(snapshot, folders=folders)), market, since)

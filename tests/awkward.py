@@ -46,9 +46,10 @@ SERIES = (
     *(("market_stock_us", symbol) for symbol in US_SYMBOLS),
     *(("market_stock_tw", symbol) for symbol in ("0050", "2317", "", "Unknown", "虛構")),
     ("market_etf", "0050"),
-    ("old market/舊", "AB"),
+    ("old market/舊" * 30, "AB"),
 )
 NOTES = (None, "", "NULL", " padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "cr\rlf\r\n", '"', "#é✓")
+LONG_NOTE = "long " * 8000
 BAD_TIMES = (
     None, "", "soon", "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "0000-01-01 00:00:00",
     " 2024-01-01 10:00:00", "2024-01-01 10:00:00\n", "2024-01-01T10:00:00", "2024-1-1 10:00:00", "２０２４-01-01 10:00:00",
@@ -71,6 +72,7 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
     # The hourly bars run through the hour that New York skips in spring.
     hourly = _bars(rng, datetime(2024, 3, 9, 22), timedelta(minutes=45), 70)
     hourly += _bars(rng, datetime(2024, 8, 31, 9), timedelta(hours=5), 40)
+    daily.append({**daily[0], "datetime": datetime(2263, 1, 1), "note": LONG_NOTE})
     crowded = [{**hourly[-1], **_numbers(rng, 50.0), "symbol": HOT[1], "datetime": datetime(2024, 9, 1)}]
     hourly += [{**crowded[0], "volume": float(copy)} for copy in range(700)]
     corrections = [{**row, **_numbers(rng, 80.0)} for row in rng.sample(daily[600:], 25)]

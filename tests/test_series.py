@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barsignals import STANDARD, Dataset
 from barsignals.operators.series import SLICE, SeriesFrame
-from barsignals.plans import scans, scoring, signals
+from barsignals.plans import research, scans, scoring, signals
 from barsignals.runtime import local_frame
 from tests.frames import executed_plan, tuples
 
@@ -77,9 +79,17 @@ def test_scoring_needs_one_shuffle_one_sort_and_no_python(spark, data_dir):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_slices_lend_their_edges_without_being_shuffled_again(scaled_spark, data_dir):
-    plan = executed_plan(scoring.score_bars(scaled_spark, data_dir, "1h"))
-    assert "ReusedExchange" in plan
+def score_unnamed_series(spark, data_dir):
+    return STANDARD.apply(Dataset(spark, data_dir).table("prices")).rows
+
+
+@pytest.mark.parametrize(
+    "query",
+    [scoring.score_bars, score_unnamed_series, signals.signal_kd, research.trend_spells, research.forward_returns],
+)
+def test_slices_lend_their_edges_without_being_shuffled_again(scaled_spark, data_dir, query):
+    plan = executed_plan(query(scaled_spark, data_dir))
+    assert "ReusedExchange" in plan and "NestedLoop" not in plan
     assert len(re.findall(rf"- Exchange hashpartitioning\(.*{SLICE}.*ENSURE_REQUIREMENTS", plan)) == 1
 
 
