@@ -85,11 +85,14 @@ def _analyze(options: argparse.Namespace) -> int:
         source = Dataset(spark, options.data)
     else:
         source = Database(spark, options.jdbc_url, options.jdbc_properties)
-    summary = run_request(request, source, Workspace(spark, options.workspace, exports=options.output), analysis)
+    workspace = Workspace(spark, options.workspace, exports=options.output)
+    summary = run_request(request, source, workspace, analysis)
     if summary.isEmpty():
         print("No bars were found, so nothing was saved.")
-    else:
-        summary.orderBy("market", "symbol").show(options.show, truncate=False, vertical=True)
+        return 0
+    summary.orderBy("market", "symbol").show(options.show, truncate=False, vertical=True)
+    if request.export_csv:
+        print(f"The CSV files are in the table's newest folder under {workspace.export_root}")
     return 0
 
 
@@ -105,8 +108,8 @@ def _run(options: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, plan in named_plans().items():
-        print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
+    lines = (f"{name:30}{inspect.getdoc(plan).splitlines()[0]}\n" for name, plan in named_plans().items())
+    sys.stdout.write("".join(lines))
     return 0
 
 

@@ -49,5 +49,9 @@ class Workspace:
     def model(self, name: str) -> SnapshotTable:
         return self.table(f"models/{name}", time=None)
 
+    @property
+    def export_root(self) -> str:
+        return self.exports or self.path("exports")
+
     def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, f"{self.exports or self.path('exports')}/{name}")
+        return CsvExport(self.spark, f"{self.export_root}/{name}")

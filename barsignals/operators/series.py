@@ -3,6 +3,8 @@
 A window partitioned by symbol sends a whole series to one task. `SeriesFrame` does that only for
 series that are known to be short. A long series is cut by time into slices of about equal size, and
 each slice borrows the few neighbouring rows that its windows reach. Results never depend on the cuts.
+
+What is fetched or broadcast here has one entry per slice, and `runtime.slice_rows` bounds their number.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ from barsignals.schema import SERIES, TIME
 
 SLICE = "_slice"
 
-# Bounds the number of slices of all series together, and so everything that is broadcast here.
-MAX_SLICES = 1 << 18
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _MAX_PUSHED_KEYS = 1000
 _BORROWED = "_borrowed"
@@ -63,41 +62,39 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
-    """Count the rows per series and sample cuts for those above a task's share; None if none is."""
+    """Count the rows per series, and sample cuts for those too long for one task; None if none is."""
     if runtime.is_small(rows):
         return None
-    spark = rows.sparkSession
-    budget = min(_SLICES_PER_PARTITION * runtime.shuffle_partitions(spark), MAX_SLICES)
-    # A series outside the largest `budget` is no longer than their mean, so it needs no cut.
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(budget).toArrow()
-    counts = largest["count"].to_numpy()
-    slice_rows = max(runtime.setting(spark, runtime.SLICE_ROWS), int(counts.sum()) // budget + 1)
-    names = largest.filter(counts >= 2 * slice_rows)[keys[-1]].to_pylist()
-    if not names:
+    sizes = aggregate(rows.groupBy(*keys), size="count(*)")
+    census = aggregate(sizes, series="count(*)", total="sum(size)", longest="max(size)").first()
+    long_from = 2 * runtime.slice_rows(rows.sparkSession, census.total or 0)
+    if not census.series or census.longest < long_from:
         return None
 
-    pushable = len(names) <= _MAX_PUSHED_KEYS and all(isinstance(name, str) for name in names)
-    scan_filter = is_in(keys[-1], names) if pushable else "true"
-    sample = rows.where(scan_filter).select(*keys, order).sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+    # Long series have a shuffle of their own, so they are cut up to four times finer to fill it evenly.
+    slice_rows = runtime.slice_rows(rows.sparkSession, max(census.longest, census.total // 4))
     step = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(*keys, order).sample(step / slice_rows, seed=0)
     cuts = (
         aggregate(sample.groupBy(*keys), marks=f"sort_array(collect_list({order}))")
-        .where(f"size(marks) >= {2 * step}")
+        .where(f"size(marks) >= {step * long_from // slice_rows}")
         .selectExpr(
             f"struct({listed(keys)}) AS _series",
             f"transform(sequence(1, size(marks) div {step} - 1), cut -> marks[int(cut * {step})]) AS _cuts",
             f"size(marks) - size(array_distinct(marks)) >= {_SAMPLES_PER_SLICE} AS crowded",
         )
     )
-    fetched = cuts.orderBy(F.size("_cuts").desc()).limit(budget).toArrow()
+    fetched = cuts.toArrow()
     if not fetched.num_rows:
         return None
+    names = [series[keys[-1]] for series in fetched["_series"].to_pylist()]
+    pushable = len(names) <= _MAX_PUSHED_KEYS and all(isinstance(name, str) for name in names)
     return Cuts(
         table=runtime.broadcast_fetched(fetched, cuts).drop("crowded"),
-        any_short_series=fetched.num_rows < largest.num_rows or largest.num_rows == budget,
-        most_cuts=len(fetched["_cuts"][0]),
+        any_short_series=fetched.num_rows < census.series,
+        most_cuts=max(map(len, fetched["_cuts"])),
         crowded=any(fetched["crowded"].to_pylist()),
-        scan_filter=scan_filter,
+        scan_filter=is_in(keys[-1], names) if pushable else "true",
     )
 
 
@@ -143,9 +140,6 @@ class SeriesFrame:
     def with_columns(self, columns: Mapping[str, Expression]) -> SeriesFrame:
         return self.map(lambda rows: with_columns(rows, columns))
 
-    def drop(self, *columns: str) -> SeriesFrame:
-        return self.map(lambda rows: rows.drop(*columns))
-
     def latest(self, version: str) -> SeriesFrame:
         """Keep the row with the highest ``version`` at each position of a series.
 

@@ -9,13 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import listed, quoted, same_keys
+from barsignals.functions.expressions import aggregate, listed, quoted, same_keys
 
 _SAMPLES_PER_SHARD = 16
-_MAX_HOT_KEYS = 10_000
 
 
 def join_skewed(
@@ -42,14 +40,13 @@ def _sharded(rows: DataFrame, keys: Sequence[str], hot: DataFrame, shard: str) -
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that fill at least two shards, with their numbers of shards; None if there are none."""
     spark = rows.sparkSession
-    partitions = runtime.shuffle_partitions(spark)
     share = min(1.0, _SAMPLES_PER_SHARD / runtime.setting(spark, runtime.SLICE_ROWS))
-    counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    # A key outside the largest `partitions` has at most one partition's share of the rows.
-    largest = counted.where(f"count >= {2 * _SAMPLES_PER_SHARD}").orderBy(F.desc("count"))
-    hot = largest.limit(min(partitions, _MAX_HOT_KEYS)).selectExpr(
-        f"struct({listed(keys)}) AS _hot", f"least(count div {_SAMPLES_PER_SHARD}, {4 * partitions}) AS _shards"
-    )
-    fetched = hot.toArrow()
-    return runtime.broadcast_fetched(fetched, hot) if fetched.num_rows else None
+    sizes = aggregate(rows.select(*keys).sample(share, seed=0).groupBy(*keys), size=f"bigint(count(*) / {share}D)")
+    census = aggregate(sizes, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)").first()
+    shard_rows = runtime.slice_rows(spark, census.total)
+    if census.largest < 2 * shard_rows:
+        return None
+    hot = sizes.selectExpr(f"struct({listed(keys)}) AS _hot", f"size div {shard_rows} AS _shards").where("_shards > 1")
+    return runtime.broadcast_fetched(hot.toArrow(), hot)

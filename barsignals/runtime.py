@@ -26,6 +26,8 @@ SMALL_INPUT_ROWS = "spark.barsignals.smallInputRows"
 BROADCAST_ROWS = "spark.barsignals.broadcastRows"
 _DEFAULTS = {SLICE_ROWS: 25_000, SMALL_INPUT_ROWS: 100_000, BROADCAST_ROWS: 100_000}
 
+MAX_SLICES = 1 << 18
+
 # What a value typically takes in Parquet: prices compress poorly, labels and keys very well.
 _STORED_DOUBLE_BITS, _STORED_OTHER_BITS = 24, 4
 
@@ -40,6 +42,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def slice_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many of a hot key's rows go together: a quarter of a shuffle partition, or the configured least.
+
+    It grows with ``total_rows``, so that these never make more than `MAX_SLICES` slices.
+    """
+    return max(setting(spark, SLICE_ROWS), total_rows // min(4 * shuffle_partitions(spark), MAX_SLICES) + 1)
+
+
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which all executors can reach.
 

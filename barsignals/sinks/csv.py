@@ -16,12 +16,13 @@ from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal, quoted
 from barsignals.functions.names import export_name, file_safe
 from barsignals.operators.series import SLICE, SeriesFrame
-from barsignals.schema import SERIES, TIME
+from barsignals.schema import SERIES, TIME, forbid_columns
 from barsignals.sinks.table import Published, Snapshot
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EXPORT = "export_name"
 _READABLE_LENGTH = 160
 # Spark pads file numbers to five digits, so more files than this wouldn't sort by name.
 _MAX_ORDERED_FILES = 100_000
@@ -55,16 +56,17 @@ class CsvExport(Published):
         A hash in that name keeps apart symbols that differ only in case or punctuation. The slices of a
         long series are sorted and formatted side by side, and only their bytes are joined by one task.
         """
+        forbid_columns(series.rows, "exported rows", [_EXPORT])
         write = self._new_write()
         readable = f"concat({file_safe('market')}, '.', {export_name('symbol', literal(table))})"
         unique = "md5(to_json(array(market, symbol)))"
-        named = series.with_columns({"_file": f"concat_ws('.', left({readable}, {_READABLE_LENGTH}), {unique})"})
+        named = series.with_columns({_EXPORT: f"concat_ws('.', left({readable}, {_READABLE_LENGTH}), {unique})"})
         if named.short is not None:
-            _write_csv(named.short.repartition(*SERIES), self.folder / write, ["_file"])
+            _write_csv(named.short.repartition(*SERIES), self.folder / write, [_EXPORT])
         if named.long is not None:
             with runtime.scratch(self.spark) as folder:
-                _write_csv(named.long.repartition(*SERIES, SLICE), f"{folder}/slices", ["_file", SLICE])
-                _join_slices(named.long.select("_file").distinct(), f"{folder}/slices", self.folder / write)
+                _write_csv(named.long.repartition(*SERIES, SLICE), f"{folder}/slices", [_EXPORT, SLICE])
+                _join_slices(named.long.select(_EXPORT).distinct(), f"{folder}/slices", self.folder / write)
         self._publish_write(write, series.rows.schema)
 
     def read(self) -> DataFrame:
@@ -114,12 +116,12 @@ def _write_csv(rows: DataFrame, path: str, folders: list[str] | None = None) ->
 
 
 def _join_slices(files: DataFrame, slices: str, target: str) -> None:
-    """On the executors, join the slice files under each ``_file`` folder into one file under ``target``."""
+    """On the executors, join the slice files under each series' folder into one file under ``target``."""
 
     def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["_file"].to_pylist():
-                _concatenate(f"{slices}/_file={name}", f"{target}/_file={name}")
+            for name in batch[_EXPORT].to_pylist():
+                _concatenate(f"{slices}/{_EXPORT}={name}", f"{target}/{_EXPORT}={name}")
             yield batch
 
     spread = files.repartition(runtime.shuffle_partitions(files.sparkSession))

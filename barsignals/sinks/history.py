@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate
+from barsignals.functions.expressions import aggregate, is_in
 from barsignals.operators import merging
 from barsignals.operators.cleaning import conform_results, stored_results
 from barsignals.schema import HISTORY_SCHEMA, RESULT_COLUMNS, TIME
@@ -26,6 +27,38 @@ class _Census(NamedTuple):
     first: datetime | None
     last: datetime | None
 
+    @property
+    def new_rows(self) -> int:
+        return sum(self.buckets.values())
+
+
+class _Layout(NamedTuple):
+    """The expression for a row's table ``part``, and the number of ``buckets`` in which ids are assigned."""
+
+    part: str
+    buckets: int
+
+    def census(self, new: DataFrame, updated: DataFrame | None = None) -> _Census:
+        """Count in one job. It fetches one row per part and one per bucket."""
+        placed = new.selectExpr(f"{self.part} AS part", f"{merging.id_bucket(self.buckets)} AS bucket", TIME)
+        if updated is not None:
+            placed = placed.union(updated.selectExpr(self.part, "null", TIME))
+        groups = aggregate(
+            placed.groupingSets([["part"], ["bucket"]], "part", "bucket"),
+            size="count(*)",
+            updated="bool_or(bucket IS NULL)",
+            first=f"min({TIME})",
+            last=f"max({TIME})",
+        ).collect()
+        parts = [group for group in groups if group.part is not None]
+        return _Census(
+            parts={group.part for group in parts},
+            updated_parts={group.part for group in parts if group.updated},
+            buckets={group.bucket: group.size for group in groups if group.bucket is not None},
+            first=min((group.first for group in parts), default=None),
+            last=max((group.last for group in parts), default=None),
+        )
+
 
 class SignalHistory:
     """Results with an ``id`` that never changes. A merge deletes nothing and happens wholly or not at all.
@@ -72,37 +105,35 @@ class SignalHistory:
         A part is rewritten only if one of its rows changes. New rows are added beside the old ones.
         """
         results = results.selectExpr(*RESULT_COLUMNS)
-        exists = self.table.exists
-        part = self.table.part_of(results if exists or self._imported is None else self._imported)
-        buckets = min(4 * runtime.shuffle_partitions(self.spark), _MAX_ID_BUCKETS)
-
-        def placed(rows: DataFrame, needs_id: bool = True) -> DataFrame:
-            bucket = merging.id_bucket(buckets) if needs_id else "int(null)"
-            return rows.selectExpr(f"{part} AS part", f"{bucket} AS bucket", TIME)
-
-        offered, ids = runtime.in_parallel(self.spark, lambda: _census(placed(results)), self._ids)
+        layout = _Layout(
+            part=self.table.part_of(results if self._imported is None else self._imported),
+            buckets=min(4 * runtime.shuffle_partitions(self.spark), _MAX_ID_BUCKETS),
+        )
+        offered, ids = runtime.in_parallel(self.spark, lambda: layout.census(results), self._ids)
         if not offered.parts:
             return None
-        few = sum(offered.buckets.values()) <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
+        few = offered.new_rows <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
         upsert = merging.Upsert(results, few, offered.first, offered.last)
+
         rewritten: set[str] = set()
-        if exists:
+        if self.table.exists:
             stored = self.table.read(offered.parts)
-            inserts = upsert.inserts(stored)
-            changes = _census(placed(inserts).union(placed(upsert.outdated(stored), needs_id=False)))
+            changes = layout.census(upsert.inserts(stored), upsert.outdated(stored))
             if not changes.parts:
                 return None
+            upsert = replace(upsert, results=results.where(is_in(layout.part, changes.parts)))
             rewritten = changes.updated_parts | self.table.fragmented_parts()
+            inserts = upsert.inserts(self.table.read(changes.parts))
             kept = upsert.applied_to(self.table.read(rewritten))
         elif self._imported is not None:
             inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
-            changes = _census(placed(inserts))
+            changes = layout.census(inserts)
         else:
             inserts, kept, changes = results, self.read(), offered
 
-        merged = kept.unionByName(merging.assign_ids(inserts, ids["last_id"], buckets, changes.buckets))
-        ids["last_id"] += sum(changes.buckets.values())
-        return self.table.prepare(merged, rewritten, **ids)
+        numbered = merging.assign_ids(inserts, ids["last_id"], layout.buckets, changes.buckets)
+        ids["last_id"] += changes.new_rows
+        return self.table.prepare(kept.unionByName(numbered) if changes.new_rows else kept, rewritten, **ids)
 
     def _ids(self) -> dict[str, int]:
         if self.table.exists:
@@ -118,17 +149,3 @@ def largest_id(stored: DataFrame) -> int:
 def with_origin(stored: DataFrame, last_imported_id: int) -> DataFrame:
     """Add ``stored_id``, which repeats the ids up to ``last_imported_id`` and is null on newer rows."""
     return stored.selectExpr("id", f"if(id <= {last_imported_id}, id, null) AS stored_id", *RESULT_COLUMNS)
-
-
-def _census(placed: DataFrame) -> _Census:
-    groups = placed.groupingSets([["part"], ["bucket"]], "part", "bucket")
-    counted = aggregate(
-        groups, size="count(*)", updated="bool_or(bucket IS NULL)", first=f"min({TIME})", last=f"max({TIME})"
-    ).collect()
-    return _Census(
-        {group.part for group in counted if group.part is not None},
-        {group.part for group in counted if group.part is not None and group.updated},
-        {group.bucket: group.size for group in counted if group.bucket is not None},
-        min((group.first for group in counted), default=None),
-        max((group.last for group in counted), default=None),
-    )
