@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import accumulate
 
@@ -54,6 +54,9 @@ class Upsert:
     first: datetime
     last: datetime
 
+    def where(self, condition: str) -> Upsert:
+        return replace(self, results=self.results.where(condition))
+
     def inserts(self, stored: DataFrame) -> DataFrame:
         """The results whose key isn't stored yet."""
         known = stored.where(self._in_reach).select(*KEY)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import shutil
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barsignals import runtime
+from barsignals.files import Folder
 from barsignals.functions.expressions import aggregate, literal, quoted
 from barsignals.functions.names import export_name, file_safe
 from barsignals.operators.series import SLICE, SeriesFrame
@@ -61,12 +63,19 @@ class CsvExport(Published):
         readable = f"concat({file_safe('market')}, '.', {export_name('symbol', literal(table))})"
         unique = "md5(to_json(array(market, symbol)))"
         named = series.with_columns({_EXPORT: f"concat_ws('.', left({readable}, {_READABLE_LENGTH}), {unique})"})
-        if named.short is not None:
-            _write_csv(named.short.repartition(*SERIES), self.folder / write, [_EXPORT])
-        if named.long is not None:
+
+        def write_short() -> None:
+            if named.short is not None:
+                _write_csv(named.short.repartition(*SERIES), self.folder / write, [_EXPORT])
+
+        if named.long is None:
+            write_short()
+        else:
             with runtime.scratch(self.spark) as folder:
-                _write_csv(named.long.repartition(*SERIES, SLICE), f"{folder}/slices", [_EXPORT, SLICE])
-                _join_slices(named.long.select(_EXPORT).distinct(), f"{folder}/slices", self.folder / write)
+                slices = Folder(self.spark, f"{folder}/slices")
+                write_long = partial(_write_csv, named.long.repartition(*SERIES, SLICE), slices.path, [_EXPORT, SLICE])
+                runtime.in_parallel(self.spark, write_short, write_long)
+                _join_slices(self.spark, slices, self.folder / write)
         self._publish_write(write, series.rows.schema)
 
     def read(self) -> DataFrame:
@@ -115,17 +124,18 @@ def _write_csv(rows: DataFrame, path: str, folders: list[str] | None = None) ->
     (writer.partitionBy(*folders) if folders else writer).csv(path)
 
 
-def _join_slices(files: DataFrame, slices: str, target: str) -> None:
-    """On the executors, join the slice files under each series' folder into one file under ``target``."""
+def _join_slices(spark: SparkSession, slices: Folder, target: str) -> None:
+    """On the executors, join the slice files in each series' folder into one file under ``target``."""
+    source = slices.path
 
     def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch[_EXPORT].to_pylist():
-                _concatenate(f"{slices}/{_EXPORT}={name}", f"{target}/{_EXPORT}={name}")
+            for name in batch["name"].to_pylist():
+                _concatenate(f"{source}/{name}", f"{target}/{name}")
             yield batch
 
-    spread = files.repartition(runtime.shuffle_partitions(files.sparkSession))
-    spread.mapInArrow(join_all, files.schema).write.format("noop").mode("append").save()
+    folders = runtime.local_frame(spark, zip(slices.names()), "name string")
+    folders.mapInArrow(join_all, folders.schema).write.format("noop").mode("append").save()
 
 
 def _concatenate(source: str, target: str) -> None:

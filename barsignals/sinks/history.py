@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,16 +18,15 @@ _MAX_ID_BUCKETS = 1 << 16
 
 
 class _Census(NamedTuple):
-    """Where rows fall: their table parts, those of them with updates, new rows per id bucket, and times."""
+    """Where rows fall: their table parts, their number per id bucket, and their first and last time."""
 
     parts: set[str]
-    updated_parts: set[str]
     buckets: dict[int, int]
     first: datetime | None
     last: datetime | None
 
     @property
-    def new_rows(self) -> int:
+    def size(self) -> int:
         return sum(self.buckets.values())
 
 
@@ -38,25 +36,16 @@ class _Layout(NamedTuple):
     part: str
     buckets: int
 
-    def census(self, new: DataFrame, updated: DataFrame | None = None) -> _Census:
-        """Count in one job. It fetches one row per part and one per bucket."""
-        placed = new.selectExpr(f"{self.part} AS part", f"{merging.id_bucket(self.buckets)} AS bucket", TIME)
-        if updated is not None:
-            placed = placed.union(updated.selectExpr(self.part, "null", TIME))
-        groups = aggregate(
-            placed.groupingSets([["part"], ["bucket"]], "part", "bucket"),
-            size="count(*)",
-            updated="bool_or(bucket IS NULL)",
-            first=f"min({TIME})",
-            last=f"max({TIME})",
-        ).collect()
-        parts = [group for group in groups if group.part is not None]
+    def census(self, rows: DataFrame) -> _Census:
+        """Count in one job, which fetches one row per part and one per bucket."""
+        placed = rows.selectExpr(f"{self.part} AS part", f"{merging.id_bucket(self.buckets)} AS bucket", TIME)
+        grouped = placed.groupingSets([["part"], ["bucket"]], "part", "bucket")
+        groups = aggregate(grouped, size="count(*)", first=f"min({TIME})", last=f"max({TIME})").collect()
         return _Census(
-            parts={group.part for group in parts},
-            updated_parts={group.part for group in parts if group.updated},
+            parts={group.part for group in groups if group.part is not None},
             buckets={group.bucket: group.size for group in groups if group.bucket is not None},
-            first=min((group.first for group in parts), default=None),
-            last=max((group.last for group in parts), default=None),
+            first=min((group.first for group in groups), default=None),
+            last=max((group.last for group in groups), default=None),
         )
 
 
@@ -112,28 +101,31 @@ class SignalHistory:
         offered, ids = runtime.in_parallel(self.spark, lambda: layout.census(results), self._ids)
         if not offered.parts:
             return None
-        few = offered.new_rows <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
+        few = offered.size <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
         upsert = merging.Upsert(results, few, offered.first, offered.last)
 
         rewritten: set[str] = set()
         if self.table.exists:
             stored = self.table.read(offered.parts)
-            changes = layout.census(upsert.inserts(stored), upsert.outdated(stored))
-            if not changes.parts:
+            new, outdated_parts = runtime.in_parallel(
+                self.spark,
+                lambda: layout.census(upsert.inserts(stored)),
+                lambda: self.table.parts_of(upsert.outdated(stored)),
+            )
+            if not new.parts and not outdated_parts:
                 return None
-            upsert = replace(upsert, results=results.where(is_in(layout.part, changes.parts)))
-            rewritten = changes.updated_parts | self.table.fragmented_parts()
-            inserts = upsert.inserts(self.table.read(changes.parts))
-            kept = upsert.applied_to(self.table.read(rewritten))
+            rewritten = outdated_parts | self.table.fragmented_parts()
+            inserts = upsert.where(is_in(layout.part, new.parts)).inserts(self.table.read(new.parts))
+            kept = upsert.where(is_in(layout.part, outdated_parts)).applied_to(self.table.read(rewritten))
         elif self._imported is not None:
             inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
-            changes = layout.census(inserts)
+            new = layout.census(inserts)
         else:
-            inserts, kept, changes = results, self.read(), offered
+            inserts, kept, new = results, self.read(), offered
 
-        numbered = merging.assign_ids(inserts, ids["last_id"], layout.buckets, changes.buckets)
-        ids["last_id"] += changes.new_rows
-        return self.table.prepare(kept.unionByName(numbered) if changes.new_rows else kept, rewritten, **ids)
+        numbered = merging.assign_ids(inserts, ids["last_id"], layout.buckets, new.buckets)
+        ids["last_id"] += new.size
+        return self.table.prepare(kept.unionByName(numbered), rewritten, **ids)
 
     def _ids(self) -> dict[str, int]:
         if self.table.exists:

@@ -106,6 +106,10 @@ class SnapshotTable(Published):
         start = f"coalesce(string({period_start(self.time, self._span)}), '{_UNDATED}')"
         return f"concat_ws('.', coalesce(left({file_safe('market')}, {_MARKET_LENGTH}), ''), {start})"
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which any of ``rows`` belongs."""
+        return {row.part for row in rows.selectExpr(f"{self.part_of(rows)} AS part").distinct().collect()}
+
     def read(
         self, parts: Collection[str] | None = None, market: str | None = None, since: datetime | None = None
     ) -> DataFrame:
@@ -146,10 +150,7 @@ class SnapshotTable(Published):
             rows.write.parquet(self.folder / write)
             written = [write]
         else:
-            # Rebalancing splits large parts among tasks; sorting lets scans skip other symbols' row groups.
-            order = ["part", *(name for name in ("symbol", self.time) if has_column(rows, name))]
-            placed = rows.selectExpr("*", f"{self.part_of(rows)} AS part").hint("rebalance", "part")
-            placed.sortWithinPartitions(*order).write.partitionBy("part").parquet(self.folder / write)
+            self._arranged(rows).write.partitionBy("part").parquet(self.folder / write)
             written = [f"{write}/{name}" for name in self.folder.names(write)]
         kept = [] if replacing is None else [name for name in before.folders if part_name(name) not in replacing]
         return Snapshot(before.version + 1, kept + written, rows.schema.jsonValue(), self._span, before.notes | notes)
@@ -159,6 +160,16 @@ class SnapshotTable(Published):
         self.publish(self.prepare(rows, replacing))
         return self.read()
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by part into tasks of even size, and sorted so that scans can skip other symbols.
+
+        Rebalancing splits only what exceeds the advisory size, so a busy year is also divided by month.
+        """
+        pieces = ["part"] if runtime.is_small(rows) else ["part", "_month"]
+        order = ["part", *(name for name in ("symbol", self.time) if has_column(rows, name))]
+        placed = rows.selectExpr("*", f"{self.part_of(rows)} AS part", f"month({self.time}) AS _month")
+        return placed.hint("rebalance", *pieces).drop("_month").sortWithinPartitions(*order)
+
 
 def span_for(rows: DataFrame) -> str:
     """Monthly parts for a large input, yearly ones where those would be too many small files."""
