@@ -41,7 +41,7 @@ def throttle(results: SeriesFrame, quiet: timedelta = QUIET_TIME) -> DataFrame:
         alerts = _walk_runs(runs, wait)
     else:
         runs = runtime.materialize(runs)
-        limit = runtime.setting(runs.sparkSession, runtime.SLICE_ROWS)
+        limit = runtime.setting(runs.sparkSession, runtime.SHARE_ROWS)
         large = runtime.broadcast_if_few(runs.groupBy(*_RUN).count().where(f"count > {limit}"))
         alerts = _walk_runs(runs.join(large, list(_RUN), "left_anti"), wait)
         if not large.isEmpty():

@@ -4,7 +4,7 @@ A window partitioned by symbol sends a whole series to one task. `SeriesFrame` d
 series that are known to be short. A long series is cut by time into slices of about equal size, and
 each slice borrows the few neighbouring rows that its windows reach. Results never depend on the cuts.
 
-What is fetched or broadcast here has one entry per slice, and `runtime.slice_rows` bounds their number.
+What is fetched or broadcast here has one entry per slice, and `runtime.fair_share` bounds their number.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from barsignals.schema import SERIES, TIME
 
 SLICE = "_slice"
 
+_SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 32
 _MAX_PUSHED_KEYS = 1000
 _BORROWED = "_borrowed"
@@ -67,17 +68,17 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
         return None
     sizes = aggregate(rows.groupBy(*keys), size="count(*)")
     census = aggregate(sizes, series="count(*)", total="sum(size)", longest="max(size)").first()
-    long_from = 2 * runtime.slice_rows(rows.sparkSession, census.total or 0)
-    if not census.series or census.longest < long_from:
+    share = runtime.fair_share(rows.sparkSession, census.total or 0)
+    if not census.series or census.longest < 2 * share:
         return None
 
-    # Long series have a shuffle of their own, so they are cut up to four times finer to fill it evenly.
-    slice_rows = runtime.slice_rows(rows.sparkSession, max(census.longest, census.total // 4))
+    # Slices are hashed to tasks, and only many small ones fill those evenly.
+    slice_rows = max(share // _SLICES_PER_SHARE, 1)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, order).sample(step / slice_rows, seed=0)
     cuts = (
         aggregate(sample.groupBy(*keys), marks=f"sort_array(collect_list({order}))")
-        .where(f"size(marks) >= {step * long_from // slice_rows}")
+        .where(f"size(marks) >= {2 * share * step // slice_rows}")
         .selectExpr(
             f"struct({listed(keys)}) AS _series",
             f"transform(sequence(1, size(marks) div {step} - 1), cut -> marks[int(cut * {step})]) AS _cuts",

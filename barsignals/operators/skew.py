@@ -42,10 +42,10 @@ def _sharded(rows: DataFrame, keys: Sequence[str], hot: DataFrame, shard: str) -
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill at least two shards, with their numbers of shards; None if there are none."""
     spark = rows.sparkSession
-    share = min(1.0, _SAMPLES_PER_SHARD / runtime.setting(spark, runtime.SLICE_ROWS))
+    share = min(1.0, _SAMPLES_PER_SHARD / runtime.setting(spark, runtime.SHARE_ROWS))
     sizes = aggregate(rows.select(*keys).sample(share, seed=0).groupBy(*keys), size=f"bigint(count(*) / {share}D)")
     census = aggregate(sizes, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)").first()
-    shard_rows = runtime.slice_rows(spark, census.total)
+    shard_rows = runtime.fair_share(spark, census.total)
     if census.largest < 2 * shard_rows:
         return None
     hot = sizes.selectExpr(f"struct({listed(keys)}) AS _hot", f"size div {shard_rows} AS _shards").where("_shards > 1")

@@ -21,12 +21,12 @@ from barsignals.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Session settings. They change how work is spread, never what is computed.
-SLICE_ROWS = "spark.barsignals.sliceRows"
+SHARE_ROWS = "spark.barsignals.shareRows"
 SMALL_INPUT_ROWS = "spark.barsignals.smallInputRows"
 BROADCAST_ROWS = "spark.barsignals.broadcastRows"
-_DEFAULTS = {SLICE_ROWS: 25_000, SMALL_INPUT_ROWS: 100_000, BROADCAST_ROWS: 100_000}
+_DEFAULTS = {SHARE_ROWS: 25_000, SMALL_INPUT_ROWS: 100_000, BROADCAST_ROWS: 100_000}
 
-MAX_SLICES = 1 << 18
+MAX_SHARES = 1 << 16
 
 # What a value typically takes in Parquet: prices compress poorly, labels and keys very well.
 _STORED_DOUBLE_BITS, _STORED_OTHER_BITS = 24, 4
@@ -42,12 +42,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many of a hot key's rows go together: a quarter of a shuffle partition, or the configured least.
+def fair_share(spark: SparkSession, total_rows: int) -> int:
+    """A quarter of a shuffle partition's rows, or the configured least. A key with twice as many is split.
 
-    It grows with ``total_rows``, so that these never make more than `MAX_SLICES` slices.
+    The share grows with ``total_rows``, so that these never make more than `MAX_SHARES` shares.
     """
-    return max(setting(spark, SLICE_ROWS), total_rows // min(4 * shuffle_partitions(spark), MAX_SLICES) + 1)
+    return max(setting(spark, SHARE_ROWS), total_rows // min(4 * shuffle_partitions(spark), MAX_SHARES) + 1)
 
 
 def shared_root(spark: SparkSession) -> str:

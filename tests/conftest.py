@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
 def scaled_spark(spark):
     """A session that takes the plans meant for huge inputs on tiny ones: it slices series and shuffles joins."""
     session = spark.newSession()
-    session.conf.set(runtime.SLICE_ROWS, 8)
+    session.conf.set(runtime.SHARE_ROWS, 8)
     session.conf.set(runtime.SMALL_INPUT_ROWS, 0)
     session.conf.set(runtime.BROADCAST_ROWS, 1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -67,6 +67,7 @@ def test_lenient_parsing_accepts_what_strict_parsing_refuses(spark):
         (None, skipped_hour),
         (None, None),
     ]
+    assert normalize_bars(texts.toDF("datetime"), lenient_times=True).dropna().count() == 3
 
 
 def test_other_column_types_and_spellings_are_accepted(spark):

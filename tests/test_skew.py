@@ -16,7 +16,7 @@ def sides(spark):
     """Rows of which a third have one key and a third none, and a lookup that lacks or repeats some keys."""
     session = spark.newSession()
     session.conf.set(runtime.SMALL_INPUT_ROWS, 0)
-    session.conf.set(runtime.SLICE_ROWS, 100)
+    session.conf.set(runtime.SHARE_ROWS, 100)
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(9000).selectExpr("CASE WHEN id < 3000 THEN 4000 WHEN id < 6000 THEN id END AS key", "id")
     return rows, session.range(3500, 5000).selectExpr("id - id % 2 AS key", "id AS value")
