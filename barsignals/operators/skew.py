@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate, listed, quoted, same_keys
+from barsignals.functions.expressions import aggregate, listed, literal, quoted, same_keys
 
 _SAMPLES_PER_SHARD = 16
 
@@ -28,7 +28,8 @@ def join_skewed(
     hot = None if runtime.is_small(rows) else _hot_keys(rows, keys)
     if hot is not None:
         # A hash of the whole row rather than a random number, so that a repeated task deals the same way.
-        rows = _sharded(rows, keys, hot, f"pmod(xxhash64({listed(map(quoted, rows.columns))}), coalesce(_shards, 1))")
+        hashable = listed(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        rows = _sharded(rows, keys, hot, f"pmod(xxhash64({hashable}), coalesce(_shards, 1))")
         lookup = _sharded(lookup, keys, hot, "explode(sequence(0, coalesce(_shards, 1) - 1))")
         keys = [*keys, "_shard"]
     return rows.join(lookup.hint("merge") if large else lookup, list(keys), how).drop("_shard")
@@ -42,8 +43,9 @@ def _sharded(rows: DataFrame, keys: Sequence[str], hot: DataFrame, shard: str) -
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill at least two shards, with their numbers of shards; None if there are none."""
     spark = rows.sparkSession
-    share = min(1.0, _SAMPLES_PER_SHARD / runtime.setting(spark, runtime.SHARE_ROWS))
-    sizes = aggregate(rows.select(*keys).sample(share, seed=0).groupBy(*keys), size=f"bigint(count(*) / {share}D)")
+    fraction = min(1.0, _SAMPLES_PER_SHARD / runtime.setting(spark, runtime.SHARE_ROWS))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = aggregate(sample.groupBy(*keys), size=f"bigint(count(*) / {literal(fraction)})")
     census = aggregate(sizes, total="coalesce(sum(size), 0)", largest="coalesce(max(size), 0)").first()
     shard_rows = runtime.fair_share(spark, census.total)
     if census.largest < 2 * shard_rows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -93,7 +94,7 @@ class SignalHistory:
 
         A part is rewritten only if one of its rows changes. New rows are added beside the old ones.
         """
-        results = results.selectExpr(*RESULT_COLUMNS)
+        results, next_version = results.selectExpr(*RESULT_COLUMNS), self.table.current.version + 1
         layout = _Layout(
             part=self.table.part_of(results if self._imported is None else self._imported),
             buckets=min(4 * runtime.shuffle_partitions(self.spark), _MAX_ID_BUCKETS),
@@ -125,7 +126,8 @@ class SignalHistory:
 
         numbered = merging.assign_ids(inserts, ids["last_id"], layout.buckets, new.buckets)
         ids["last_id"] += new.size
-        return self.table.prepare(kept.unionByName(numbered), rewritten, **ids)
+        # If another writer has published meanwhile, it has taken this version and publishing fails.
+        return replace(self.table.prepare(kept.unionByName(numbered), rewritten, **ids), version=next_version)
 
     def _ids(self) -> dict[str, int]:
         if self.table.exists:

@@ -28,6 +28,7 @@ from barsignals.schema import TIME, has_column
 MAX_FOLDERS_PER_PART = 16
 
 _PUBLISHED = "_published"
+_WRITE = "write-"
 _UNDATED = "undated"
 # Markets whose folder names coincide merely share parts, since every row keeps its own market.
 _MARKET_LENGTH = 100
@@ -74,7 +75,7 @@ class Published:
         """Replaced and abandoned folders, for a retention job to remove while nothing reads or writes."""
         used = set(self.current.folders)
         live_writes = {folder.partition("/")[0] for folder in used}
-        unused = [write for write in self.folder.names() if write not in live_writes]
+        unused = [name for name in self.folder.names() if name.startswith(_WRITE) and name not in live_writes]
         for write in sorted(live_writes - used):
             unused += [f"{write}/{part}" for part in self.folder.names(write) if f"{write}/{part}" not in used]
         return [self.folder / name for name in unused]
@@ -85,7 +86,7 @@ class Published:
         return self.current
 
     def _new_write(self) -> str:
-        return f"write-{self.current.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        return f"{_WRITE}{self.current.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
 
 class SnapshotTable(Published):

@@ -50,3 +50,5 @@ def test_a_second_export_replaces_the_first(spark, workspace):
     workspace.export("bars").write_in_time_order(closes(spark, ("A", 1, 1.0), ("B", 1, 2.0)))
     workspace.export("bars").write_in_time_order(closes(spark, ("0050", 1, None)))
     assert tuples(workspace.export("bars").read(), "symbol", "close_price", "Trend") == [("0050", None, "")]
+    Path(workspace.export_root, "bars", "read me.txt").touch()
+    assert [Path(folder).name[:12] for folder in workspace.export("bars").unused_folders()] == ["write-000001"]

@@ -87,6 +87,20 @@ def test_the_second_of_two_writers_fails_rather_than_undo_the_first(spark, works
     assert [row[1] for row in contents(history)] == ["A", "A", "C"]
 
 
+def test_a_merge_that_is_overtaken_halfway_fails_too(spark, workspace, history, monkeypatch):
+    history.create()
+    write = history.table.prepare
+
+    def overtaken(*arguments, **notes):
+        workspace.history("signals").merge(closes(spark, ("C", 1, 2.0)))
+        return write(*arguments, **notes)
+
+    monkeypatch.setattr(history.table, "prepare", overtaken)
+    with pytest.raises(FileExistsError):
+        history.merge(closes(spark, ("A", 1, 1.0)))
+    assert [row[1] for row in contents(history)] == ["A", "A", "C"]
+
+
 def test_no_results_create_no_table(spark, workspace):
     history = workspace.history("signals")
     history.merge(closes(spark))
