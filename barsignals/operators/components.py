@@ -15,18 +15,20 @@ from barsignals.functions.expressions import aggregate
 from barsignals.operators.skew import join_skewed
 
 
-def smallest_connected(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def smallest_connected(links: DataFrame, scope: Sequence[str] = (), folder: str | None = None) -> DataFrame:
     """For undirected links ``(node, neighbour)``: each ``node`` with the smallest ``root`` connected to it.
 
-    Roots themselves have no row. Each value of ``scope`` is a graph of its own.
+    Roots themselves have no row. Each value of ``scope`` is a graph of its own. The result is stored in
+    ``folder``, and the passes before it are removed.
     """
     owner = [*scope, "node"]
 
     def both_ways(edges: DataFrame) -> DataFrame:
         return edges.selectExpr(*scope, "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
-    def with_smallest(edges: DataFrame) -> DataFrame:
-        return join_skewed(edges, aggregate(edges.groupBy(*owner), smallest="least(node, min(neighbour))"), owner)
+    def with_smallest(edges: DataFrame, passes: str) -> DataFrame:
+        smallest = aggregate(edges.groupBy(*owner), smallest="least(node, min(neighbour))")
+        return join_skewed(edges, runtime.materialize(smallest, passes), owner)
 
     def are_stars(edges: DataFrame) -> bool:
         degrees = aggregate(both_ways(edges).groupBy(*owner), links="count(*)", downward="count_if(neighbour < node)")
@@ -36,15 +38,16 @@ def smallest_connected(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     downward = links.where("node != neighbour").selectExpr(
         *scope, "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"
     )
-    edges = runtime.materialize(downward.distinct())
-    while not are_stars(edges):
-        larger_moved = (
-            with_smallest(both_ways(edges))
-            .where("neighbour > node")
-            .selectExpr(*scope, "neighbour AS node", "smallest AS neighbour")
-        )
-        smaller_moved = with_smallest(larger_moved).selectExpr(
-            *scope, "if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
-        )
-        edges = runtime.materialize(smaller_moved.distinct())
-    return edges.withColumnRenamed("neighbour", "root")
+    with runtime.scratch(links.sparkSession) as passes:
+        edges = runtime.materialize(downward.distinct(), passes)
+        while not are_stars(edges):
+            larger_moved = (
+                with_smallest(both_ways(edges), passes)
+                .where("neighbour > node")
+                .selectExpr(*scope, "neighbour AS node", "smallest AS neighbour")
+            )
+            smaller_moved = with_smallest(larger_moved, passes).selectExpr(
+                *scope, "if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
+            )
+            edges = runtime.materialize(smaller_moved.distinct(), passes)
+        return runtime.materialize(edges.withColumnRenamed("neighbour", "root"), folder)

@@ -35,6 +35,14 @@ def join_skewed(
     return rows.join(lookup.hint("merge") if large else lookup, list(keys), how).drop("_shard")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_skewed`, unless a count shows ``lookup`` to be small enough to broadcast."""
+    fetched = runtime.fetch_if_few(lookup)
+    if fetched is None:
+        return join_skewed(rows, lookup, keys, how, large=True)
+    return rows.join(runtime.broadcast_fetched(fetched, lookup), list(keys), how)
+
+
 def _sharded(rows: DataFrame, keys: Sequence[str], hot: DataFrame, shard: str) -> DataFrame:
     marked = rows.join(hot, same_keys(keys, "_hot"), "left")
     return marked.selectExpr("*", f"{shard} AS _shard").drop("_hot", "_shards")
