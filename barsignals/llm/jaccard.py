@@ -31,7 +31,7 @@ from barsignals.functions.expressions import aggregate
 from barsignals.llm.batches import Batches, bounded, offsets_of, run_starts, whole_groups
 from barsignals.llm.count_tree import CountTree, count_vectors, is_similar
 from barsignals.llm.shingles import shingle_sets
-from barsignals.llm.tables import ROW_KEY, TEXT, store, without_rows
+from barsignals.llm.tables import ROW_KEY, TEXT, freeing_shuffles, store, without_rows
 from barsignals.operators.components import smallest_connected
 from barsignals.operators.skew import join_skewed
 
@@ -85,7 +85,7 @@ class JaccardJoin:
         rows are ``(doc_id, n_shingles, set_id)``. A group of n different near copies has about n²/2 links, so
         prefer `components` unless the links themselves are needed.
         """
-        with runtime.scratch(docs.sparkSession) as folder:
+        with runtime.scratch(docs.sparkSession) as folder, freeing_shuffles(docs.sparkSession):
             rows, classes, sets = self._sets(docs, folder)
             members = self._members(sets, folder).selectExpr("*", "pmod(xxhash64(node), chunks) AS chunk")
             tiles = members.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other").selectExpr(
@@ -115,7 +115,7 @@ class JaccardJoin:
 
     def _labelled(self, docs: DataFrame) -> DataFrame:
         """Per row: ``key``, ``n_shingles``, ``component_id`` and whether the row ``leads`` its component."""
-        with runtime.scratch(docs.sparkSession) as folder:
+        with runtime.scratch(docs.sparkSession) as folder, freeing_shuffles(docs.sparkSession):
             rows, classes, sets = self._sets(docs, folder)
             roots = self._roots(self._members(sets, folder), sets, folder)
             rooted = classes.join(roots, "node", "left").selectExpr("digest", "key", "coalesce(root, node) AS root")
@@ -131,21 +131,20 @@ class JaccardJoin:
         """The digest of each row's set, a ``node`` for each distinct set, and the shingles of those that may link."""
         texts = docs.selectExpr(f"{ROW_KEY} AS key", f"{TEXT} AS text")
         schema = f"key {texts.schema['key'].dataType.simpleString()}, digest binary, size long, least array<long>"
-        with runtime.scratch(docs.sparkSession) as inner:
-            summaries = store(texts.mapInArrow(self._summarize, schema), inner)
-            distinct = aggregate(
-                summaries.where("size > 0").groupBy("digest"), key=_LEAST_KEY, size="first(size)", least="first(least)"
-            )
-            distinct = store(distinct.selectExpr("*", "monotonically_increasing_id() AS node"), inner)
-            rows, classes = store(summaries.drop("least"), folder), store(distinct.drop("least"), folder)
+        rows = store(texts.mapInArrow(self._summarize, schema), folder)
+        distinct = aggregate(
+            rows.where("size > 0").groupBy("digest"), key=_LEAST_KEY, size="first(size)", least="first(least)"
+        )
+        classes = store(distinct.selectExpr("*", "monotonically_increasing_id() AS node"), folder)
 
-            holders = distinct.selectExpr("node", "explode(least) AS shingle").groupBy("shingle")
-            unshared = aggregate(holders, node="min(node)", sets="count(*)").where("sets = 1").groupBy("node").count()
-            sociable = classes.join(unshared, "node", "left").where(f"size - nvl(count, 0) >= {self._least_overlap}")
-            sociable = store(sociable.select("key", "node"), folder)
+        holders = classes.selectExpr("node", "explode(least) AS shingle").groupBy("shingle")
+        unshared = aggregate(holders, node="min(node)", sets="count(*)").where("sets = 1").groupBy("node").count()
+        sociable = classes.join(unshared, "node", "left").where(f"size - nvl(count, 0) >= {self._least_overlap}")
+        sociable = store(sociable.select("key", "node"), folder)
 
         chosen = texts.join(sociable.hint("shuffle_hash"), "key").dropDuplicates(["key"]).select("node", "text")
-        return rows, classes, store(chosen.mapInArrow(self._shingle, "node long, shingles array<long>"), folder)
+        sets = store(chosen.mapInArrow(self._shingle, "node long, size long, shingles array<long>"), folder)
+        return rows.drop("least"), classes.drop("least"), sets
 
     def _summarize(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each set's digest, size and ``least`` hashes, among which lies a known part of any link's overlap."""
@@ -160,17 +159,18 @@ class JaccardJoin:
 
     def _shingle(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 4 << 20):
-            yield pa.record_batch({"node": batch["node"], "shingles": _lists(shingle_sets(batch["text"], self.width))})
+            sets = shingle_sets(batch["text"], self.width)
+            yield pa.record_batch({"node": batch["node"], "size": list(map(len, sets)), "shingles": _lists(sets)})
 
     def _members(self, sets: DataFrame, folder: str) -> DataFrame:
         """The nodes of each ``cell``, with the cell's number of ``chunks`` and its most typical member, the ``hub``.
 
         ``reach`` is the most that a node can share with a partner whose rarest common shingle is of this cell.
         """
-        shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+        shingles = sets.selectExpr("node", "explode(shingles) AS shingle")
         census = aggregate(shingles.groupBy("shingle"), frequency="count(*)", cell="min(node)").where("frequency > 1")
-        shared = join_skewed(shingles, store(census, folder), ["shingle"], large=True)
-        ranked = shared.groupBy("node", "size", "frequency", "cell").count()
+        shared = join_skewed(shingles, store(census, folder).hint("shuffle_hash"), ["shingle"])
+        ranked = shared.groupBy("node", "frequency", "cell").count().join(sets.select("node", "size"), "node")
         ranked = ranked.selectExpr("*", "sum(count) OVER (PARTITION BY node ORDER BY frequency DESC, cell) AS reach")
         entries = ranked.where(f"reach >= {self._least_overlap}").groupBy("node", "size", "cell")
         entries = store(aggregate(entries, reach="max(reach)"), folder)
@@ -198,6 +198,8 @@ class JaccardJoin:
             "xxhash64(cell, chunk) AS tile", "node", "reach", "node AS root", "true AS probes", "true AS indexed"
         )
         roots = smallest_connected(self._links(tiles, sets, spanning=True), folder=folder)
+        if members.where("chunks > 1").isEmpty():
+            return roots
 
         split = members.where("chunks > 1").join(roots, "node", "left")
         split = store(split.selectExpr("* EXCEPT (root)", "coalesce(root, node) AS root"), folder)

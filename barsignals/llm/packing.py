@@ -76,10 +76,14 @@ class Packer:
         gathered = aggregate(
             pieces.groupBy("sequence_id"), n_tokens="sum(length)", parts="sort_array(collect_list(struct(offset, ids)))"
         )
-        join = F.arrow_udf(partial(_padded, window=self.window, pad_id=pad_id), "array<int>", F.ArrowUDFType.SCALAR)
-        return gathered.select(
-            "sequence_id", "n_tokens", join("parts.ids").alias("input_ids"), F.col("parts.offset").alias("piece_offsets")
-        )
+
+        @F.arrow_udf("array<int>")
+        def joined(parts: pa.Array) -> pa.Array:
+            sequences = (np.frombuffer(b"".join(pieces.as_py()), "<i4") for pieces in parts)
+            return pa.array([_padded(ids, self.window, pad_id) for ids in sequences], pa.list_(pa.int32()))
+
+        offsets = F.col("parts.offset").alias("piece_offsets")
+        return gathered.select("sequence_id", "n_tokens", joined("parts.ids").alias("input_ids"), offsets)
 
     def _encode(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Ids are stored in two bytes each where all of a batch fit."""
@@ -169,8 +173,5 @@ def _cut(batches: Batches, rounds: Rounds, window: int) -> Iterator[pa.RecordBat
             )
 
 
-def _padded(parts: pa.Array, window: int, pad_id: int) -> pa.Array:
-    sequences = (np.frombuffer(b"".join(pieces.as_py()), "<i4") for pieces in parts)
-    padding = {"constant_values": pad_id}
-    padded = [ids if len(ids).bit_count() == 1 else np.pad(ids, (0, window - len(ids)), **padding) for ids in sequences]
-    return pa.array(padded, pa.list_(pa.int32()))
+def _padded(ids: np.ndarray, window: int, pad_id: int) -> np.ndarray:
+    return ids if len(ids).bit_count() == 1 else np.pad(ids, (0, window - len(ids)), constant_values=pad_id)

@@ -78,29 +78,25 @@ def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFra
         "monotonically_increasing_id() AS fragment",
         f"binary('{_MAGIC}' || value) AS bytes",
     )
-    headed = scanned.selectExpr("*", f"{_header('bytes')} AS header")
-    declared = f"octet_length(header) + try_cast({_field('Content-Length', '[0-9]{1,15}')} AS long)"
-    is_header = r"header RLIKE '^WARC/1[.][01]\r\n' AND octet_length(header) < length(bytes)"
-    fragments = store(
-        headed.selectExpr(
-            *scanned.columns,
-            "length(bytes) AS size",
-            f"if({is_header}, {declared} + {2 * len(_BLANK_LINE)}, NULL) AS record_size",
-        )
+    fragments = scanned.selectExpr("*", f"{_header('bytes')} AS header").selectExpr(
+        *scanned.columns,
+        "length(bytes) AS size",
+        r"header RLIKE '^WARC/1[.][01]\r\n' AS opens",
+        "nullif(octet_length(header), length(bytes)) AS header_size",
+        f"try_cast({_field('Content-Length', '[0-9]{1,15}')} AS long) AS content_length",
     )
+    fragments = store(fragments)
 
     with runtime.scratch(spark) as folder:
         placed = store(_placed(fragments.drop("bytes")), folder)
-        candidates = placed.where("offset >= 0 AND offset + record_size <= file_size").selectExpr(
-            "file", "block", "offset", "offset + record_size AS successor"
-        )
-        owned = store(_owned(placed, reachable(candidates, folder), folder))
+        candidates = placed.where("successor IS NOT NULL").select("file", "block", "offset", "successor")
+        owned = store(_owned(placed, store(reachable(candidates, folder), folder)))
     if strict and (orphan := owned.where("record IS NULL AND offset + size > 0").first()):
         raise DamagedArchive(f"no chain of records leads to byte {max(orphan.offset, 0)} of {orphan.file}")
 
     # Nearly all records are one fragment. They are parsed before the join, so unread payloads aren't shuffled.
-    whole = _parsed(fragments.where("size = record_size").select("fragment", "bytes")).join(
-        owned.where("offset = record").select("fragment", "file", "offset"), "fragment"
+    whole = _parsed(fragments.select("fragment", "bytes")).join(
+        owned.where("size = successor - record").select("fragment", "file", "offset"), "fragment"
     )
     parts = owned.where("size < successor - record").select("fragment", "record")
     joined = aggregate(
@@ -127,31 +123,53 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _placed(fragments: DataFrame) -> DataFrame:
-    """Adds each fragment's ``offset`` and its ``file_size``. What precedes the first magic has a negative offset."""
+    """Each fragment's ``offset``, and the ``successor`` that it names if it may start a record that fits the file.
+
+    What precedes the first magic has a negative offset. A header can hold the magic too, as in a URL, so its end
+    and its content length are the next ones in the file.
+    """
     blocks = aggregate(fragments.groupBy("file", "block"), total="sum(size)").selectExpr(
         "file",
         "block",
         f"sum(total) OVER (PARTITION BY file ORDER BY block) - total - {len(_MAGIC)} AS base",
         f"sum(total) OVER (PARTITION BY file) - {len(_MAGIC)} AS file_size",
     )
-    return fragments.join(blocks, ["file", "block"]).selectExpr(
-        "* EXCEPT (base)", "base + sum(size) OVER (PARTITION BY file, block ORDER BY fragment) - size AS offset"
+    placed = fragments.join(blocks, ["file", "block"]).selectExpr(
+        "*", "base + sum(size) OVER (PARTITION BY file, block ORDER BY fragment) - size AS offset"
+    )
+    headed = _nearest(
+        placed,
+        "DESC",
+        header_end="offset + header_size",
+        stated="if(content_length IS NULL, NULL, struct(offset, content_length))",
+    )
+    successor = f"header_end + stated.content_length + {2 * len(_BLANK_LINE)}"
+    is_candidate = f"opens AND offset >= 0 AND stated.offset < header_end AND {successor} <= file_size"
+    return headed.selectExpr(
+        "file", "block", "fragment", "offset", "size", f"if({is_candidate}, {successor}, NULL) AS successor"
     )
 
 
-def _owned(placed: DataFrame, records: DataFrame, folder: str) -> DataFrame:
+def _owned(placed: DataFrame, records: DataFrame) -> DataFrame:
     """Each fragment with the offset of the ``record`` that it lies in, if any, and that record's ``successor``."""
-    spans = store(records.selectExpr("file", "block", "offset", "struct(offset AS record, successor) AS span"), folder)
-    marked = placed.join(spans, ["file", "block", "offset"], "left")
-    earlier_blocks = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = aggregate(marked.groupBy("file", "block"), latest="max(span)").selectExpr(
-        "file", "block", f"max(latest) {earlier_blocks} AS carried"
-    )
-    inside = marked.join(carried, ["file", "block"]).selectExpr(
-        *placed.columns, "coalesce(max(span) OVER (PARTITION BY file, block ORDER BY offset), carried) AS span"
+    marked = placed.drop("successor").join(records, ["file", "block", "offset"], "left")
+    spans = _nearest(marked, "ASC", span="if(successor IS NULL, NULL, struct(offset, successor))")
+    record = "if(offset < span.successor, span.offset, NULL) AS record"
+    return spans.selectExpr("file", "fragment", "offset", "size", record, "span.successor")
+
+
+def _nearest(fragments: DataFrame, direction: str, **values: str) -> DataFrame:
+    """Adds the last non-null of each of ``values`` on the way through the file in ``direction``, block by block."""
+    within = f"OVER (PARTITION BY file, block ORDER BY offset {direction} ROWS UNBOUNDED PRECEDING)"
+    across = f"OVER (PARTITION BY file ORDER BY block {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    last = "max_by" if direction == "ASC" else "min_by"
+    of_block = {name: f"{last}({value}, if({value} IS NULL, NULL, offset))" for name, value in values.items()}
+    carried = aggregate(fragments.groupBy("file", "block"), **of_block).selectExpr(
+        "file", "block", *(f"last({name}, true) {across} AS {name}" for name in values)
     )
-    return inside.selectExpr(
-        "file", "fragment", "offset", "size", "if(offset < span.successor, span.record, NULL) AS record", "span.successor"
+    return fragments.join(carried, ["file", "block"]).selectExpr(
+        *fragments.columns,
+        *(f"coalesce(last({value}, true) {within}, {name}) AS {name}" for name, value in values.items()),
     )
 
 
