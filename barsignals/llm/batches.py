@@ -37,9 +37,9 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offset of each string followed by the total."""
-    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    width = np.int64 if values.type in (pa.large_binary(), pa.large_string()) else np.int32
+    offsets = np.frombuffer(offsets, width)[values.offset : values.offset + len(values) + 1].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 

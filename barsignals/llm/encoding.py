@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,29 +14,11 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from barsignals.llm.batches import Batches, bounded, flat_bytes, offsets_of, ranges, run_starts
-
-# Tokenizer steps that are known to treat the two sides of a cut made by `_word_cuts` separately.
-_WORDWISE_STEPS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-)
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-
-# Stands between words that are encoded in one call. It holds a cut, so no word can contain it.
-_SEPARATOR = "z,"
-_WORDS_PER_CALL = 256
-_BATCHES_PER_VOCABULARY = 40
+from barsignals.llm.batches import Batches, bounded, offsets_of, run_starts
+from barsignals.llm.word_encoding import WordEncoder
+
+# Each distinct word of this many batches, of about a megabyte each, is encoded once.
+_BATCHES_AT_ONCE = 40
 _WORD_START = "▁"
 
 
@@ -86,27 +67,23 @@ class JsonEncoder:
 
     def __init__(self, content: bytes) -> None:
         self._content = content
-        self._tokenizer = _unlimited(content)
-        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
-        self.longest_special = max((len(token.content) for token in self._added), default=0)
+        self._loaded: Tokenizer | None = None
+
+    @property
+    def longest_special(self) -> int:
+        return max((len(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()), default=0)
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Where the tokenizer allows it, each distinct word of some 40 MB of text is encoded only once."""
-        if not self._is_wordwise():
+        tokenizer = self._load()
+        if WordEncoder.supports(tokenizer):
+            by_words = WordEncoder(tokenizer)
+            for group in batched(bounded(batches, "text"), _BATCHES_AT_ONCE):
+                for batch, encoded in zip(group, by_words.encode([batch["text"] for batch in group])):
+                    yield batch, *encoded
+        else:
             for batch in bounded(batches, "text"):
-                encodings = self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
+                encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
                 yield batch, *_end_to_end([encoding.ids for encoding in encodings])
-            return
-
-        separating = _unlimited(self._content)
-        separating.add_special_tokens([_SEPARATOR])
-        for group in batched(bounded(batches, "text"), _BATCHES_PER_VOCABULARY):
-            words, firsts = zip(*(_words(batch["text"]) for batch in group))
-            coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-            ids, starts, lengths = _encode_words(separating, coded.dictionary)
-            indices = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in words]))
-            for batch, index, first in zip(group, indices, firsts):
-                yield batch, ids[ranges(starts[index], lengths[index])], offsets_of(lengths[index])[first]
 
     def segment(self, text: str) -> Segmented:
         """The boundaries are those between pre-tokens, which no merge crosses."""
@@ -116,16 +93,16 @@ class JsonEncoder:
         positions = np.array([spans[first][0] for first in firsts.tolist()], np.int64)
         return Segmented(len(encoding), positions, firsts, np.array(encoding.ids, np.int64)[firsts])
 
-    def _is_wordwise(self) -> bool:
-        steps = [*_steps(self._tokenizer.normalizer), *_steps(self._tokenizer.pre_tokenizer)]
-        return (
-            any(step in _WORD_SPLITTERS for step in steps)
-            and all(step in _WORD_SPLITTERS + _WORDWISE_STEPS for step in steps)
-            and not any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in self._added)
-            and self._tokenizer.token_to_id(_SEPARATOR) is None
-            and all(token.content[0] + token.content[-1] == "<>" for token in self._added)
-            and len(_words(pa.array([token.content for token in self._added], pa.string()))[0]) == len(self._added)
-        )
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        self._loaded = self._loaded or self._load()
+        return self._loaded
+
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 class PieceEncoder:
@@ -153,52 +130,5 @@ class PieceEncoder:
         return Segmented(len(ids), positions, firsts, ids[firsts])
 
 
-def _unlimited(content: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _steps(component) -> list[dict]:
-    """The settings of a normalizer or pre-tokenizer, or of each of its parts."""
-    settings = json.loads(component.__getstate__()) if component is not None else {"normalizers": []}
-    return settings.get("normalizers", settings.get("pretokenizers", [settings]))
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Whether a word starts at each byte: white space after a visible character, or punctuation after a letter."""
-    cuts = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # No character from U+00C0 to U+07FF is white space.
-    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    cuts[1:-1] = visible & ((here == 0x20) | (here == 0x0A)) | letter & ((here == ord(".")) | (here == ord(",")))
-    return cuts
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into words that keep their leading space, and each text's first word followed by the total."""
-    data, offsets = flat_bytes(texts)
-    cuts = _word_cuts(data)
-    cuts[offsets] = True
-    starts = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return words, np.searchsorted(starts, offsets)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, and where in them each word's ids start and how many they are."""
-    parts = [np.empty(0, np.uint32)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        line = _SEPARATOR.join([*words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False), ""])
-        parts.append(np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32))
-    ids = np.concatenate(parts)
-    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
-    lengths = np.diff(ends, prepend=-1) - 1
-    return ids, ends - lengths, lengths
-
-
 def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(id_lists), np.uint32), offsets_of(np.array([len(ids) for ids in id_lists]))

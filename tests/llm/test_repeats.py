@@ -48,8 +48,8 @@ def test_matching_statistics_are_the_longest_matches_with_other_strings(strings)
 
 
 def test_copies_add_no_runs_to_the_index():
-    strings = [(0, prose(seed, 20).encode()) for seed in range(5)]
-    assert index_of(strings * 40).runs == index_of(strings).runs
+    strings = [(0, f"{prose(seed)[:100]}{seed}".encode()) for seed in range(5)]
+    assert index_of(sorted(strings * 40)).runs == index_of(sorted(strings)).runs
 
 
 @pytest.mark.parametrize(("length", "max_variants"), [(200, 1000), (24, 2)])

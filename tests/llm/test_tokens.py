@@ -46,7 +46,7 @@ def tricky_texts(count, parts):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_encoding_each_word_once_gives_the_ids_of_whole_texts(name):
-    texts = tricky_texts(3000, 30)
+    texts = tricky_texts(3000, 30) + [f"{chr(code)}x a{chr(code)} \n{chr(code)}\n" for code in range(1, 0x900)]
     [(_, ids, offsets)] = JsonEncoder(Path(path_of(name)).read_bytes()).encode([pa.record_batch({"text": texts})])
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == whole_ids(name, texts)
 
