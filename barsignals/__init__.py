@@ -11,6 +11,7 @@ from barsignals.jobs.requests import Request, run_request
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.analysis import STANDARD, Analysis
 from barsignals.schema import SchemaError
+from barsignals.sinks.table import Layout
 from barsignals.sources.database import Database
 from barsignals.sources.dataset import Dataset
 
@@ -20,6 +21,7 @@ __all__ = [
     "Database",
     "Dataset",
     "Export",
+    "Layout",
     "Request",
     "Rule",
     "SchemaError",

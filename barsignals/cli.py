@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions.names import BAR_TABLES, MARKETS
 from barsignals.functions.scores import MIN_SIGNALS, standard_rules
+from barsignals.functions.times import PERIODS
 from barsignals.jobs.requests import Request, run_request
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.analysis import Analysis
 from barsignals.plans import models, reports, research, runs, scans, scoring, signals, streams, upkeep, weekly
+from barsignals.sinks.table import Layout
 from barsignals.sources.database import Database
 from barsignals.sources.dataset import Dataset
 
@@ -56,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--output", nargs="?", const="", metavar="DIR", help="export CSV, by default to the workspace")
     analyze.add_argument("--min-signals", type=float, default=MIN_SIGNALS, help="the score that a verdict needs")
     analyze.add_argument("--weights", type=_json_file, metavar="FILE", help="a JSON object of weights to change")
+    analyze.add_argument("--lenient-times", action="store_true", help="also read dates and ISO times stored as text")
+    analyze.add_argument("--span", choices=PERIODS, default=Layout.span, help="the time in one part of a new table")
+    analyze.add_argument("--buckets", type=int, default=Layout.buckets, help="a new table's symbol groups per market")
     analyze.add_argument("--workspace", required=True, metavar="DIR", help="where tables and reports are kept")
     source = analyze.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", metavar="DIR", help="a folder of Parquet tables")
@@ -65,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made query or job over a folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("name", choices=named_plans(), metavar="NAME", help="see the list command")
-    run.add_argument("--data", required=True, metavar="DIR")
+    run.add_argument("--data", required=True, metavar="DIR", help="a folder of Parquet tables, or a workspace")
     run.add_argument("--workspace", metavar="DIR", help="where a job keeps its tables; by default a new folder")
     run.add_argument("--save", metavar="DIR", help="write the whole result here as Parquet instead of printing it")
 
@@ -76,7 +81,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _analyze(options: argparse.Namespace) -> int:
-    analysis = Analysis(rules=standard_rules(options.weights), min_signals=options.min_signals)
+    rules = standard_rules(options.weights)
+    analysis = Analysis(rules=rules, min_signals=options.min_signals, lenient_times=options.lenient_times)
     request = Request(
         options.symbols, options.market, options.period, options.database, options.table, options.output is not None
     )
@@ -85,14 +91,14 @@ def _analyze(options: argparse.Namespace) -> int:
         source = Dataset(spark, options.data)
     else:
         source = Database(spark, options.jdbc_url, options.jdbc_properties)
-    workspace = Workspace(spark, options.workspace, exports=options.output)
+    workspace = Workspace(spark, options.workspace, Layout(options.span, options.buckets), options.output)
     summary = run_request(request, source, workspace, analysis)
     if summary.isEmpty():
         print("No bars were found, so nothing was saved.")
         return 0
     summary.orderBy("market", "symbol").show(options.show, truncate=False, vertical=True)
     if request.export_csv:
-        print(f"The CSV files are in the table's newest folder under {workspace.export_root}")
+        print(f"The CSV files are in the table's folder under {workspace.export_root}")
     return 0
 
 

@@ -15,7 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._settings = spark, spark._jsc.hadoopConfiguration()
+        self._fs = location.getFileSystem(self._settings)
         self.path: str = self._fs.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -44,10 +45,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self / name)
 
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give the finished file at the path ``draft`` its ``name``, as the next version of that file if it exists."""
+        source, target = self._hadoop_path(draft), self._hadoop_path(self / name)
+        if self._fs.exists(target):
+            rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(self._fs.getUri(), self._settings).rename(source, target, options)
+        elif not (self._fs.mkdirs(target.getParent()) and self._fs.rename(source, target)):
+            raise OSError(f"can't write {self / name}")
+
     @contextmanager
-    def temporary(self) -> Iterator[str]:
+    def temporary(self, prefix: str = "scratch") -> Iterator[str]:
         """Make a uniquely named subfolder, and remove that subfolder when the block ends."""
-        made = self._hadoop_path(self / f"scratch-{uuid.uuid4().hex}")
+        made = self._hadoop_path(self / f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(made)
         try:
             yield made.toString()

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from barsignals.functions.expressions import literal
 
+PERIODS = ("day", "week", "month", "quarter", "year")
+
 _STRICT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_WHOLE_DATE = r"\A\s*(?!0000)[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}"
 
 
 def parse_time(text: str, lenient: bool = False) -> str:
     """A time written exactly as ``yyyy-MM-dd HH:mm:ss``; anything else is null, never an error.
 
-    With ``lenient``, plain dates, ISO times, fractions of a second and padding are understood too.
+    With ``lenient``, plain dates, slashes, ISO times, fractions of a second and padding are understood too.
     """
-    parsed = f"try_cast({text} AS timestamp_ntz)"
-    return parsed if lenient else f"if({text} RLIKE {literal(_STRICT_TIME)}, {parsed}, null)"
+    form, written = (_WHOLE_DATE, f"replace({text}, '/', '-')") if lenient else (_STRICT_TIME, text)
+    return f"if({text} RLIKE {literal(form)}, try_cast({written} AS timestamp_ntz), null)"
 
 
 def period_start(time: str, period: str) -> str:
     """The first date of the day, week (from Monday), month, quarter or year that holds ``time``."""
-    if period not in ("day", "week", "month", "quarter", "year"):
+    if period not in PERIODS:
         raise ValueError(f"unknown calendar period {period!r}")
     return f"date({time})" if period == "day" else f"trunc(date({time}), '{period}')"
 

@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import runtime
 from barsignals.schema import TIME
-from barsignals.sinks.csv import CsvExport
+from barsignals.sinks.csv import SeriesExport, TableExport
 from barsignals.sinks.history import SignalHistory
-from barsignals.sinks.table import SnapshotTable
+from barsignals.sinks.table import Layout, SnapshotTable
 
 
 @dataclass(frozen=True)
 class Workspace:
     """Names the outputs under ``root``.
 
-    ``span`` sets the time span of new tables' parts, and ``exports`` sends CSV files to another folder.
+    ``layout`` sets how new tables are divided, and ``exports`` sends CSV files to another folder.
     """
 
     spark: SparkSession
     root: str
-    span: str | None = None
+    layout: Layout = Layout()
     exports: str | None = None
 
     @classmethod
@@ -34,10 +34,10 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def table(self, name: str, time: str | None = TIME) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(name), time, self.span)
+        return SnapshotTable(self.spark, self.path(name), time, self.layout)
 
     def history(self, name: str, imported: DataFrame | None = None) -> SignalHistory:
-        return SignalHistory(self.spark, self.path(name), imported, self.span)
+        return SignalHistory(self.spark, self.path(name), imported, self.layout)
 
     def quarantine(self, name: str) -> SnapshotTable:
         """The rows of the input ``name`` that the last run set aside."""
@@ -53,5 +53,8 @@ class Workspace:
     def export_root(self) -> str:
         return self.exports or self.path("exports")
 
-    def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, f"{self.export_root}/{name}")
+    def table_export(self, table: str) -> TableExport:
+        return TableExport(self.spark, f"{self.export_root}/{table}/by_time")
+
+    def series_export(self, table: str) -> SeriesExport:
+        return SeriesExport(self.spark, f"{self.export_root}/{table}/by_symbol", table)

@@ -65,9 +65,10 @@ def direction_examples(bars: SeriesFrame) -> DataFrame:
 
 def predict_after(bars: SeriesFrame, cutoff: datetime, model: DirectionModel) -> DataFrame:
     """Train on what was known before ``cutoff``, then score the bars from there on with the saved model."""
-    examples = runtime.materialize(direction_examples(bars))
-    model.train(examples, cutoff)
-    return model.predict(examples.where(f"{TIME} >= {literal(cutoff)}"))
+    with runtime.scratch(bars.rows.sparkSession) as folder:
+        examples = runtime.materialize(direction_examples(bars), folder)
+        model.train(examples, cutoff)
+        return runtime.materialize(model.predict(examples.where(f"{TIME} >= {literal(cutoff)}")))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

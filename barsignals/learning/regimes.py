@@ -20,17 +20,18 @@ REGIMES = 6
 Point = Sequence[float]
 
 
-def fit_regimes(states: DataFrame, regimes: int = REGIMES, tolerance: float = 0.02, max_passes: int = 100) -> DataFrame:
+def fit_regimes(states: DataFrame, regimes: int = REGIMES, tolerance: float = 0.02) -> DataFrame:
     """One row per ``regime``: the ``centre`` that claims its bars, and their ``mean`` and number.
 
     ``states`` is read once per pass, so store it first. The passes end once no more than the share
-    ``tolerance`` of the bars is nearer to another regime's mean than to its own.
+    ``tolerance`` of the bars is nearer to another regime's mean than to its own. They always get there,
+    as a pass that moves any bar lowers the error.
     """
     cuts = states.approxQuantile("k_value", [step / regimes for step in range(1, regimes)], 0.001)
     by_k_value = " + ".join(["0", *(f"int(k_value > {literal(cut)})" for cut in cuts)])
     groups = _summarize(with_columns(states, {"regime": by_k_value, "previous": "-1"}))
     centres: list[Point] = []
-    for _ in range(max_passes if groups else 0):
+    while groups:
         moved_to = _replenished(states, [group.mean for group in groups], regimes)
         earlier = _with_nearest(states, centres, "previous") if centres else states.selectExpr("*", "-1 AS previous")
         regrouped = _summarize(_with_nearest(earlier, moved_to, "regime"))

@@ -63,19 +63,17 @@ def retrain(bars: DataFrame, stored: DataFrame, profiles: DataFrame, policy: Pol
     Bars are labelled afresh. ``stored`` results extend the past where there is no bar any more.
     """
     fresh = runtime.materialize(label_bars(bars, STANDARD_SIGNALS).rows.selectExpr(*KEY, "close_price", *LABELS))
-    cases = runtime.materialize(_cases(fresh, stored))
-    learned = runtime.materialize(_learned_models(cases, policy))
     dated = fresh.selectExpr("*", f"{_month(TIME)} AS month")
-
     # The standard weights stand in every month with bars, even where nothing could be judged.
     always = dated.selectExpr("market", "month", f"{literal(STANDARD_MODEL)} AS model", "0L AS merit", "0L AS calls")
-    merits = aggregate(
-        _validation_merits(cases, learned, profiles, policy).unionByName(always).groupBy("market", "month", "model"),
-        merit="sum(merit)",
-        calls="sum(calls)",
-    )
-    chosen = merits.groupBy("market").applyInPandas(_promotions, _DECISION)
-    decisions = runtime.materialize(chosen.join(_all_models(learned, profiles), "model"))
+
+    with runtime.scratch(bars.sparkSession) as folder:
+        cases = runtime.materialize(_cases(fresh, stored), folder)
+        learned = runtime.materialize(_learned_models(cases, policy), folder)
+        judged = _validation_merits(cases, learned, profiles, policy).unionByName(always)
+        merits = aggregate(judged.groupBy("market", "month", "model"), merit="sum(merit)", calls="sum(calls)")
+        chosen = merits.groupBy("market").applyInPandas(_promotions, _DECISION)
+        decisions = runtime.materialize(chosen.join(_all_models(learned, profiles), "model"))
 
     in_use = runtime.broadcast_if_few(decisions.select("market", "month", "model", "promoted", "min_signals", "rules"))
     month_start = "make_date(month div 12, month % 12 + 1, 1) AS month_start"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,14 +14,14 @@ from barsignals.functions.scores import MIN_SIGNALS, SCORED_LABELS, STANDARD_WEI
 from barsignals.operators.outcomes import LATER_RETURN, MOVE, judged_rows
 from barsignals.operators.patterns import ITEMS, item_pairs
 from barsignals.operators.series import SeriesFrame
+from barsignals.operators.skew import join_lookup
 from barsignals.schema import LABELS
 
 MAX_TENTHS = 30
 RIDGE_PENALTY = 0.001
 
 _INTERCEPT = "intercept="
-# The fourteen signals have 32 labels. Far more than that means that the columns hold something else.
-_MAX_FEATURES = 2048
+_RELATIVE_RESIDUAL = 1e-13
 
 
 def tune_weights(results: SeriesFrame) -> DataFrame:
@@ -54,21 +56,21 @@ def tune_weights(results: SeriesFrame) -> DataFrame:
 def learn_weights(results: SeriesFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """One weight per label, and an intercept, that best predict the later return in percent.
 
-    The weights minimise the mean squared error plus ``penalty`` times their sum of squares, exactly: Spark
-    sums the normal equations, which have one entry per pair of labels.
+    The weights minimise the mean squared error plus ``penalty`` times their sum of squares. Spark sums the normal
+    equations, which have one entry per pair of labels that occur together, and conjugate gradients solve them.
+    Only vectors with one number per label have to fit in one place.
     """
     patterns = aggregate(judged_rows(results).groupBy(*LABELS), cases="count(*)", target=f"sum(100 * {LATER_RETURN})")
     featured = patterns.selectExpr(f"array_prepend({ITEMS}, {literal(_INTERCEPT)}) AS items", "cases", "target")
-    most_pairs = _MAX_FEATURES * (_MAX_FEATURES + 1) // 2
-    pairs = normal_equations(featured).limit(most_pairs + 1).toArrow().to_pandas()
-    features = pd.Index(sorted({*pairs["item_a"], *pairs["item_b"]}))
-    if len(features) > _MAX_FEATURES:
-        raise ValueError(f"the label columns hold more than {_MAX_FEATURES} distinct labels")
-    gram, moments = as_matrices(pairs, features)
-    weights = np.linalg.solve(gram + np.diag(penalty * gram.max(initial=0) * (features != _INTERCEPT)), moments)
+    with runtime.scratch(patterns.sparkSession) as folder:
+        pairs = runtime.materialize(normal_equations(featured), folder)
+        diagonal = pairs.where("item_a = item_b").toArrow().sort_by("item_a")
+        features, cases = pd.Index(diagonal["item_a"].to_pylist(), dtype=object), diagonal["cases"].to_numpy()
+        ridge, times_gram = penalty * cases.max(initial=0) * (features != _INTERCEPT), _multiplier(pairs, features)
+        weights = _solve(lambda v: times_gram(v) + ridge * v, cases + ridge, diagonal["target"].to_numpy())
     return runtime.local_frame(
         patterns.sparkSession,
-        ((*item.split("=", 1), int(cases), weight) for item, cases, weight in zip(features, gram.diagonal(), weights)),
+        ((*item.split("=", 1), count, weight) for item, count, weight in zip(features, cases, weights)),
         "signal_name string, signal_label string, cases bigint, weight double",
     )
 
@@ -87,6 +89,36 @@ def as_matrices(pairs: pd.DataFrame, features: pd.Index) -> tuple[np.ndarray, np
     return gram, moments
 
 
+def _multiplier(pairs: DataFrame, features: pd.Index) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplies a vector by the sparse XᵀX of ``pairs``: here if that has few entries, else by a join."""
+    both_ways = "inline(array_distinct(array(struct(item_a AS a, item_b AS b), struct(item_b AS a, item_a AS b))))"
+    entries = pairs.selectExpr(both_ways, "cases")
+    if (fetched := runtime.fetch_if_few(entries)) is not None:
+        rows, columns = (features.get_indexer(fetched[side].to_pylist()) for side in "ab")
+        return lambda vector: np.bincount(rows, fetched["cases"].to_numpy() * vector[columns], len(features))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        values = runtime.local_frame(pairs.sparkSession, zip(features, vector), "b string, value double")
+        sums = aggregate(join_lookup(entries, values, ["b"]).groupBy("a"), total="sum(cases * value)")
+        return sums.toArrow().sort_by("a")["total"].to_numpy()
+
+    return multiply
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The vector that a positive definite matrix with this ``diagonal`` maps to ``wanted``."""
+    solution, residual = np.zeros(len(wanted)), wanted
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > _RELATIVE_RESIDUAL**2 * first_error:
+        image = multiply(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution
+
+
 def _climb(sides: np.ndarray, net_moves: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, int, int]:
     """Steepest ascent from ``start``. ``sides`` has a row per weight and a column per case."""
     needed = round(10 * MIN_SIGNALS)

@@ -40,12 +40,14 @@ def throttle(results: SeriesFrame, quiet: timedelta = QUIET_TIME) -> DataFrame:
     if in_runs.long is None:
         alerts = _walk_runs(runs, wait)
     else:
-        runs = runtime.materialize(runs)
-        limit = runtime.setting(runs.sparkSession, runtime.SHARE_ROWS)
-        large = runtime.broadcast_if_few(runs.groupBy(*_RUN).count().where(f"count > {limit}"))
-        alerts = _walk_runs(runs.join(large, list(_RUN), "left_anti"), wait)
-        if not large.isEmpty():
-            alerts = alerts.unionByName(_jump_through_runs(runs.join(large, list(_RUN), "left_semi"), wait))
+        with runtime.scratch(runs.sparkSession) as folder:
+            runs = runtime.materialize(runs, folder)
+            limit = runtime.setting(runs.sparkSession, runtime.SHARE_ROWS)
+            large = runtime.broadcast_if_few(runs.groupBy(*_RUN).count().where(f"count > {limit}"))
+            alerts = _walk_runs(runs.join(large, list(_RUN), "left_anti"), wait)
+            if not large.isEmpty():
+                alerts = alerts.unionByName(_jump_through_runs(runs.join(large, list(_RUN), "left_semi"), wait, folder))
+            alerts = runtime.materialize(alerts)
     return alerts.selectExpr(*KEY, f"{SIDE} AS side", "Trade_Signal", "suppressed")
 
 
@@ -67,7 +69,7 @@ def _walk_runs(runs: DataFrame, wait: str) -> DataFrame:
     )
 
 
-def _jump_through_runs(runs: DataFrame, wait: str) -> DataFrame:
+def _jump_through_runs(runs: DataFrame, wait: str, folder: str) -> DataFrame:
     """Find the alerts of very large runs by pointer doubling, in a logarithmic number of passes.
 
     Every verdict points to the first one that would be due after it. The alerts are the verdicts that
@@ -84,15 +86,15 @@ def _jump_through_runs(runs: DataFrame, wait: str) -> DataFrame:
         lambda window: {"target": window.running("last(target, true)")}, carry=["target"]
     )
     jumps = runtime.materialize(
-        pointed.rows.where("position.col2 = 1 AND target IS NOT NULL").select(*_RUN, "source", "target")
+        pointed.rows.where("position.col2 = 1 AND target IS NOT NULL").select(*_RUN, "source", "target"), folder
     )
     reached = runs.where(f"{TIME} = run_start").selectExpr(*_RUN, f"{TIME} AS source")
     while not jumps.isEmpty():
         further = reached.join(jumps, [*_RUN, "source"]).selectExpr(*_RUN, "target AS source")
-        reached = runtime.materialize(reached.unionByName(further))
+        reached = runtime.materialize(reached.unionByName(further), folder)
         first_leg = jumps.withColumnRenamed("target", "stop")
         second_leg = jumps.withColumnRenamed("source", "stop")
-        jumps = runtime.materialize(first_leg.join(second_leg, [*_RUN, "stop"]).drop("stop"))
+        jumps = runtime.materialize(first_leg.join(second_leg, [*_RUN, "stop"]).drop("stop"), folder)
 
     marks = reached.selectExpr(*_RUN, f"source AS {TIME}", "source AS alert_time")
     assigned = SeriesFrame.of(runs, _RUN).like(runs.join(marks, [*_RUN, TIME], "left")).windowed(

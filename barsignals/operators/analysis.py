@@ -11,9 +11,9 @@ from barsignals.functions.expressions import Expression, finite, literal, quoted
 from barsignals.functions.scores import MIN_SIGNALS, SIDE_SCORE, Rule, score, standard_rules, strength, verdict
 from barsignals.functions.signals import BAR_RETURN, STANDARD_SIGNALS, Signal
 from barsignals.functions.windows import SeriesWindow
-from barsignals.operators.cleaning import current_bars
+from barsignals.operators.cleaning import current_bars, unordered_bars
 from barsignals.operators.series import SeriesFrame
-from barsignals.schema import forbid_columns, require_columns
+from barsignals.schema import KEY, forbid_columns, require_columns
 
 STANDARD_RULES = standard_rules()
 
@@ -59,10 +59,20 @@ def add_labels(bars: SeriesFrame, signals: Sequence[Signal]) -> SeriesFrame:
     return labelled.map(in_order)
 
 
-def label_bars(rows: DataFrame, signals: Sequence[Signal], version: str | None = None) -> SeriesFrame:
+def label_bars(
+    rows: DataFrame, signals: Sequence[Signal], version: str | None = None, lenient_times: bool = False
+) -> SeriesFrame:
     """Check and clean a bar table, and add the labels of ``signals``."""
     forbid_columns(rows, "bars", (signal.column for signal in signals))
-    return add_labels(current_bars(rows, signal_inputs(signals), version), signals)
+    return add_labels(current_bars(rows, signal_inputs(signals), version, lenient_times), signals)
+
+
+def one_signal(rows: DataFrame, signal: Signal) -> DataFrame:
+    """The key and one label of every bar. A signal that looks at no other bar spares putting them in order."""
+    if signal_lookback([signal]):
+        return label_bars(rows, [signal]).rows.selectExpr(*KEY, signal.column)
+    labelled = with_columns(unordered_bars(rows, signal.inputs), {signal.column: signal.label(SeriesWindow())})
+    return labelled.selectExpr(*KEY, signal.column)
 
 
 def add_scores(
@@ -78,11 +88,15 @@ def add_scores(
 
 @dataclass(frozen=True)
 class Analysis:
-    """What a run computes: its signals, the rules that score them and the score that a verdict needs."""
+    """What a run computes: its signals, the rules that score them and the score that a verdict needs.
+
+    With ``lenient_times``, times stored as text may also be plain dates, ISO times or written with slashes.
+    """
 
     signals: tuple[Signal, ...] = STANDARD_SIGNALS
     rules: tuple[Rule, ...] = STANDARD_RULES
     min_signals: float = MIN_SIGNALS
+    lenient_times: bool = False
 
     def __post_init__(self) -> None:
         columns = [signal.column.lower() for signal in self.signals]
@@ -110,7 +124,7 @@ class Analysis:
 
     def apply(self, rows: DataFrame, version: str | None = None) -> SeriesFrame:
         """Check and clean a bar table, and give every bar its labels, scores, verdict and strength."""
-        labelled = label_bars(rows, self.signals, version)
+        labelled = label_bars(rows, self.signals, version, self.lenient_times)
         return labelled.map(lambda bars: add_scores(bars, self.rules, self.min_signals))
 
 

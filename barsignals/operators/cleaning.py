@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import finite, first_match, literal, quoted, with_constants
+from barsignals.functions.expressions import aggregate, finite, first_match, listed, literal, quoted, with_constants
 from barsignals.functions.times import parse_time
 from barsignals.operators.series import SeriesFrame
+from barsignals.operators.skew import join_skewed
+from barsignals.operators.versions import latest_per_key
 from barsignals.schema import (
     KEY,
     MAX_SYMBOL_LENGTH,
@@ -54,15 +56,40 @@ def normalize_bars(rows: DataFrame, needs: Sequence[str] = (), lenient_times: bo
     return named.selectExpr(*(normalized(name, kind) for name, kind in named.dtypes))
 
 
-def current_bars(rows: DataFrame, needs: Sequence[str] = (), version: str | None = None) -> SeriesFrame:
+def current_bars(
+    rows: DataFrame, needs: Sequence[str] = (), version: str | None = None, lenient_times: bool = False
+) -> SeriesFrame:
     """The bars of a table: rows with a whole key, normalized, in the latest version of each key.
 
     The latest version has the highest ``version``; see `bar_version` for the default.
     """
-    bars = normalize_bars(rows, needs)
+    bars = normalize_bars(rows, needs, lenient_times)
     return SeriesFrame.of(bars.where(HAS_KEY)).latest(version or bar_version(bars))
 
 
+def unordered_bars(rows: DataFrame, needs: Sequence[str]) -> DataFrame:
+    """The key and ``needs`` of `current_bars`, for work that needs no order: one scan, however long a series is."""
+    bars = normalize_bars(rows, needs).where(HAS_KEY)
+    versions = bars.selectExpr(*KEY, *needs, f"{bar_version(bars)} AS _version")
+    return latest_per_key(versions, KEY, "_version").drop("_version")
+
+
+def unambiguous_bars(rows: DataFrame, lenient_times: bool = False) -> tuple[DataFrame, DataFrame]:
+    """For a table whose copies of a bar can't be ranked: the bars that all their copies agree on, and the rest.
+
+    The rest are the distinct rows with a ``reason``: their key isn't whole, or others with it differ.
+    """
+    bars = normalize_bars(rows, lenient_times=lenient_times).where(HAS_KEY)
+    values = f"struct({listed(quoted(name) for name in bars.columns if name.lower() not in KEY)})"
+    keys = aggregate(bars.groupBy(*reversed(KEY)), least=f"min({values})", agreed=f"min({values}) <=> max({values})")
+    conflicting = join_skewed(bars.distinct(), keys.where("NOT agreed").select(*KEY), KEY)
+    time_type = next(kind for name, kind in rows.dtypes if name.lower() == TIME)
+    rejected = conflicting.withColumn(TIME, conflicting[TIME].cast(time_type)).selectExpr(
+        *map(quoted, rows.columns), "'conflicting_key' AS reason"
+    )
+    return keys.where("agreed").selectExpr(*KEY, "least.*"), keyless_rows(rows, lenient_times).union(rejected)
+
+
 def bar_version(bars: DataFrame) -> str:
     """What ranks the copies of a bar: the load number ``bar_id``.
 
@@ -73,10 +100,10 @@ def bar_version(bars: DataFrame) -> str:
     return f"struct({', '.join(name for name in (TIME, *NUMBERS) if has_column(bars, name))})"
 
 
-def keyless_rows(rows: DataFrame) -> DataFrame:
+def keyless_rows(rows: DataFrame, lenient_times: bool = False) -> DataFrame:
     """The rows that `current_bars` leaves out for lack of a key, as delivered and with a ``reason``."""
     key_columns = [name for name in KEY if has_column(rows, name)]
-    checked = normalize_bars(rows.selectExpr(*key_columns, "struct(*) AS delivered"))
+    checked = normalize_bars(rows.selectExpr(*key_columns, "struct(*) AS delivered"), lenient_times=lenient_times)
     return checked.where(f"NOT ({HAS_KEY})").selectExpr("delivered.*", f"{first_match(*KEY_FAULTS)} AS reason")
 
 
@@ -98,6 +125,11 @@ def current_history(rows: DataFrame, values: Sequence[str] = RESULT_VALUES) -> S
     return SeriesFrame.of(stored_results(rows, values).where(HAS_KEY)).latest("id")
 
 
+def unordered_history(rows: DataFrame, values: Sequence[str] = RESULT_VALUES) -> DataFrame:
+    """The rows of `current_history`, for work that needs no order: one scan, however long a series is."""
+    return latest_per_key(stored_results(rows, values).where(HAS_KEY), KEY, "id")
+
+
 def conform_results(rows: DataFrame) -> DataFrame:
     """Fit any frame of results to the stored columns: order them, drop extra ones and fill absent ones.
 

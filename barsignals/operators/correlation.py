@@ -8,6 +8,7 @@ products, and only each symbol's few best partners, or a spanning forest of the
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -63,35 +64,26 @@ def closest_peers(
         views = [tile] if tile.left is tile.right else [tile, tile.transposed()]
         return pd.concat(_best_per_row(view, peers) for view in views)
 
-    candidates = _map_tiles(
-        runtime.materialize(daily_returns(bars)),
-        best_of_tile,
-        "symbol string, peer_symbol string, correlation double, shared_days bigint, rounded double",
-        min_days,
-        block_symbols,
-    )
+    columns = "symbol string, peer_symbol string, correlation double, shared_days bigint, rounded double"
     rank = SeriesWindow(SERIES, "rounded DESC, peer_symbol").over("row_number()")
-    ranked = candidates.selectExpr(*SERIES, f"{rank} AS rank_no", "peer_symbol", "correlation", "shared_days")
-    return ranked.where(f"rank_no <= {peers}")
+    with runtime.scratch(bars.sparkSession) as folder:
+        returns = runtime.materialize(daily_returns(bars), folder)
+        candidates = _map_tiles(returns, best_of_tile, columns, min_days, block_symbols)
+        ranked = candidates.selectExpr(*SERIES, f"{rank} AS rank_no", "peer_symbol", "correlation", "shared_days")
+        return runtime.materialize(ranked.where(f"rank_no <= {peers}"))
 
 
 def comoving_groups(
     bars: DataFrame, min_correlation: float = 0.7, min_days: int = MIN_SHARED_DAYS, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
     """Each symbol's group: all symbols that chains of strong correlations connect, named after the first."""
-    returns = runtime.materialize(daily_returns(bars))
-    links = _map_tiles(
-        returns,
-        lambda tile: _spanning_links(tile, min_correlation),
-        "node string, neighbour string",
-        min_days,
-        block_symbols,
-    )
-    roots = smallest_connected(links, ["market"]).selectExpr("market", "node AS symbol", "root AS group_symbol")
-    group = ["market", "group_symbol"]
-    members = returns.join(roots, list(SERIES), "left").selectExpr(
-        *SERIES, "coalesce(group_symbol, symbol) AS group_symbol"
-    )
+    group, spanning = ["market", "group_symbol"], partial(_spanning_links, min_correlation=min_correlation)
+    with runtime.scratch(bars.sparkSession) as folder:
+        returns = runtime.materialize(daily_returns(bars), folder)
+        links = _map_tiles(returns, spanning, "node string, neighbour string", min_days, block_symbols)
+        roots = smallest_connected(links, ["market"], folder).withColumnRenamed("node", "symbol")
+        rooted = returns.join(roots, list(SERIES), "left")
+        members = runtime.materialize(rooted.selectExpr(*SERIES, "coalesce(root, symbol) AS group_symbol"))
     sizes = aggregate(members.groupBy(*group), group_size="count(*)")
     return join_skewed(members, sizes, group).select(*members.columns, "group_size")
 

@@ -24,8 +24,8 @@ from barsignals.schema import SERIES, TIME
 # How far before its first change a series' look-back is sought. It affects the cost, not the results.
 LOOKBACK_MARGIN = timedelta(days=56)
 
-# Returns the rows of a table. It may leave out those before the time that it is given.
-Reader = Callable[[datetime | None], DataFrame]
+# Returns the rows of a table. It may leave out other series than those given, and rows before their time ``since``.
+Reader = Callable[[DataFrame], DataFrame]
 
 _WEEK = f"int(floor(unix_date(date({TIME})) / 7))"
 _UNAFFECTED, _LOOKED_BACK_ON, _DUE = range(3)
@@ -34,7 +34,12 @@ _SCOPE_COLUMNS = ("since", "first_week", "roles", "settled")
 
 def reader(rows: DataFrame) -> Reader:
     """A `Reader` over a plain table. Its time filter lets the scan skip older files."""
-    return lambda since: rows if since is None else rows.where(f"{TIME} >= {literal(since)}")
+
+    def read(starts: DataFrame) -> DataFrame:
+        first = aggregate(starts, first="if(count(since) = count(*), min(since), null)").first().first
+        return rows if first is None else rows.where(f"{TIME} >= {literal(first)}")
+
+    return read
 
 
 def first_changes(changes: DataFrame) -> SeriesLookup:
@@ -42,10 +47,15 @@ def first_changes(changes: DataFrame) -> SeriesLookup:
     return SeriesLookup(aggregate(changes.groupBy(*SERIES), since=f"if(count({TIME}) = count(*), min({TIME}), null)"))
 
 
-def earliest(starts: SeriesLookup, minus: timedelta = timedelta(0), skip_nulls: bool = False) -> datetime | None:
-    """The first ``since``, less ``minus``; None if some series is wanted from its very beginning."""
-    first = starts.least("since", skip_nulls)
-    return None if first is None or first - datetime.min < minus else first - minus
+def moved_back(starts: DataFrame, margin: timedelta) -> DataFrame:
+    """The same series with ``since`` earlier by ``margin``, or null where that is before any date."""
+    earlier = f"if(since >= {literal(datetime.min + margin)}, since - {literal(margin)}, null) AS since"
+    return starts.selectExpr(*SERIES, earlier)
+
+
+def from_the_start(series: DataFrame) -> DataFrame:
+    """Asks a `Reader` for all rows of these series."""
+    return series.selectExpr(*SERIES, "CAST(null AS timestamp_ntz) AS since")
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,7 @@ class Revision:
 
     def counterparts(self, stored: Reader) -> DataFrame:
         """The rows that another table holds for the same series and times as the results."""
-        in_scope = self.scope.attach(stored(earliest(self.scope)))
+        in_scope = self.scope.attach(stored(self.scope.rows))
         return in_scope.where(self.is_due).drop(*_SCOPE_COLUMNS)
 
 
@@ -69,20 +79,8 @@ def revise(bars: Reader, changes: DataFrame, version: str, analysis: Analysis =
     ``bars`` reads all versions of the keyed, normalized bars, the changed ones included, and ``version``
     ranks them. ``changes`` holds the changed keys; a null time there stands for a whole series.
     """
-    starts, all_bars = first_changes(changes), bars(None)
-
-    def marked(context: DataFrame, is_due: str) -> DataFrame:
-        return context.selectExpr("*", f"{is_due} AS _due").drop(*_SCOPE_COLUMNS)
-
-    def scored(context: DataFrame) -> DataFrame:
-        return analysis.apply(context, version).rows.where("_due").drop("_due")
-
-    if runtime.is_small(all_bars, jobs=8):
-        is_due = f"(since IS NULL OR {TIME} >= since)"
-        yield Revision(scored(marked(starts.attach(all_bars), is_due)), starts, is_due)
-        return
-
-    recent = bars(earliest(starts, LOOKBACK_MARGIN, skip_nulls=True))
+    starts = first_changes(changes)
+    recent = bars(moved_back(starts.rows.where("since IS NOT NULL"), LOOKBACK_MARGIN))
     in_margin = f"coalesce({TIME} >= since - {literal(LOOKBACK_MARGIN)}, false)"
     roles = _roles_of_weeks(starts.attach(recent).where(in_margin), changes, analysis.lookback)
     scope = SeriesLookup(starts.rows.join(roles, list(SERIES), "left"))
@@ -91,9 +89,12 @@ def revise(bars: Reader, changes: DataFrame, version: str, analysis: Analysis =
     # Series that are new, halted or long without closes have no full look-back within the margin.
     unsettled = SeriesLookup(scope.rows.where("since IS NULL OR NOT settled"))
     around_changes = scope.attach(recent).where(f"{in_margin} AND {role} != {_UNAFFECTED}")
-    context = around_changes.unionByName(unsettled.attach(all_bars).where(f"NOT {in_margin}"))
-    with runtime.scratch(all_bars.sparkSession) as folder:
-        yield Revision(scored(runtime.materialize(marked(context, is_due), folder)), scope, is_due)
+    whole = unsettled.attach(bars(from_the_start(unsettled.rows)))
+    context = around_changes.unionByName(whole.where(f"NOT {in_margin}"))
+    marked = context.selectExpr("*", f"{is_due} AS _due").drop(*_SCOPE_COLUMNS)
+    with runtime.scratch(changes.sparkSession) as folder:
+        scored = analysis.apply(runtime.materialize(marked, folder), version).rows
+        yield Revision(scored.where("_due").drop("_due"), scope, is_due)
 
 
 def _roles_of_weeks(bars: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal, with_columns
 from barsignals.operators.series import SeriesFrame
+from barsignals.operators.skew import join_lookup
 from barsignals.schema import SERIES, TIME
 
 RANGE_MONTHS = 3
@@ -72,18 +73,18 @@ def rows_in_ranges(rows: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> D
     Files are scanned once rather than once per range: a row meets only the ranges that touch its month.
     """
     months = f"explode(sequence({_month_number('range_start')}, {_month_number('range_end')})) AS _month"
-    dated = (
-        rows.selectExpr("*", f"{_month_number(TIME)} AS _month")
-        .join(runtime.broadcast_if_few(ranges.selectExpr("*", months)), [*keys, "_month"])
-        .where(f"range_start <= {TIME} AND {TIME} < range_end")
-        .drop("_month", "range_start", "range_end")
-    )
-    return rows.where(f"{TIME} IS NULL").selectExpr("*", "0 AS range_no").unionByName(dated)
+    placed = rows.selectExpr("*", f"{_month_number(TIME)} AS _month")
+    tagged = join_lookup(placed, ranges.selectExpr("*", months), [*keys, "_month"], "left")
+    matching = tagged.where(f"{TIME} IS NULL OR (range_start <= {TIME} AND {TIME} < range_end)")
+    return matching.drop("_month", "range_start", "range_end").fillna(0, "range_no")
 
 
 def range_census(rows: DataFrame, keys: Sequence[str] = ("market",)) -> DataFrame:
-    """The rows and symbols in every time range of a table, empty ranges included."""
-    ranges = time_ranges(time_bounds(rows, keys), keys)
+    """The rows and symbols in every time range of a table, empty ranges included.
+
+    One scan finds the bounds, and a second counts.
+    """
+    ranges = runtime.computed_once(time_ranges(time_bounds(rows, keys), keys))
     counted = aggregate(
         rows_in_ranges(rows, ranges, keys).groupBy(*keys, "range_no"),
         row_count="count(*)",

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -45,55 +44,46 @@ def rejected_results(batch: DataFrame, accepted: DataFrame) -> DataFrame:
 class Upsert:
     """``results`` with whole and distinct keys, on their way into stored rows whose keys may be neither.
 
-    If they are ``few`` enough to broadcast, no stored row is shuffled. Otherwise only those are that lie
-    between the results' ``first`` and ``last`` time.
+    If they are ``few`` enough to broadcast, no stored row is shuffled that they don't match.
     """
 
     results: DataFrame
     few: bool
-    first: datetime
-    last: datetime
-
-    def where(self, condition: str) -> Upsert:
-        return replace(self, results=self.results.where(condition))
 
     def inserts(self, stored: DataFrame) -> DataFrame:
         """The results whose key isn't stored yet."""
-        known = stored.where(self._in_reach).select(*KEY)
-        if self.few:
-            known = known.join(self.results.select(*KEY).hint("broadcast"), _JOIN_KEY, "left_semi")
-        return self.results.join(known.distinct().hint("broadcast" if self.few else "merge"), _JOIN_KEY, "left_anti")
+        known = self._relevant(stored.select(*KEY)).distinct()
+        return self.results.join(known.hint("broadcast" if self.few else "merge"), _JOIN_KEY, "left_anti")
 
-    def outdated(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that the results would change."""
-        return self._matched(stored.where(self._in_reach), "inner").where(f"NOT _fresh <=> {_VALUES}").drop("_fresh")
+    def changes(self, stored: DataFrame) -> DataFrame:
+        """The `changed_results`."""
+        return changed_results(self.results, self._relevant(stored))
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Every stored row with its own id, and with the values of its key's result where there is one."""
-        updated = (
-            self._matched(stored if self.few else stored.where(self._in_reach), "left")
-            .selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
-            .selectExpr("id", "market", TIME, "symbol", "_values.*")
-        )
-        return updated if self.few else updated.unionByName(stored.where(f"NOT ({self._in_reach})"))
-
-    @property
-    def _in_reach(self) -> str:
-        return f"{HAS_KEY} AND {TIME} BETWEEN {literal(self.first)} AND {literal(self.last)}"
-
-    def _matched(self, stored: DataFrame, how: str) -> DataFrame:
         fresh = self.results.selectExpr(*KEY, f"{_VALUES} AS _fresh")
         if self.few:
-            return stored.join(fresh.hint("broadcast"), _JOIN_KEY, how)
-        return join_skewed(stored, fresh, _JOIN_KEY, how, large=True)
+            matched = stored.join(fresh.hint("broadcast"), _JOIN_KEY, "left")
+        else:
+            matched = join_skewed(stored, fresh, _JOIN_KEY, "left", large=True)
+        updated = matched.selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
+        return updated.selectExpr("id", "market", TIME, "symbol", "_values.*")
+
+    def _relevant(self, stored: DataFrame) -> DataFrame:
+        keyed = stored.where(HAS_KEY)
+        return keyed.join(self.results.select(*KEY).hint("broadcast"), _JOIN_KEY, "left_semi") if self.few else keyed
 
 
 def changed_results(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The new results that are 'inserted' or 'updated' (``outcome``) compared with the old ones."""
+    """The new results that are 'inserted' or 'updated' (``outcome``) compared with the old ones, each once.
+
+    A key that is stored several times is updated if any of its copies differs.
+    """
+    known = aggregate(old.groupBy(*_JOIN_KEY), _least=f"min({_VALUES})", _greatest=f"max({_VALUES})")
     return (
-        new.join(old.selectExpr(*KEY, f"{_VALUES} AS _old"), _JOIN_KEY, "left")
-        .where(f"NOT _old <=> {_VALUES}")
-        .selectExpr(*KEY, "if(_old IS NULL, 'inserted', 'updated') AS outcome", *RESULT_VALUES)
+        new.join(known, _JOIN_KEY, "left")
+        .where(f"NOT (_least <=> {_VALUES} AND _least <=> _greatest)")
+        .selectExpr(*KEY, "if(_least IS NULL, 'inserted', 'updated') AS outcome", *RESULT_VALUES)
     )
 
 

@@ -87,7 +87,12 @@ class KdTree(NamedTuple):
 
 def similar_setups(bars: DataFrame, matches: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For each series' latest bar, the ``matches`` nearest earlier bars of its market's other symbols."""
-    states = runtime.materialize(oscillator_states(bars))
+    with runtime.scratch(bars.sparkSession) as folder:
+        states = runtime.materialize(oscillator_states(bars), folder)
+        return runtime.materialize(_nearest_states(states, matches, cell_rows, folder))
+
+
+def _nearest_states(states: DataFrame, matches: int, cell_rows: int, folder: str) -> DataFrame:
     tree = _fit_tree(states, cell_rows)
 
     @F.pandas_udf("int")
@@ -98,7 +103,7 @@ def similar_setups(bars: DataFrame, matches: int = 10, cell_rows: int = CELL_ROW
     def cells_within(radius: pd.Series, *axes: pd.Series) -> pd.Series:
         return pd.Series([tree.cells_within(*ball) for ball in zip(np.column_stack(axes), radius)], dtype=object)
 
-    located = runtime.materialize(states.withColumn("cell", cell_of(*STATE)))
+    located = runtime.materialize(states.withColumn("cell", cell_of(*STATE)), folder)
     # No cut separates equal states, so a crowded cell is dealt into shards that are searched separately.
     cells = runtime.broadcast_if_few(
         aggregate(located.groupBy("market", "cell"), shards=f"ceil(count(*) / {2 * cell_rows})", oldest=f"min({TIME})")
@@ -110,7 +115,7 @@ def similar_setups(bars: DataFrame, matches: int = 10, cell_rows: int = CELL_ROW
 
     candidates = in_blocks(located)
     probes = in_blocks(latest_per_key(located, SERIES, TIME))
-    nearby = runtime.materialize(_search(probes, candidates, matches))
+    nearby = runtime.materialize(_search(probes, candidates, matches), folder)
     bounds = aggregate(nearby.groupBy(*SERIES), radius=f"if(count(*) = {matches}, max(distance), null)")
     visits = (
         probes.join(bounds, list(SERIES), "left")

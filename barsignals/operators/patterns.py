@@ -7,11 +7,13 @@ bars there are. A combination holds at most one label per signal, which bounds i
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, listed, literal
+from barsignals.operators.skew import join_lookup
 from barsignals.schema import LABELS
 
 _NAMED_LABELS = listed(f"struct({literal(name.lower())} AS signal_name, {name} AS signal_label)" for name in LABELS)
@@ -21,10 +23,10 @@ FIRED_LABELS = f"filter(array({_NAMED_LABELS}), fired -> fired.signal_label != '
 ITEMS = f"sort_array(transform({FIRED_LABELS}, fired -> concat(fired.signal_name, '=', fired.signal_label)))"
 
 
-def label_patterns(results: DataFrame) -> tuple[DataFrame, int]:
+def label_patterns(results: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
     """A stored table of the sets of ``items`` that occur, each with its ``row_count``; and all rows' count."""
     counted = aggregate(results.groupBy(*LABELS), row_count="count(*)")
-    patterns = runtime.materialize(counted.selectExpr(f"{ITEMS} AS items", "row_count"))
+    patterns = runtime.materialize(counted.selectExpr(f"{ITEMS} AS items", "row_count"), folder)
     return patterns, aggregate(patterns, total="coalesce(sum(row_count), 0)").first().total
 
 
@@ -56,19 +58,25 @@ def cooccurrence(results: DataFrame) -> DataFrame:
 
 
 def frequent_sets(results: DataFrame, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
-    """All sets of labels, of any size, that at least the share ``min_support`` of the rows contain."""
-    patterns, total = label_patterns(results)
-    needed = -(-total * min_support.numerator // min_support.denominator)
-    # Each item doubles the subsets found so far: those without it, and those with it appended.
-    subsets = """aggregate(
-        items,
-        array(struct(string(null) AS signal_set, 0 AS set_size)),
-        (found, item) -> concat(found, transform(found, subset ->
-            struct(concat_ws('|', subset.signal_set, item) AS signal_set, subset.set_size + 1 AS set_size))))"""
-    spread = patterns.repartition(runtime.shuffle_partitions(results.sparkSession), "items")
-    members = spread.selectExpr(f"inline({subsets})", "row_count").where("set_size > 0")
-    return (
-        aggregate(members.groupBy("signal_set", "set_size"), row_count="sum(row_count)")
-        .where(f"row_count >= {needed}")
-        .selectExpr("*", f"row_count / {literal(total)} AS support")
-    )
+    """All sets of labels, of any size, that at least the share ``min_support`` of the rows contain.
+
+    Sets grow by one later item per pass, and only frequent ones grow. Each carries the ``items`` that may still
+    follow it, and patterns that agree in those are merged.
+    """
+    with runtime.scratch(results.sparkSession) as folder:
+        patterns, total = label_patterns(results, folder)
+        needed = -(-total * min_support.numerator // min_support.denominator)
+        growing, levels = patterns.selectExpr("string(null) AS signal_set", "*"), []
+        while not levels or not levels[-1].isEmpty():
+            grown = growing.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
+                "concat_ws('|', signal_set, item) AS signal_set",
+                "slice(items, place + 2, size(items)) AS items",
+                "row_count",
+            )
+            merged = aggregate(grown.groupBy("signal_set", "items"), row_count="sum(row_count)")
+            merged = runtime.materialize(merged, folder)
+            supports = aggregate(merged.groupBy("signal_set"), set_size=f"{len(levels) + 1}", row_count="sum(row_count)")
+            levels.append(runtime.materialize(supports.where(f"row_count >= {needed}"), folder))
+            growing = join_lookup(merged, levels[-1].select("signal_set"), ["signal_set"])
+        frequent = reduce(DataFrame.union, levels)
+        return runtime.materialize(frequent.selectExpr("*", f"row_count / {literal(total)} AS support"))

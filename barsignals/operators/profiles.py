@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from barsignals.functions.expressions import aggregate, finite, is_in, listed, literal, with_columns
 from barsignals.functions.scores import MIN_SIGNALS, verdict
+from barsignals.operators.skew import join_skewed
 from barsignals.schema import LABELS, require_columns
 
 # Up to these sizes the rules are compiled into the query; beyond them they are joined as data.
@@ -98,4 +99,4 @@ def _score_by_join(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
         return f"aggregate(rules, 0D, (total, rule) -> total + if(rule.side = '{side}', rule.weight, 0D))"
 
     scores = with_columns(matched, {"Buy_Signals": total("buy"), "Sell_Signals": total("sell")}).drop("rules")
-    return patterned.join(scores, "_pattern").drop("_pattern")
+    return join_skewed(patterned, scores, ["_pattern"]).drop("_pattern")

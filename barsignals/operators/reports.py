@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from barsignals.functions.expressions import aggregate, finite, listed, literal
 from barsignals.functions.scores import HAS_VERDICT, IS_BUY, IS_SELL, SIDE, SIDE_SCORE
 from barsignals.functions.windows import SeriesWindow
+from barsignals.operators.cleaning import HAS_KEY, unordered_history
 from barsignals.operators.series import SeriesFrame
 from barsignals.operators.skew import join_skewed
-from barsignals.schema import BUY, KEY, SELL, SERIES, STRONG_BUY, STRONG_SELL, TIME
+from barsignals.schema import BUY, KEY, RESULT_VALUES, SELL, SERIES, STRONG_BUY, STRONG_SELL, TIME
 
 LATEST_VERDICTS = 3
 
@@ -25,6 +26,15 @@ _COVERAGE = {
     "signal_bars": f"count_if({HAS_VERDICT})",
     "signal_pct": f"try_divide(100 * count_if({HAS_VERDICT}), count(*))",
 }
+_SUMMARY = {
+    **_COVERAGE,
+    **{name: f"count_if(Trade_Signal = {literal(verdict)})" for name, verdict in VERDICT_COUNTS.items()},
+    "avg_buy": f"avg(if({IS_BUY}, Buy_Signals, null))",
+    "max_buy": f"max(if({IS_BUY}, Buy_Signals, null))",
+    "avg_sell": f"avg(if({IS_SELL}, Sell_Signals, null))",
+    "max_sell": f"max(if({IS_SELL}, Sell_Signals, null))",
+}
+_DATED_LINE = f"struct({TIME}, concat(date({TIME}), ': ', Trade_Signal, ' (', Signal_Strength, ')') AS line)"
 
 
 def actionable(results: DataFrame, side: str | None = None) -> DataFrame:
@@ -90,19 +100,19 @@ def run_summary(results: SeriesFrame) -> DataFrame:
         verdicts = f"count_if({HAS_VERDICT})"
         return {"_later": f"{window.whole(verdicts)} - {window.running(verdicts)}"}
 
-    line = f"concat(date({TIME}), ': ', Trade_Signal, ' (', Signal_Strength, ')') AS line"
-    last_of_slices = f"collect_list(if({HAS_VERDICT} AND _later < {LATEST_VERDICTS}, struct({TIME}, {line}), null))"
+    last_of_slices = f"collect_list(if({HAS_VERDICT} AND _later < {LATEST_VERDICTS}, {_DATED_LINE}, null))"
     last_of_series = f"reverse(slice(sort_array({last_of_slices}, false), 1, {LATEST_VERDICTS}))"
-    return aggregate(
-        results.per_slice(later_verdicts).rows.groupBy(*SERIES),
-        **_COVERAGE,
-        **{name: f"count_if(Trade_Signal = {literal(verdict)})" for name, verdict in VERDICT_COUNTS.items()},
-        avg_buy=f"avg(if({IS_BUY}, Buy_Signals, null))",
-        max_buy=f"max(if({IS_BUY}, Buy_Signals, null))",
-        avg_sell=f"avg(if({IS_SELL}, Sell_Signals, null))",
-        max_sell=f"max(if({IS_SELL}, Sell_Signals, null))",
-        latest_signals=f"array_join({last_of_series}.line, '; ')",
-    )
+    series = results.per_slice(later_verdicts).rows.groupBy(*SERIES)
+    return aggregate(series, **_SUMMARY, latest_signals=f"array_join({last_of_series}.line, '; ')")
+
+
+def stored_summary(results: DataFrame) -> DataFrame:
+    """`run_summary` for results that are cheap to read twice. Tasks pass on only a few rows per series."""
+    age = SeriesWindow(SERIES, f"{TIME} DESC").over("row_number()")
+    newest = results.where(HAS_VERDICT).selectExpr("*", f"{age} AS _age").where(f"_age <= {LATEST_VERDICTS}")
+    lines = f"array_join(sort_array(collect_list({_DATED_LINE})).line, '; ')"
+    latest = aggregate(newest.groupBy(*SERIES), latest_signals=lines)
+    return aggregate(results.groupBy(*SERIES), **_SUMMARY).join(latest, list(SERIES), "left").fillna("", "latest_signals")
 
 
 def standing(results: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -131,6 +141,23 @@ def combine_standings(standings: DataFrame, keys: Sequence[str] = SERIES) -> Dat
     )
 
 
+def changes_since(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `standing` of each series in a history, and its rows inserted, updated and dropped since an earlier state."""
+    old, new = (
+        rows.where(HAS_KEY).selectExpr("id", *SERIES, f"struct({listed(RESULT_VALUES)}) AS {name}")
+        for rows, name in ((before, "old"), (after, "new"))
+    )
+    changes = aggregate(
+        old.join(new, ["id", *SERIES], "full").groupBy(*SERIES),
+        inserted="count_if(old IS NULL)",
+        updated="count_if(old != new)",
+        dropped="count_if(new IS NULL)",
+    )
+    stands = standing(unordered_history(after, ("close_price", "Trade_Signal", "Signal_Strength")))
+    last = ("last_time", "verdict_time", "Trade_Signal", "Signal_Strength")
+    return stands.join(changes, list(SERIES)).select(*SERIES, "total_bars", "signal_bars", *changes.columns[2:], *last)
+
+
 def watchlist_digest(watched: DataFrame, results: DataFrame) -> DataFrame:
     """The last close and the last verdict of every symbol on every watch list."""
     latest = standing(results).drop("total_bars", "signal_bars")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -103,12 +102,10 @@ class SeriesLookup:
             return join_skewed(rows, self.rows, SERIES, large=True)
         return rows.where(_scan_filter(self._fetched["symbol"].to_pylist())).join(F.broadcast(self.rows), list(SERIES))
 
-    def least(self, column: str, skip_nulls: bool) -> Any:
-        """The smallest value of a column. It is None if there is none, or if a null isn't skipped."""
-        if self._fetched is not None:
-            return pc.min(self._fetched[column], skip_nulls=skip_nulls).as_py()
-        found = aggregate(self.rows, least=f"min({column})", nulls=f"count_if({column} IS NULL)").first()
-        return found.least if skip_nulls or not found.nulls else None
+
+def symbol_filter(rows: DataFrame) -> str:
+    """A condition that the symbols of ``rows`` meet and that scans can skip by, if they are few."""
+    return _scan_filter([row.symbol for row in rows.select("symbol").distinct().take(_MAX_PUSHED_SYMBOLS + 1)])
 
 
 def _scan_filter(symbols: Sequence[str]) -> str:

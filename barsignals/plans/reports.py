@@ -1,4 +1,4 @@
-"""Reports on stored and on fresh results."""
+"""Reports on stored and on fresh results. Given a workspace as their data, they report on what jobs saved there."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.operators import alerts, markets, reports
 from barsignals.operators.analysis import STANDARD
-from barsignals.operators.cleaning import HAS_KEY, current_history
+from barsignals.operators.cleaning import HAS_KEY, current_history, unordered_history
 from barsignals.operators.inventory import time_bounds
 from barsignals.operators.selection import watched_symbols
+from barsignals.schema import RESULT_NUMBERS
 from barsignals.sources.dataset import Dataset
 
 
@@ -19,7 +20,7 @@ def report_run_summary(spark: SparkSession, data_dir: str, period: str = "1d") -
 
 def filter_actionable(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
     """The stored bars that call for action, with their side and score."""
-    return reports.actionable(_history(spark, data_dir), side)
+    return reports.actionable(_history(spark, data_dir, "Signal_Strength", *RESULT_NUMBERS), side)
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def report_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the mean and the highest score of its buy verdicts and of its sell verdicts."""
-    return reports.strength(_history(spark, data_dir))
+    return reports.strength(_history(spark, data_dir, "Buy_Signals", "Sell_Signals"))
 
 
 def report_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the last three stored verdicts, oldest first."""
-    return reports.latest_verdicts(_history(spark, data_dir))
+    return reports.latest_verdicts(_history(spark, data_dir, "Signal_Strength"))
 
 
 def report_market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol on every watch list, its last stored close and its last verdict."""
     watched = watched_symbols(Dataset(spark, data_dir).table("watchlists"))
-    return reports.watchlist_digest(watched, _history(spark, data_dir))
+    return reports.watchlist_digest(watched, _history(spark, data_dir, "Signal_Strength", "close_price"))
 
 
 def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +70,5 @@ def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.throttle(current_history(Dataset(spark, data_dir).stored_results(), ["Trade_Signal"]))
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_history(Dataset(spark, data_dir).stored_results()).rows
+def _history(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    return unordered_history(Dataset(spark, data_dir).stored_results(), ("Trade_Signal", *values))

@@ -58,6 +58,23 @@ EXPORTED_FILES = f"""
         min(datetime) AS first_time, max(datetime) AS last_time
     FROM {sql.HOURLY_RESULTS} GROUP BY ALL"""
 
+_WATCHED_AFTER_FEED = f"""(
+    SELECT * FROM {sql.BARS_AFTER_FEED} bar WHERE EXISTS (
+        SELECT 1 FROM watchlists LEFT JOIN {sql.WATCHED} watched USING (watchlist_id)
+        WHERE watchlists.market = bar.market AND coalesce(watched.symbol, '2317') IN (bar.symbol, 'Unknown')))"""
+
+ACCUMULATED_FILES = f"""
+    WITH second AS MATERIALIZED {sql.results_of(_WATCHED_AFTER_FEED)},
+    exported AS (
+        SELECT *, row_number() OVER (PARTITION BY market, symbol, Trade_Signal != '' ORDER BY datetime DESC) AS age
+        FROM (FROM second UNION ALL FROM {sql.DAILY_RESULTS} ANTI JOIN second USING (market, symbol)))
+    SELECT market, symbol, regexp_replace(symbol, '[^0-9A-Za-z]+', '_', 'g') || '_stock_data_1d.csv' AS export_name,
+        count(*) AS bars, count(*) FILTER (Trade_Signal != '') AS verdicts,
+        min(datetime) AS first_time, max(datetime) AS last_time,
+        coalesce(string_agg(format('{{}}: {{}} ({{}})', datetime::DATE, Trade_Signal, Signal_Strength), '; '
+            ORDER BY datetime) FILTER (Trade_Signal != '' AND age <= 3), '') AS latest_signals
+    FROM exported GROUP BY market, symbol"""
+
 ACCEPTED_BATCH = f"""
     SELECT * FROM (SELECT DISTINCT * FROM ({CONFORMED_BATCH})) WHERE {sql.HAS_KEY} AND length(symbol) <= 20
     QUALIFY count(*) OVER (PARTITION BY {sql.KEY}) = 1"""
@@ -68,3 +85,10 @@ ID_ORIGINS = f"SELECT {sql.KEY}, if(stored_id IS NULL, 'assigned', 'kept') AS or
 
 DATABASE_HISTORY_WITH_BATCH = f"""
     SELECT * FROM {sql.with_finite(f'({HISTORY_WITH_BATCH})', ['close_price', 'Buy_Signals', 'Sell_Signals'])}"""
+
+_BOTH_RUNS = f"""(
+    FROM ({ACCEPTED_BATCH}) UNION ALL BY NAME
+    FROM {sql.results_of(sql.WATCHED_BARS)} ANTI JOIN ({ACCEPTED_BATCH}) USING ({sql.KEY}) WHERE length(symbol) <= 20)"""
+
+DATABASE_HISTORY_WITH_BOTH_RUNS = f"""
+    FROM {sql.with_finite(sql.merged_into_history(_BOTH_RUNS), ['close_price', 'Buy_Signals', 'Sell_Signals'])}"""

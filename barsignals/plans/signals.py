@@ -8,7 +8,7 @@ from barsignals.functions import signals
 from barsignals.functions.expressions import first_match
 from barsignals.functions.scores import Rule
 from barsignals.functions.signals import Signal
-from barsignals.operators.analysis import STANDARD, label_bars
+from barsignals.operators.analysis import STANDARD, one_signal
 from barsignals.operators.sweeps import sweep_signals
 from barsignals.schema import KEY
 from barsignals.sources.dataset import Dataset
@@ -38,72 +38,72 @@ SWEEPS = (
 
 def signal_ma_cross(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Where the 5-bar average crosses the 20-bar average."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.ma_cross())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.ma_cross())
 
 
 def signal_macd_cross(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Golden and death crosses of the MACD line with its signal line."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.macd_cross())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.macd_cross())
 
 
 def signal_ema_cross(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Where the 12-bar exponential average crosses the 26-bar one."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.ema_cross())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.ema_cross())
 
 
 def signal_momentum(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Where momentum turns positive or negative."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.momentum())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.momentum())
 
 
 def signal_kd(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Stochastic overbought and oversold zones, and crosses of K and D outside them."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.kd())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.kd())
 
 
 def signal_cci(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Zero crosses of the commodity channel index, and its overbought and oversold zones."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.cci())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.cci())
 
 
 def signal_macd_divergence(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """New highs and lows of the close that the MACD line doesn't confirm."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.macd_divergence())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.macd_divergence())
 
 
 def signal_return_anomaly(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Bars whose return lies more than three deviations from the recent mean."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.return_anomaly())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.return_anomaly())
 
 
 def signal_volume_anomaly(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Bars whose volume is well above the recent average."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.volume_anomaly())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.volume_anomaly())
 
 
 def signal_bollinger(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Closes outside the Bollinger bands."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.bollinger())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.bollinger())
 
 
 def signal_trend(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Every bar as bullish or bearish, by its close against the 20-bar average."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.trend())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.trend())
 
 
 def signal_rsi(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """RSI values that are overbought, oversold or near either."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.rsi())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.rsi())
 
 
 def signal_support_resistance(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Closes near or beyond a Bollinger band, as near support or resistance."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.support_resistance())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.support_resistance())
 
 
 def signal_willr(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
     """Overbought and oversold values of Williams %R."""
-    return _labelled(Dataset(spark, data_dir).bars(period), signals.williams_r())
+    return one_signal(Dataset(spark, data_dir).bars(period), signals.williams_r())
 
 
 def add_custom_signal(
@@ -122,7 +122,3 @@ def sweep_signal_parameters(spark: SparkSession, data_dir: str, period: str = "1
         for values in settings
     }
     return sweep_signals(Dataset(spark, data_dir).bars(period), variants)
-
-
-def _labelled(bars: DataFrame, signal: Signal) -> DataFrame:
-    return label_bars(bars, [signal]).rows.selectExpr(*KEY, signal.column)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.jobs.workspace import Workspace
-from barsignals.sinks.table import span_for
 from barsignals.sources.dataset import DAILY_RESULTS, Dataset
 from barsignals.streaming.bars import BarIngest, BarSessions, DailyRollup
 from barsignals.streaming.job import in_arrival_order, replay
@@ -18,20 +15,20 @@ from barsignals.streaming.signals import FeedToHistory, LiveSignals, VerdictRetr
 def stream_bar_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current daily bars, kept from a feed that repeats, reorders and corrects its messages."""
     feed = Dataset(spark, data_dir).table("bar_feed")
-    return replay(BarIngest(_workspace(feed, output_dir)), in_arrival_order(feed, "feed_id"))
+    return replay(BarIngest(Workspace.at(spark, output_dir)), in_arrival_order(feed, "feed_id"))
 
 
 def stream_signals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The results of the hourly bars, labelled and scored as they arrive."""
     bars = Dataset(spark, data_dir).bars("1h")
-    return replay(LiveSignals(_workspace(bars, output_dir)), in_arrival_order(bars, "bar_id"))
+    return replay(LiveSignals(Workspace.at(spark, output_dir)), in_arrival_order(bars, "bar_id"))
 
 
 def stream_feed_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored history, after the results of every symbol that the feed touches were upserted into it."""
     data = Dataset(spark, data_dir)
     bars, feed = data.bars(), data.table("bar_feed")
-    workspace = _workspace(bars, output_dir)
+    workspace = Workspace.at(spark, output_dir)
     job = FeedToHistory(workspace, bars, workspace.history(DAILY_RESULTS, data.stored_results()))
     return replay(job, in_arrival_order(feed, "feed_id"))
 
@@ -40,41 +37,36 @@ def stream_verdict_retractions(spark: SparkSession, data_dir: str, output_dir: s
     """The messages that issue each daily verdict, and amend or withdraw it when the feed overturns it."""
     data = Dataset(spark, data_dir)
     bars, feed = data.bars(), data.table("bar_feed")
-    return replay(VerdictRetractions(_workspace(bars, output_dir), bars), in_arrival_order(feed, "feed_id"))
+    return replay(VerdictRetractions(Workspace.at(spark, output_dir), bars), in_arrival_order(feed, "feed_id"))
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per watch list and arriving bar of its symbols that has a band or RSI signal."""
     data = Dataset(spark, data_dir)
     feed = data.table("bar_feed")
-    job = WatchlistAlerts(_workspace(feed, output_dir), data.table("watchlists"))
+    job = WatchlistAlerts(Workspace.at(spark, output_dir), data.table("watchlists"))
     return replay(job, in_arrival_order(feed, "feed_id"))
 
 
 def stream_signal_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live board of every symbol's coverage and last verdict, kept while results are stored."""
     results = Dataset(spark, data_dir).stored_results()
-    return replay(SignalBoard(_workspace(results, output_dir)), in_arrival_order(results, "id"))
+    return replay(SignalBoard(Workspace.at(spark, output_dir)), in_arrival_order(results, "id"))
 
 
 def stream_market_pressure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each market's overbought and oversold hourly bars over a sliding day."""
     bars = Dataset(spark, data_dir).bars("1h")
-    return replay(MarketPressure(_workspace(bars, output_dir)), in_arrival_order(bars, "bar_id"))
+    return replay(MarketPressure(Workspace.at(spark, output_dir)), in_arrival_order(bars, "bar_id"))
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's bar, built from the hourly bars as they arrive."""
     bars = Dataset(spark, data_dir).bars("1h")
-    return replay(DailyRollup(_workspace(bars, output_dir)), in_arrival_order(bars, "bar_id"))
+    return replay(DailyRollup(Workspace.at(spark, output_dir)), in_arrival_order(bars, "bar_id"))
 
 
 def stream_bar_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each instrument's unbroken sessions of hourly bars, which show halts and feed outages."""
     bars = Dataset(spark, data_dir).bars("1h")
-    return replay(BarSessions(_workspace(bars, output_dir)), in_arrival_order(bars, "bar_id"))
-
-
-def _workspace(rows: DataFrame, output_dir: str | None) -> Workspace:
-    """A workspace whose tables are laid out for all of ``rows``, rather than for the first batch."""
-    return replace(Workspace.at(rows.sparkSession, output_dir), span=span_for(rows))
+    return replay(BarSessions(Workspace.at(spark, output_dir)), in_arrival_order(bars, "bar_id"))

@@ -6,15 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignals import runtime
 from barsignals.functions.expressions import literal
 from barsignals.functions.names import BAR_TABLES
 from barsignals.jobs import maintenance
+from barsignals.jobs.analysis import Export, analyze
 from barsignals.jobs.workspace import Workspace
-from barsignals.operators import quality
+from barsignals.operators import quality, reports
 from barsignals.operators.analysis import STANDARD
 from barsignals.operators.cleaning import current_bars, current_history
 from barsignals.schema import TIME
 from barsignals.sources.dataset import DAILY_RESULTS, Dataset
+from barsignals.streaming.job import in_arrival_order, replay
+from barsignals.streaming.signals import LiveSignals
 
 
 def validate_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,10 +50,10 @@ def refresh_signals_incremental(spark: SparkSession, data_dir: str, output_dir:
 
     A workspace that has no results yet first gets those of the loaded bars.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     bars, history = data.bars(), Workspace.at(spark, output_dir).history(DAILY_RESULTS)
     if not history.table.exists:
-        history.stage_and_merge(STANDARD.apply(bars).rows)
+        history.stage_and_merge(STANDARD.apply(Dataset(spark, data_dir).bars()).rows)
     return maintenance.refresh(bars, data.table("bar_feed"), history)
 
 
@@ -61,7 +65,7 @@ def backfill_date_range(
     end: datetime = datetime(2024, 12, 1),
 ) -> DataFrame:
     """Recompute and save the daily results from ``start`` up to ``end``; returns the history in that range."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, output_dir)
     history = Workspace.at(spark, output_dir).history(DAILY_RESULTS, data.stored_results())
     maintenance.backfill(data.bars(), start, end, history)
     return history.read_with_origin(since=start).where(f"{TIME} < {literal(end)}").drop("id")
@@ -75,7 +79,37 @@ def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored history with one row per key, and quarantine its repeats and null keys."""
-    stored, workspace = Dataset(spark, data_dir).stored_results(), Workspace.at(spark, output_dir)
-    name = f"{DAILY_RESULTS}_compacted"
-    return maintenance.compact(stored, workspace.table(name), workspace.quarantine(name))
+    """Rewrite the history with one row per key, and quarantine its repeats and null keys.
+
+    A workspace that has no history yet starts from the stored one.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    history = workspace.history(DAILY_RESULTS, Dataset(spark, data_dir, output_dir).stored_results())
+    return history.compact(workspace.quarantine(f"{DAILY_RESULTS}_compaction"))
+
+
+def run_workspace_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stream_from: datetime = datetime(2024, 12, 24)
+) -> DataFrame:
+    """Run analysis, feed, refresh, compaction and stream on one workspace, and report what became of each series.
+
+    The hourly bars loaded before ``stream_from`` are analysed in a batch, and the others streamed on top of them.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace.at(spark, output_dir)
+
+    def daily() -> DataFrame:
+        history = analyze(data.bars(), BAR_TABLES["1d"], workspace, imported=data.stored_results()).history
+        analysed = history.read()
+        for job in (apply_bar_feed, refresh_signals_incremental, compact_history):
+            job(spark, data_dir, workspace.root)
+        return reports.changes_since(analysed, history.read()).selectExpr("'1d' AS bar_period", "*")
+
+    def hourly() -> DataFrame:
+        is_early = f"coalesce(loaded_at < {literal(stream_from)}, false)"
+        early, late = data.bars("1h").where(is_early), data.bars("1h").where(f"NOT {is_early}")
+        history = analyze(early, BAR_TABLES["1h"], workspace, export=Export.IN_TIME_ORDER).history
+        analysed = history.read()
+        replay(LiveSignals(workspace, loaded=early), in_arrival_order(late, "bar_id"))
+        return reports.changes_since(analysed, history.read()).selectExpr("'1h' AS bar_period", "*")
+
+    return DataFrame.union(*runtime.in_parallel(spark, daily, hourly))

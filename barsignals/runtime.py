@@ -127,6 +127,12 @@ def fetch_if_few(rows: DataFrame) -> pa.Table | None:
     return fetched if fetched.num_rows <= limit else None
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` for repeated use: fetched if they are few, else stored."""
+    fetched = fetch_if_few(rows)
+    return materialize(rows) if fetched is None else rows.sparkSession.createDataFrame(fetched, rows.schema)
+
+
 def broadcast_fetched(fetched: pa.Table, origin: DataFrame) -> DataFrame:
     """A bounded number of rows that were fetched from ``origin``, as the broadcast side of a join."""
     return F.broadcast(origin.sparkSession.createDataFrame(fetched, origin.schema))

@@ -1,93 +1,117 @@
-"""CSV exports for spreadsheets: UTF-8 with a byte order mark, a header, and standard quoting."""
+"""CSV exports for spreadsheets: UTF-8 with a byte order mark, a header, and standard quoting.
+
+Spark's writers produce the files in a hidden folder. Each then gets a name that is the same in every run, and so
+becomes the next version of the file of an earlier run. Any CSV reader sees whole files and each bar once.
+"""
 
 from __future__ import annotations
 
-import shutil
-import uuid
+import json
+import re
 from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsignals import runtime
 from barsignals.files import Folder
 from barsignals.functions.expressions import aggregate, literal, quoted
-from barsignals.functions.names import export_name, file_safe
+from barsignals.functions.names import export_name, file_safe, file_safe_text
 from barsignals.operators.series import SLICE, SeriesFrame
 from barsignals.schema import SERIES, TIME, forbid_columns
-from barsignals.sinks.table import Published, Snapshot
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
-_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_EXPORT = "export_name"
-_READABLE_LENGTH = 160
-# Spark pads file numbers to five digits, so more files than this wouldn't sort by name.
-_MAX_ORDERED_FILES = 100_000
-_COPY_BUFFER_BYTES = 8 << 20
-
-
-class CsvExport(Published):
-    """A place for one export. A new export replaces the last for readers, once it is complete."""
+_FORMAT = {"header": "true", "escape": '"', "lineSep": "\n"}
+_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_COLUMNS = "_columns.json"
+_FOLDER = "series_folder"
+_NUMBERED_FILE = re.compile(r"part-\d{8}\.csv")
+_READABLE_LENGTH = 80
+_LINES_PER_BLOCK = 1000
+_RENAMING_THREADS = 16
 
-    @property
-    def location(self) -> str:
-        """The folder with the files of the current export."""
-        return self.folder / self._existing().folders[0]
-
-    def write_in_time_order(self, rows: DataFrame) -> None:
-        """Write files that are in time order, within each and from one name to the next.
-
-        The sort samples its input first, so pass rows that are stored rather than computed.
-        """
-        write = self._new_write()
-        if runtime.shuffle_partitions(self.spark) <= _MAX_ORDERED_FILES:
-            ordered = rows.orderBy(TIME, *SERIES)
-        else:
-            ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, TIME, *SERIES).sortWithinPartitions(TIME, *SERIES)
-        _write_csv(ordered, self.folder / write)
-        self._publish_write(write, rows.schema)
-
-    def write_per_series(self, series: SeriesFrame, table: str) -> None:
-        """Write one file per series in time order, in a folder named after its market, symbol and ``table``.
-
-        A hash in that name keeps apart symbols that differ only in case or punctuation. The slices of a
-        long series are sorted and formatted side by side, and only their bytes are joined by one task.
-        """
-        forbid_columns(series.rows, "exported rows", [_EXPORT])
-        write = self._new_write()
-        readable = f"concat({file_safe('market')}, '.', {export_name('symbol', literal(table))})"
-        unique = "md5(to_json(array(market, symbol)))"
-        named = series.with_columns({_EXPORT: f"concat_ws('.', left({readable}, {_READABLE_LENGTH}), {unique})"})
 
-        def write_short() -> None:
-            if named.short is not None:
-                _write_csv(named.short.repartition(*SERIES), self.folder / write, [_EXPORT])
-
-        if named.long is None:
-            write_short()
-        else:
-            with runtime.scratch(self.spark) as folder:
-                slices = Folder(self.spark, f"{folder}/slices")
-                write_long = partial(_write_csv, named.long.repartition(*SERIES, SLICE), slices.path, [_EXPORT, SLICE])
-                runtime.in_parallel(self.spark, write_short, write_long)
-                _join_slices(self.spark, slices, self.folder / write)
-        self._publish_write(write, series.rows.schema)
+class _Export:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """The export with the types that it was written with.
+        """All files under the folder, with the columns and types of the last export.
 
         CSV can't tell null from empty text, so an empty ``note`` reads as null and other empty text as ''.
         """
         rows = self._read_files()
         return rows.fillna("", [name for name, kind in rows.dtypes if kind == "string" and name != "note"])
 
-    def list_files(self, table: str) -> DataFrame:
-        """One row per file of a per-series export, with what reading that file shows."""
+    def _read_files(self) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(self.folder.read_text(_COLUMNS))))
+        options = {**_FORMAT, "multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+        return reader.options(**options).csv(self.folder.path)
+
+    @contextmanager
+    def _drafting(self, schema: StructType) -> Iterator[Folder]:
+        with self.folder.temporary("_draft") as path:
+            drafts = Folder(self.spark, path)
+            yield drafts
+            drafts.create_text(_COLUMNS, schema.json())
+            self.folder.put_in_place(drafts / _COLUMNS, _COLUMNS)
+
+
+class TableExport(_Export):
+    """A whole table as numbered files that are in time order, within each and from one name to the next."""
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the last export. Where that had more files, those beyond this one's hold just the header.
+
+        The sort samples its input first, so pass rows that are stored rather than computed.
+        """
+        with self._drafting(rows.schema) as drafts:
+            _write_csv(rows.orderBy(TIME, *SERIES), drafts / "rows")
+            written = sorted(drafts.names("rows"), key=lambda name: int(name.split("-")[1]))
+            files = {f"part-{number:08d}.csv": drafts / f"rows/{name}" for number, name in enumerate(written)}
+            if spare := [name for name in self.folder.names() if _NUMBERED_FILE.fullmatch(name) and name not in files]:
+                header = self.spark.range(1).select(_header(rows.columns)).first()[0]
+                for name in spare:
+                    drafts.create_text(name, f"{header}\n")
+                    files[name] = drafts / name
+            for name, draft in files.items():
+                self.folder.put_in_place(draft, name)
+
+
+class SeriesExport(_Export):
+    """One file per series in time order, at ``<market>.<symbol>.<hash>/<symbol>_<table>.csv``.
+
+    Names keep only ASCII letters and digits, and the hash keeps apart symbols that differ in the rest. A file name
+    that would start with an underscore, which hides it from Spark and Hadoop, starts with ``symbol_`` instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table: str) -> None:
+        super().__init__(spark, path)
+        self.table = table
+
+    def write(self, series: SeriesFrame) -> None:
+        """Replace the files of these series, and leave all others as they are."""
+        forbid_columns(series.rows, "exported rows", [_FOLDER])
+        market, symbol = (f"left({file_safe(name)}, {_READABLE_LENGTH})" for name in SERIES)
+        named = series.with_columns({_FOLDER: f"concat_ws('.', {market}, {symbol}, md5(to_json(array(market, symbol))))"})
+
+        with self._drafting(series.rows.schema) as drafts:
+            steps = {}
+            if named.short is not None:
+                steps["short"] = lambda: _write_csv(named.short.repartition(*SERIES), drafts / "short", _FOLDER)
+            if named.long is not None:
+                steps["long"] = lambda: _write_sliced(named.long, drafts / "long")
+            runtime.in_parallel(self.spark, *steps.values())
+            written = [f"{kind}/{name}" for kind in steps for name in drafts.names(kind)]
+            with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+                list(pool.map(lambda name: self._put_in_place(drafts, name), written))
+
+    def list_files(self) -> DataFrame:
+        """One row per file, with what reading that file shows."""
         lines = self._read_files().selectExpr(
             *(f"coalesce({name}, '') AS {name}" for name in SERIES),
             TIME,
@@ -102,59 +126,52 @@ class CsvExport(Published):
             "last_time": f"max_by({TIME}, line)",
         }
         files = aggregate(lines.groupBy("file", *SERIES), **measures)
-        return files.selectExpr(*SERIES, f"{export_name('symbol', literal(table))} AS export_name", *measures)
+        return files.selectExpr(*SERIES, f"{export_name('symbol', literal(self.table))} AS export_name", *measures)
+
+    def _put_in_place(self, drafts: Folder, written: str) -> None:
+        folder = written.partition("=")[2]
+        name = re.sub("^_", "symbol_", f"{folder.split('.')[1]}_{file_safe_text(self.table)}.csv")
+        [draft] = drafts.names(written)
+        self.folder.put_in_place(drafts / f"{written}/{draft}", f"{re.sub('^(?=[_.])', 'market', folder)}/{name}")
+
+
+def _shown(rows: DataFrame, *hidden: str) -> list[Column]:
+    """The values to write. As text, a time shows a fraction only if it has one."""
+    columns = ((F.col(quoted(name)), name, kind) for name, kind in rows.dtypes if name not in hidden)
+    return [(column.cast("string") if kind == "timestamp_ntz" else column).alias(name) for column, name, kind in columns]
+
+
+def _line(values: list[Column]) -> Column:
+    return F.to_csv(F.struct(*values), _FORMAT | _VERBATIM)
 
-    def _read_files(self) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._existing().schema))
-        return reader.options(**_FORMAT, multiLine=True, recursiveFileLookup=True).csv(self.location)
 
-    def _publish_write(self, write: str, schema: StructType) -> None:
-        self.publish(Snapshot(self.current.version + 1, [write], schema.jsonValue()))
+def _header(names: list[str]) -> Column:
+    return F.concat(F.lit(_BYTE_ORDER_MARK), _line([F.lit(name) for name in names]))
 
 
-def _write_csv(rows: DataFrame, path: str, folders: list[str] | None = None) -> None:
-    """Write rows as they are ordered or, with ``folders``, one file in time order per task and folder."""
-    if folders:
-        rows = rows.sortWithinPartitions(*folders, TIME)
-    # As text, a time shows a fraction only if it has one. The mark rides on the first header name.
-    values = [f"string({quoted(name)})" if kind == "timestamp_ntz" else quoted(name) for name, kind in rows.dtypes]
-    headers = [_BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:]]
-    shown = rows.selectExpr(*(f"{value} AS {quoted(header)}" for value, header in zip(values, headers)))
+def _write_csv(rows: DataFrame, path: str, folder: str | None = None) -> None:
+    """Write rows as they are ordered or, with a ``folder`` column, one file in time order per task and folder."""
+    if folder:
+        rows = rows.sortWithinPartitions(folder, TIME)
+    # The mark rides on the first header name.
+    shown = rows.select(*_shown(rows)).toDF(_BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
     writer = shown.write.options(**_FORMAT, **_VERBATIM, maxRecordsPerFile=0)
-    (writer.partitionBy(*folders) if folders else writer).csv(path)
-
-
-def _join_slices(spark: SparkSession, slices: Folder, target: str) -> None:
-    """On the executors, join the slice files in each series' folder into one file under ``target``."""
-    source = slices.path
-
-    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                _concatenate(f"{source}/{name}", f"{target}/{name}")
-            yield batch
-
-    folders = runtime.local_frame(spark, zip(slices.names()), "name string")
-    folders.mapInArrow(join_all, folders.schema).write.format("noop").mode("append").save()
-
-
-def _concatenate(source: str, target: str) -> None:
-    """The file gets its name only when it is whole, so a repeated task does no harm."""
-    (source_fs, source_path), (target_fs, target_path) = _file_system(source), _file_system(target)
-    entries = source_fs.get_file_info(fs.FileSelector(source_path, recursive=True))
-    paths = [entry.path for entry in entries if entry.is_file and entry.base_name.startswith("part-")]
-    paths.sort(key=lambda path: int(path.split("/")[-2].removeprefix(f"{SLICE}=")))
-    target_fs.create_dir(target_path)
-    draft = f"{target_path}/_{uuid.uuid4().hex}"
-    with target_fs.open_output_stream(draft) as joined:
-        for number, path in enumerate(paths):
-            with source_fs.open_input_stream(path) as part:
-                opening = part.read(_COPY_BUFFER_BYTES)
-                joined.write(opening.partition(b"\n")[2] if number else opening)
-                shutil.copyfileobj(part, joined, _COPY_BUFFER_BYTES)
-    target_fs.move(draft, f"{target_path}/part-00000.csv")
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}")
+    (writer.partitionBy(folder) if folder else writer).csv(path)
+
+
+def _write_sliced(rows: DataFrame, path: str) -> None:
+    """The files of `_write_csv` for long series.
+
+    Their slices are sorted and formatted side by side. The task that writes a file only lines up blocks of text.
+    """
+    columns = [name for name in rows.columns if name not in (_FOLDER, SLICE)]
+    place = f"row_number() OVER (PARTITION BY market, symbol, {SLICE} ORDER BY {TIME})"
+    lines = rows.select(*SERIES, SLICE, _FOLDER, TIME, _line(_shown(rows, _FOLDER, SLICE)).alias("line"))
+    blocks = aggregate(
+        lines.selectExpr("*", f"{place} div {_LINES_PER_BLOCK} AS block").groupBy(*SERIES, SLICE, _FOLDER, "block"),
+        text=f"array_join(sort_array(collect_list(struct({TIME}, line))).line, '\\n')",
+    )
+    numbered = blocks.selectExpr("*", f"row_number() OVER (PARTITION BY {_FOLDER} ORDER BY {SLICE}, block) AS place")
+    opening = F.when(F.col("place") == 1, _header(columns))
+    texts = numbered.sortWithinPartitions(_FOLDER, SLICE, "block").select(_FOLDER, F.concat_ws("\n", opening, "text"))
+    texts.write.option("maxRecordsPerFile", 0).partitionBy(_FOLDER).text(path)

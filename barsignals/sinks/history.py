@@ -9,45 +9,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate, is_in
+from barsignals.functions.expressions import aggregate, first_match
 from barsignals.operators import merging
-from barsignals.operators.cleaning import conform_results, stored_results
-from barsignals.schema import HISTORY_SCHEMA, RESULT_COLUMNS, TIME
-from barsignals.sinks.table import Snapshot, SnapshotTable
+from barsignals.operators.cleaning import HAS_KEY, KEY_FAULTS, conform_results, stored_results
+from barsignals.operators.selection import symbol_filter
+from barsignals.operators.versions import latest_per_key
+from barsignals.schema import HISTORY_SCHEMA, KEY, RESULT_COLUMNS
+from barsignals.sinks.table import Layout, Snapshot, SnapshotTable
 
 _MAX_ID_BUCKETS = 1 << 16
 
 
 class _Census(NamedTuple):
-    """Where rows fall: their table parts, their number per id bucket, and their first and last time."""
+    """Where rows fall: the number in each table part and in each id bucket."""
 
-    parts: set[str]
+    parts: dict[str, int]
     buckets: dict[int, int]
-    first: datetime | None
-    last: datetime | None
 
     @property
     def size(self) -> int:
-        return sum(self.buckets.values())
-
-
-class _Layout(NamedTuple):
-    """The expression for a row's table ``part``, and the number of ``buckets`` in which ids are assigned."""
-
-    part: str
-    buckets: int
-
-    def census(self, rows: DataFrame) -> _Census:
-        """Count in one job, which fetches one row per part and one per bucket."""
-        placed = rows.selectExpr(f"{self.part} AS part", f"{merging.id_bucket(self.buckets)} AS bucket", TIME)
-        grouped = placed.groupingSets([["part"], ["bucket"]], "part", "bucket")
-        groups = aggregate(grouped, size="count(*)", first=f"min({TIME})", last=f"max({TIME})").collect()
-        return _Census(
-            parts={group.part for group in groups if group.part is not None},
-            buckets={group.bucket: group.size for group in groups if group.bucket is not None},
-            first=min((group.first for group in groups), default=None),
-            last=max((group.last for group in groups), default=None),
-        )
+        return sum(self.parts.values())
 
 
 class SignalHistory:
@@ -57,9 +38,10 @@ class SignalHistory:
     as part of its own write, and ignored once the table exists.
     """
 
-    def __init__(self, spark: SparkSession, path: str, imported: DataFrame | None = None, span: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, imported: DataFrame | None = None, layout: Layout = Layout()):
         self.spark = spark
-        self.table = SnapshotTable(spark, path, span=span)
+        self.table = SnapshotTable(spark, path, layout=layout)
+        self._id_buckets = min(4 * runtime.shuffle_partitions(spark), _MAX_ID_BUCKETS)
         self._imported = None if imported is None else stored_results(imported)
 
     def read(self, market: str | None = None, since: datetime | None = None) -> DataFrame:
@@ -79,7 +61,7 @@ class SignalHistory:
             self.table.publish(self.table.prepare(self.read(), **self._ids()))
 
     def merge(self, results: DataFrame) -> None:
-        """Upsert results whose keys are whole and distinct. They should be stored, being read repeatedly."""
+        """Upsert results, which should be stored, being read repeatedly. Null or repeated keys are refused."""
         pending = self.prepare(results)
         if pending is not None:
             self.table.publish(pending)
@@ -92,42 +74,71 @@ class SignalHistory:
     def prepare(self, results: DataFrame) -> Snapshot | None:
         """Write what ``results`` change, unseen by readers; None if they change nothing.
 
-        A part is rewritten only if one of its rows changes. New rows are added beside the old ones.
+        One join finds the changes, in only the parts and for only the symbols that the results have. A part is
+        rewritten only if one of its rows changes. New rows are added beside the old ones.
         """
-        results, next_version = results.selectExpr(*RESULT_COLUMNS), self.table.current.version + 1
-        layout = _Layout(
-            part=self.table.part_of(results if self._imported is None else self._imported),
-            buckets=min(4 * runtime.shuffle_partitions(self.spark), _MAX_ID_BUCKETS),
-        )
-        offered, ids = runtime.in_parallel(self.spark, lambda: layout.census(results), self._ids)
+        results, before = results.selectExpr(*RESULT_COLUMNS), self.table.current
+        offered, ids = runtime.in_parallel(self.spark, lambda: self._checked_census(results), self._ids)
         if not offered.parts:
             return None
-        few = offered.size <= runtime.setting(self.spark, runtime.BROADCAST_ROWS)
-        upsert = merging.Upsert(results, few, offered.first, offered.last)
+        upsert = merging.Upsert(results, few=offered.size <= runtime.setting(self.spark, runtime.BROADCAST_ROWS))
 
-        rewritten: set[str] = set()
-        if self.table.exists:
-            stored = self.table.read(offered.parts)
-            new, outdated_parts = runtime.in_parallel(
-                self.spark,
-                lambda: layout.census(upsert.inserts(stored)),
-                lambda: self.table.parts_of(upsert.outdated(stored)),
-            )
-            if not new.parts and not outdated_parts:
-                return None
-            rewritten = outdated_parts | self.table.fragmented_parts()
-            inserts = upsert.where(is_in(layout.part, new.parts)).inserts(self.table.read(new.parts))
-            kept = upsert.where(is_in(layout.part, outdated_parts)).applied_to(self.table.read(rewritten))
-        elif self._imported is not None:
-            inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
-            new = layout.census(inserts)
-        else:
-            inserts, kept, new = results, self.read(), offered
-
-        numbered = merging.assign_ids(inserts, ids["last_id"], layout.buckets, new.buckets)
-        ids["last_id"] += new.size
+        with runtime.scratch(self.spark) as folder:
+            rewritten: set[str] = set()
+            if before.version:
+                stored = self.table.read(offered.parts).where(symbol_filter(results))
+                changes = runtime.materialize(upsert.changes(stored), folder)
+                changed = self._census(changes, "outcome = 'updated'", "outcome = 'inserted'")
+                if not changed.parts and not changed.buckets:
+                    return None
+                new, rewritten = changed.buckets, {*changed.parts, *self.table.fragmented_parts()}
+                inserts = changes.where("outcome = 'inserted'").select(*RESULT_COLUMNS)
+                updates = replace(upsert, results=changes.where("outcome = 'updated'"))
+                kept = updates.applied_to(self.table.read(rewritten))
+            elif self._imported is not None:
+                inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
+                new = self._census(inserts).buckets
+            else:
+                inserts, kept, new = results, self.read(), offered.buckets
+
+            numbered = merging.assign_ids(inserts, ids["last_id"], self._id_buckets, new)
+            ids["last_id"] += sum(new.values())
+            pending = self.table.prepare(kept.unionByName(numbered), rewritten, **ids)
         # If another writer has published meanwhile, it has taken this version and publishing fails.
-        return replace(self.table.prepare(kept.unionByName(numbered), rewritten, **ids), version=next_version)
+        return replace(pending, version=before.version + 1)
+
+    def compact(self, quarantine: SnapshotTable) -> DataFrame:
+        """Keep only the last stored row of each key, and return those rows with their key's number of ``copies``.
+
+        The other rows, and those without a key, are put in ``quarantine`` before the table changes.
+        """
+        stored, version = self.read(), self.table.current.version + 1
+        last_rows = latest_per_key(stored.where(HAS_KEY), KEY, "id", copies="count(*)")
+        pending = self.table.prepare(last_rows, **self._ids())
+        compacted = self.table.read_snapshot(pending)
+        dropped = stored.join(compacted.select("id"), "id", "left_anti")
+        quarantine.overwrite(dropped.selectExpr("*", f"{first_match(*KEY_FAULTS, otherwise='superseded')} AS reason"))
+        self.table.publish(replace(pending, version=version, schema=compacted.drop("copies").schema.jsonValue()))
+        return compacted
+
+    def _checked_census(self, results: DataFrame) -> _Census:
+        faulty = results.groupBy(*KEY).count().where(f"count > 1 OR NOT ({HAS_KEY})")
+        census, fault = runtime.in_parallel(self.spark, lambda: self._census(results), faulty.first)
+        if fault:
+            raise ValueError(f"results need whole and distinct keys, but {fault[:-1]} occurs {fault[-1]} time(s)")
+        return census
+
+    def _census(self, rows: DataFrame, for_parts: str = "true", for_buckets: str = "true") -> _Census:
+        """Count the rows that meet each condition, in one job that fetches a row per part and per bucket."""
+        placed = rows.selectExpr(
+            f"if({for_parts}, {self.table.part}, null) AS part",
+            f"if({for_buckets}, {merging.id_bucket(self._id_buckets)}, null) AS bucket",
+        )
+        groups = aggregate(placed.groupingSets([["part"], ["bucket"]], "part", "bucket"), size="count(*)").collect()
+        return _Census(
+            parts={group.part: group.size for group in groups if group.part is not None},
+            buckets={group.bucket: group.size for group in groups if group.bucket is not None},
+        )
 
     def _ids(self) -> dict[str, int]:
         if self.table.exists:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
@@ -20,10 +20,10 @@ from pyspark.sql.types import StructType
 
 from barsignals import runtime
 from barsignals.files import Folder
-from barsignals.functions.expressions import literal
+from barsignals.functions.expressions import aggregate, literal
 from barsignals.functions.names import file_safe, file_safe_text
 from barsignals.functions.times import period_start
-from barsignals.schema import TIME, has_column
+from barsignals.schema import SERIES, TIME, has_column
 
 MAX_FOLDERS_PER_PART = 16
 
@@ -32,17 +32,28 @@ _WRITE = "write-"
 _UNDATED = "undated"
 # Markets whose folder names coincide merely share parts, since every row keeps its own market.
 _MARKET_LENGTH = 100
-_MONTHLY_FROM_ROWS = 5_000_000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is divided: a part holds one market, one of ``buckets`` groups of symbols and one ``span``.
+
+    The span is 'day', 'week', 'month', 'quarter' or 'year'. A part is the least that a change rewrites, and every
+    part is at least one file, so choose both for the size that the table will reach.
+    """
+
+    span: str = "year"
+    buckets: int = 4
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its folders, their schema, the time span of a part, and the writer's notes."""
+    """One state of a table: its folders, their schema, its `Layout`, and the writer's notes."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
-    span: str | None = None
+    layout: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -90,43 +101,50 @@ class Published:
 
 
 class SnapshotTable(Published):
-    """A table in parts of one market and one ``span`` of the column ``time``; one piece if that is None.
+    """A table in parts by market, symbol and the column ``time``; one piece if that is None.
 
-    Parts are read and replaced on their own. The first write fixes the span: 'day', 'month', 'quarter' or
-    'year', by default chosen from the size of its input.
+    Parts are read and replaced on their own. A table keeps the ``layout`` that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time: str | None = TIME, span: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, time: str | None = TIME, layout: Layout = Layout()) -> None:
         super().__init__(spark, path)
         self.time = time
-        self._span = span
+        self._layout = layout
 
-    def part_of(self, rows: DataFrame) -> str:
-        """The expression that names the part in which each of ``rows`` belongs."""
-        self._span = self.current.span or self._span or span_for(rows)
-        start = f"coalesce(string({period_start(self.time, self._span)}), '{_UNDATED}')"
-        return f"concat_ws('.', coalesce(left({file_safe('market')}, {_MARKET_LENGTH}), ''), {start})"
+    @property
+    def layout(self) -> Layout:
+        return Layout(**self.current.layout) if self.current.layout else self._layout
+
+    @property
+    def part(self) -> str:
+        """The expression that names the part in which a row belongs."""
+        return f"concat_ws('.', {self._bucket}, coalesce({self._start_of(self.time)}, '{_UNDATED}'))"
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts in which any of ``rows`` belongs."""
-        return {row.part for row in rows.selectExpr(f"{self.part_of(rows)} AS part").distinct().collect()}
+        return {row.part for row in rows.selectExpr(f"{self.part} AS part").distinct().collect()}
 
     def read(
         self, parts: Collection[str] | None = None, market: str | None = None, since: datetime | None = None
     ) -> DataFrame:
         """The rows of some ``parts``, of one ``market`` or ``since`` a time. Other parts aren't opened."""
-        snapshot = self._existing()
-        folders = snapshot.folders
-        if since is not None:
-            starts = [_market_and_start(folder)[1] for folder in folders]
-            first = max((start for start in starts if start <= since.date().isoformat()), default="")
-            folders = [folder for folder, start in zip(folders, starts) if start >= first]
-        if market is not None:
-            name = file_safe_text(market)[:_MARKET_LENGTH]
-            folders = [folder for folder in folders if _market_and_start(folder)[0] == name]
-        if parts is not None:
-            folders = [folder for folder in folders if part_name(folder) in parts]
-        return self.narrowed(self.read_snapshot(replace(snapshot, folders=folders)), market, since)
+        starts = (part_name(folder).rpartition(".")[2] for folder in self._existing().folders)
+        first = "" if since is None else max((day for day in starts if day <= since.date().isoformat()), default="")
+        prefix = "" if market is None else f"{file_safe_text(market)[:_MARKET_LENGTH]}."
+
+        def is_wanted(bucket: str, start: str) -> bool:
+            return bucket.startswith(prefix) and start >= first and (parts is None or f"{bucket}.{start}" in parts)
+
+        return self.narrowed(self._read_parts(is_wanted), market, since)
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """At least the rows of each series of ``starts`` from its time ``since`` on, or all where that is null.
+
+        One series with an early start opens the older parts of only its own bucket.
+        """
+        placed = starts.selectExpr(f"{self._bucket} AS bucket", f"coalesce({self._start_of('since')}, '') AS start")
+        firsts = dict(aggregate(placed.groupBy("bucket"), first="min(start)").collect())
+        return self._read_parts(lambda bucket, start: bucket in firsts and start >= firsts[bucket])
 
     def narrowed(self, rows: DataFrame, market: str | None, since: datetime | None) -> DataFrame:
         rows = rows if market is None else rows.where(f"market = {literal(market)}")
@@ -154,37 +172,54 @@ class SnapshotTable(Published):
             self._arranged(rows).write.partitionBy("part").parquet(self.folder / write)
             written = [f"{write}/{name}" for name in self.folder.names(write)]
         kept = [] if replacing is None else [name for name in before.folders if part_name(name) not in replacing]
-        return Snapshot(before.version + 1, kept + written, rows.schema.jsonValue(), self._span, before.notes | notes)
+        schema, layout = rows.schema.jsonValue(), asdict(self.layout)
+        return Snapshot(before.version + 1, kept + written, schema, layout, before.notes | notes)
 
     def overwrite(self, rows: DataFrame, replacing: Collection[str] | None = None) -> DataFrame:
         """Replace the whole table, or the parts ``replacing``, and return the table as read back."""
         self.publish(self.prepare(rows, replacing))
         return self.read()
 
+    def replace_series(self, rows: DataFrame) -> DataFrame:
+        """In a table of one piece, put ``rows`` in place of those of the same series. Returns them as stored."""
+        own = self.prepare(rows)
+        stored, others = self.read_snapshot(own), []
+        if self.exists:
+            others = self.prepare(self.read().join(stored, list(SERIES), "left_anti")).folders
+        self.publish(replace(own, folders=own.folders + others))
+        return stored
+
+    @property
+    def _bucket(self) -> str:
+        market = f"coalesce(left({file_safe('market')}, {_MARKET_LENGTH}), '')"
+        return f"concat_ws('.', {market}, pmod(xxhash64(symbol), {self.layout.buckets}))"
+
+    def _start_of(self, time: str) -> str:
+        return f"string({period_start(time, self.layout.span)})"
+
+    def _read_parts(self, is_wanted: Callable[[str, str], bool]) -> DataFrame:
+        snapshot = self._existing()
+        folders = [folder for folder in snapshot.folders if is_wanted(*part_name(folder).rpartition(".")[::2])]
+        return self.read_snapshot(replace(snapshot, folders=folders))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows gathered by part into tasks of even size, and sorted so that scans can skip other symbols.
 
-        Rebalancing splits only what exceeds the advisory size, so a busy year is also divided by month.
+        Rebalancing splits only what exceeds the advisory size, so a busy year is also divided by month. It would
+        leave a small input's many files to one task.
         """
-        pieces = ["part"] if runtime.is_small(rows) else ["part", "_month"]
-        order = ["part", *(name for name in ("symbol", self.time) if has_column(rows, name))]
-        placed = rows.selectExpr("*", f"{self.part_of(rows)} AS part", f"month({self.time}) AS _month")
-        return placed.hint("rebalance", *pieces).drop("_month").sortWithinPartitions(*order)
-
-
-def span_for(rows: DataFrame) -> str:
-    """Monthly parts for a large input, yearly ones where those would be too many small files."""
-    return "month" if runtime.estimated_rows(rows) >= _MONTHLY_FROM_ROWS else "year"
+        placed = rows.selectExpr("*", f"{self.part} AS part", f"month({self.time}) AS _month")
+        if runtime.is_small(rows):
+            gathered = placed.repartition(runtime.shuffle_partitions(self.spark), "part")
+        else:
+            gathered = placed.hint("rebalance", "part", "_month")
+        return gathered.drop("_month").sortWithinPartitions("part", "symbol", self.time)
 
 
 def part_name(folder: str) -> str:
-    """The part that a snapshot's folder belongs to, such as ``market_etf.2024-03-01``."""
+    """The part that a snapshot's folder belongs to: market, bucket and first day, as in ``market_etf.2.2024-01-01``."""
     return folder.partition("/part=")[2]
 
 
-def _market_and_start(folder: str) -> list[str]:
-    return part_name(folder).split(".")
-
-
 def _snapshot_file(version: int) -> str:
     return f"{_PUBLISHED}/{version:012d}.json"

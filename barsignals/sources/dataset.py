@@ -11,22 +11,28 @@ from barsignals.files import Folder
 from barsignals.functions.names import BAR_TABLES, MARKETS
 from barsignals.operators.selection import select_symbols
 from barsignals.schema import SERIES, TIME, require_columns
+from barsignals.sinks.table import SnapshotTable
 
 DAILY_RESULTS = "trade_signals_1d"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Tables stored as ``<root>/<name>.parquet``, each a file or a folder, partitioned in any way."""
+    """Tables stored as ``<root>/<name>.parquet``, each a file or a folder, partitioned in any way.
+
+    The tables that jobs have saved in ``workspace``, or in ``root`` itself if that is one, take their place.
+    """
 
     spark: SparkSession
     root: str
+    workspace: str | None = None
 
     def has_table(self, name: str) -> bool:
-        return Folder(self.spark, self.root).exists(f"{name}.parquet")
+        return self._saved(name).exists or Folder(self.spark, self.root).exists(f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        saved = self._saved(name)
+        return saved.read() if saved.exists else self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def bars(
         self, period: str = "1d", market: str | None = None, symbols: Sequence[str] = (), needs: Sequence[str] = ()
@@ -46,3 +52,6 @@ class Dataset:
     def stored_results(self) -> DataFrame:
         """The daily results of earlier runs."""
         return self.table(DAILY_RESULTS)
+
+    def _saved(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.workspace or self.root}/{name}")

@@ -109,7 +109,7 @@ class BarSessions(StreamJob):
 
     def _within_reach(self, arrived: DataFrame) -> DataFrame:
         starts = incremental.first_changes(arrived)
-        ending_late = self.sessions.versions(incremental.earliest(starts, minus=self.gap))
+        ending_late = self.sessions.versions(incremental.moved_back(starts.rows, self.gap))
         near = starts.attach(ending_late).where(f"end_time >= since - {literal(self.gap)}").drop("since")
         return self.sessions.resolve(near).where("bars > 0")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,9 +48,9 @@ class ChangeLog:
         own = snapshot.notes["folders"]
         return Recorded(self.table.read_snapshot(replace(snapshot, folders=own)), frozenset(map(part_name, own)))
 
-    def versions(self, since: datetime | None = None) -> DataFrame:
-        """The stored rows with their batch number, superseded ones included."""
-        return self.table.read(since=since)
+    def versions(self, starts: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their batch number, superseded ones included; with ``starts``, at least theirs."""
+        return self.table.read() if starts is None else self.table.read_from(starts)
 
     def around(self, arrived: Recorded, period: str = "day") -> DataFrame:
         """At least the `versions` that share a series and a calendar ``period`` with a batch's rows.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barsignals import runtime
 from barsignals.functions import signals
 from barsignals.functions.expressions import aggregate, finite, with_columns
 from barsignals.functions.times import period_start
 from barsignals.functions.windows import SeriesWindow
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators.cleaning import HAS_KEY, normalize_bars
+from barsignals.operators.incremental import from_the_start
 from barsignals.operators.reports import combine_standings, standing
 from barsignals.operators.selection import watched_symbols
-from barsignals.operators.skew import join_skewed
+from barsignals.operators.skew import join_lookup
 from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, HISTORY_SCHEMA, KEY, SERIES, TIME
 from barsignals.streaming.job import StreamJob
 from barsignals.streaming.log import BATCH
@@ -28,7 +30,7 @@ class WatchlistAlerts(StreamJob):
 
     def __init__(self, workspace: Workspace, watchlists: DataFrame) -> None:
         super().__init__(workspace)
-        self.watched = watched_symbols(watchlists)
+        self.watched = runtime.computed_once(watched_symbols(watchlists))
         self.firing = self.state("firing", ["feed_id"])
         self.alerts = self.log("watchlist_alerts")
 
@@ -41,7 +43,8 @@ class WatchlistAlerts(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.firing.record(batch, batch_id)
         messages = self.firing.resolve(self.firing.around(arrived), is_new=f"min({BATCH}) = {batch_id}")
-        alerts = join_skewed(messages.where("is_new"), self.watched, SERIES)
+        # A few symbols are on very many lists, so it is the lists that are spread out.
+        alerts = join_lookup(self.watched, messages.where("is_new"), SERIES)
         self.alerts.record(alerts.selectExpr("watchlist_id", *batch.columns), batch_id)
 
     def result(self) -> DataFrame:
@@ -60,7 +63,7 @@ class SignalBoard(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.rows = self.state("rows", KEY, "id")
-        self.summaries = self.state("summaries", (*SERIES, "period_start"), time=None)
+        self.summaries = self.state("summaries", (*SERIES, "period_start"), time="period_start")
         self.board = self.log("signal_board", SERIES, time=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -68,11 +71,12 @@ class SignalBoard(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.rows.record(batch, batch_id)
-        span = self.rows.table.current.span
+        span = self.rows.table.layout.span
         current = self.rows.resolve(self.rows.around(arrived, span))
         periods = current.selectExpr("*", f"{period_start(TIME, span)} AS period_start")
         rebuilt = self.summaries.record(standing(periods, self.summaries.keys), batch_id)
-        summaries = self.summaries.resolve(self.summaries.versions().join(rebuilt.rows, list(SERIES), "left_semi"))
+        touched = self.summaries.versions(from_the_start(rebuilt.rows)).join(rebuilt.rows, list(SERIES), "left_semi")
+        summaries = self.summaries.resolve(touched)
         self.board.record(combine_standings(summaries).drop("close_price"), batch_id)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,6 @@ its own again, with the same code as the batch jobs.
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,44 +16,51 @@ from barsignals.functions.scores import HAS_VERDICT
 from barsignals.jobs.workspace import Workspace
 from barsignals.operators import merging
 from barsignals.operators.analysis import STANDARD, Analysis
-from barsignals.operators.cleaning import HAS_KEY, conform_results, normalize_bars
-from barsignals.operators.incremental import Revision, reader, revise
+from barsignals.operators.cleaning import HAS_KEY, normalize_bars
+from barsignals.operators.incremental import Reader, Revision, reader, revise
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import BAR_SCHEMA, FEED_SCHEMA, KEY, RESULT_VALUES, SERIES
 from barsignals.sinks.history import SignalHistory
 from barsignals.streaming.job import StreamJob
-from barsignals.streaming.log import BATCH
+from barsignals.streaming.log import BATCH, ChangeLog
 
 # The batch number of what a job knows before its stream starts.
 OPENING_BATCH = -1
 
 
 class LiveSignals(StreamJob):
-    """The results of all bars of a stream. Only results that are new or have changed are written."""
+    """Upserts the results of a stream of bars into the result ``table``, which batch jobs may have written before.
+
+    ``loaded`` are the bars that the stream continues, if any. Only results that are new or have changed are written.
+    """
 
     schema = BAR_SCHEMA
 
-    def __init__(self, workspace: Workspace, table: str = "trade_signals_1h", analysis: Analysis = STANDARD) -> None:
+    def __init__(
+        self,
+        workspace: Workspace,
+        table: str = "trade_signals_1h",
+        analysis: Analysis = STANDARD,
+        loaded: DataFrame | None = None,
+    ) -> None:
         super().__init__(workspace)
         self.analysis = analysis
+        self.loaded = None if loaded is None else self.prepare(loaded)
         self.bars = self.state("bars", KEY, "bar_id")
-        self.results = self.log(table, KEY)
+        self.history = workspace.history(table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        numbers = dict.fromkeys(("close_price", *self.analysis.inputs))
-        return normalize_bars(stream, list(numbers)).where(HAS_KEY).selectExpr(*KEY, "bar_id", *numbers)
+        numbers = list(dict.fromkeys(("close_price", *self.analysis.inputs)))
+        bars = normalize_bars(stream, numbers, self.analysis.lenient_times)
+        return bars.where(HAS_KEY).selectExpr(*KEY, "bar_id", *numbers)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.bars.record(batch, batch_id)
-        with revise(self.bars.versions, arrived.rows, "bar_id", self.analysis) as revision:
-            fresh = conform_results(revision.results)
-            if self.results.table.exists:
-                known = self.results.resolve(revision.counterparts(self.results.versions))
-                fresh = merging.changed_results(fresh, known)
-            self.results.record(fresh.selectExpr(*KEY, *RESULT_VALUES), batch_id)
+        with revise(_on_top_of(self.loaded, self.bars), arrived.rows, "bar_id", self.analysis) as revision:
+            self.history.stage_and_merge(revision.results)
 
     def result(self) -> DataFrame:
-        return self.results.current()
+        return self.history.read().selectExpr(*KEY, *RESULT_VALUES)
 
 
 class _FeedFollower(StreamJob):
@@ -72,10 +78,7 @@ class _FeedFollower(StreamJob):
         return merging.deliveries(stream)
 
     def _revise(self, changes: DataFrame) -> AbstractContextManager[Revision]:
-        def bars(since: datetime | None) -> DataFrame:
-            return reader(self.loaded)(since).unionByName(self.feed.versions(since).drop(BATCH))
-
-        return revise(bars, changes, merging.DELIVERY_ORDER, self.analysis)
+        return revise(_on_top_of(self.loaded, self.feed), changes, merging.DELIVERY_ORDER, self.analysis)
 
 
 class FeedToHistory(_FeedFollower):
@@ -134,6 +137,14 @@ class VerdictRetractions(_FeedFollower):
         return self.outbox.versions()
 
 
+def _on_top_of(loaded: DataFrame | None, log: ChangeLog) -> Reader:
+    def read(starts: DataFrame) -> DataFrame:
+        arrived = log.versions(starts).drop(BATCH)
+        return arrived if loaded is None else reader(loaded)(starts).unionByName(arrived)
+
+    return read
+
+
 def _messages(changes: DataFrame) -> DataFrame:
     action = first_match(("previous_signal = ''", "issue"), ("Trade_Signal = ''", "withdraw"), otherwise="amend")
     return changes.selectExpr(

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import codecs
 import csv
+import uuid
 from pathlib import Path
 
+import pytest
+
 from barsignals import STANDARD, Dataset, Workspace
+from barsignals.operators.cleaning import current_bars
 from barsignals.operators.series import SeriesFrame
 from tests.frames import closes, tuples
 
 
 def files_of(export):
     """The data rows of each file, in name order, after checking how the file begins."""
-    for path in sorted(Path(export.location.removeprefix("file:")).rglob("part-*.csv")):
+    for path in sorted(Path(export.folder.path.removeprefix("file:")).rglob("*.csv")):
         assert path.read_bytes().startswith(codecs.BOM_UTF8) and path.read_bytes().count(codecs.BOM_UTF8) == 1
         with path.open(encoding="utf-8-sig", newline="") as lines:
             yield list(csv.DictReader(lines))
@@ -23,8 +27,8 @@ def test_files_are_in_time_order_and_keep_every_text(spark, awkward_dir, tmp_pat
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     results = STANDARD.apply(Dataset(session, awkward_dir).bars()).rows
-    export = Workspace(session, str(tmp_path)).export("bars")
-    export.write_in_time_order(results)
+    export = Workspace(session, str(tmp_path)).table_export("bars")
+    export.write(results)
 
     files = list(files_of(export))
     rows = [row for file in files for row in file]
@@ -35,20 +39,58 @@ def test_files_are_in_time_order_and_keep_every_text(spark, awkward_dir, tmp_pat
 
 
 def test_every_series_gets_one_ordered_file_even_if_long_or_named_alike(scaled_spark, tmp_path):
-    lengths = {"A.B": 3, "A-B": 4, "a/b": 5, "0050": 2, "": 1, "長" * 300: 2, "hot": 200}
+    lengths = {"A.B": 3, "A-B": 4, "a/b": 5, "0050": 2, "": 1, "長" * 300: 2, "x" * 300: 2, "hot": 200}
     rows = closes(scaled_spark, *((symbol, n, float(n)) for symbol, length in lengths.items() for n in range(length)))
     series = SeriesFrame.of(rows)
-    export = Workspace(scaled_spark, str(tmp_path / "with space")).export("bars")
-    export.write_per_series(series, "stock_data_1h")
+    export = Workspace(scaled_spark, str(tmp_path / "with space")).series_export("stock_data_1h")
+    export.write(series)
 
     assert series.long is not None
     written = sorted([(row["symbol"], float(row["close_price"])) for row in file] for file in files_of(export))
     assert written == sorted([(symbol, float(n)) for n in range(length)] for symbol, length in lengths.items())
 
 
-def test_a_second_export_replaces_the_first(spark, workspace):
-    workspace.export("bars").write_in_time_order(closes(spark, ("A", 1, 1.0), ("B", 1, 2.0)))
-    workspace.export("bars").write_in_time_order(closes(spark, ("0050", 1, None)))
-    assert tuples(workspace.export("bars").read(), "symbol", "close_price", "Trend") == [("0050", None, "")]
-    Path(workspace.export_root, "bars", "read me.txt").touch()
-    assert [Path(folder).name[:12] for folder in workspace.export("bars").unused_folders()] == ["write-000001"]
+def test_a_second_export_replaces_the_first_even_with_fewer_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    export = Workspace(session, str(tmp_path)).table_export("bars")
+    export.write(closes(session, *(("A", number, 1.0) for number in range(30))))
+    own_file = Path(export.folder.path.removeprefix("file:"), "read me.txt")
+    own_file.write_text("mine")
+
+    export.write(closes(session, ("0050", 1, None)))
+    files = list(files_of(export))
+    assert len(files) > 2 and [row["symbol"] for file in files for row in file] == ["0050"]
+    assert tuples(export.read(), "symbol", "close_price", "Trend") == [("0050", None, "")]
+    assert own_file.read_text() == "mine"
+
+
+def test_exporting_a_series_again_replaces_only_its_own_file(spark, workspace):
+    export = workspace.series_export("bars")
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in Path(workspace.export_root).rglob("*.csv")}
+
+    export.write(SeriesFrame.of(closes(spark, ("A", 1, 1.0), ("A", 2, 1.0), ("^B", 1, 2.0))))
+    before = files()
+    export.write(SeriesFrame.of(closes(spark, ("A", 1, 3.0))))
+    assert sorted(path.name for path in before) == ["A_bars.csv", "symbol_B_bars.csv"]
+    assert [path.name for path, written in files().items() if before[path] != written] == ["A_bars.csv"]
+    assert tuples(export.read(), "symbol", "close_price") == [("A", 3.0), ("^B", 2.0)]
+
+
+@pytest.fixture
+def mount(spark, tmp_path):
+    """A path to ``tmp_path`` that only Hadoop's file systems understand."""
+    name = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
+def test_sliced_series_give_the_same_bytes_on_any_hadoop_file_system(spark, scaled_spark, awkward_dir, tmp_path, mount):
+    written = []
+    for session in (spark, scaled_spark):
+        bars = current_bars(Dataset(session, awkward_dir).bars())
+        Workspace(session, mount).series_export("bars").write(bars)
+        written.append({path: path.read_bytes() for path in tmp_path.rglob("*.csv")})
+    assert bars.long is not None and written[0] == written[1] != {}

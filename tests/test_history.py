@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from barsignals import Layout, Workspace
 from barsignals.sinks.table import part_name
 from tests.frames import closes, day, tuples
 
@@ -35,11 +37,59 @@ def test_only_the_parts_that_change_are_rewritten(spark, history):
     history.merge(unchanged.union(closes(spark, ("A", 400, 12.0))))
     before = set(history.table.current.folders)
     history.merge(unchanged.union(closes(spark, ("A", 400, 13.0), ("A", 401, 14.0))))
-    assert list(map(part_name, before - set(history.table.current.folders))) == ["m.2025-01-01"]
-    assert list(map(part_name, history.table.unused_folders())) == ["m.2025-01-01"]
+    [changed] = history.table.parts_of(closes(spark, ("A", 400, 0.0)))
+    assert changed.startswith("m.") and changed.endswith(".2025-01-01")
+    assert list(map(part_name, before - set(history.table.current.folders))) == [changed]
+    assert list(map(part_name, history.table.unused_folders())) == [changed]
     assert [row[0] for row in contents(history)] == [1, 2, 3, 4, 5]
 
 
+def test_a_merge_for_one_symbol_opens_and_rewrites_only_its_bucket(spark, workspace, monkeypatch):
+    history = replace(workspace, layout=Layout(buckets=8)).history("signals")
+    history.merge(closes(spark, *((f"S{n}", number, 1.0) for n in range(40) for number in (1, 400))))
+    before, stored, opened = set(history.table.current.folders), contents(history), set()
+    read = history.table.read_snapshot
+    monkeypatch.setattr(history.table, "read_snapshot", lambda part: opened.update(part.folders) or read(part))
+
+    restated = closes(spark, ("S7", 1, 2.0), ("S7", 400, 2.0))
+    history.merge(restated)
+    assert len(before) == 16 and opened == before - set(history.table.current.folders)
+    assert set(map(part_name, opened)) == history.table.parts_of(restated)
+    assert contents(history) == [(*row[:3], 2.0 if row[1] == "S7" else 1.0) for row in stored]
+
+
+def test_an_early_start_opens_the_old_parts_of_only_its_own_bucket(spark, workspace):
+    table = workspace.table("bars")
+    table.overwrite(closes(spark, *((f"S{n}", number, 1.0) for n in range(40) for number in (1, 400, 800))))
+    starts = closes(spark, ("S0", 1, 0.0), *((f"S{n}", 800, 0.0) for n in range(1, 40)))
+    rows = table.read_from(starts.withColumnRenamed("datetime", "since"))
+    assert len(rows.inputFiles()) == Layout.buckets + 2
+    assert rows.where("symbol = 'S0'").count() == 3 and rows.select("symbol").distinct().count() == 40
+
+
+def test_a_table_keeps_the_layout_that_it_was_given_whatever_its_size(spark, scaled_spark, tmp_path):
+    for session in (spark, scaled_spark):
+        workspace = Workspace(session, str(tmp_path / str(id(session))))
+        workspace.history("plain").merge(closes(session, ("A", 1, 1.0)))
+        replace(workspace, layout=Layout("month", 64)).history("fine").merge(closes(session, ("A", 1, 1.0)))
+        assert (workspace.table("plain").layout, workspace.table("fine").layout) == (Layout(), Layout("month", 64))
+
+
+@pytest.mark.parametrize("rows", [[("B", 1, 1.0), ("B", 1, 1.0)], [(None, 1, 1.0)]])
+def test_results_with_repeated_or_null_keys_are_refused(spark, history, rows):
+    with pytest.raises(ValueError, match="whole and distinct keys"):
+        history.merge(closes(spark, *rows))
+    assert not history.table.exists
+
+
+def test_a_key_that_is_stored_twice_is_updated_if_either_copy_differs(spark, workspace):
+    stored = closes(spark, ("A", 1, 1.0), ("A", 1, 2.0)).selectExpr("bigint(close_price) AS id", "*")
+    history = workspace.history("signals", stored)
+    history.create()
+    history.merge(closes(spark, ("A", 1, 1.0)))
+    assert contents(history) == [(1, "A", day(1), 1.0), (2, "A", day(1), 1.0)]
+
+
 def test_new_rows_are_appended_until_a_part_is_too_fragmented(spark, history, monkeypatch):
     monkeypatch.setattr("barsignals.sinks.table.MAX_FOLDERS_PER_PART", 2)
     history.create()

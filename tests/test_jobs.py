@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from barsignals import STANDARD, Dataset, Export, SchemaError, analyze, runtime
+from barsignals import STANDARD, Analysis, Dataset, Export, Request, SchemaError, Workspace, analyze, run_request, runtime
 from barsignals.files import Folder
 from barsignals.jobs import maintenance
-from barsignals.plans import runs, upkeep, upkeep_sql, weekly
+from barsignals.plans import reports, runs, streams, streams_sql, upkeep, upkeep_sql, weekly
 from barsignals.plans.common_sql import BARS_AFTER_FEED, results_of
 from barsignals.schema import INDICATORS, KEY, RESULT_VALUES, SERIES
 from barsignals.sinks.table import Published
@@ -30,7 +31,7 @@ def test_the_main_job_exports_reports_quarantines_and_can_run_again(spark, data,
     assert_same_rows(runs.analyze_symbols(spark, data.root, workspace.root), first)
     assert workspace.history("trade_signals_1d").table.current.version == 1
 
-    files = workspace.export("stock_data_1d").list_files("stock_data_1d")
+    files = workspace.series_export("stock_data_1d").list_files()
     summary = workspace.report("stock_data_1d").read()
     assert tuples(files, *SERIES, "bars", "verdicts") == tuples(summary, *SERIES, "total_bars", "signal_bars") != []
     selected = runs.watched_bars(data)
@@ -74,7 +75,7 @@ def test_requests_save_and_export_only_what_they_name(spark, data, workspace):
         return {key for key in series for run in wanted if run.market == key[0] and run.symbol in (key[1], "Unknown")}
 
     assert set(tuples(workspace.history("trade_signals_1h").read(), *SERIES)) == named_by(done) < series
-    exported = set(tuples(workspace.export("stock_data_1h").read(), *SERIES))
+    exported = set(tuples(workspace.series_export("stock_data_1h").read(), *SERIES))
     assert exported == named_by([run for run in done if run.export_csv]) < named_by(done)
 
 
@@ -108,6 +109,58 @@ def test_a_refreshed_table_equals_a_full_run_and_has_nothing_left_to_change(spar
     assert upkeep.refresh_signals_incremental(spark, data.root, workspace.root).isEmpty()
 
 
+def test_jobs_build_on_each_other_in_one_workspace(spark, data, workspace):
+    folders, saved = (data.root, workspace.root), Dataset(spark, workspace.root)
+    runs.analyze_all_markets(spark, *folders)
+    analysed, hourly = tuples(saved.stored_results(), "id", *KEY), saved.table("trade_signals_1h").toArrow()
+    stored_twice = {key for key, copies in Counter(row[1:] for row in analysed).items() if copies > 1}
+
+    upkeep.apply_bar_feed(spark, *folders)
+    changed = tuples(upkeep.refresh_signals_incremental(spark, *folders), *KEY)
+    refreshed = tuples(saved.stored_results(), "id", *KEY)
+    assert len(changed) == len(set(changed)) and stored_twice & set(changed)
+    assert len(refreshed) == len({row[0] for row in refreshed}) and set(analysed) < set(refreshed)
+
+    # The next analysis sees the bars with the feed, and so finds nothing left to change.
+    version = workspace.table("trade_signals_1d").current.version
+    runs.analyze_table(spark, *folders, period="1d")
+    assert workspace.table("trade_signals_1d").current.version == version
+
+    assert_same_rows(streams.stream_signals(spark, *folders), run_sql(data.root, streams_sql.HOURLY_RESULTS))
+    assert_same_rows(saved.table("trade_signals_1h"), hourly)
+
+    compacted = tuples(upkeep.compact_history(spark, *folders), "id", *KEY)
+    assert compacted == tuples(saved.stored_results(), "id", *KEY) and set(compacted) < set(refreshed)
+    assert sum(row.total_bars for row in reports.report_coverage(spark, workspace.root).collect()) == len(compacted)
+
+
+def test_a_refresh_does_not_depend_on_the_plan_even_after_other_settings(spark, scaled_spark, awkward_dir, tmp_path):
+    def refreshed(session):
+        data, history = Dataset(session, awkward_dir), Workspace(session, str(tmp_path)).history(f"of-{id(session)}")
+        history.stage_and_merge(Analysis(min_signals=2.5).apply(data.bars()).rows)
+        return maintenance.refresh(data.bars(), data.table("bar_feed"), history)
+
+    assert_same_rows(*runtime.in_parallel(spark, lambda: refreshed(spark), lambda: refreshed(scaled_spark)))
+
+
+def test_runs_for_single_symbols_add_up_to_one_file_and_one_summary_each(data, workspace):
+    for symbol in ("AB", "A.B", "AB"):
+        summary = run_request(Request([symbol], market="us", period="1h", export_csv=True), data, workspace)
+        assert tuples(summary, "symbol") == [(symbol,)]
+    saved = tuples(workspace.report("stock_data_1h").read(), "symbol", "total_bars")
+    assert [symbol for symbol, _ in saved] == ["A.B", "AB"]
+    assert tuples(workspace.series_export("stock_data_1h").list_files(), "symbol", "bars") == saved
+
+
+def test_dates_stored_as_text_score_like_times_if_that_is_asked_for(data, workspace):
+    bars = data.bars(market="us").where("datetime IS NULL OR datetime = date(datetime)")
+    as_text, lenient = bars.withColumn("datetime", bars.datetime.cast("date").cast("string")), Analysis(lenient_times=True)
+    assert STANDARD.apply(as_text).rows.isEmpty()
+    saved = analyze(as_text, "stock_data_1d", workspace, analysis=lenient).history.read()
+    assert_same_rows(saved.select(*KEY, *RESULT_VALUES), STANDARD.apply(bars).rows.select(*KEY, *RESULT_VALUES))
+    assert workspace.quarantine("stock_data_1d").read().count() == bars.where(NO_KEY).count()
+
+
 def test_a_backfill_looks_back_past_missing_closes_and_keeps_to_its_range(scaled_spark, awkward_dir, workspace):
     data, start, end = Dataset(scaled_spark, awkward_dir), datetime(2024, 10, 15), datetime(2024, 10, 25)
     history = workspace.history("signals")
@@ -118,9 +171,9 @@ def test_a_backfill_looks_back_past_missing_closes_and_keeps_to_its_range(scaled
 
 def test_compaction_accounts_for_every_row_and_is_final(spark, data, workspace):
     compacted = upkeep.compact_history(spark, data.root, workspace.root)
-    dropped = workspace.quarantine("trade_signals_1d_compacted").read()
+    dropped = workspace.quarantine("trade_signals_1d_compaction").read()
     assert tuples(compacted.select("id").union(dropped.select("id"))) == tuples(data.stored_results(), "id")
-    again = maintenance.compact(compacted, workspace.table("again"), workspace.quarantine("again"))
+    again = workspace.history("trade_signals_1d").compact(workspace.quarantine("again"))
     assert again.count() == compacted.count() and workspace.quarantine("again").read().isEmpty()
 
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barsignals import Dataset, Workspace
+from barsignals import Dataset, Layout, Workspace
 from barsignals.operators.versions import latest_per_key
 from barsignals.plans import streams_sql
 from barsignals.schema import KEY
@@ -63,7 +63,7 @@ def finished(spark, awkward_dir, tmp_path_factory):
 
     def ride(job_type, root):
         table, arguments, _ = JOBS[job_type]
-        workspace = Workspace(spark, root, span="quarter")
+        workspace = Workspace(spark, root, Layout("quarter", buckets=2))
 
         def restarted():
             return job_type(workspace, *arguments(data, workspace))
@@ -126,7 +126,7 @@ def test_a_late_bar_unites_two_sessions_across_table_parts(spark, workspace):
     def bars_at(*hours):
         return closes(spark, *(("A", hour / 24, 1.0) for hour in hours)).select(*KEY)
 
-    job = BarSessions(replace(workspace, span="day"))
+    job = BarSessions(replace(workspace, layout=Layout("day")))
     job.absorb(bars_at(22, 23, 26, 27, 28.75), 0)
     assert [row[-1] for row in tuples(job.result())] == [2, 2, 1]
     job.absorb(bars_at(24.5, 26), 1)
