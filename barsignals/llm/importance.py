@@ -100,7 +100,9 @@ class ImportanceSampler:
         )
         draw = f"xxhash64({self.seed}L, doc_id)"
         fitted = f"quality <=> 1 AND NOT toxic AND pmod({draw}, {_HELD_OUT_PART}) > 0"
-        chosen = merged.orderBy(F.expr(draw)).limit(self.max_labelled)
+        # Thinned out first, so that tasks send on little more than the sample.
+        thinned = merged.where(f"pmod(xxhash64({draw}), {merged.count() + 1}) <= {2 * self.max_labelled}")
+        chosen = thinned.orderBy(F.expr(draw)).limit(self.max_labelled)
         roles = chosen.selectExpr(
             "doc_id", "toxic", f"{fitted} AS target", f"if(toxic OR {fitted}, NULL, quality) AS held_out"
         )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate
+from barsignals.functions.expressions import aggregate, is_in
 from barsignals.llm.batches import Batches, binary_array, bounded, flat_bytes, ranges, run_starts
 from barsignals.llm.deficits import Rounds
 from barsignals.llm.encoding import Vocabulary
@@ -99,7 +99,7 @@ class Packer:
         """The sources with a ``queue`` of their own, and all queues' tokens and weights, the shared queue last."""
         mixture = self.mixture or {}
         sizes = aggregate(encoded.groupBy("source"), tokens="sum(doc_tokens)")
-        named = F.coalesce(F.col("source").isin([*filter(None, mixture), ""]), F.lit(None in mixture))
+        named = F.expr(f"if(source IS NULL, {None in mixture}, {is_in('source', set(mixture) - {None})})")
         largest = sizes.orderBy(named.desc(), F.desc("tokens"), "source").take(self.max_queues + len(mixture))
         total = aggregate(encoded, tokens="coalesce(sum(doc_tokens), 0)").first().tokens
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import runtime
+from barsignals.files import Folder
 from barsignals.functions.expressions import aggregate, literal
 from barsignals.llm.chains import reachable
 from barsignals.llm.tables import freeing_shuffles, store
@@ -62,6 +63,9 @@ def write_pages(pages: DataFrame, path: str, captured_at: dt.datetime, min_revis
         lines = ", ".join(f"'{name}: ' || {value}" for name, value in fields.items())
         records = blocks.selectExpr(rf"concat_ws('\r\n', '{_MAGIC}1', {lines}, '', block)")
         records.write.text(path, lineSep=_BLANK_LINE)
+    archives = Folder(pages.sparkSession, path)
+    for name in archives.names():
+        archives.put_in_place(archives / name, f"{name.removesuffix('.txt')}.warc")
 
 
 def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
