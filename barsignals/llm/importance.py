@@ -202,7 +202,8 @@ def _sum_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
             sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int64)
     if sums:
-        yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "counts": [sum_.tobytes() for sum_ in sums.values()]})
+        totals = [total.tobytes() for total in sums.values()]
+        yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "counts": totals})
 
 
 def _word_uses(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -235,7 +236,8 @@ def _kth_largest(values: DataFrame, k: int) -> float:
         return np.inf
     while bounds.low < bounds.high and k < bounds.size:
         low, high = literal(bounds.low), literal(bounds.high)
-        bins = values.where(f"value BETWEEN {low} AND {high}").groupBy(F.expr(f"width_bucket(value, {low}, {high}, {_BINS})"))
+        inside = values.where(f"value BETWEEN {low} AND {high}")
+        bins = inside.groupBy(F.expr(f"width_bucket(value, {low}, {high}, {_BINS})"))
         histogram = aggregate(bins, low="min(value)", high="max(value)", size="count(*)").collect()
         for bounds in sorted(histogram, key=lambda row: -row.low):
             if k <= bounds.size:

@@ -95,7 +95,7 @@ class LicenseScanner:
         distinct = passages.selectExpr("xxhash64(text) AS passage", "text").distinct()
         terms = _terms(distinct, "passage").join(F.broadcast(weights), "term", "left")
         unseen = f"ln(1 + {len({name for name, _ in self.templates})})"
-        weighted = _normalized(terms.selectExpr("passage", "term", f"tf * coalesce(idf, {unseen}) AS weight"), "passage")
+        weighted = _normalized(terms.selectExpr("*", f"tf * coalesce(idf, {unseen}) AS weight"), "passage")
 
         shared = weighted.join(F.broadcast(vectors), "term").groupBy("passage", "template", "license")
         cosines = aggregate(shared, similarity="round(sum(unit * template_unit), 9)", norm="round(max(norm), 9)")
@@ -104,7 +104,8 @@ class LicenseScanner:
             found=f"""max_by(struct(license != '{RESERVED}' AS grants, similarity * similarity * norm AS evidence,
                 license, similarity), struct(similarity, license))""",
         )
-        located = join_skewed(passages.selectExpr("content", "xxhash64(text) AS passage"), store(best, folder), ["passage"])
+        places = passages.selectExpr("content", "xxhash64(text) AS passage")
+        located = join_skewed(places, store(best, folder), ["passage"])
         return aggregate(located.groupBy("content"), found="max(found)")
 
     def _passages(self, rows: DataFrame) -> DataFrame:
@@ -149,7 +150,8 @@ def _has_cue(text: str) -> str:
 def _terms(texts: DataFrame, *keys: str) -> DataFrame:
     """Each word and word pair of ``text`` with its damped frequency ``tf``."""
     pairs = "filter(transform(words, (word, k) -> get(words, k - 1) || ' ' || word), pair -> pair IS NOT NULL)"
-    terms = texts.selectExpr(*keys, f"{_words('text')} AS words").selectExpr(*keys, f"explode(words || {pairs}) AS term")
+    words = texts.selectExpr(*keys, f"{_words('text')} AS words")
+    terms = words.selectExpr(*keys, f"explode(words || {pairs}) AS term")
     return aggregate(terms.groupBy(*keys, "term"), tf="1 + ln(count(*))")
 
 

@@ -130,7 +130,9 @@ class Packer:
             "queue", "road", "sum(tokens) OVER (PARTITION BY queue ORDER BY road) - tokens AS before_road"
         )
         starts = sums.join(roads, ["queue", "road"]).selectExpr(
-            "queue", "lane", "before_road + sum(tokens) OVER (PARTITION BY queue, road ORDER BY lane) - tokens AS before"
+            "queue",
+            "lane",
+            "before_road + sum(tokens) OVER (PARTITION BY queue, road ORDER BY lane) - tokens AS before",
         )
         in_lane = "OVER (PARTITION BY queue, lane ORDER BY place, doc_id, ids, source ROWS UNBOUNDED PRECEDING)"
         return placed.join(starts.hint("merge"), ["queue", "lane"]).selectExpr(

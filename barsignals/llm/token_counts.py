@@ -49,7 +49,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
 
     with runtime.scratch(docs.sparkSession) as folder:
         long = texts.where(is_long).selectExpr(
-            "monotonically_increasing_id() AS row", "*", "length(text) AS chars", "bigint(octet_length(text)) AS n_bytes"
+            "*",
+            "monotonically_increasing_id() AS row",
+            "length(text) AS chars",
+            "bigint(octet_length(text)) AS n_bytes",
         )
         long = store(long, folder)
         counts = _spliced_counts(long, vocabulary, chunk_chars, overlap, folder)
@@ -59,7 +62,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_
 def _spliced_counts(texts: DataFrame, vocabulary: Vocabulary, stride: int, overlap: int, folder: str) -> DataFrame:
     """``n_tokens`` and ``n_chunks`` per ``row``. A pass encodes only the chunks beside the seams that failed."""
     seams = texts.selectExpr(
-        "row", "chars", f"explode(sequence(0, greatest(chars - {overlap}, 0), {stride})) AS seam", f"{overlap} AS overlap"
+        "row",
+        "chars",
+        f"explode(sequence(0, greatest(chars - {overlap}, 0), {stride})) AS seam",
+        f"{overlap} AS overlap",
     )
     encoded = None
     while True:

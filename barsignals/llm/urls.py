@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import aggregate, filter_computed, listed
+from barsignals.functions.expressions import aggregate, filter_computed, listed, literal
 from barsignals.llm.tables import store
 from barsignals.operators.skew import join_lookup, join_skewed
 
@@ -16,6 +16,7 @@ ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
 
 _PARTS = "'://([^/?#]*)([^?#]*)'"
+_PRECEDENCE = f"length(suffix || start), length(suffix), verdict = '{BLOCK}'"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
@@ -41,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     ranked = _hashed(rules, prefix_bytes).selectExpr(
         "prefix",
         "digest AS rule_digest",
-        f"struct(length(suffix || start), length(suffix), verdict = '{BLOCK}', suffix || start AS rule, verdict) AS rank",
+        f"struct({_PRECEDENCE}, suffix || start AS rule, verdict) AS rank",
     )
     expressions = _hashed(_expressions(located.select("host", "path").distinct(), rules), prefix_bytes)
     hits = join_lookup(expressions, ranked, ["prefix"])
@@ -49,7 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     hits = filter_computed(hits, "digest = rule_digest")
     winners = store(aggregate(hits.groupBy("host", "path"), rank="max(rank)"))
     return join_skewed(located, winners, ["host", "path"], "left").selectExpr(
-        "page_id", "host", "path", "rank.rule", f"coalesce(rank.verdict, '{default}') AS verdict"
+        "page_id", "host", "path", "rank.rule", f"coalesce(rank.verdict, {literal(default)}) AS verdict"
     )
 
 

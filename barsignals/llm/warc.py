@@ -119,7 +119,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     responses = records.where(f"record_type = '{RESPONSE}'")
     targets = aggregate(responses.groupBy("record_id"), target="min(struct(page_id, payload_bytes, payload_digest))")
-    revisits = records.where(f"record_type = '{REVISIT}'").selectExpr("page_id", "record_type", "refers_to AS record_id")
+    revisits = records.where(f"record_type = '{REVISIT}'")
+    revisits = revisits.selectExpr("page_id", "record_type", "refers_to AS record_id")
     resolved = join_skewed(store(revisits), store(targets), ["record_id"], "left").selectExpr(
         "page_id", "target.payload_bytes", "target.payload_digest", "record_type", "target.page_id AS refers_to"
     )

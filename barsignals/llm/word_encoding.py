@@ -65,7 +65,8 @@ class WordEncoder:
     def encode(self, arrays: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts: their ids end to end, and the offsets of each text's."""
         coded, firsts = _coded_words(arrays)
-        ids, starts, sizes = self._encode_distinct(coded.chunk(0).dictionary if coded.num_chunks else pa.array([], "utf8"))
+        distinct = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
+        ids, starts, sizes = self._encode_distinct(distinct)
         done = 0
         for first in firsts:
             own, done = coded.slice(done, first[-1]), done + first[-1]

@@ -39,7 +39,8 @@ def test_copies_are_found_if_their_slots_are_consistent(scaled_spark, max_broadc
         "yes or no",
         " ".join(map(str, range(50, 90))),
     ]
-    texts = [f"{prose(100 + n, 30)} {text} {prose(200 + n, 30)}" for n, text in enumerate([c[0] for c in cases] + clean)]
+    passages = [case[0] for case in cases] + clean
+    texts = [f"{prose(100 + n, 30)} {text} {prose(200 + n, 30)}" for n, text in enumerate(passages)]
     rows = [*enumerate(texts), (0, texts[0]), *odd_rows()]
     decontaminator = Decontaminator(max_broadcast_windows=max_broadcast_windows)
     found = decontaminator.report(documents(scaled_spark, rows), documents(scaled_spark, BENCHMARK, ITEMS)).collect()

@@ -6,7 +6,7 @@ import textwrap
 
 import pytest
 
-from barsignals.llm.license_texts import RESERVED, TEXTS, standard_templates
+from barsignals.llm.license_texts import TEXTS, standard_templates
 from barsignals.llm.licenses import UNRECOGNIZED, LicenseScanner
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -20,7 +20,7 @@ def scanned(spark, files, **options):
 
 def as_comment(text):
     wrapped = textwrap.indent(textwrap.fill(text, 60), " * ")
-    return f"/*\n * Copyright 2021 Quill Example. All rights reserved.\n *\n{wrapped}\n */\nint main() {{ return 0; }}\n"
+    return f"/*\n * Copyright 2021 Quill Example. All rights reserved.\n *\n{wrapped}\n */\nint main() {{}}\n"
 
 
 def test_notices_are_recognised_wherever_they_stand(spark):
@@ -60,7 +60,8 @@ def test_a_file_without_a_notice_takes_the_nearest_licence_file(scaled_spark):
         **{f"a/crowded/{n}.c": ("", "MIT", "inherited", "a/LICENSE") for n in range(50)},
     }
     found = scanned(scaled_spark, [(path, text) for path, (text, *_) in tree.items()])
-    assert {row.path: (row.license, row.basis, row.license_path) for row in found} == {p: v[1:] for p, v in tree.items()}
+    decided = {row.path: (row.license, row.basis, row.license_path) for row in found}
+    assert decided == {path: case[1:] for path, case in tree.items()}
 
 
 def test_odd_rows_inherit_from_the_root_and_an_empty_table_gives_nothing(spark):

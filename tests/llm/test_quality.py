@@ -43,7 +43,8 @@ def kept_share(verdicts, doc_ids):
 
 def test_base_counts_follow_their_definitions_at_the_limits(spark):
     distinct = [f"w{n}" for n in range(100)]
-    texts = [" ".join(distinct[:n]) for n in (7, 8, 19, 20)] + ["a " * 8, "a " * 9, "a\nb\n\n \n \na\na\r\nb", "<#*$%&|>@"]
+    texts = [" ".join(distinct[:n]) for n in (7, 8, 19, 20)]
+    texts += ["a " * 8, "a " * 9, "a\nb\n\n \n \na\na\r\nb", "<#*$%&|>@"]
     # 30 and 32 of 100 words lie in repeated windows.
     texts += [" ".join(distinct[: 100 - n] + distinct[:n]) for n in (15, 16)]
     rows = list(enumerate(texts)) + odd_rows()
@@ -69,7 +70,8 @@ def test_the_distance_is_that_of_jensen_and_shannon(spark):
 
 
 def test_the_rules_agree_with_the_labels_of_the_sample_documents(spark, data_dir):
-    found, labels = queries.quality_verdicts(spark, data_dir).collect(), table_rows(data_dir, "labels", "doc_id", "quality")
+    found = queries.quality_verdicts(spark, data_dir).collect()
+    labels = table_rows(data_dir, "labels", "doc_id", "quality")
     texts = table_rows(data_dir, "documents", "doc_id", "text")
     assert bag(row[:7] for row in found) == bag(base_counts(*row) for row in texts)
     sound = {row.doc_id for row in found if not row.base_failed}
@@ -79,7 +81,8 @@ def test_the_rules_agree_with_the_labels_of_the_sample_documents(spark, data_dir
 
 def test_resampling_agrees_with_labels_that_it_was_not_given(spark, data_dir):
     data = Dataset(spark, data_dir)
-    found = ImportanceSampler().classify(data.table("documents"), data.table("labels").where("doc_id % 3 > 0")).collect()
+    given = data.table("labels").where("doc_id % 3 > 0")
+    found = ImportanceSampler().classify(data.table("documents"), given).collect()
     unseen = [row for row in table_rows(data_dir, "labels", "doc_id", "quality", "toxic") if row[0] % 3 == 0]
     assert kept_share(found, [n for n, quality, toxic in unseen if quality and not toxic]) >= 0.95
     assert kept_share(found, [n for n, quality, _ in unseen if not quality]) <= 0.1

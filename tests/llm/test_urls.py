@@ -22,7 +22,8 @@ def brute_force(rows, rules):
 
 
 def judged(spark, rows, rules, **options):
-    return urls.judge_urls(documents(spark, rows, PAGES), runtime.local_frame(spark, rules, urls.RULE_SCHEMA), **options)
+    table = runtime.local_frame(spark, rules, urls.RULE_SCHEMA)
+    return urls.judge_urls(documents(spark, rows, PAGES), table, **options)
 
 
 def test_the_longest_fitting_rule_decides(spark):
