@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from barsignals.functions.expressions import aggregate, first_match, listed, literal, with_columns
+from barsignals.functions.expressions import aggregate, first_match, listed, with_columns
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.cleaning import HAS_KEY, STORAGE_FAULTS, conform_results, normalize_bars
 from barsignals.operators.skew import join_skewed

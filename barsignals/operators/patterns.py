@@ -68,6 +68,7 @@ def frequent_sets(results: DataFrame, min_support: Fraction = Fraction(1, 100))
         needed = -(-total * min_support.numerator // min_support.denominator)
         growing, levels = patterns.selectExpr("string(null) AS signal_set", "*"), []
         while not levels or not levels[-1].isEmpty():
+            size = len(levels) + 1
             grown = growing.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
                 "concat_ws('|', signal_set, item) AS signal_set",
                 "slice(items, place + 2, size(items)) AS items",
@@ -75,7 +76,7 @@ def frequent_sets(results: DataFrame, min_support: Fraction = Fraction(1, 100))
             )
             merged = aggregate(grown.groupBy("signal_set", "items"), row_count="sum(row_count)")
             merged = runtime.materialize(merged, folder)
-            supports = aggregate(merged.groupBy("signal_set"), set_size=f"{len(levels) + 1}", row_count="sum(row_count)")
+            supports = aggregate(merged.groupBy("signal_set"), set_size=str(size), row_count="sum(row_count)")
             levels.append(runtime.materialize(supports.where(f"row_count >= {needed}"), folder))
             growing = join_lookup(merged, levels[-1].select("signal_set"), ["signal_set"])
         frequent = reduce(DataFrame.union, levels)

@@ -112,7 +112,8 @@ def stored_summary(results: DataFrame) -> DataFrame:
     newest = results.where(HAS_VERDICT).selectExpr("*", f"{age} AS _age").where(f"_age <= {LATEST_VERDICTS}")
     lines = f"array_join(sort_array(collect_list({_DATED_LINE})).line, '; ')"
     latest = aggregate(newest.groupBy(*SERIES), latest_signals=lines)
-    return aggregate(results.groupBy(*SERIES), **_SUMMARY).join(latest, list(SERIES), "left").fillna("", "latest_signals")
+    counts = aggregate(results.groupBy(*SERIES), **_SUMMARY)
+    return counts.join(latest, list(SERIES), "left").fillna("", "latest_signals")
 
 
 def standing(results: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barsignals import runtime
 from barsignals.functions import names
-from barsignals.functions.expressions import aggregate, is_in, literal, quoted, with_constants
+from barsignals.functions.expressions import is_in, literal, quoted, with_constants
 from barsignals.operators.skew import join_skewed
 from barsignals.schema import SERIES, UNKNOWN, has_column, require_columns
 

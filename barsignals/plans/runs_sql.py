@@ -88,7 +88,8 @@ DATABASE_HISTORY_WITH_BATCH = f"""
 
 _BOTH_RUNS = f"""(
     FROM ({ACCEPTED_BATCH}) UNION ALL BY NAME
-    FROM {sql.results_of(sql.WATCHED_BARS)} ANTI JOIN ({ACCEPTED_BATCH}) USING ({sql.KEY}) WHERE length(symbol) <= 20)"""
+    FROM {sql.results_of(sql.WATCHED_BARS)} ANTI JOIN ({ACCEPTED_BATCH}) USING ({sql.KEY})
+    WHERE length(symbol) <= 20)"""
 
 DATABASE_HISTORY_WITH_BOTH_RUNS = f"""
     FROM {sql.with_finite(sql.merged_into_history(_BOTH_RUNS), ['close_price', 'Buy_Signals', 'Sell_Signals'])}"""

@@ -97,7 +97,8 @@ class SeriesExport(_Export):
         """Replace the files of these series, and leave all others as they are."""
         forbid_columns(series.rows, "exported rows", [_FOLDER])
         market, symbol = (f"left({file_safe(name)}, {_READABLE_LENGTH})" for name in SERIES)
-        named = series.with_columns({_FOLDER: f"concat_ws('.', {market}, {symbol}, md5(to_json(array(market, symbol))))"})
+        unique = "md5(to_json(array(market, symbol)))"
+        named = series.with_columns({_FOLDER: f"concat_ws('.', {market}, {symbol}, {unique})"})
 
         with self._drafting(series.rows.schema) as drafts:
             steps = {}
@@ -138,7 +139,7 @@ class SeriesExport(_Export):
 def _shown(rows: DataFrame, *hidden: str) -> list[Column]:
     """The values to write. As text, a time shows a fraction only if it has one."""
     columns = ((F.col(quoted(name)), name, kind) for name, kind in rows.dtypes if name not in hidden)
-    return [(column.cast("string") if kind == "timestamp_ntz" else column).alias(name) for column, name, kind in columns]
+    return [(value.cast("string") if kind == "timestamp_ntz" else value).alias(name) for value, name, kind in columns]
 
 
 def _line(values: list[Column]) -> Column:

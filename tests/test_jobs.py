@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from barsignals import STANDARD, Analysis, Dataset, Export, Request, SchemaError, Workspace, analyze, run_request, runtime
+from barsignals import STANDARD, Analysis, Dataset, Export, SchemaError, Workspace, analyze, runtime
 from barsignals.files import Folder
 from barsignals.jobs import maintenance
+from barsignals.jobs.requests import Request, run_request
 from barsignals.plans import reports, runs, streams, streams_sql, upkeep, upkeep_sql, weekly
 from barsignals.plans.common_sql import BARS_AFTER_FEED, results_of
 from barsignals.schema import INDICATORS, KEY, RESULT_VALUES, SERIES
@@ -154,7 +155,8 @@ def test_runs_for_single_symbols_add_up_to_one_file_and_one_summary_each(data, w
 
 def test_dates_stored_as_text_score_like_times_if_that_is_asked_for(data, workspace):
     bars = data.bars(market="us").where("datetime IS NULL OR datetime = date(datetime)")
-    as_text, lenient = bars.withColumn("datetime", bars.datetime.cast("date").cast("string")), Analysis(lenient_times=True)
+    as_text = bars.withColumn("datetime", bars.datetime.cast("date").cast("string"))
+    lenient = Analysis(lenient_times=True)
     assert STANDARD.apply(as_text).rows.isEmpty()
     saved = analyze(as_text, "stock_data_1d", workspace, analysis=lenient).history.read()
     assert_same_rows(saved.select(*KEY, *RESULT_VALUES), STANDARD.apply(bars).rows.select(*KEY, *RESULT_VALUES))

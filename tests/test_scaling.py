@@ -26,7 +26,8 @@ def spreading_spark(spark):
     """A session that measures every input, broadcasts nothing and keeps its partitions apart."""
     session = spark.newSession()
     settings = {runtime.SMALL_INPUT_ROWS: 0, runtime.SHARE_ROWS: 100, runtime.BROADCAST_ROWS: 0}
-    for name, value in {**settings, "spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+    settings |= {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

@@ -247,7 +247,8 @@ def test_rolling_indicators_begin_when_their_span_is_full(run):
 def test_smoothed_indicators_start_from_the_first_week(run):
     bars = [priced(7 * week, close) for week, close in enumerate([100, 451, *[100] * 7])]
     found = [one[3:] for one in run(weekly.weekly_smoothed_indicators, daily=bars)]
-    assert found[:2] == close_to((100.0, 100.0, 0.0, 0.0, None, 50.0, 50.0), (154.0, 126.0, 28.0, 5.6, 100.0, 50.0, 50.0))
+    first, second = (100.0, 100.0, 0.0, 0.0, None, 50.0, 50.0), (154.0, 126.0, 28.0, 5.6, 100.0, 50.0, 50.0)
+    assert found[:2] == close_to(first, second)
     k_value = 50 + (100 / 353 - 50) / 3
     assert [found[8][4:]] == close_to((1300 / 14, k_value, 50 + (k_value - 50) / 3))
 
