@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignals.functions import signals
 from barsignals.jobs.workspace import Workspace
-from barsignals.operators import confirmation, correlation, neighbours, outcomes, patterns, sketches, trading
+from barsignals.operators import confirmation, correlation, neighbours, outcomes, patterns, portfolio, sketches, trading
 from barsignals.operators.analysis import STANDARD, label_bars
 from barsignals.operators.cleaning import current_bars, current_history
 from barsignals.operators.series import SeriesFrame
@@ -64,6 +64,11 @@ def strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.performance(_history(spark, data_dir, ["close_price", "Trade_Signal"]))
 
 
+def backtest_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's stored verdicts traded from one account with five places, and its value over time."""
+    return portfolio.backtest(_history(spark, data_dir, ["close_price", "Trade_Signal", "Buy_Signals"]))
+
+
 def walk_forward_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each market and quarter, the scoring profile that did best the quarter before, and how it then did."""
     profiles = Dataset(spark, data_dir).table("score_profiles")
