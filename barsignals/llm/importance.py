@@ -35,6 +35,7 @@ _BINS = 1 << 12
 
 # How many times as often toxic documents must use a word as the target does.
 _AVOIDANCE = 10
+_SATURATED_BITS = 48
 
 # The log ratio of target to raw probability per hash bucket, and the hashes of the words that the target avoids.
 _Model = tuple[np.ndarray, np.ndarray]
@@ -109,20 +110,29 @@ class ImportanceSampler:
         return runtime.broadcast_fetched(roles.toArrow(), roles)
 
     def _fit(self, texts: DataFrame) -> _Model:
-        schema = "slice int, counts binary"
-        partial_counts = texts.selectExpr("target <=> true AS target", "text").mapInArrow(self._count, schema)
-        summed = partial_counts.repartition("slice").mapInArrow(_sum_slices, schema).toArrow().sort_by("slice")
-        counts = np.frombuffer(b"".join(summed["counts"].to_pylist()), np.int64)
-        raw, target = counts.reshape(-1, 2).T if len(counts) else np.zeros((2, 2 << self.hash_bits))
+        suspects, evidence = self._toxic_words(texts)
+        schema, buckets = "slice int, counts binary", 2 << self.hash_bits
+        marked = texts.selectExpr("target <=> true AS target", "text")
+        per_task = marked.mapInArrow(partial(self._count, suspects=suspects), schema)
+        summed = per_task.repartition("slice").mapInArrow(_sum_slices, schema).toArrow().sort_by("slice")
+        counts = np.frombuffer(b"".join(summed["counts"].to_pylist()) or bytes(16 * buckets), np.int64)
+
+        raw, target, suspects_in_target = np.split(counts, [buckets, 2 * buckets])
         expected = raw * (target.sum() / max(raw.sum(), 1))
         log_ratio = np.log((target + self.smoothing) / (expected + self.smoothing))
+        return log_ratio.astype(np.float32), suspects[_AVOIDANCE * suspects_in_target < evidence]
 
+    def _toxic_words(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the words that the sample's toxic documents use in enough settings, and how often.
+
+        Until their bits run out, a word's settings are counted in place of its uses, which copies would inflate.
+        """
         uses = texts.where("toxic").select("text").mapInArrow(_word_uses, "word long, uses long, contexts long")
         words = aggregate(uses.groupBy("word"), uses="sum(uses)", contexts="bit_count(bit_or(contexts))")
-        varied = words.where(f"contexts >= {self.min_contexts}").toArrow()
-        hashes = varied["word"].to_numpy().view(np.uint64)
-        avoided = hashes[_AVOIDANCE * target[self._buckets(hashes)] < varied["uses"].to_numpy()]
-        return log_ratio.astype(np.float32), avoided
+        varied = words.where(f"contexts >= {self.min_contexts}")
+        found = varied.selectExpr("word", f"if(contexts < {_SATURATED_BITS}, contexts, uses) AS evidence").toArrow()
+        hashes = found["word"].to_numpy().view(np.uint64)
+        return np.sort(hashes), found["evidence"].to_numpy()[np.argsort(hashes)]
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64)
@@ -131,17 +141,23 @@ class ImportanceSampler:
         """The buckets of each token's unigram and of its bigram with the token ``before``."""
         return self._buckets(tokens), self._buckets(before * np.uint64(_HASH_BASE) + tokens) + (1 << self.hash_bits)
 
-    def _count(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """A task's raw and target count per bucket, in slices that different tasks add up."""
-        raw, target = np.zeros((2, 2 << self.hash_bits), np.int64)
+    def _count(self, batches: Batches, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A task's raw and target counts per bucket and its target counts of ``suspects``, in slices to be added up."""
+        buckets = 2 << self.hash_bits
+        counts = np.zeros(2 * buckets + len(suspects), np.int64)
+        raw, target, suspects_in_target = np.split(counts, [buckets, 2 * buckets])
         for batch in bounded(batches, "text"):
             is_target = batch["target"].to_numpy(zero_copy_only=False)
             for rows, tokens, before in _tokens(batch["text"]):
-                for buckets in self._features(tokens, before):
-                    np.add.at(raw, buckets, 1)
-                    np.add.at(target, buckets[is_target[rows]], 1)
+                chosen = is_target[rows]
+                for features in self._features(tokens, before):
+                    np.add.at(raw, features, 1)
+                    np.add.at(target, features[chosen], 1)
+                if len(suspects):
+                    words = np.sort(tokens[chosen])
+                    places = np.searchsorted(suspects, words).clip(max=len(suspects) - 1)
+                    np.add.at(suspects_in_target, places[suspects[places] == words], 1)
         if raw.any():
-            counts = np.column_stack([raw, target]).ravel()
             slices = binary_array(counts, np.linspace(0, len(counts), _COUNT_SLICES + 1))
             yield pa.record_batch({"slice": np.arange(_COUNT_SLICES, dtype=np.int32), "counts": slices})
 
