@@ -57,7 +57,7 @@ class Decontaminator:
         return self._matches(docs, benchmark).select("key.doc_id", "item_id", "matched_tokens", "changed_slots")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``contaminated``, ``item_ids``, and the most ``matched_tokens`` and ``changed_slots``."""
+        """Per row: ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and the largest counts of `matches`."""
         found = aggregate(
             self._matches(docs, benchmark).groupBy("key"),
             item_ids="sort_array(collect_set(item_id))",
@@ -122,27 +122,23 @@ def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
     slot_hashes = f"xxhash64('{NUMBER}'), xxhash64('{UNIT}')"
     is_name = f"{_is_capitalized('token')} AND code NOT IN ({slot_hashes})"
-
-    def window_hash(width: int) -> str:
-        codes = listed(f"if(named, template, caseless)[position + {step}]" for step in range(width))
-        return f"WHEN {width} THEN xxhash64(named, {codes})"
-
-    shapes = listed(f"struct({named} AS named, {width} AS width)" for width in widths for named in ("true", "false"))
+    template = f"zip_with(tokens, caseless, (token, code) -> if({is_name}, xxhash64('{NAME}'), code))"
+    forms = listed(f"struct(true, {n}, template AS codes), struct(false, {n}, caseless AS codes)" for n in widths)
     # Upper case turns ß into SS, so both are read as ss.
     tokens = f"regexp_extract_all(replace(text, 'ß', 'ss'), {literal(_TOKEN)}, 0)"
     return (
         texts.selectExpr(*others, f"{tokens} AS tokens")
         .selectExpr("*", f"transform(tokens, token -> xxhash64({_canonical('token', 'false')})) AS caseless")
-        .selectExpr("*", f"zip_with(tokens, caseless, (token, code) -> if({is_name}, xxhash64('{NAME}'), code)) AS template")
-        .selectExpr("*", f"inline(array({shapes}))")
-        .selectExpr("*", "explode(if(size(tokens) >= width, sequence(0, size(tokens) - width), NULL)) AS position")
+        .selectExpr("*", f"{template} AS template")
+        .selectExpr("*", f"inline(array({forms})) AS (named, width, codes)")
+        .selectExpr("*", "explode(if(size(tokens) >= width, sequence(1, size(tokens) - width + 1), NULL)) AS position")
         .selectExpr(
             *others,
             "size(tokens) AS n_tokens",
             "named",
             "position",
-            f"CASE width {' '.join(map(window_hash, widths))} ELSE 0 END AS hash",
-            "slice(tokens, position + 1, width) AS tokens",
+            "xxhash64(named, slice(codes, position, width)) AS hash",
+            "slice(tokens, position, width) AS tokens",
         )
     )
 
