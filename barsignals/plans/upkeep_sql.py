@@ -68,6 +68,7 @@ COMPACTED_HISTORY = f"""
     FROM {sql.HISTORY}
     JOIN (SELECT {sql.KEY}, count(*) AS copies FROM trade_signals_1d GROUP BY ALL) USING ({sql.KEY})"""
 
+_VALUES = f"struct_pack({', '.join(sql.VALUES)})"
 _EARLY_BARS = sql.latest(sql.with_finite("(FROM stock_data_1h WHERE loaded_at < TIMESTAMP '2024-12-24')"), "bar_id")
 
 SERIES_AFTER_CYCLE = f"""
@@ -76,14 +77,14 @@ SERIES_AFTER_CYCLE = f"""
         FROM {sql.merged_into_history(sql.DAILY_RESULTS)} WHERE {sql.HAS_KEY}
         UNION ALL SELECT '1h', NULL, * FROM {sql.results_of(_EARLY_BARS)}),
     surviving AS (
-        SELECT bar_period, {sql.KEY}, struct_pack({sql.VALUE_LIST}) AS old, count(*) OVER same - 1 AS dropped
+        SELECT bar_period, {sql.KEY}, {_VALUES} AS old, count(*) OVER same - 1 AS dropped
         FROM analysed WINDOW same AS (PARTITION BY bar_period, {sql.KEY})
         QUALIFY stored_id IS NULL OR stored_id = max(stored_id) OVER same),
     revised AS (
-        SELECT '1d' AS bar_period, {sql.KEY}, struct_pack({sql.VALUE_LIST}) AS new FROM ({RESULTS_CHANGED_BY_FEED})
-        UNION ALL SELECT '1h', {sql.KEY}, struct_pack({sql.VALUE_LIST}) FROM {sql.HOURLY_RESULTS}),
+        SELECT '1d' AS bar_period, {sql.KEY}, {_VALUES} AS new FROM ({RESULTS_CHANGED_BY_FEED})
+        UNION ALL SELECT '1h', {sql.KEY}, {_VALUES} FROM {sql.HOURLY_RESULTS}),
     bars AS (
-        SELECT *, coalesce(new, old) AS last, last.Trade_Signal != '' AS judged
+        SELECT *, coalesce(new, old) AS last, (coalesce(new, old)).Trade_Signal != '' AS judged
         FROM surviving FULL JOIN revised USING (bar_period, {sql.KEY}))
     SELECT bar_period, market, symbol, count(*) AS total_bars, count(*) FILTER (judged) AS signal_bars,
         count(*) FILTER (dropped IS NULL) AS inserted,
