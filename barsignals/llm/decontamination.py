@@ -1,16 +1,17 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
-Items and documents become tokens, and each token has two canonical forms. In the *template* form, numbers, names
-and units are typed placeholders, or *slots*. Names show only by their capital, so the *caseless* form leaves
-them as words, and finds copies in other capitals. Windows of either form meet in a hash join. Hits at one
-distance between document and item make an *alignment*, which counts only if its slots were replaced consistently.
-Everything runs in Spark SQL.
+Items and documents become tokens, and windows of these meet in a hash join, in up to three canonical forms. In the
+*template* form, numbers, names and units are typed placeholders, or *slots*. Names show only by their capital, so
+the *caseless* form leaves them as words, and finds copies in other capitals. A window that is mostly numbers and
+units would match any table, and is sought *verbatim*. Hits at one distance between document and item make an
+*alignment*, which counts only if its slots were replaced consistently. Everything runs in Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
 _UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
-_ALIGNMENT = ["key", "item", "item_id", "needed", "named", "shift"]
+_ALIGNMENT = ["key", "item", "item_id", "needed", "form", "shift"]
+_VERBATIM, _CASELESS, _TEMPLATE = _FORMS = range(3)
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ class Decontaminator:
 
     Tokens are runs of letters and numbers; punctuation and spacing don't count. A document holds an item if
     consistent alignments of ``window`` tokens or more cover ``min_tokens`` of it, or all of a shorter item.
-    Items under ``min_item_tokens`` tokens, and windows that are mostly slots, match only word for word or, if
-    that short, not at all. Null texts are empty, repeated rows get the same answer, and other columns are ignored.
+    Items under ``min_item_tokens`` tokens are too short to tell from chance, and match nothing.
+    Null texts are empty, repeated rows get the same answer, and other columns are ignored.
     The windows' hashes are broadcast if there are at most ``max_broadcast_windows``, and shuffled otherwise.
     """
 
@@ -79,33 +81,33 @@ class Decontaminator:
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         with runtime.scratch(docs.sparkSession) as folder:
             known = store(self._item_windows(benchmark), folder)
-            census = aggregate(known, windows="count(*)", widths="collect_set(size(theirs))").first()
+            census = aggregate(known, windows="count(*)", shapes="collect_set(struct(form, size(theirs)))").first()
             hashes = known.select("hash").distinct()
             hashes = F.broadcast(hashes) if census.windows <= self.max_broadcast_windows else hashes.hint("merge")
 
             texts = docs.selectExpr(f"{ROW_KEY} AS key", f"{TEXT} AS text")
-            windows = _windows(texts, sorted(census.widths) or [self.window]).drop("n_tokens")
-            hits = join_skewed(store(windows.join(hashes, "hash", "left_semi"), folder), known, ["hash"])
+            windows = _windows(texts, sorted(census.shapes) or [(_TEMPLATE, self.window)]).drop("n_tokens")
+            hits = join_skewed(store(windows.join(hashes, "hash", "left_semi"), folder), known, ["hash", "form"])
             return store(_consistent(hits))
 
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
         items = benchmark.selectExpr("item_id", f"xxhash64(item_id, {TEXT}) AS item", f"{TEXT} AS text").distinct()
-        windows = _windows(items, range(min(self.min_item_tokens, self.window), self.window + 1))
-        slots = f"size(filter(tokens, token -> startswith({_canonical('token', 'named')}, '<')))"
-        described = windows.where(f"size(tokens) = least(n_tokens, {self.window})").selectExpr(
-            *("hash", "item", "item_id", "named", "position AS item_position", "tokens AS theirs"),
+        widths = range(min(self.min_item_tokens, self.window), self.window + 1)
+        windows = _windows(items, product(_FORMS, widths)).where(f"size(tokens) = least(n_tokens, {self.window})")
+        slot = f"startswith({_canonical('token', f'greatest(form, {_CASELESS})')}, '<')"
+        is_vague = f"2 * size(filter(tokens, token -> {slot})) > size(tokens)"
+        return windows.where(f"({is_vague}) = (form = {_VERBATIM})").selectExpr(
+            *("hash", "item", "item_id", "form", "position AS item_position", "tokens AS theirs"),
             f"least(n_tokens, {self.min_tokens}) AS needed",
-            f"2 * {slots} > size(tokens) AS vague",
         )
-        return described.where("NOT (vague AND named)").drop("named")
 
 
-def _canonical(token: str, named: str) -> str:
-    """SQL for a token's template form where ``named`` holds, and else for its caseless form."""
+def _canonical(token: str, form: str | int) -> str:
     return f"""CASE
+        WHEN {form} = {_VERBATIM} THEN lower({token})
         WHEN {token} < ':' OR {is_in(f'lower({token})', NUMBER_WORDS)} THEN '{NUMBER}'
         WHEN {is_in(f'lower({token})', _UNITS)} THEN '{UNIT}'
-        WHEN {named} AND {_is_capitalized(token)} THEN '{NAME}'
+        WHEN {form} = {_TEMPLATE} AND {_is_capitalized(token)} THEN '{NAME}'
         ELSE lower({token}) END"""
 
 
@@ -114,30 +116,30 @@ def _is_capitalized(token: str) -> str:
     return rf"({token} NOT BETWEEN 'a' AND '{{' AND {token} RLIKE '^\\p{{Lu}}\\p{{Ll}}')"
 
 
-def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Replaces ``text`` by a row per window and form, with its ``hash``, ``position`` and ``tokens``.
+def _windows(texts: DataFrame, shapes: Iterable[tuple[int, int]]) -> DataFrame:
+    """Replaces ``text`` by a row per window of each ``(form, width)``, with its ``hash``, ``position`` and ``tokens``.
 
-    ``named`` tells the template form from the caseless one, and ``n_tokens`` is the length of the text.
+    ``n_tokens`` is the length of the whole text.
     """
     others = [name for name in texts.columns if name != "text"]
-    slot_hashes = f"xxhash64('{NUMBER}'), xxhash64('{UNIT}')"
-    is_name = f"{_is_capitalized('token')} AND code NOT IN ({slot_hashes})"
-    template = f"zip_with(tokens, caseless, (token, code) -> if({is_name}, xxhash64('{NAME}'), code))"
-    forms = listed(f"struct(true, {n}, template AS codes), struct(false, {n}, caseless AS codes)" for n in widths)
     # Upper case turns ß into SS, so both are read as ss.
     tokens = f"regexp_extract_all(replace(text, 'ß', 'ss'), {literal(_TOKEN)}, 0)"
+    coded = (f"transform(tokens, token -> xxhash64({_canonical('token', form)})) AS codes{form}" for form in _FORMS[:2])
+    is_name = f"{_is_capitalized('token')} AND code NOT IN (xxhash64('{NUMBER}'), xxhash64('{UNIT}'))"
+    template = f"zip_with(tokens, codes{_CASELESS}, (token, code) -> if({is_name}, xxhash64('{NAME}'), code))"
+    shaped = listed(f"struct({form}, {width}, codes{form} AS codes)" for form, width in shapes)
     return (
         texts.selectExpr(*others, f"{tokens} AS tokens")
-        .selectExpr("*", f"transform(tokens, token -> xxhash64({_canonical('token', 'false')})) AS caseless")
-        .selectExpr("*", f"{template} AS template")
-        .selectExpr("*", f"inline(array({forms})) AS (named, width, codes)")
+        .selectExpr("*", *coded)
+        .selectExpr("*", f"{template} AS codes{_TEMPLATE}")
+        .selectExpr("*", f"inline(array({shaped})) AS (form, width, codes)")
         .selectExpr("*", "explode(if(size(tokens) >= width, sequence(1, size(tokens) - width + 1), NULL)) AS position")
         .selectExpr(
             *others,
             "size(tokens) AS n_tokens",
-            "named",
+            "form",
             "position",
-            "xxhash64(named, slice(codes, position, width)) AS hash",
+            "xxhash64(form, slice(codes, position, width)) AS hash",
             "slice(tokens, position, width) AS tokens",
         )
     )
@@ -148,21 +150,19 @@ def _consistent(hits: DataFrame) -> DataFrame:
 
     In a consistent alignment each value of the item has one replacement, and different names stay different.
     """
-    forms = {side: f"transform({side}, token -> {_canonical('token', 'named')})" for side in ("tokens", "theirs")}
-    same_words = "lower(array_join(tokens, ' ')) = lower(array_join(theirs, ' '))"
-    confirmed = hits.where(f"{forms['tokens']} = {forms['theirs']} AND (NOT vague OR {same_words})")
-    pairs = confirmed.selectExpr(
+    ours, theirs = (f"transform({side}, token -> {_canonical('token', 'form')})" for side in ("tokens", "theirs"))
+    pairs = hits.where(f"{ours} = {theirs}").selectExpr(
         *_ALIGNMENT[:-1],
         "position - item_position AS shift",
-        f"""explode(transform({forms['theirs']}, (form, k) -> struct(
-            item_position + k AS place, form, lower(theirs[k]) AS old, lower(tokens[k]) AS new))) AS pair""",
+        f"""explode(transform({theirs}, (kind, k) -> struct(
+            item_position + k AS place, kind, lower(theirs[k]) AS old, lower(tokens[k]) AS new))) AS pair""",
     )
     aligned = aggregate(pairs.groupBy(*_ALIGNMENT), pairs="collect_set(pair)").selectExpr(
-        "*", "array_distinct(transform(pairs, p -> struct(p.form, p.old, p.new))) AS swaps"
+        "*", "array_distinct(transform(pairs, p -> struct(p.kind, p.old, p.new))) AS swaps"
     )
-    names = f"filter(swaps, swap -> swap.form = '{NAME}')"
+    names = f"filter(swaps, swap -> swap.kind = '{NAME}')"
     consistent = aligned.where(
-        f"size(swaps) = size(array_distinct(transform(swaps, swap -> struct(swap.form, swap.old))))"
+        "size(swaps) = size(array_distinct(transform(swaps, swap -> struct(swap.kind, swap.old))))"
         f" AND size({names}) = size(array_distinct({names}.new))"
     )
     covered = aggregate(

@@ -1,4 +1,4 @@
-"""What the text operators share on the Spark side: row keys, words and intermediate tables."""
+"""What the text operators share on the Spark side: row keys and intermediate tables."""
 
 from __future__ import annotations
 
