@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate
@@ -30,7 +33,11 @@ from barsignals.llm.run_index import RunIndex
 from barsignals.llm.tables import ROW_KEY, TEXT, store
 from barsignals.operators.skew import join_skewed
 
+_TO_CUT = "if(size(spans) > 0, bytes, NULL)"
 _PIECE = ["anchor", "digest"]
+_OUTCOME = pa.schema(
+    {"anchor": "int64", "digest": "int64", "begin": "int32", "end": "int32", "copies": "int64", "bytes": "binary"}
+)
 _BLOCK_WINDOWS = 1 << 16
 _SHARD_BYTES = 1 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -48,7 +55,7 @@ def find_repeats(docs: DataFrame, length: int = 200, max_variants: int = 1000) -
         "row.doc_id",
         F.expr("bigint(length(bytes))").alias("n_bytes"),
         "spans",
-        F.arrow_udf(_kept_bytes, "binary")("bytes", "spans").alias("kept"),
+        F.coalesce(F.arrow_udf(_kept_bytes, "binary")(F.expr(_TO_CUT), "spans"), "bytes").alias("kept"),
     )
 
 
@@ -58,9 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_variants: int = 1000)
     A row is dropped if the cuts leave only white space. Rows without repeats stay as they are, null texts too.
     """
     cut = F.arrow_udf(_kept_text, "string").asNondeterministic()
-    rows = _with_spans(docs, length, max_variants).select(
-        "row", cut(F.expr("if(size(spans) > 0, bytes, NULL)"), "spans").alias("rest")
-    )
+    rows = _with_spans(docs, length, max_variants).select("row", cut(F.expr(_TO_CUT), "spans").alias("rest"))
     remaining = rows.where(r"rest IS NULL OR rest RLIKE '\\S'")
     return remaining.select(F.col("row").withField("text", F.coalesce("rest", "row.text")).alias("row")).select("row.*")
 
@@ -86,7 +91,7 @@ def _repeated(texts: DataFrame, length: int, anchor_length: int, max_variants: i
     with runtime.scratch(texts.sparkSession) as inner:
         pieces = store(texts.mapInArrow(partial(_cut, length=length, anchor_length=anchor_length), schema), inner)
         anchors = aggregate(pieces.groupBy("anchor"), copies="sum(copies)").where("copies > 1").select("anchor")
-        suspects = store(join_skewed(pieces, store(anchors, inner), ["anchor"], large=True), folder)
+        suspects = store(join_skewed(pieces, store(anchors, inner).hint("shuffle_hash"), ["anchor"]), folder)
 
     # Any occurrence of a piece gives the same bytes.
     example = {name: f"first({name})" for name in ("key", "start", "size", "indent")}
@@ -102,17 +107,17 @@ def _repeated(texts: DataFrame, length: int, anchor_length: int, max_variants: i
         "inline(transform(pieces, p -> struct(p.anchor, p.digest, p.indent, p.copies, p.crowded,"
         " substring(bytes, p.start + 1, p.size)))) AS (anchor, digest, indent, copies, crowded, bytes)"
     )
-    fetched = store(fetched, folder)
-
-    shards = fetched.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
-    marks = shards.mapInArrow(partial(_mark, length=length), "anchor long, digest long, begin int, end int")
+    # Crowded pieces only pass through here, so they are dealt out evenly.
+    shards = fetched.repartition(F.expr("if(crowded, digest, anchor)")).sortWithinPartitions("crowded", "anchor")
+    outcomes = store(shards.mapInArrow(partial(_mark_or_pass, length=length), from_arrow_schema(_OUTCOME)), folder)
+    marks = outcomes.where("end IS NOT NULL").select(*_PIECE, "begin", "end")
     if not crowds.isEmpty():
-        crowded = fetched.where("crowded").selectExpr("struct(anchor, digest) AS key", "bytes", "copies")
+        crowded = outcomes.where("end IS NULL").selectExpr("struct(anchor, digest) AS key", "bytes", "copies")
         windows = _repeated(crowded, length, length, max_variants, folder)
         # All windows of a piece overlap or touch, so their union is one span.
         united = aggregate(windows.groupBy("key.anchor", "key.digest"), begin="min(begin)", end="max(end)")
-        marks = marks.unionByName(united)
-    marked = join_skewed(suspects, store(marks, folder), _PIECE, large=True)
+        marks = marks.unionByName(store(united, folder))
+    marked = join_skewed(suspects, marks.hint("shuffle_hash"), _PIECE)
     return marked.selectExpr("key", "start + begin AS begin", "start + stretch + end AS end")
 
 
@@ -187,6 +192,14 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def _mark_or_pass(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+    """The spans of `_mark`, followed by the crowded pieces, which keep their bytes and get no span."""
+    parts = (batch.filter(wanted) for batch in batches for wanted in (pc.invert(batch["crowded"]), batch["crowded"]))
+    for crowded, pieces in groupby(filter(len, parts), key=lambda part: part["crowded"][0].as_py()):
+        for batch in pieces if crowded else _mark(pieces, length):
+            yield pa.RecordBatch.from_struct_array(batch.to_struct_array().cast(pa.struct(_OUTCOME)))
+
+
 def _mark(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     """Index pieces shard by shard, and give each the span from its first to its last long match."""
     for shard in whole_groups(bounded(batches, "bytes", _SHARD_BYTES), "anchor"):
@@ -212,13 +225,14 @@ def _between(text: bytes, spans: list[dict[str, int]]) -> Iterator[bytes]:
     yield text[position:]
 
 
+def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[Iterator[bytes] | None]:
+    return (_between(text.as_py(), cuts.as_py()) if text.is_valid else None for text, cuts in zip(texts, spans))
+
+
 def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array((b"".join(_between(text.as_py(), cuts.as_py())) for text, cuts in zip(texts, spans)), pa.binary())
+    return pa.array([parts and b"".join(parts) for parts in _kept_parts(texts, spans)], pa.binary())
 
 
 def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = (
-        None if text is None else "".join(part.decode(errors="ignore") for part in _between(text, cuts))
-        for text, cuts in zip(texts.to_pylist(), spans.to_pylist())
-    )
+    kept = [parts and "".join(part.decode(errors="ignore") for part in parts) for parts in _kept_parts(texts, spans)]
     return pa.array(kept, pa.string())
