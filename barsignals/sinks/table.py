@@ -132,8 +132,8 @@ class SnapshotTable(Published):
         first = "" if since is None else max((day for day in starts if day <= since.date().isoformat()), default="")
         prefix = "" if market is None else f"{file_safe_text(market)[:_MARKET_LENGTH]}."
 
-        def is_wanted(bucket: str, start: str) -> bool:
-            return bucket.startswith(prefix) and start >= first and (parts is None or f"{bucket}.{start}" in parts)
+        def is_wanted(part: str) -> bool:
+            return part.startswith(prefix) and part.rpartition(".")[2] >= first and (parts is None or part in parts)
 
         return self.narrowed(self._read_parts(is_wanted), market, since)
 
@@ -144,7 +144,12 @@ class SnapshotTable(Published):
         """
         placed = starts.selectExpr(f"{self._bucket} AS bucket", f"coalesce({self._start_of('since')}, '') AS start")
         firsts = dict(aggregate(placed.groupBy("bucket"), first="min(start)").collect())
-        return self._read_parts(lambda bucket, start: bucket in firsts and start >= firsts[bucket])
+
+        def is_wanted(part: str) -> bool:
+            bucket, _, start = part.rpartition(".")
+            return bucket in firsts and start >= firsts[bucket]
+
+        return self._read_parts(is_wanted)
 
     def narrowed(self, rows: DataFrame, market: str | None, since: datetime | None) -> DataFrame:
         rows = rows if market is None else rows.where(f"market = {literal(market)}")
@@ -197,9 +202,9 @@ class SnapshotTable(Published):
     def _start_of(self, time: str) -> str:
         return f"string({period_start(time, self.layout.span)})"
 
-    def _read_parts(self, is_wanted: Callable[[str, str], bool]) -> DataFrame:
+    def _read_parts(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         snapshot = self._existing()
-        folders = [folder for folder in snapshot.folders if is_wanted(*part_name(folder).rpartition(".")[::2])]
+        folders = [folder for folder in snapshot.folders if is_wanted(part_name(folder))]
         return self.read_snapshot(replace(snapshot, folders=folders))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

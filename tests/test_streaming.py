@@ -133,6 +133,15 @@ def test_a_late_bar_unites_two_sessions_across_table_parts(spark, workspace):
     assert [row[2:] for row in tuples(job.result())] == [(day(22 / 24), day(27 / 24), 5), (*[day(28.75 / 24)] * 2, 1)]
 
 
+@pytest.mark.parametrize("time", ["datetime", None])
+def test_compacting_a_log_keeps_the_rows_of_all_batches(spark, workspace, monkeypatch, time):
+    monkeypatch.setattr("barsignals.sinks.table.MAX_FOLDERS_PER_PART", 1)
+    changes = ChangeLog(workspace.table("changes", time), KEY)
+    for batch in range(3):
+        changes.record(closes(spark, ("A", batch, 1.0)), batch)
+    assert len(changes.table.current.folders) == 2 and changes.current().count() == 3
+
+
 def test_a_log_refuses_a_stream_that_has_lost_its_progress(spark, workspace):
     changes = ChangeLog(workspace.table("changes"), KEY)
     changes.record(closes(spark, ("A", 1, 1.0)), 5)
