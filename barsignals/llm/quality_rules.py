@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import aggregate, filter_computed, listed, literal
+from barsignals.functions.expressions import aggregate, listed, literal
 from barsignals.llm.tables import TEXT, store
 from barsignals.operators.skew import join_lookup
 
-_SPACE = r"\x20\x09-\x0D"
-_SMALL_LETTERS = r"^[\p{Ll}\p{Lo}\p{M}]+$"
-_WORDS = r"array_remove(split(regexp_replace(text, '[\t-\r]', ' '), ' '), '')"
+# Small and uncased letters. In these patterns, \s is ASCII white space only.
+_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 
-# The character classes besides small or uncased letters and spaces. All others are symbols.
-_PLAIN = rf"[a-z{_SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+# The character classes besides those letters and spaces. All other characters are symbols.
 _CLASSES = {"capitals": r"[\p{Lu}\p{Lt}]", "digits": r"\p{N}", "punctuation": r"[\p{P}&&[^#*%&@_/\\]]"}
 
 
@@ -31,16 +29,17 @@ class QualityRules:
     """The limits for a document to be kept.
 
     It fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in
-    windows of ``repeat_window`` words that it holds twice. Distances run from 0 to 1. Small samples lie far from
-    any reference by chance, so a limit grows by ``chance_margin`` times the divergence to be expected, and it
-    doesn't apply to fewer than ``min_sample`` characters or words, or to a reference of under
-    ``min_reference_words`` words.
+    windows of ``repeat_window`` words that it holds twice. A language has ``common_words`` function words, of up
+    to ``max_common_length`` letters. Distances run from 0 to 1. Small samples lie far from any reference by chance,
+    so a limit grows by ``chance_margin`` times the divergence to be expected, and it doesn't apply to fewer than
+    ``min_sample`` characters or words, or to a reference of under ``min_reference_words`` words.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     common_words: int = 20
+    max_common_length: int = 5
     max_char_distance: float = 0.2
     max_word_distance: float = 0.3
     chance_margin: float = 2.0
@@ -69,38 +68,44 @@ class QualityRules:
         )
 
     def measure(self, texts: DataFrame) -> DataFrame:
-        """Adds the base counts of the non-null ``text``, and its ``words``, which ASCII white space separates.
+        """Adds the base counts of the non-null ``text``, whose words ASCII white space separates.
 
         They are ``n_words``, the code points in words (``word_chars``), the characters of ``#*$%&|<>``
         (``n_symbols``), the lines with a word that equal an earlier one (``n_dup_lines``), the words in repeated
-        windows (``n_repeat_words``), and ``base_failed``. Each text is measured within its own row.
+        windows (``n_repeat_words``), and ``base_failed``. Each text is measured within its own row. Also adds the
+        64-bit hashes of the ``words``, by which windows are compared, and the ``marks`` between letters and spaces.
         """
         width = self.repeat_window
-        starts = f"sequence(1, n_words - {width - 1})"
-        hashes = f"if(n_words > {width}, transform({starts}, i -> xxhash64(slice(words, i, {width}))), array())"
-        # Hashes only rule out repeats. Where some are equal, the windows themselves are sorted and compared.
-        ordered = f"sort_array(transform({starts}, i -> struct(array_join(slice(words, i, {width}), ' ') AS w, i)))"
-        twice = "filter(windows, (x, k) -> x.w IN (get(windows, k - 1).w, get(windows, k + 1).w))"
-        covered = f"transform(repeats, (i, k) -> least({width}, i - get(repeats, k - 1)))"
+        split = texts.selectExpr(
+            "*",
+            r"split(text, '\\s') AS parts",
+            r"filter(split(text, '\n'), line -> line RLIKE '\\S') AS lines",
+            # The plain first pattern spares the second, which is slow, nearly all characters.
+            f"regexp_replace(regexp_replace(text, '[a-z ]+', ''), {literal(rf'[{_LETTERS}\s]+')}, '') AS marks",
+        )
+        hashed = split.selectExpr("*", "transform(array_remove(parts, ''), word -> xxhash64(word)) AS words")
+        hashed, covered = hashed.selectExpr("*", "words AS windows"), 1
+        while covered < width:
+            step = min(covered, width - covered)
+            shifted = (f"slice(windows, {first}, greatest(size(windows) - {step}, 0))" for first in (1, 1 + step))
+            hashed = hashed.withColumn("windows", F.expr(f"zip_with({listed(shifted)}, (a, b) -> xxhash64(a, b))"))
+            covered += step
+
+        ordered = "sort_array(transform(windows, (hash, start) -> struct(hash, start)))"
+        twice = "filter(ordered, (one, k) -> one.hash IN (get(ordered, k - 1).hash, get(ordered, k + 1).hash))"
+        added = f"transform(repeats, (start, k) -> least({width}, start - get(repeats, k - 1)))"
         return (
-            texts.selectExpr(
-                "*",
-                f"{_WORDS} AS words",
-                rf"filter(split(text, '\n'), line -> line RLIKE {literal(f'[^{_SPACE}]')}) AS lines",
-                f"regexp_replace(text, {literal(_PLAIN)}, '') AS marks",
-            )
-            .selectExpr("*", "size(words) AS n_words")
-            .selectExpr("*", f"if(size(array_distinct({hashes})) <= n_words - {width}, {ordered}, array()) AS windows")
-            .selectExpr("*", f"sort_array({twice}.i) AS repeats")
+            hashed.selectExpr("*", f"if(size(array_distinct(windows)) < size(windows), {ordered}, array()) AS ordered")
+            .selectExpr("*", f"sort_array({twice}.start) AS repeats")
             .selectExpr(
                 *texts.columns,
                 "words",
                 "marks",
-                "bigint(n_words) AS n_words",
-                "bigint(length(array_join(words, ''))) AS word_chars",
+                "bigint(size(words)) AS n_words",
+                "bigint(length(text) - size(parts) + 1) AS word_chars",
                 "bigint(regexp_count(marks, '[#*$%&|<>]')) AS n_symbols",
                 "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-                f"aggregate({covered}, 0L, (total, n) -> total + n) AS n_repeat_words",
+                f"aggregate({added}, 0L, (total, n) -> total + n) AS n_repeat_words",
             )
             .selectExpr(
                 "*",
@@ -110,26 +115,28 @@ class QualityRules:
         )
 
     def _common_words(self, texts: DataFrame) -> DataFrame:
-        """Per language, the words of small letters that most documents have. No one document can push a word up."""
-        counts = texts.selectExpr("lang", f"explode(array_distinct({_WORDS})) AS word").groupBy("lang", "word").count()
-        letters = filter_computed(counts, f"word RLIKE {literal(_SMALL_LETTERS)}")
-        ranked = letters.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS rank")
+        """Per language, the short words of small letters that most documents have. No document can push one up."""
+        pattern = literal(rf"\s([{_LETTERS}]{{1,{self.max_common_length}}}+)(?=\s)")
+        found = f"array_distinct(regexp_extract_all(' ' || text || ' ', {pattern}))"
+        counts = texts.selectExpr("lang", f"explode({found}) AS word").groupBy("lang", "word").count()
+        ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS rank")
         top = ranked.where(f"rank <= {self.common_words}")
         return aggregate(top.groupBy("lang"), common="sort_array(collect_list(word))")
 
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """The base counts with the histograms ``chars`` and ``words``. The last bin of each takes all the rest."""
+        # Spelt out per word, these loops would make a method too large for the JVM to compile.
+        uses = "k -> n_words - size(array_remove(words, xxhash64(get(common, k))))"
         measured = self.measure(texts).selectExpr(
             "*",
             *(f"regexp_count(marks, {literal(pattern)}) AS {name}" for name, pattern in _CLASSES.items()),
-            "array_remove(transform(words, word -> array_position(coalesce(common, array()), word)), 0L) AS ranks",
+            f"transform(sequence(0, {self.common_words - 1}), {uses}) AS uses",
         )
         symbols = " - ".join(["length(marks)", *_CLASSES])
-        per_rank = f"transform(sequence(1L, {self.common_words}), rank -> size(ranks) - size(array_remove(ranks, rank)))"
         return measured.selectExpr(
-            f"* EXCEPT (text, common, words, marks, ranks, {listed(_CLASSES)})",
+            f"* EXCEPT (text, common, words, marks, uses, {listed(_CLASSES)})",
             f"array(word_chars - length(marks), length(text) - word_chars, {listed(_CLASSES)}, {symbols}) AS chars",
-            f"array_append(CAST({per_rank} AS array<long>), n_words - size(ranks)) AS words",
+            "array_append(uses, aggregate(uses, n_words, (rest, n) -> rest - n)) AS words",
         )
 
     def _references(self, profiles: DataFrame) -> DataFrame:
@@ -147,7 +154,8 @@ class QualityRules:
     def _compared(self, profiles: DataFrame, references: DataFrame) -> DataFrame:
         def distance(histogram: str) -> str:
             shares = f"transform({histogram}, n -> n / {histogram}_total)"
-            return f"if({histogram}_total >= {max(self.min_sample, 1)}, {jensen_shannon(shares, f'usual_{histogram}')}, NULL)"
+            measured = jensen_shannon(shares, f"usual_{histogram}")
+            return f"if({histogram}_total >= {max(self.min_sample, 1)}, {measured}, NULL)"
 
         def within(name: str, histogram: str, limit: float) -> str:
             by_chance = f"(size({histogram}) - 1) / (8 * ln(2) * greatest({histogram}_total, 1))"
