@@ -40,9 +40,9 @@ class QualityRules:
     max_repeat_percent: int = 30
     common_words: int = 20
     max_common_length: int = 5
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
-    chance_margin: float = 2.0
+    max_char_distance: float = 0.15
+    max_word_distance: float = 0.25
+    chance_margin: float = 1.5
     min_sample: int = 50
     min_reference_words: int = 2000
 
@@ -158,7 +158,8 @@ class QualityRules:
             return f"if({histogram}_total >= {max(self.min_sample, 1)}, {measured}, NULL)"
 
         def within(name: str, histogram: str, limit: float) -> str:
-            by_chance = f"(size({histogram}) - 1) / (8 * ln(2) * greatest({histogram}_total, 1))"
+            # Characters come in words, so it is the words that count as independent draws.
+            by_chance = f"(size({histogram}) - 1) / (8 * ln(2) * greatest(n_words, 1))"
             allowed = f"{literal(limit**2)} + {literal(self.chance_margin)} * {by_chance}"
             return f"coalesce({name} * {name} <= {allowed}, true)"
 
