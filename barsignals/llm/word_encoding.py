@@ -128,16 +128,19 @@ def _coded_words(arrays: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, Sequence[
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into words that keep their leading space, and each text's first word followed by the total.
 
-    A cut lies before white space that follows a visible character, and before a stop or comma that follows a letter.
+    A cut lies before white space that follows a visible character, before punctuation that follows a letter, and
+    between a single line break and a letter.
     """
     data, offsets = flat_bytes(texts)
     before, here = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
     visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    punctuation = (here >= ord("!")) & (here <= ord("/"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible & ((here == 0x20) | (here == 0x0A)) | letter & ((here == ord(".")) | (here == ord(",")))
+    cuts[1:-1] = visible & ((here == 0x20) | (here == 0x0A)) | letter[:-1] & punctuation
+    cuts[1:-1] |= cuts[:-2] & (before == 0x0A) & letter[1:]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))

@@ -25,7 +25,7 @@ from tests.llm.corpora import bag, documents, odd_rows, prose, table_rows
 
 BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 WITH_SOURCE = "doc_id long, text string, source string"
-TRICKY = [*"az,.' \n\t19éΣ漢🙂<|", "'ll", "z,", "  ", "\u00a0", "\u0301", "\u0085", "\u3000", "<|endoftext|>", " the"]
+TRICKY = [*"asSz,.'!#/- \n\n\t19éΣ漢🙂<|\u00a0\u0301\u0085\u3000", "'ll", "z,", "  ", "<|endoftext|>", " the"]
 
 
 def path_of(name):
