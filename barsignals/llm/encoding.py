@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
 
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from barsignals.llm.batches import Batches, bounded, offsets_of, run_starts
+from barsignals.llm.batches import Batches, bounded, offsets_of
 from barsignals.llm.word_encoding import WordEncoder
 
 # Each distinct word of this many batches, of about a megabyte each, is encoded once.
@@ -61,6 +62,11 @@ class Segmented:
     before: np.ndarray
     token: np.ndarray
 
+    @classmethod
+    def at(cls, firsts: list[int], ids: list[int], start_of: Callable[[int], int]) -> Segmented:
+        columns = ([start_of(first) for first in firsts], firsts, [ids[first] for first in firsts])
+        return cls(len(ids), *(np.array(column, np.int64) for column in columns))
+
 
 class JsonEncoder:
     """Encodes without added special tokens, truncation or padding."""
@@ -85,13 +91,16 @@ class JsonEncoder:
                 encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
                 yield batch, *_end_to_end([encoding.ids for encoding in encodings])
 
-    def segment(self, text: str) -> Segmented:
-        """The boundaries are those between pre-tokens, which no merge crosses."""
+    def segment(self, text: str, skipped: range) -> Segmented:
+        """The boundaries are those between pre-tokens, which no merge crosses, but none at ``skipped`` positions."""
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        firsts = run_starts(np.array(encoding.word_ids))
-        spans = encoding.offsets
-        positions = np.array([spans[first][0] for first in firsts.tolist()], np.int64)
-        return Segmented(len(encoding), positions, firsts, np.array(encoding.ids, np.int64)[firsts])
+
+        def start_of(token: int) -> int:
+            return encoding.token_to_chars(token)[0]
+
+        word_of, wanted = encoding.token_to_word, _outside(skipped, len(encoding), start_of)
+        firsts = [token for token in wanted if word_of(token) != word_of(token - 1)]
+        return Segmented.at(firsts, encoding.ids, start_of)
 
     @property
     def _tokenizer(self) -> Tokenizer:
@@ -121,13 +130,24 @@ class PieceEncoder:
         for batch in bounded(batches, "text"):
             yield batch, *_end_to_end(self._model.encode(batch["text"].to_pylist(), num_threads=1))
 
-    def segment(self, text: str) -> Segmented:
+    def segment(self, text: str, skipped: range) -> Segmented:
         """The boundaries are the spaces that follow a word, if no piece of the vocabulary crosses one."""
         encoding = self._model.encode(text, out_type="offset_mapping")
-        ids = np.array(encoding["ids"], np.int64)
-        firsts = np.flatnonzero(self._opens_word[ids[1:]] & ~self._is_space[ids[:-1]]) + 1
-        positions = np.array([encoding["offsets"][first][0] for first in firsts.tolist()], np.int64)
-        return Segmented(len(ids), positions, firsts, ids[firsts])
+
+        def start_of(token: int) -> int:
+            return encoding["offsets"][token][0]
+
+        ids = encoding["ids"]
+        wanted = _outside(skipped, len(ids), start_of)
+        firsts = [token for token in wanted if self._opens_word[ids[token]] and not self._is_space[ids[token - 1]]]
+        return Segmented.at(firsts, ids, start_of)
+
+
+def _outside(skipped: range, n_tokens: int, start_of: Callable[[int], int]) -> Iterator[int]:
+    """The tokens but the first that don't start at a ``skipped`` position."""
+    tokens = range(1, n_tokens)
+    low = bisect_left(tokens, skipped.start, key=start_of)
+    return chain(tokens[:low], tokens[bisect_left(tokens, skipped.stop, low, key=start_of) :])
 
 
 def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -119,7 +119,7 @@ def _find_boundaries(batches: Batches, vocabulary: Vocabulary) -> Iterator[pa.Re
         encoder = encoder or vocabulary.encoder()
         counts, heads, tails = [], [], []
         for chunk in batch.to_pylist():
-            found = encoder.segment(chunk["text"])
+            found = encoder.segment(chunk["text"], skipped=range(chunk["overlap"], chunk["next_seam"] - chunk["seam"]))
             position = found.position + chunk["seam"]
             boundaries = np.column_stack([position, found.before, found.token])
             # The chunk's end may have cut a special token or a contraction, and so moved the boundary before it.
