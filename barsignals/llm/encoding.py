@@ -48,6 +48,8 @@ class Vocabulary:
         batches = iter(batches)
         for first in batches:
             yield from self.encoder().encode(chain([first], batches))
+        # The worker lives on, beside later steps that need the executor's memory for their shuffles.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
