@@ -63,16 +63,8 @@ class LicenseScanner:
         with runtime.scratch(files.sparkSession) as folder:
             notices = store(self._recognized(rows, folder), folder)
             own = store(join_skewed(rows.drop("text"), notices, ["content"], "left").drop("content"))
-
-        declared = aggregate(own.where("governs").groupBy("directory"), source="max(struct(found, path))")
-        ancestors = own.select("directory").distinct()
-        ancestors = ancestors.selectExpr("directory AS below", "explode(sequence(0, size(directory))) AS depth")
-        ancestors = ancestors.where("below IS NOT NULL").selectExpr("*", "slice(below, 1, depth) AS directory")
-        nearest = aggregate(
-            join_skewed(ancestors, declared, ["directory"]).groupBy(F.col("below").alias("directory")),
-            source="max_by(source, depth)",
-        )
-        decided = join_lookup(own, store(nearest), ["directory"], "left").selectExpr(
+            nearest = store(_nearest_license_files(own, folder))
+        decided = join_lookup(own, nearest, ["directory"], "left").selectExpr(
             "doc_id",
             "path",
             "if(governs OR found IS NOT NULL, struct(found, path), source) AS source",
@@ -139,6 +131,16 @@ class LicenseScanner:
         return weights, vectors.selectExpr("template", "license", "term", "unit AS template_unit")
 
 
+def _nearest_license_files(files: DataFrame, folder: str) -> DataFrame:
+    """Per ``directory``, the ``source``: what was found in the nearest licence file at or above it, and its path."""
+    declared = store(aggregate(files.where("governs").groupBy("directory"), source="max(struct(found, path))"), folder)
+    directories = files.selectExpr("directory AS below").dropna().distinct()
+    ancestors = directories.selectExpr("below", "explode(sequence(0, size(below))) AS depth")
+    # The root is everyone's ancestor. With both sides straight from a shuffle, Spark splits that key as well.
+    governed = join_skewed(ancestors.selectExpr("*", "slice(below, 1, depth) AS directory"), declared, ["directory"])
+    return aggregate(governed.groupBy(F.col("below").alias("directory")), source="max_by(source, depth)")
+
+
 def _words(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(f'(?U){_WORD}')}, 0)"
 
