@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barsignals import runtime
 from barsignals.functions.expressions import aggregate, filter_computed, listed, literal
 from barsignals.llm.tables import store
 from barsignals.operators.skew import join_lookup, join_skewed
@@ -44,12 +45,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         "digest AS rule_digest",
         f"struct({_PRECEDENCE}, suffix || start AS rule, verdict) AS rank",
     )
-    expressions = _hashed(_expressions(located.select("host", "path").distinct(), rules), prefix_bytes)
+    # A fixed partition count keeps these small but costly rows from being coalesced into few tasks.
+    spread = located.select("host", "path").distinct().repartition(runtime.shuffle_partitions(pages.sparkSession))
+    expressions = _hashed(_expressions(spread, rules), prefix_bytes)
     hits = join_lookup(expressions, ranked, ["prefix"])
     # A plain filter would become a second join key.
     hits = filter_computed(hits, "digest = rule_digest")
     winners = store(aggregate(hits.groupBy("host", "path"), rank="max(rank)"))
-    return join_skewed(located, winners, ["host", "path"], "left").selectExpr(
+    return join_skewed(located, winners, ["host", "path"], "left", large=True).selectExpr(
         "page_id", "host", "path", "rank.rule", f"coalesce(rank.verdict, {literal(default)}) AS verdict"
     )
 
