@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals import runtime
-from barsignals.functions.expressions import Expression, aggregate, is_in, listed, same_keys, with_columns
+from barsignals.functions.expressions import Expression, aggregate, is_in, listed, quoted, same_keys, with_columns
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import SERIES, TIME
@@ -230,3 +230,16 @@ class SeriesFrame:
         edges = with_columns(rows, {_BORROWED: f"{beyond} IS NULL", **filled(in_slice)}).where(_BORROWED)
         addressed = with_columns(edges, {"_to": f"array_remove({neighbours}, {SLICE})", **filled(in_series)})
         return addressed.withColumn(SLICE, F.explode("_to")).drop("_to").repartition(*self._slice_keys)
+
+
+def as_of(probes: DataFrame, states: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each of ``probes`` with the other columns of the last of its key's ``states`` at or before its ``order``.
+
+    They are null if there is none. On either side, positions must be distinct within a key. A key with very many
+    probes or states is sliced like any long series.
+    """
+    values = listed(quoted(name) for name in states.columns if name not in (*keys, order))
+    both = probes.unionByName(states.selectExpr(*keys, order, f"struct({values}) AS _state"), allowMissingColumns=True)
+    events = SeriesFrame.of(both.selectExpr("*", f"struct({order}, _state IS NULL AS asks) AS _event"), keys, "_event")
+    filled = events.windowed(lambda window: {"_state": window.running("last(_state, true)")}, carry=["_state"])
+    return filled.rows.where("_event.asks").selectExpr(*map(quoted, probes.columns), "_state.*")

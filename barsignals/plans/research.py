@@ -11,6 +11,7 @@ from barsignals.jobs.workspace import Workspace
 from barsignals.operators import confirmation, correlation, neighbours, outcomes, patterns, portfolio, sketches, trading
 from barsignals.operators.analysis import STANDARD, label_bars
 from barsignals.operators.cleaning import current_bars, current_history
+from barsignals.operators.replay import replay_arrivals
 from barsignals.operators.series import SeriesFrame
 from barsignals.schema import LABELS
 from barsignals.sources.dataset import Dataset
@@ -29,6 +30,11 @@ def confirm_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     return confirmation.confirm_divergences(_history(spark, data_dir, ["MACD_Div", "MACD_Cross"]))
 
 
+def replay_point_in_time(spark: SparkSession, data_dir: str, period: str = "1d") -> DataFrame:
+    """The verdict that each bar got when it first arrived, and whether later rows have overturned it."""
+    return replay_arrivals(Dataset(spark, data_dir).bars(period))
+
+
 def trend_spells(spark: SparkSession, data_dir: str, period: str = "1h") -> DataFrame:
     """Each series cut into its unbroken bullish and bearish spells."""
     return confirmation.spells(label_bars(Dataset(spark, data_dir).bars(period), [signals.trend()]), "Trend")

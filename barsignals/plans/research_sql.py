@@ -27,6 +27,23 @@ DIVERGENCE_OUTCOMES = f"""
     WHERE own.MACD_Div IN ('底背離', '頂背離')
     GROUP BY own.market, own.symbol, own.datetime, own.MACD_Div, own.step, own.steps"""
 
+# Every arrival gets a series of its own, named after its load number: the last twenty bars known to it.
+_SEEN_BARS = f"""(
+    SELECT * REPLACE (first_bar_id::VARCHAR AS symbol)
+    FROM seen JOIN {sql.with_finite('stock_data_1d')} USING (bar_id))"""
+
+VERDICTS_ON_ARRIVAL = f"""
+    WITH arrivals AS (
+        SELECT {sql.KEY}, min(bar_id) AS first_bar_id FROM stock_data_1d WHERE {sql.HAS_KEY} GROUP BY ALL),
+    seen AS (
+        SELECT first_bar_id, max(bar_id) AS bar_id FROM arrivals JOIN stock_data_1d known USING (market, symbol)
+        WHERE known.datetime <= arrivals.datetime AND bar_id <= first_bar_id GROUP BY first_bar_id, known.datetime
+        QUALIFY row_number() OVER (PARTITION BY first_bar_id ORDER BY known.datetime DESC) <= 20)
+    SELECT arrivals.*, early.close_price, early.Buy_Signals, early.Sell_Signals, early.Trade_Signal,
+        today.Trade_Signal AS final_signal, early.Trade_Signal != today.Trade_Signal AS overturned
+    FROM arrivals JOIN {sql.DAILY_RESULTS} today USING ({sql.KEY}) JOIN {sql.results_of(_SEEN_BARS)} early
+        ON early.symbol = first_bar_id::VARCHAR AND early.datetime = arrivals.datetime"""
+
 TREND_SPELLS = f"""
     SELECT market, symbol, min(datetime) AS start_time, max(datetime) AS end_time, Trend, count(*) AS bars,
         first(close_price ORDER BY datetime) AS start_close, last(close_price ORDER BY datetime) AS end_close
