@@ -48,8 +48,9 @@ class ImportanceSampler:
     The target is the documents of quality 1 that aren't toxic. At most ``max_labelled`` labels are used, chosen
     by a hash; the raw model counts every document. Each n-gram order has ``2 ** hash_bits`` buckets, and
     ``smoothing`` counts pull the target model towards the raw one. Weights are those of ``nominal_features``
-    n-grams, so that length alone decides nothing. Words that toxic documents use in ``min_contexts`` settings and
-    the target hardly ever are outside the target: a document with more than ``max_avoided`` of them has weight 0.
+    n-grams, so that length alone decides nothing, and every text also counts ``neutral_features`` n-grams of ratio
+    1, so that one rare word doesn't condemn a short one. Words that toxic documents use in ``min_contexts`` settings
+    and the target hardly ever are outside the target: a document with more than ``max_avoided`` of them has weight 0.
 
     A null or blank text has weight 0 too. A null quality is no label, and a null ``toxic`` is not toxic.
     Repeated rows all count and share one verdict, and other columns are ignored.
@@ -59,6 +60,7 @@ class ImportanceSampler:
     hash_bits: int = 18
     smoothing: float = 5.0
     nominal_features: int = 512
+    neutral_features: int = 128
     min_contexts: int = 4
     max_avoided: int = 1
     seed: int = 0
@@ -173,7 +175,7 @@ class ImportanceSampler:
                 features += 2 * np.bincount(rows, minlength=len(batch))
                 hits = np.flatnonzero(suspect[unigrams])
                 foreign += np.bincount(rows[hits[np.isin(tokens[hits], avoided)]], minlength=len(batch))
-            weights = self.nominal_features * total / np.maximum(features, 1)
+            weights = self.nominal_features * total / np.maximum(features + self.neutral_features, 1)
             impossible = (features == 0) | (foreign > self.max_avoided)
             yield batch.drop_columns("text").append_column("log_weight", pa.array(weights.round(6), mask=impossible))
 

@@ -101,6 +101,18 @@ def test_the_sample_is_the_top_k_of_weights_plus_gumbel_noise(spark):
     assert bag(found) == bag(ImportanceSampler().classify(documents(spark, rows[::-1]).repartition(2), labels, k=137))
 
 
+def test_a_few_words_count_as_less_evidence_than_a_long_text(spark):
+    docs = documents(spark, [(n, junk(n) if n % 5 == 0 else prose(n)) for n in range(100)] + [(100, "KALO!!")])
+    labels = runtime.local_frame(spark, [(n, int(n % 5 > 0), 0) for n in range(100)], LABELS)
+    plain, tempered = (
+        {row.doc_id: row.log_weight for row in ImportanceSampler(neutral_features=n).classify(docs, labels).collect()}
+        for n in (0, 96)
+    )
+    # The short text has two unigrams and two bigrams.
+    assert plain[100] < 0 and tempered[100] == pytest.approx(plain[100] * 4 / (4 + 96))
+    assert plain[0] < tempered[0] < 0.8 * plain[0]
+
+
 def test_odd_rows_and_labels_get_a_verdict(spark):
     rows = [(n, prose(n)) for n in range(20)] + odd_rows() + [(9020, "x" * 600_000)]
     labels = [(1, 1, None), (1, 1, None), (2, None, None), (None, 1, 0), (9001, 1, 0), (777, 0, 1)]
