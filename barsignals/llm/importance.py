@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barsignals import runtime
 from barsignals.functions.expressions import aggregate, literal
-from barsignals.llm.batches import Batches, binary_array, bounded, flat_bytes, run_starts, scrambled
+from barsignals.llm.batches import Batches, binary_array, bounded, flat_bytes, scrambled
 from barsignals.llm.tables import ROW_KEY, TEXT, store, without_rows
 
 _SPACE, _WORD, _MARK = range(3)
@@ -33,9 +33,8 @@ _COUNT_SLICES = 1 << 10
 _HELD_OUT_PART = 5
 _BINS = 1 << 12
 
-# How many times as often toxic documents must use a word as the target does.
+# How many times as many settings a word must have in toxic documents as in the target.
 _AVOIDANCE = 10
-_SATURATED_BITS = 48
 
 # The log ratio of target to raw probability per hash bucket, and the hashes of the words that the target avoids.
 _Model = tuple[np.ndarray, np.ndarray]
@@ -112,29 +111,27 @@ class ImportanceSampler:
         return runtime.broadcast_fetched(roles.toArrow(), roles)
 
     def _fit(self, texts: DataFrame) -> _Model:
-        suspects, evidence = self._toxic_words(texts)
+        avoided = self._avoided_words(texts)
         schema, buckets = "slice int, counts binary", 2 << self.hash_bits
         marked = texts.selectExpr("target <=> true AS target", "text")
-        per_task = marked.mapInArrow(partial(self._count, suspects=suspects), schema)
+        per_task = marked.mapInArrow(self._count, schema)
         summed = per_task.repartition("slice").mapInArrow(_sum_slices, schema).toArrow().sort_by("slice")
         counts = np.frombuffer(b"".join(summed["counts"].to_pylist()) or bytes(16 * buckets), np.int64)
 
-        raw, target, suspects_in_target = np.split(counts, [buckets, 2 * buckets])
+        raw, target = np.split(counts, 2)
         expected = raw * (target.sum() / max(raw.sum(), 1))
         log_ratio = np.log((target + self.smoothing) / (expected + self.smoothing))
-        return log_ratio.astype(np.float32), suspects[_AVOIDANCE * suspects_in_target < evidence]
-
-    def _toxic_words(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the words that the sample's toxic documents use in enough settings, and how often.
-
-        Until their bits run out, a word's settings are counted in place of its uses, which copies would inflate.
-        """
-        uses = texts.where("toxic").select("text").mapInArrow(_word_uses, "word long, uses long, contexts long")
-        words = aggregate(uses.groupBy("word"), uses="sum(uses)", contexts="bit_count(bit_or(contexts))")
-        varied = words.where(f"contexts >= {self.min_contexts}")
-        found = varied.selectExpr("word", f"if(contexts < {_SATURATED_BITS}, contexts, uses) AS evidence").toArrow()
-        hashes = found["word"].to_numpy().view(np.uint64)
-        return np.sort(hashes), found["evidence"].to_numpy()[np.argsort(hashes)]
+        return log_ratio.astype(np.float32), avoided
+
+    def _avoided_words(self, texts: DataFrame) -> np.ndarray:
+        """The hashes of the words that have enough settings in the sample's toxic documents, and few in its target."""
+        with runtime.scratch(texts.sparkSession) as folder:
+            varied = _count_settings(texts.where("toxic")).where(f"settings >= {self.min_contexts}")
+            toxic = store(varied, folder).toArrow()
+            target = store(_count_settings(texts.where("target"), toxic["word"].to_numpy()), folder).toArrow()
+        words = toxic.join(target.rename_columns(["word", "in_target"]), "word")
+        avoided = _AVOIDANCE * words["in_target"].fill_null(0).to_numpy() < words["settings"].to_numpy()
+        return words["word"].to_numpy().view(np.uint64)[avoided]
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64)
@@ -143,11 +140,10 @@ class ImportanceSampler:
         """The buckets of each token's unigram and of its bigram with the token ``before``."""
         return self._buckets(tokens), self._buckets(before * np.uint64(_HASH_BASE) + tokens) + (1 << self.hash_bits)
 
-    def _count(self, batches: Batches, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A task's raw and target counts per bucket and its target counts of ``suspects``, in slices to be added up."""
-        buckets = 2 << self.hash_bits
-        counts = np.zeros(2 * buckets + len(suspects), np.int64)
-        raw, target, suspects_in_target = np.split(counts, [buckets, 2 * buckets])
+    def _count(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A task's raw and target counts per bucket, in slices to be added up."""
+        counts = np.zeros(4 << self.hash_bits, np.int64)
+        raw, target = np.split(counts, 2)
         for batch in bounded(batches, "text"):
             is_target = batch["target"].to_numpy(zero_copy_only=False)
             for rows, tokens, before in _tokens(batch["text"]):
@@ -155,10 +151,6 @@ class ImportanceSampler:
                 for features in self._features(tokens, before):
                     np.add.at(raw, features, 1)
                     np.add.at(target, features[chosen], 1)
-                if len(suspects):
-                    words = np.sort(tokens[chosen])
-                    places = np.searchsorted(suspects, words).clip(max=len(suspects) - 1)
-                    np.add.at(suspects_in_target, places[suspects[places] == words], 1)
         if raw.any():
             slices = binary_array(counts, np.linspace(0, len(counts), _COUNT_SLICES + 1))
             yield pa.record_batch({"slice": np.arange(_COUNT_SLICES, dtype=np.int32), "counts": slices})
@@ -224,15 +216,28 @@ def _sum_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "counts": totals})
 
 
-def _word_uses(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """How often each word is used, and a bit for each kind of token before it. Copies of a text add no bits."""
+def _count_settings(texts: DataFrame, words: np.ndarray | None = None) -> DataFrame:
+    """Per ``word`` of the texts, or only for ``words``: in how many independent ``settings`` it is used.
+
+    A setting is the two tokens before the word. An exact copy repeats a setting, and an edit in a near copy changes
+    one of its tokens, so settings that share the first token are folded into one, and then those that share the second.
+    """
+    uses = texts.select("text").mapInArrow(partial(_settings, words=words), "word long, earlier long, before long")
+    # Each group orders its tokens differently, or else large groups would all be folded into the same one.
+    folded = aggregate(uses.groupBy("word", "earlier"), before="min(before ^ earlier) ^ earlier")
+    return aggregate(folded.groupBy("word"), settings="count(DISTINCT before)")
+
+
+def _settings(batches: Batches, words: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Each use of ``words``, or of any, with the token ``before`` it and the ``earlier`` one, or else 0."""
     for batch in bounded(batches, "text"):
+        last = np.uint64(0)
         for _, tokens, before in _tokens(batch["text"]):
-            order = np.argsort(tokens)
-            firsts = run_starts(tokens[order])
-            contexts = np.bitwise_or.reduceat(np.uint64(1) << (before[order] >> np.uint64(58)), firsts)
-            words, uses = tokens[order[firsts]].view(np.int64), np.diff(firsts, append=len(order))
-            yield pa.record_batch({"word": words, "uses": uses, "contexts": contexts.view(np.int64)})
+            earlier, last = np.insert(before[:-1], 0, last), before[-1]
+            earlier[before == 0] = 0
+            uses = np.stack([tokens, earlier, before]).view(np.int64)
+            wanted = uses if words is None else uses[:, np.isin(uses[0], words)]
+            yield pa.record_batch(list(wanted), ["word", "earlier", "before"])
 
 
 def _parting_weight(keyed: DataFrame) -> float:

@@ -113,6 +113,37 @@ def test_a_few_words_count_as_less_evidence_than_a_long_text(spark):
     assert plain[0] < tempered[0] < 0.8 * plain[0]
 
 
+def with_words(text, words):
+    return " ".join(words.get(place, word) for place, word in enumerate(text.split()))
+
+
+def insulting(seed):
+    """Prose with an insult that is made up for these tests."""
+    return with_words(prose(seed), dict.fromkeys([17, 53, 89], "grobnak"))
+
+
+def impossible_ids(spark, clean, toxic):
+    rows = list(enumerate(clean + toxic))
+    labels = runtime.local_frame(spark, [(n, 1, int(n >= len(clean))) for n, _ in rows], LABELS)
+    found = ImportanceSampler().classify(documents(spark, rows), labels).collect()
+    assert all(row.kept == (row.log_weight is not None) for row in found)
+    return sorted(row.doc_id for row in found if not row.kept)
+
+
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_exact_and_near_copies_of_a_toxic_text_condemn_no_clean_document(spark, copies):
+    toxic = [insulting(n) for n in range(100, 130)]
+    toxic += [toxic[0]] * copies + [with_words(toxic[0], {n % 120: f"edit{n}"}) for n in range(copies)]
+    assert impossible_ids(spark, [prose(n) for n in range(100)], toxic) == list(range(100, 100 + len(toxic)))
+
+
+def test_copies_of_a_clean_text_that_quotes_an_insult_do_not_excuse_it(spark):
+    quoting = with_words(prose(99), {40: "grobnak"})
+    clean = [prose(n) for n in range(100, 200)]
+    clean += [quoting] * 200 + [with_words(quoting, {38 + n % 2: f"edit{n}"}) for n in range(200)]
+    assert impossible_ids(spark, clean, [insulting(n) for n in range(30)]) == list(range(500, 530))
+
+
 def test_odd_rows_and_labels_get_a_verdict(spark):
     rows = [(n, prose(n)) for n in range(20)] + odd_rows() + [(9020, "x" * 600_000)]
     labels = [(1, 1, None), (1, 1, None), (2, None, None), (None, 1, 0), (9001, 1, 0), (777, 0, 1)]
