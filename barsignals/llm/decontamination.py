@@ -4,7 +4,8 @@ Items and documents become tokens, and windows of these meet in a hash join, in
 *template* form, numbers, names and units are typed placeholders, or *slots*. Names show only by their capital, so
 the *caseless* form leaves them as words, and finds copies in other capitals. A window that is mostly numbers and
 units would match any table, and is sought *verbatim*. Hits at one distance between document and item make an
-*alignment*, which counts only if its slots were replaced consistently. Everything runs in Spark SQL.
+*alignment*, which counts only if its slots were replaced consistently. Once other windows have begun an alignment,
+the windows of numbers and units extend it over the whole item, whatever their values. Everything runs in Spark SQL.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
 _UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
-_ALIGNMENT = ["key", "item", "item_id", "needed", "form", "shift"]
+_ALIGNMENT = ["key", "item", "item_id", "needed", "form", "extended", "shift"]
 _VERBATIM, _CASELESS, _TEMPLATE = _FORMS = range(3)
+_SHAPES = "collect_set(struct(form, size(theirs)))"
 
 
 @dataclass(frozen=True)
@@ -80,25 +82,33 @@ class Decontaminator:
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         with runtime.scratch(docs.sparkSession) as folder:
-            known = store(self._item_windows(benchmark), folder)
-            census = aggregate(known, windows="count(*)", shapes="collect_set(struct(form, size(theirs)))").first()
+            items = store(self._item_windows(benchmark), folder)
+            known, vague = (items.where(kind).drop("sought") for kind in ("sought", "NOT sought"))
+            census = aggregate(known, windows="count(*)", shapes=_SHAPES).first()
             hashes = known.select("hash").distinct()
             hashes = F.broadcast(hashes) if census.windows <= self.max_broadcast_windows else hashes.hint("merge")
 
             texts = docs.selectExpr(f"{ROW_KEY} AS key", f"{TEXT} AS text")
             windows = _windows(texts, sorted(census.shapes) or [(_TEMPLATE, self.window)]).drop("n_tokens")
             hits = join_skewed(store(windows.join(hashes, "hash", "left_semi"), folder), known, ["hash", "form"])
+            hits = hits.selectExpr("*", "false AS extended")
+            if shapes := aggregate(vague, shapes=_SHAPES).first().shapes:
+                # The plain hits stay, so that an inconsistent extension can't hide a passage that matches.
+                hits = store(hits, folder)
+                hits = hits.unionByName(_extended(hits, vague, texts, sorted(shapes), folder))
             return store(_consistent(hits))
 
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
+        """The items' windows. Those that aren't ``sought`` in all documents can only extend an alignment."""
         items = benchmark.selectExpr("item_id", f"xxhash64(item_id, {TEXT}) AS item", f"{TEXT} AS text").distinct()
         widths = range(min(self.min_item_tokens, self.window), self.window + 1)
         windows = _windows(items, product(_FORMS, widths)).where(f"size(tokens) = least(n_tokens, {self.window})")
         slot = f"startswith({_canonical('token', f'greatest(form, {_CASELESS})')}, '<')"
         is_vague = f"2 * size(filter(tokens, token -> {slot})) > size(tokens)"
-        return windows.where(f"({is_vague}) = (form = {_VERBATIM})").selectExpr(
+        return windows.where(f"{is_vague} OR form != {_VERBATIM}").selectExpr(
             *("hash", "item", "item_id", "form", "position AS item_position", "tokens AS theirs"),
             f"least(n_tokens, {self.min_tokens}) AS needed",
+            f"({is_vague}) = (form = {_VERBATIM}) AS sought",
         )
 
 
@@ -145,6 +155,18 @@ def _windows(texts: DataFrame, shapes: Iterable[tuple[int, int]]) -> DataFrame:
     )
 
 
+def _extended(
+    hits: DataFrame, vague: DataFrame, texts: DataFrame, shapes: Iterable[tuple[int, int]], folder: str
+) -> DataFrame:
+    """The hits of each alignment with slots, and all ``vague`` windows of its item that fit at the same distance."""
+    seeds = hits.where(f"form != {_VERBATIM}").drop("extended")
+    alignments = store(seeds.selectExpr("key", "item", "form", "position - item_position AS shift").distinct(), folder)
+    wanted = join_skewed(alignments, vague, ["item", "form"]).selectExpr("*", "item_position + shift AS position")
+    seeded = texts.join(runtime.broadcast_if_few(wanted.select("key").distinct()), "key", "left_semi")
+    fitting = wanted.join(_windows(seeded.distinct(), shapes), ["key", "form", "position", "hash"])
+    return seeds.unionByName(fitting.select(*seeds.columns)).selectExpr("*", "true AS extended")
+
+
 def _consistent(hits: DataFrame) -> DataFrame:
     """Per document and item, the tokens that consistent alignments cover, where these are enough.
 

@@ -49,6 +49,26 @@ def test_copies_are_found_if_their_slots_are_consistent(scaled_spark, max_broadc
     assert caught == {n: case[1:] for n, case in enumerate(cases)}
 
 
+def test_questions_of_mostly_numbers_are_found_with_other_values(scaled_spark):
+    mean = "What is the mean of {}, {}, {}, {}, {}, {} and {}?"
+    heaviest = "{0} {4}, {1} {4}, {2} {4}, {3} {4}: which of these is the heaviest?"
+    items = [mean.format(*range(12, 31, 3)), heaviest.format(1, 2, 3, 4, "kg"), f"{prose(5, 16)} 1 2 3 4 1 2 3 4"]
+    passages = [
+        mean.format(*range(41, 48)),
+        mean.format(*range(41, 48)).upper(),
+        heaviest.format(9, 8, 7, 6, "pounds"),
+        # Only the first four numbers are replaced consistently.
+        f"{prose(5, 16)} 11 12 13 14 15 16 17 18",
+        "41, 42, 43, 44, 45, 46, 47 and 48",
+        "What is the mean of 41, 42, 43, 44, then the sum of 51, 52, 53, 54, 55, 56 and 57?",
+        "9 miles, 8 hours, 7 pounds, 6 pounds: which of these is the heaviest?",
+    ]
+    rows = [(n, f"{prose(100 + n, 30)} {text} {prose(200 + n, 30)}") for n, text in enumerate(passages)]
+    benchmark = documents(scaled_spark, list(enumerate(items)), ITEMS)
+    found = Decontaminator().matches(documents(scaled_spark, rows), benchmark)
+    assert bag(found) == [(0, 0, 13, 7), (1, 0, 13, 7), (2, 1, 14, 8), (3, 2, 20, 4)]
+
+
 def test_removal_drops_only_the_contaminated_rows(spark):
     docs = documents(spark, [(1, ORIGINAL), (1, "the same id with another text"), (None, SHORT), (2, None)])
     kept = Decontaminator().remove(docs, documents(spark, BENCHMARK, ITEMS))
