@@ -44,11 +44,11 @@ class Rounds:
 
         For each: its first token of these, and where that token lands in the stream of all queues.
         """
-        first, last = (self._round_serving(queue, token) for token in (begin, end - 1))
+        first, last = (self.round_serving(queue, token) for token in (begin, end - 1))
         if last - first < end - begin:
             rounds = np.arange(first, last + 1)
         else:
-            rounds = np.unique(self._round_serving(queue, np.arange(begin, end)))
+            rounds = np.unique(self.round_serving(queue, np.arange(begin, end)))
         before, after = self._served(rounds), self._served(rounds + 1)
         starts = np.maximum(before[:, queue], begin)
         positions = after[:, :queue].sum(axis=1) + starts + before[:, queue + 1 :].sum(axis=1)
@@ -61,7 +61,7 @@ class Rounds:
         credit = self.credit[phase] + (rounds - self.first[phase])[:, None] * self.quantum[phase]
         return np.minimum(credit // PARTS, self.totals)
 
-    def _round_serving(self, queue: int, token: int | np.ndarray) -> int | np.ndarray:
+    def round_serving(self, queue: int, token: int | np.ndarray) -> int | np.ndarray:
         needed = (token + 1) * PARTS
         phase = np.searchsorted(self.credit[:, queue], needed) - 1
         return self.first[phase] + (needed - 1 - self.credit[phase, queue]) // self.quantum[phase, queue]

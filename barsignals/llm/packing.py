@@ -22,8 +22,11 @@ from barsignals.llm.batches import Batches, binary_array, bounded, flat_bytes, r
 from barsignals.llm.deficits import Rounds
 from barsignals.llm.encoding import Vocabulary
 from barsignals.llm.tables import TEXT, store
+from barsignals.operators.skew import join_lookup
 
 _PIECES = "source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+_TURNS = "source string, start long, length long, ids binary, doc_tokens long, in_source long, round long"
+_QUEUED = ["doc_id", "source", "start", "length", "ids", "doc_tokens", "queue", "ahead"]
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class Packer:
     only mixture that lasts to the end; that also goes for sources that ``mixture`` leaves out. When a source runs
     dry, the others go on in their proportions. The mixture is met to a few tokens in every ``windows_per_round``
     sequences; more than one gives longer pieces. The ``max_queues`` largest sources and those in ``mixture`` have
-    their own queues, and all others share one. A task numbers about ``lane_tokens`` of a queue.
+    their own queues. All others share one, whose turns a second level of deficit round-robin divides among them, so
+    any number of sources keep their shares. A task numbers about ``lane_tokens`` of a queue.
     """
 
     vocabulary: Vocabulary
@@ -65,7 +69,11 @@ class Packer:
         if not totals.any():
             return runtime.local_frame(docs.sparkSession, [], f"{identity}, {_PIECES}")
         rounds = Rounds.plan(totals, weights, self.window * self.windows_per_round)
-        lined_up = self._lined_up(encoded, queues, totals)
+        own, others = (encoded.join(F.broadcast(queues), F.expr("source <=> name"), how) for how in ("inner", "anti"))
+        lined_up = self._lined_up(own.drop("name")).selectExpr("*", "0L AS start", "doc_tokens AS length")
+        lined_up = lined_up.select(*_QUEUED)
+        if totals[-1]:
+            lined_up = lined_up.union(self._shared_queue(others, rounds, identity).select(*_QUEUED))
         return lined_up.mapInArrow(partial(_cut, rounds=rounds, window=self.window), f"{identity}, {_PIECES}")
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -106,44 +114,101 @@ class Packer:
         totals = np.array([*(row.tokens for row in largest), total - sum(row.tokens for row in largest)], np.int64)
         weights = totals / max(total, 1)
         weights[:-1] = [mixture.get(row.source, share) for row, share in zip(largest, weights)]
-        queues = [(row.source, queue) for queue, row in enumerate(largest)]
-        return runtime.local_frame(encoded.sparkSession, queues, "name string, queue int"), totals, weights
+        queues = [(row.source, queue, row.tokens) for queue, row in enumerate(largest)]
+        schema = "name string, queue int, queue_tokens long"
+        return runtime.local_frame(encoded.sparkSession, queues, schema), totals, weights
 
-    def _lined_up(self, encoded: DataFrame, queues: DataFrame, totals: np.ndarray) -> DataFrame:
-        """Each document with its ``queue`` and the tokens ``ahead`` of it there, in runs of neighbours.
+    def _lined_up(self, docs: DataFrame) -> DataFrame:
+        """Each document with the tokens ``ahead`` of it in its ``queue`` of ``queue_tokens``, in runs of neighbours.
 
-        A queue is cut into lanes by the leading part of the hash that orders it. Only the lanes' sums are added up
-        along the queue, and those in two steps, so no task sees much of even the largest source.
+        A queue is cut into lanes by the leading part of the hash that orders it.
         """
-        lanes = ", ".join(f"{total // self.lane_tokens + 1}L" for total in totals)
-        placed = (
-            encoded.join(F.broadcast(queues), F.expr("source <=> name"), "left")
-            .selectExpr(
-                *encoded.columns,
-                f"coalesce(queue, {len(totals) - 1}) AS queue",
-                f"shiftrightunsigned(xxhash64({self.seed}L, doc_id, doc_tokens), 11) AS place",
-            )
-            .selectExpr("*", f"floor(place / pow(2, 53) * array({lanes})[queue]) AS lane")
-        )
-        sums = aggregate(placed.groupBy("queue", "lane"), tokens="sum(doc_tokens)").selectExpr("*", "lane >> 8 AS road")
-        roads = aggregate(sums.groupBy("queue", "road"), tokens="sum(tokens)").selectExpr(
-            "queue", "road", "sum(tokens) OVER (PARTITION BY queue ORDER BY road) - tokens AS before_road"
-        )
-        starts = sums.join(roads, ["queue", "road"]).selectExpr(
-            "queue",
-            "lane",
-            "before_road + sum(tokens) OVER (PARTITION BY queue, road ORDER BY lane) - tokens AS before",
+        placed = docs.selectExpr("*", f"shiftrightunsigned(xxhash64({self.seed}L, doc_id, doc_tokens), 11) AS place")
+        lane = f"floor(place / pow(2, 53) * (queue_tokens div {self.lane_tokens} + 1)) AS lane"
+        return _numbered(placed.selectExpr("*", lane), "doc_tokens", "place, doc_id, ids, source")
+
+    def _shared_queue(self, docs: DataFrame, rounds: Rounds, identity: str) -> DataFrame:
+        """The documents of the shared queue, cut into their sources' turns, with the tokens ``ahead`` of each part.
+
+        The sources' totals stay in a table. Their first deficits are staggered, or else sources of one size would
+        all hand out their odd tokens in the same round.
+        """
+        shared = len(rounds.totals) - 1
+        lanes = rounds.totals[shared] // self.lane_tokens + 1
+        sizes = aggregate(docs.groupBy("source"), queue_tokens="sum(doc_tokens)").selectExpr(
+            "*", f"{shared} AS queue", f"pmod(xxhash64({self.seed}L, source), {lanes}) AS lane"
         )
-        in_lane = "OVER (PARTITION BY queue, lane ORDER BY place, doc_id, ids, source ROWS UNBOUNDED PRECEDING)"
-        return placed.join(starts.hint("merge"), ["queue", "lane"]).selectExpr(
-            *encoded.columns, "queue", f"before + sum(doc_tokens) {in_lane} - doc_tokens AS ahead"
+        with runtime.scratch(docs.sparkSession) as folder:
+            # As a struct, a null source matches too.
+            sources = _numbered(store(sizes, folder), "queue_tokens", "source").selectExpr(
+                "struct(source) AS queue", "queue_tokens", "ahead AS deficit"
+            )
+            queued = join_lookup(docs.selectExpr("*", "struct(source) AS queue"), store(sources, folder), ["queue"])
+            turns = store(self._lined_up(queued).mapInArrow(partial(_turns, rounds=rounds), f"{identity}, {_TURNS}"))
+        lane_rounds = max(self.lane_tokens // (self.window * self.windows_per_round), 1)
+        placed = turns.selectExpr("*", f"{shared} AS queue", f"round div {lane_rounds} AS lane")
+        return _numbered(placed, "length", "round, source, in_source")
+
+
+def _numbered(placed: DataFrame, size: str, order: str) -> DataFrame:
+    """Adds the tokens ``ahead`` of each row of ``size`` tokens in its ``queue``, by ``lane`` and then by ``order``.
+
+    Only the lanes' sums are added up along a queue, and those in two steps, so no task sees much of even the largest.
+    """
+    sums = aggregate(placed.groupBy("queue", "lane"), tokens=f"sum({size})").selectExpr("*", "lane >> 8 AS road")
+    roads = aggregate(sums.groupBy("queue", "road"), tokens="sum(tokens)").selectExpr(
+        "queue", "road", "sum(tokens) OVER (PARTITION BY queue ORDER BY road) - tokens AS before_road"
+    )
+    starts = sums.join(roads, ["queue", "road"]).selectExpr(
+        "queue",
+        "lane",
+        "before_road + sum(tokens) OVER (PARTITION BY queue, road ORDER BY lane) - tokens AS before",
+    )
+    in_lane = f"OVER (PARTITION BY queue, lane ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return placed.join(starts.hint("merge"), ["queue", "lane"]).selectExpr(
+        *placed.columns, f"before + sum({size}) {in_lane} - {size} AS ahead"
+    )
+
+
+def _turns(batches: Batches, rounds: Rounds) -> Iterator[pa.RecordBatch]:
+    """Cut the shared queue's documents wherever a turn of their source begins, and give each part its ``round``.
+
+    With every token that the shared queue is served, a source's deficit grows by its share of that queue.
+    Deficits are counted in as many parts of a token as the shared queue has tokens, so the shares are exact.
+    """
+    shared, parts = len(rounds.totals) - 1, int(rounds.totals[-1])
+    for batch in bounded(batches, "ids", 1 << 18):
+        ahead, sizes, quantum = (batch[name].to_numpy() for name in ("ahead", "doc_tokens", "queue_tokens"))
+        # This product can outgrow 64 bits.
+        owed = (ahead.astype(object) + 1) * parts - batch["deficit"].to_numpy() - 1
+        first_due, rest = (owed // quantum).astype(np.int64), (owed % quantum).astype(np.int64)
+        step, step_rest = np.divmod(parts, quantum)
+        rows, places = np.repeat(np.arange(len(batch)), sizes), ranges(np.zeros_like(sizes), sizes)
+        due = first_due[rows] + places * step[rows] + (rest[rows] + places * step_rest[rows]) // quantum[rows]
+        serving = rounds.round_serving(shared, due)
+
+        cuts = run_starts(rows, serving)
+        rows, starts = rows[cuts], places[cuts]
+        data, offsets = flat_bytes(batch["ids"])
+        first_bytes = offsets[rows] + starts * (np.diff(offsets) // sizes)[rows]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "source": batch["source"].take(rows),
+                "start": starts,
+                "length": np.diff(cuts, append=len(places)),
+                "ids": binary_array(data, np.append(first_bytes, len(data))),
+                "doc_tokens": sizes[rows],
+                "in_source": ahead[rows] + starts,
+                "round": serving[cuts],
+            }
         )
 
 
 def _cut(batches: Batches, rounds: Rounds, window: int) -> Iterator[pa.RecordBatch]:
-    """Cut runs of neighbouring documents wherever a document, a turn of their queue or a sequence begins."""
+    """Cut runs of neighbouring documents, or parts of them, wherever one, a turn of its queue or a sequence begins."""
     for batch in bounded(batches, "ids", 1 << 18):
-        queues, ahead, sizes = (batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+        queues, ahead, sizes, starts = (batch[name].to_numpy() for name in ("queue", "ahead", "length", "start"))
         data, offsets = flat_bytes(batch["ids"])
         id_bytes = np.diff(offsets) // sizes
         gaps = ahead - (np.cumsum(sizes) - sizes)
@@ -165,10 +230,10 @@ def _cut(batches: Batches, rounds: Rounds, window: int) -> Iterator[pa.RecordBat
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "source": batch["source"].take(rows),
-                    "start": cuts - ahead[rows],
+                    "start": starts[rows] + cuts - ahead[rows],
                     "length": np.diff(cuts, append=end),
                     "ids": binary_array(ids, np.append(cuts, end) - begin),
-                    "doc_tokens": sizes[rows],
+                    "doc_tokens": batch["doc_tokens"].take(rows),
                     "sequence_id": in_stream // window,
                     "offset": in_stream % window,
                 }

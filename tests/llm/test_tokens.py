@@ -115,6 +115,27 @@ def test_every_window_holds_the_mixture_until_a_source_runs_dry(scaled_spark):
     assert all(abs(held[n, "web"] - 100 * 50 / 63) <= 2 for n in range(books_end + 2, web_end))
 
 
+def test_sources_of_the_shared_queue_keep_their_shares_in_every_window(scaled_spark):
+    sources = [None, *(f"site{n}" for n in range(1, 200))]
+    rows = [(n, prose(n, 80 + n % 200 // 4), sources[n % 200]) for n in range(400)]
+    packer = Packer(Vocabulary.load(scaled_spark, WORD_LEVEL), lane_tokens=300)
+    pieces = packer.pieces(documents(scaled_spark, rows, WITH_SOURCE)).collect()
+    assert_gapless(pieces, 4096)
+
+    held, sizes, ids = Counter(), Counter(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.start == len(ids[piece.doc_id])
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        held[piece.sequence_id, piece.source] += piece.length
+        sizes[piece.source] += piece.length
+    assert ids == {n: [*own, 2] for n, own in enumerate(whole_ids(WORD_LEVEL, [row[1] for row in rows]))}
+    shares = np.array([4096 * sizes[source] / sizes.total() for source in sources])
+    errors = np.array([[held[n, source] for source in sources] for n in range(sizes.total() // 4096)]) - shares
+    # Only the few turns at the edge of a round can slip into the neighbouring window, which evens them out.
+    assert (abs(errors) > 2).sum(axis=1).max() <= 6
+    assert (abs(errors.cumsum(axis=0)) <= shares + 2).all()
+
+
 def test_odd_rows_are_packed_whole_and_sequences_are_padded(spark):
     rows = [(doc_id, text, [None, "", "a", "b", "c"][n % 5]) for n, (doc_id, text) in enumerate(odd_rows())]
     packer = Packer(Vocabulary.load(spark, WORD_LEVEL), window=1000, max_queues=2, windows_per_round=3)
