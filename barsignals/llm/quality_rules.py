@@ -29,8 +29,8 @@ class QualityRules:
     """The limits for a document to be kept.
 
     It fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in
-    windows of ``repeat_window`` words that it holds twice. A language has ``common_words`` function words, of up
-    to ``max_common_length`` letters. Distances run from 0 to 1. Small samples lie far from any reference by chance,
+    windows of ``repeat_window`` words that it holds twice. A language has ``common_words`` function words, of
+    any length. Distances run from 0 to 1. Small samples lie far from any reference by chance,
     so a limit grows by ``chance_margin`` times the divergence to be expected, and it doesn't apply to fewer than
     ``min_sample`` characters or words, or to a reference of under ``min_reference_words`` words.
     """
@@ -39,7 +39,6 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     common_words: int = 20
-    max_common_length: int = 5
     max_char_distance: float = 0.15
     max_word_distance: float = 0.25
     chance_margin: float = 1.5
@@ -115,8 +114,8 @@ class QualityRules:
         )
 
     def _common_words(self, texts: DataFrame) -> DataFrame:
-        """Per language, the short words of small letters that most documents have. No document can push one up."""
-        pattern = literal(rf"\s([{_LETTERS}]{{1,{self.max_common_length}}}+)(?=\s)")
+        """Per language, the words of small letters that most documents have. No document can push one up."""
+        pattern = literal(rf"\s([{_LETTERS}]++)(?=\s)")
         found = f"array_distinct(regexp_extract_all(' ' || text || ' ', {pattern}))"
         counts = texts.selectExpr("lang", f"explode({found}) AS word").groupBy("lang", "word").count()
         ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS rank")

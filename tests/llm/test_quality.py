@@ -63,6 +63,16 @@ def test_texts_far_from_their_own_language_are_rejected(scaled_spark):
     assert {row.doc_id for row in found if row.word_distance is None} == {301, 302}
 
 
+def test_long_function_words_enter_the_reference(spark):
+    def lengthened(text, ending):
+        """A made-up language in which every word has more than five letters."""
+        return re.sub(r"\w+", rf"\g<0>{ending}", text)
+
+    rows = [(n, lengthened(prose(n, 150), "ainen")) for n in range(40)] + [(40, lengthened(prose(40, 150), "ossak"))]
+    [rejected] = QualityRules().apply(documents(spark, rows)).where("NOT kept").collect()
+    assert rejected.doc_id == 40 and rejected.word_distance > 0.4
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     pairs = [("1D, 0D", "0D, 1D"), (".3D, .7D", ".3D, .7D"), ("1D, 0D", ".5D, .5D")]
     found = spark.range(1).selectExpr(*(jensen_shannon(f"array({p})", f"array({q})") for p, q in pairs)).first()
