@@ -8,9 +8,12 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from barsignals import runtime
 from barsignals.functions.expressions import aggregate, first_match, listed, with_columns
 from barsignals.functions.windows import SeriesWindow
 from barsignals.operators.cleaning import HAS_KEY, STORAGE_FAULTS, conform_results, normalize_bars
+from barsignals.operators.folding import FOLDED_VALUES, fold, unfold
+from barsignals.operators.sieve import KeySieve
 from barsignals.operators.skew import join_skewed
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import KEY, NUMBERS, RESULT_COLUMNS, RESULT_VALUES, SERIES, TIME, has_column, require_columns
@@ -21,6 +24,7 @@ DELIVERY_ORDER = "struct(feed_id, bar_id)"
 # Finest first, as that settles most comparisons when a join sorts.
 _JOIN_KEY = list(reversed(KEY))
 _VALUES = f"struct({listed(RESULT_VALUES)})"
+_FOLDED = f"struct({listed(FOLDED_VALUES)})"
 
 
 def accepted_results(batch: DataFrame) -> DataFrame:
@@ -61,13 +65,13 @@ class Upsert:
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Every stored row with its own id, and with the values of its key's result where there is one."""
-        fresh = self.results.selectExpr(*KEY, f"{_VALUES} AS _fresh")
+        stored, fresh = fold(stored), fold(self.results).selectExpr(*KEY, f"{_FOLDED} AS _fresh")
         if self.few:
             matched = stored.join(fresh.hint("broadcast"), _JOIN_KEY, "left")
         else:
             matched = join_skewed(stored, fresh, _JOIN_KEY, "left", large=True)
-        updated = matched.selectExpr("id", *KEY, f"coalesce(_fresh, {_VALUES}) AS _values")
-        return updated.selectExpr("id", "market", TIME, "symbol", "_values.*")
+        updated = matched.selectExpr("id", *KEY, f"coalesce(_fresh, {_FOLDED}) AS _values")
+        return unfold(updated.selectExpr("id", *KEY, "_values.*"), ("id", *RESULT_COLUMNS))
 
     def _relevant(self, stored: DataFrame) -> DataFrame:
         keyed = stored.where(HAS_KEY)
@@ -79,12 +83,20 @@ def changed_results(new: DataFrame, old: DataFrame) -> DataFrame:
 
     A key that is stored several times is updated if any of its copies differs.
     """
-    known = aggregate(old.groupBy(*_JOIN_KEY), _least=f"min({_VALUES})", _greatest=f"max({_VALUES})")
-    return (
-        new.join(known, _JOIN_KEY, "left")
-        .where(f"NOT (_least <=> {_VALUES} AND _least <=> _greatest)")
-        .selectExpr(*KEY, "if(_least IS NULL, 'inserted', 'updated') AS outcome", *RESULT_VALUES)
+    known = aggregate(fold(old).groupBy(*_JOIN_KEY), _least=f"min({_FOLDED})", _greatest=f"max({_FOLDED})")
+    changed = (
+        fold(new)
+        .join(known, _JOIN_KEY, "left")
+        .where(f"NOT (_least <=> {_FOLDED} AND _least <=> _greatest)")
+        .selectExpr(*KEY, "if(_least IS NULL, 'inserted', 'updated') AS outcome", *FOLDED_VALUES)
     )
+    return unfold(changed, (*KEY, "outcome", *RESULT_VALUES))
+
+
+def repeated_keys(rows: DataFrame, folder: str | None = None) -> KeySieve:
+    """A sieve for the keys that occur more than once, which are stored in ``folder``."""
+    repeated = runtime.materialize(rows.groupBy(*KEY).count().where("count > 1"), folder)
+    return KeySieve(repeated, repeated.count())
 
 
 def id_bucket(buckets: int) -> str:
@@ -116,9 +128,14 @@ def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
     """The current version of every bar, and whether the feed has 'inserted', 'replaced' or 'kept' it.
 
     Both numbers of a key are kept, so the result can take further feeds, repeated or out of order.
+    Of a large table, only the keys are shuffled, and the bars that may have several versions.
     """
-    latest = latest_per_key(
-        deliveries(bars).unionByName(deliveries(feed)), KEY, DELIVERY_ORDER, loaded_id="max(bar_id)"
-    )
+    versions = deliveries(bars).unionByName(deliveries(feed))
+    if runtime.is_small(versions):
+        latest = latest_per_key(versions, KEY, DELIVERY_ORDER, loaded_id="max(bar_id)")
+    else:
+        repeated = repeated_keys(versions)
+        resolved = latest_per_key(repeated.candidates(versions), KEY, DELIVERY_ORDER, loaded_id="max(bar_id)")
+        latest = resolved.unionByName(repeated.others(versions).selectExpr("*", "bar_id AS loaded_id"))
     outcome = first_match(("feed_id IS NULL", "kept"), ("loaded_id IS NULL", "inserted"), otherwise="replaced")
     return latest.selectExpr(*KEY, f"{outcome} AS outcome", *NUMBERS, "feed_id", "loaded_id AS bar_id")

@@ -12,7 +12,9 @@ from barsignals import runtime
 from barsignals.functions.expressions import aggregate, first_match
 from barsignals.operators import merging
 from barsignals.operators.cleaning import HAS_KEY, KEY_FAULTS, conform_results, stored_results
+from barsignals.operators.folding import fold, unfold
 from barsignals.operators.selection import symbol_filter
+from barsignals.operators.sieve import KeySieve
 from barsignals.operators.versions import latest_per_key
 from barsignals.schema import HISTORY_SCHEMA, KEY, RESULT_COLUMNS
 from barsignals.sinks.table import Layout, Snapshot, SnapshotTable
@@ -75,7 +77,8 @@ class SignalHistory:
         """Write what ``results`` change, unseen by readers; None if they change nothing.
 
         One join finds the changes, in only the parts and for only the symbols that the results have. A part is
-        rewritten only if one of its rows changes. New rows are added beside the old ones.
+        rewritten only if one of its rows changes. New rows are added beside the old ones. In a large table, the
+        rows that the results can't match are neither compared nor shuffled.
         """
         results, before = results.selectExpr(*RESULT_COLUMNS), self.table.current
         offered, ids = runtime.in_parallel(self.spark, lambda: self._checked_census(results), self._ids)
@@ -85,8 +88,11 @@ class SignalHistory:
 
         with runtime.scratch(self.spark) as folder:
             rewritten: set[str] = set()
+            untouched = None
             if before.version:
                 stored = self.table.read(offered.parts).where(symbol_filter(results))
+                if not upsert.few:
+                    stored = KeySieve(results, offered.size).candidates(stored)
                 changes = runtime.materialize(upsert.changes(stored), folder)
                 changed = self._census(changes, "outcome = 'updated'", "outcome = 'inserted'")
                 if not changed.parts and not changed.buckets:
@@ -94,16 +100,20 @@ class SignalHistory:
                 new, rewritten = changed.buckets, {*changed.parts, *self.table.fragmented_parts()}
                 inserts = changes.where("outcome = 'inserted'").select(*RESULT_COLUMNS)
                 updates = replace(upsert, results=changes.where("outcome = 'updated'"))
-                kept = updates.applied_to(self.table.read(rewritten))
+                kept = self.table.read(rewritten)
+                if not runtime.is_small(kept):
+                    sieve = KeySieve(updates.results, changed.size)
+                    kept, untouched = sieve.candidates(kept), sieve.others(kept)
+                kept = updates.applied_to(kept)
             elif self._imported is not None:
                 inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
                 new = self._census(inserts).buckets
             else:
                 inserts, kept, new = results, self.read(), offered.buckets
 
-            numbered = merging.assign_ids(inserts, ids["last_id"], self._id_buckets, new)
+            numbered = merging.assign_ids(fold(inserts), ids["last_id"], self._id_buckets, new)
             ids["last_id"] += sum(new.values())
-            pending = self.table.prepare(kept.unionByName(numbered), rewritten, **ids)
+            pending = self.table.prepare(kept.union(unfold(numbered, kept.columns)), rewritten, untouched, **ids)
         # If another writer has published meanwhile, it has taken this version and publishing fails.
         return replace(pending, version=before.version + 1)
 
@@ -113,11 +123,17 @@ class SignalHistory:
         The other rows, and those without a key, are put in ``quarantine`` before the table changes.
         """
         stored, version = self.read(), self.table.current.version + 1
-        last_rows = latest_per_key(stored.where(HAS_KEY), KEY, "id", copies="count(*)")
-        pending = self.table.prepare(last_rows, **self._ids())
-        compacted = self.table.read_snapshot(pending)
-        dropped = stored.join(compacted.select("id"), "id", "left_anti")
-        quarantine.overwrite(dropped.selectExpr("*", f"{first_match(*KEY_FAULTS, otherwise='superseded')} AS reason"))
+        keyed, reason = stored.where(HAS_KEY), first_match(*KEY_FAULTS, otherwise="superseded")
+        with runtime.scratch(self.spark) as folder:
+            untouched = None
+            if self.table.exists and not runtime.is_small(stored):
+                repeated = merging.repeated_keys(keyed, folder)
+                keyed, untouched = repeated.candidates(keyed), repeated.others(keyed).selectExpr("*", "1L AS copies")
+            last_rows = unfold(latest_per_key(fold(keyed), KEY, "id", copies="count(*)"), (*stored.columns, "copies"))
+            pending = self.table.prepare(last_rows, None, untouched, **self._ids())
+            compacted = self.table.read_snapshot(pending)
+            dropped = keyed.union(stored.where(f"NOT ({HAS_KEY})")).join(compacted.select("id"), "id", "left_anti")
+            quarantine.overwrite(dropped.selectExpr("*", f"{reason} AS reason"))
         self.table.publish(replace(pending, version=version, schema=compacted.drop("copies").schema.jsonValue()))
         return compacted
 

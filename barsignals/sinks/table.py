@@ -23,6 +23,7 @@ from barsignals.files import Folder
 from barsignals.functions.expressions import aggregate, literal
 from barsignals.functions.names import file_safe, file_safe_text
 from barsignals.functions.times import period_start
+from barsignals.operators.folding import TEXTS, fold, unfold
 from barsignals.schema import SERIES, TIME
 
 MAX_FOLDERS_PER_PART = 16
@@ -32,6 +33,8 @@ _WRITE = "write-"
 _UNDATED = "undated"
 # Markets whose folder names coincide merely share parts, since every row keeps its own market.
 _MARKET_LENGTH = 100
+# Files that average fewer rows are united when their part is rewritten.
+_LEAST_FILE_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -167,14 +170,25 @@ class SnapshotTable(Published):
         folders = Counter(map(part_name, self.current.folders))
         return {part for part, count in folders.items() if count > MAX_FOLDERS_PER_PART}
 
-    def prepare(self, rows: DataFrame, replacing: Collection[str] | None = None, **notes: Any) -> Snapshot:
-        """Write ``rows``, unpublished. They replace the parts ``replacing``, all if None, and add to the others."""
+    def prepare(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] | None = None,
+        untouched: DataFrame | None = None,
+        **notes: Any,
+    ) -> Snapshot:
+        """Write ``rows``, unpublished. They replace the parts ``replacing``, all if None, and add to the others.
+
+        ``untouched`` are further rows to write, read from this table and so already gathered by part.
+        """
+        if untouched is not None and (self.time is None or _in_small_files(untouched)):
+            rows, untouched = rows.unionByName(untouched), None
         before, write = self.current, self._new_write()
         if self.time is None:
             rows.write.parquet(self.folder / write)
             written = [write]
         else:
-            self._arranged(rows).write.partitionBy("part").parquet(self.folder / write)
+            self._arranged(rows, untouched).write.partitionBy("part").parquet(self.folder / write)
             written = [f"{write}/{name}" for name in self.folder.names(write)]
         kept = [] if replacing is None else [name for name in before.folders if part_name(name) not in replacing]
         schema, layout = rows.schema.jsonValue(), asdict(self.layout)
@@ -207,18 +221,26 @@ class SnapshotTable(Published):
         folders = [folder for folder in snapshot.folders if is_wanted(part_name(folder))]
         return self.read_snapshot(replace(snapshot, folders=folders))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, untouched: DataFrame | None) -> DataFrame:
         """Rows gathered by part into tasks of even size, and sorted so that scans can skip other symbols.
 
         Rebalancing splits only what exceeds the advisory size, so a busy year is also divided by month. It would
         leave a small input's many files to one task.
         """
-        placed = rows.selectExpr("*", f"{self.part} AS part", f"month({self.time}) AS _month")
+        are_results = {(name, "string") for name in TEXTS} <= set(rows.dtypes)
+
+        def placed(some: DataFrame) -> DataFrame:
+            return (fold(some) if are_results else some).selectExpr("*", f"{self.part} AS part")
+
         if runtime.is_small(rows):
-            gathered = placed.repartition(runtime.shuffle_partitions(self.spark), "part")
+            gathered = placed(rows).repartition(runtime.shuffle_partitions(self.spark), "part")
         else:
-            gathered = placed.hint("rebalance", "part", "_month")
-        return gathered.drop("_month").sortWithinPartitions("part", "symbol", self.time)
+            monthly = placed(rows).selectExpr("*", f"month({self.time}) AS _month")
+            gathered = monthly.hint("rebalance", "part", "_month").drop("_month")
+        if untouched is not None:
+            gathered = gathered.unionByName(placed(untouched))
+        ordered = gathered.sortWithinPartitions("part", "symbol", self.time)
+        return unfold(ordered, (*rows.columns, "part")) if are_results else ordered
 
 
 def part_name(folder: str) -> str:
@@ -226,5 +248,9 @@ def part_name(folder: str) -> str:
     return folder.partition("/part=")[2]
 
 
+def _in_small_files(rows: DataFrame) -> bool:
+    return runtime.estimated_rows(rows) < _LEAST_FILE_ROWS * len(rows.inputFiles())
+
+
 def _snapshot_file(version: int) -> str:
     return f"{_PUBLISHED}/{version:012d}.json"
