@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def mounted_at(self) -> str | None:
+        """The folder's path for the operating system; None on storage that only Hadoop reaches."""
+        return self._hadoop_path(self.path).toUri().getPath() if self.path.startswith("file:") else None
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 

@@ -1,6 +1,6 @@
 """CSV exports for spreadsheets: UTF-8 with a byte order mark, a header, and standard quoting.
 
-Spark's writers produce the files in a hidden folder. Each then gets a name that is the same in every run, and so
+Spark's tasks produce the files in a hidden folder. Each then gets a name that is the same in every run, and so
 becomes the next version of the file of an earlier run. Any CSV reader sees whole files and each bar once.
 """
 
@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +38,7 @@ _NUMBERED_FILE = re.compile(r"part-\d{8}\.csv")
 _READABLE_LENGTH = 80
 _LINES_PER_BLOCK = 1000
 _RENAMING_THREADS = 16
+_DRAFTS = "draft string, name string, has_checksum boolean"
 
 
 class _Export:
@@ -50,7 +57,8 @@ class _Export:
     def _read_files(self) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(self.folder.read_text(_COLUMNS))))
         options = {**_FORMAT, "multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-        return reader.options(**options).csv(self.folder.path)
+        with runtime.listing_in_few_tasks(self.spark):
+            return reader.options(**options).csv(self.folder.path)
 
     @contextmanager
     def _drafting(self, schema: StructType) -> Iterator[Folder]:
@@ -101,15 +109,10 @@ class SeriesExport(_Export):
         named = series.with_columns({_FOLDER: f"concat_ws('.', {market}, {symbol}, {unique})"})
 
         with self._drafting(series.rows.schema) as drafts:
-            steps = {}
-            if named.short is not None:
-                steps["short"] = lambda: _write_csv(named.short.repartition(*SERIES), drafts / "short", _FOLDER)
-            if named.long is not None:
-                steps["long"] = lambda: _write_sliced(named.long, drafts / "long")
-            runtime.in_parallel(self.spark, *steps.values())
-            written = [f"{kind}/{name}" for kind in steps for name in drafts.names(kind)]
-            with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-                list(pool.map(lambda name: self._put_in_place(drafts, name), written))
+            if self.folder.mounted_at is None:
+                self._write_through_hadoop(named, drafts)
+            else:
+                self._write_mounted(named, drafts)
 
     def list_files(self) -> DataFrame:
         """One row per file, with what reading that file shows."""
@@ -129,11 +132,67 @@ class SeriesExport(_Export):
         files = aggregate(lines.groupBy("file", *SERIES), **measures)
         return files.selectExpr(*SERIES, f"{export_name('symbol', literal(self.table))} AS export_name", *measures)
 
+    def _write_mounted(self, named: SeriesFrame, drafts: Folder) -> None:
+        """Tasks write the lines that Spark has formatted and ordered and, once all are written, name the files.
+
+        On a mounted folder, Hadoop may start several processes for every file that it makes or replaces. It is
+        still needed to replace files that it keeps a checksum of, as that would go stale.
+        """
+        root, kinds = self.folder.mounted_at, ((_whole_texts, named.short), (_sliced_texts, named.long))
+        write = partial(_write_drafts, drafts.mounted_at, root, self.table)
+        encoded = (texts(rows).selectExpr(_FOLDER, "binary(text) AS text") for texts, rows in kinds if rows is not None)
+        written = (texts.mapInArrow(write, _DRAFTS) for texts in encoded)
+        finished = runtime.materialize(reduce(DataFrame.union, written), drafts.path)
+        if finished.where("has_checksum").isEmpty():
+            finished.foreach(partial(_name_draft, drafts.mounted_at, root))
+        else:
+            self._write_through_hadoop(named, drafts)
+
+    def _write_through_hadoop(self, named: SeriesFrame, drafts: Folder) -> None:
+        steps = {}
+        if named.short is not None:
+            steps["short"] = lambda: _write_csv(named.short.repartition(*SERIES), drafts / "short", _FOLDER)
+        if named.long is not None:
+            writer = _sliced_texts(named.long).write.option("maxRecordsPerFile", 0).partitionBy(_FOLDER)
+            steps["long"] = lambda: writer.text(drafts / "long")
+        runtime.in_parallel(self.spark, *steps.values())
+        written = [f"{kind}/{name}" for kind in steps for name in drafts.names(kind)]
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(lambda name: self._put_in_place(drafts, name), written))
+
     def _put_in_place(self, drafts: Folder, written: str) -> None:
-        folder = written.partition("=")[2]
-        name = re.sub("^_", "symbol_", f"{folder.split('.')[1]}_{file_safe_text(self.table)}.csv")
         [draft] = drafts.names(written)
-        self.folder.put_in_place(drafts / f"{written}/{draft}", f"{re.sub('^(?=[_.])', 'market', folder)}/{name}")
+        self.folder.put_in_place(drafts / f"{written}/{draft}", _file_name(written.partition("=")[2], self.table))
+
+
+def _file_name(folder: str, table: str) -> str:
+    name = re.sub("^_", "symbol_", f"{folder.split('.')[1]}_{file_safe_text(table)}.csv")
+    return f"{re.sub('^(?=[_.])', 'market', folder)}/{name}"
+
+
+def _write_drafts(drafts: str, root: str, table: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the texts of each series to a file of this attempt's own, and list it with the name that it is due."""
+    rows = (row for batch in batches for row in zip(batch[_FOLDER].to_pylist(), batch["text"].to_pylist()))
+    written = []
+    for folder, texts in groupby(rows, itemgetter(0)):
+        draft, name = uuid.uuid4().hex, _file_name(folder, table)
+        with Path(drafts, draft).open("xb") as file:
+            file.writelines(text + b"\n" for _, text in texts)
+        checksum = Path(root, name).with_name(f".{Path(name).name}.crc")
+        written.append({"draft": draft, "name": name, "has_checksum": checksum.exists()})
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
+
+
+def _name_draft(drafts: str, root: str, file: Row) -> None:
+    target = Path(root, file.name)
+    target.parent.mkdir(exist_ok=True)
+    try:
+        Path(drafts, file.draft).replace(target)
+    except FileNotFoundError:
+        # Another attempt of this task may have moved it already.
+        if not target.exists():
+            raise
 
 
 def _shown(rows: DataFrame, *hidden: str) -> list[Column]:
@@ -160,8 +219,16 @@ def _write_csv(rows: DataFrame, path: str, folder: str | None = None) -> None:
     (writer.partitionBy(folder) if folder else writer).csv(path)
 
 
-def _write_sliced(rows: DataFrame, path: str) -> None:
-    """The files of `_write_csv` for long series.
+def _whole_texts(rows: DataFrame) -> DataFrame:
+    """The lines that `_write_csv` gives short series, as ``text``: each folder's in one task and in order."""
+    place = f"row_number() OVER (PARTITION BY {_FOLDER} ORDER BY {TIME})"
+    opening = F.when(F.expr(place) == 1, _header([name for name in rows.columns if name != _FOLDER]))
+    texts = rows.select(_FOLDER, TIME, F.concat_ws("\n", opening, _line(_shown(rows, _FOLDER))).alias("text"))
+    return texts.sortWithinPartitions(_FOLDER, TIME).drop(TIME)
+
+
+def _sliced_texts(rows: DataFrame) -> DataFrame:
+    """`_whole_texts` for long series.
 
     Their slices are sorted and formatted side by side. The task that writes a file only lines up blocks of text.
     """
@@ -174,5 +241,5 @@ def _write_sliced(rows: DataFrame, path: str) -> None:
     )
     numbered = blocks.selectExpr("*", f"row_number() OVER (PARTITION BY {_FOLDER} ORDER BY {SLICE}, block) AS place")
     opening = F.when(F.col("place") == 1, _header(columns))
-    texts = numbered.sortWithinPartitions(_FOLDER, SLICE, "block").select(_FOLDER, F.concat_ws("\n", opening, "text"))
-    texts.write.option("maxRecordsPerFile", 0).partitionBy(_FOLDER).text(path)
+    ordered = numbered.sortWithinPartitions(_FOLDER, SLICE, "block")
+    return ordered.select(_FOLDER, F.concat_ws("\n", opening, "text").alias("text"))

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from barsignals import STANDARD, Dataset, Workspace
+from barsignals.files import Folder
 from barsignals.operators.cleaning import current_bars
 from barsignals.operators.series import SeriesFrame
 from tests.frames import closes, tuples
@@ -94,3 +95,18 @@ def test_sliced_series_give_the_same_bytes_on_any_hadoop_file_system(spark, scal
         Workspace(session, mount).series_export("bars").write(bars)
         written.append({path: path.read_bytes() for path in tmp_path.rglob("*.csv")})
     assert bars.long is not None and written[0] == written[1] != {}
+
+
+def test_tasks_name_the_files_of_a_mounted_folder_and_leave_no_checksum_stale(spark, tmp_path, mount, monkeypatch):
+    series = SeriesFrame.of(closes(spark, ('A,"\n長', 2, None), ('A,"\n長', 1, 1.0), ("^B", 1, 2.0)))
+    export, named, put_in_place = Workspace(spark, str(tmp_path)).series_export("bars"), [], Folder.put_in_place
+    monkeypatch.setattr(Folder, "put_in_place", lambda *args: named.append(args[2]) or put_in_place(*args))
+    export.write(series)
+    assert named == ["_columns.json"]
+
+    by_tasks = {path: path.read_bytes() for path in tmp_path.rglob("*.csv")}
+    Workspace(spark, mount).series_export("bars").write(series)
+    assert {path: path.read_bytes() for path in tmp_path.rglob("*.csv")} == by_tasks
+
+    export.write(series.with_columns({"close_price": "-1D"}))
+    assert tuples(export.read(), "close_price") == [(-1.0,)] * 3
