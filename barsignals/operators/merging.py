@@ -57,7 +57,8 @@ class Upsert:
     def inserts(self, stored: DataFrame) -> DataFrame:
         """The results whose key isn't stored yet."""
         known = self._relevant(stored.select(*KEY)).distinct()
-        return self.results.join(known.hint("broadcast" if self.few else "merge"), _JOIN_KEY, "left_anti")
+        new = fold(self.results).join(known.hint("broadcast" if self.few else "merge"), _JOIN_KEY, "left_anti")
+        return unfold(new, self.results.columns)
 
     def changes(self, stored: DataFrame) -> DataFrame:
         """The `changed_results`."""

@@ -106,8 +106,8 @@ class SignalHistory:
                     kept, untouched = sieve.candidates(kept), sieve.others(kept)
                 kept = updates.applied_to(kept)
             elif self._imported is not None:
-                inserts, kept = upsert.inserts(self._imported), upsert.applied_to(self._imported)
-                new = self._census(inserts).buckets
+                inserts = runtime.materialize(upsert.inserts(self._imported), folder)
+                kept, new = upsert.applied_to(self._imported), self._census(inserts).buckets
             else:
                 inserts, kept, new = results, self.read(), offered.buckets
 

@@ -224,7 +224,7 @@ class SnapshotTable(Published):
     def _arranged(self, rows: DataFrame, untouched: DataFrame | None) -> DataFrame:
         """Rows gathered by part into tasks of even size, and sorted so that scans can skip other symbols.
 
-        Rebalancing splits only what exceeds the advisory size, so a busy year is also divided by month. It would
+        Rebalancing splits only the parts that exceed the advisory size, so all others become one file. It would
         leave a small input's many files to one task.
         """
         are_results = {(name, "string") for name in TEXTS} <= set(rows.dtypes)
@@ -235,8 +235,7 @@ class SnapshotTable(Published):
         if runtime.is_small(rows):
             gathered = placed(rows).repartition(runtime.shuffle_partitions(self.spark), "part")
         else:
-            monthly = placed(rows).selectExpr("*", f"month({self.time}) AS _month")
-            gathered = monthly.hint("rebalance", "part", "_month").drop("_month")
+            gathered = placed(rows).hint("rebalance", "part")
         if untouched is not None:
             gathered = gathered.unionByName(placed(untouched))
         ordered = gathered.sortWithinPartitions("part", "symbol", self.time)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from barsignals import Layout, Workspace
+from barsignals import Layout, Workspace, runtime
 from barsignals.sinks.table import part_name
 from tests.frames import closes, day, tuples
 
@@ -151,6 +151,15 @@ def test_a_merge_that_is_overtaken_halfway_fails_too(spark, workspace, history,
     assert [row[1] for row in contents(history)] == ["A", "A", "C"]
 
 
+def test_a_part_below_the_advisory_size_is_one_file_however_many_months_it_holds(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.SMALL_INPUT_ROWS, 0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = Workspace(session, str(tmp_path)).table("bars")
+    stored = table.overwrite(closes(session, *(("A", number, 1.0) for number in range(360))))
+    assert stored.count() == 360 and len(stored.inputFiles()) == 1
+
+
 def test_no_results_create_no_table(spark, workspace):
     history = workspace.history("signals")
     history.merge(closes(spark))
